@@ -44,16 +44,16 @@ def week_start(day: Column | str) -> Column:
 
 def date_from_number(name: str) -> Column:
     """An integer column as a date; null unless it is a real eight-digit `yyyyMMdd` date."""
-    return F.expr(f"if(`{name}` >= 10000000, {_date_from_digits(f'`{name}`')}, null)")
+    return F.expr(_date_from_digits(name, first_year=1000))
 
 
 def date_from_text(name: str) -> Column:
     """A text column as a date; null unless it is a real eight-digit `yyyyMMdd` date."""
-    eight_digits = f"length(`{name}`) = 8 and `{name}` rlike '[0-9]{{8}}'"
-    return F.expr(f"if({eight_digits}, {_date_from_digits(f'try_cast(`{name}` as int)')}, null)")
+    day = _date_from_digits(f"try_cast({name} as int)", first_year=1)
+    return F.expr(f"if(length({name}) = 8 and {name} rlike '[0-9]{{8}}', {day}, null)")
 
 
-def _date_from_digits(number: str) -> str:
+def _date_from_digits(number: str, first_year: int) -> str:
     """Plain arithmetic, because a date parser would dominate the scan of the largest table."""
     midnight = f"try_make_timestamp_ntz({number} div 10000, {number} div 100 % 100, {number} % 100, 0, 0, 0)"
-    return f"if({number} >= 10101 and {number} <= 99991231, date({midnight}), null)"
+    return f"if({number} >= {first_year}0101 and {number} <= 99991231, date({midnight}), null)"

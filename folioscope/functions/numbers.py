@@ -1,37 +1,59 @@
-"""Exact ratios of money amounts.
+"""Exact arithmetic on money.
 
-Ratios feed thresholds, ranks and further ratios, so they are computed on decimals and rounded exactly once.
+Ratios feed thresholds, ranks and further ratios, so no double may be involved in them. A sum of decimals, though, is
+too wide for a machine word, and costs Spark an object per row in every aggregation, shuffle and window. The large
+tables are therefore summed and divided as whole cents, and only their results become decimals again.
+
+The functions take and return SQL text, so that they nest.
 """
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Spark rounds the quotient of a 38-digit decimal to this many places, half away from zero.
-_QUOTIENT_PLACES = 6
+# Three numbers of this size still add up within a 64-bit integer.
+_SAFE_INTEGER = 2**61
 
 
-def ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The quotient, rounded half away from zero to at most 6 places; 0 when the denominator is 0 or null."""
-    return _rounded_quotient(numerator, denominator, places, magnitude=0)
+def cents(amount: str) -> str:
+    """An amount with two decimals as a whole number."""
+    return f"bigint(({amount}) * 100)"
 
 
-def percent(part: Column, whole: Column, places: int) -> Column:
-    """`100 * part / whole`, rounded half away from zero to at most 4 places; 0 when `whole` is 0 or null."""
-    return _rounded_quotient(part, whole, places, magnitude=2)
+def as_decimal(whole: str, places: int = 2) -> str:
+    """A whole number of cents, or of another decimal place, as a decimal of up to 18 digits."""
+    return f"cast(({whole}) * {Decimal(10) ** -places:f} as decimal(18, {places}))"
 
 
-def _rounded_quotient(numerator: Column, denominator: Column, places: int, magnitude: int) -> Column:
-    """`10**magnitude * numerator / denominator`.
+def scaled_ratio(numerator: str, denominator: str, digits: int) -> str:
+    """`10**digits * numerator / denominator` of whole numbers, rounded half away from zero to a whole number.
 
-    `round(a / b)` would round twice. Shifting the divisor makes the division's own rounding fall on the wanted digit.
+    It is 0 when the denominator is 0 or null, and null when it would have more than 18 digits. Operands too large for
+    integer arithmetic take the same formula in wide decimals.
     """
-    shift = _QUOTIENT_PLACES - places - magnitude
-    if shift < 0:
-        raise ValueError(f"cannot round exactly to {places} places")
-    divisor = denominator.cast("decimal(32,6)") * 10**shift if shift else denominator
-    quotient = numerator.cast("decimal(38,6)") / divisor * 10 ** (shift + magnitude)
-    return F.when(denominator != 0, quotient.cast(f"decimal(30,{places})")).otherwise(0)
+
+    def fraction(data_type: str) -> tuple[str, str]:
+        top, bottom = f"cast({numerator} as {data_type})", f"cast({denominator} as {data_type})"
+        return f"({2 * 10**digits} * {top} + if({top} < 0, -1, 1) * abs({bottom}))", f"(2 * {bottom})"
+
+    (top, bottom), (wide_top, wide_bottom) = fraction("bigint"), fraction("decimal(30, 0)")
+    return f"""case
+        when coalesce({denominator}, 0) = 0 then 0
+        when abs({numerator}) < {10 ** (18 - digits)} and abs({denominator}) < {_SAFE_INTEGER} then {top} div {bottom}
+        else bigint(try_cast(({wide_top} - {wide_top} % {wide_bottom}) / {wide_bottom} as decimal(18, 0)))
+    end"""
+
+
+def ratio(numerator: str, denominator: str, places: int) -> str:
+    """The quotient of two whole numbers as a decimal, rounded as in `scaled_ratio`."""
+    return as_decimal(scaled_ratio(numerator, denominator, places), places)
+
+
+def percent(part: str, whole: str, places: int) -> str:
+    """`100 * part / whole` of two whole numbers as a decimal, rounded as in `scaled_ratio`."""
+    return as_decimal(scaled_ratio(part, whole, places + 2), places)
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ CUSTOMER_TABLES = (
     "net_assets",
     "bank_inflow",
     "click_activity",
+    "performance",
     "period_return",
     "max_drawdown",
     "current_exposure",
@@ -34,8 +35,8 @@ CUSTOMER_TABLES = (
 FACTORS = (
     Factor("grade", "customer", "customer_master", "risk_tolerance"),
     Factor("net_asset", "customer", "net_assets", "net_asset"),
-    Factor("return_1y", "customer", "period_return", "profit_ratio"),
-    Factor("drawdown_1y", "customer", "max_drawdown", "max_retracement"),
+    Factor("return_1y", "customer", "performance", "profit_ratio"),
+    Factor("drawdown_1y", "customer", "performance", "max_retracement"),
     Factor("hold_days", "customer", "holding_cycle", "holdday_avg"),
     Factor("fund_views", "customer", "click_activity", "vtimes"),
     Factor("fund_types", "fund", "fund_types", "fund_types"),

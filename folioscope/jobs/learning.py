@@ -6,8 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import BUY_CODES, DEFAULTS, Settings
-from folioscope.jobs.propensity import REVIEW_PERIOD, past_scores_with_outcome
-from folioscope.jobs.support import BATCH_DATE, plan_for
+from folioscope.jobs.support import BATCH_DATE, FOUR_WEEKS, plan_for
 from folioscope.models import clusters, interests, lookalikes, propensity
 from folioscope.models.recommender import FundRecommender
 from folioscope.operators.monitoring import label_buyers
@@ -65,11 +64,11 @@ def learned_scorecard_weights(
     source: Source,
     as_of: date = BATCH_DATE,
     settings: Settings = DEFAULTS,
-    period: timedelta = REVIEW_PERIOD,
+    period: timedelta = FOUR_WEEKS,
     penalty: float = 0.01,
 ) -> DataFrame:
     """Recalibrate the new-fund scorecard: learn a multiplier per factor from who subscribed in the past `period`."""
-    examples = materialize(past_scores_with_outcome(spark, source, as_of, settings, period))
+    examples = materialize(plan_for(spark, source, as_of - period, settings).scores_with_outcome(through=as_of))
     return propensity.scorecard_weights(examples, list(NEW_FUND_CARD.factors), penalty)
 
 
@@ -78,7 +77,7 @@ def learned_fund_recommendations(
     source: Source,
     as_of: date = BATCH_DATE,
     settings: Settings = DEFAULTS,
-    holdout: timedelta = REVIEW_PERIOD,
+    holdout: timedelta = FOUR_WEEKS,
     count: int = 10,
 ) -> DataFrame:
     """Store fund recommendations learned from what similar customers had bought one `holdout` before the batch date.

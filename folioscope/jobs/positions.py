@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import DEFAULTS, Settings
+from folioscope.functions.dates import monday_of
 from folioscope.functions.numbers import decimals_as_doubles
 from folioscope.jobs.support import BATCH_DATE, output_table, plan_for, publish
 from folioscope.operators import exposure
@@ -32,7 +33,8 @@ def weekly_exposure(
     plan = plan_for(spark, source, as_of, settings)
     table = output_table(spark, "weekly_exposure", settings)
     incremental.rebuild_weekly_exposure(plan.assets, plan.trading_weeks, table, as_of)
-    return decimals_as_doubles(table.read().drop("init_date"))
+    through_this_week = f"init_date < date '{monday_of(as_of)}' + 7"
+    return decimals_as_doubles(table.read().where(through_this_week).drop("init_date"))
 
 
 def weekly_exposure_incremental(

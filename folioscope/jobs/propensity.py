@@ -5,10 +5,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioscope.config import DEFAULTS, SUBSCRIPTION, Settings
+from folioscope.config import DEFAULTS, Settings
 from folioscope.functions.dates import ONE_YEAR, Lookback
 from folioscope.functions.numbers import decimals_as_doubles
-from folioscope.jobs.support import BATCH_DATE, plan_for, publish
+from folioscope.jobs.support import BATCH_DATE, FOUR_WEEKS, plan_for, publish
 from folioscope.operators import activity, estimates, monitoring
 from folioscope.operators.scorecard import NEW_FUND_CARD
 from folioscope.plans.threads import map_concurrently
@@ -16,7 +16,6 @@ from folioscope.sources.inputs import Source
 from folioscope.sources.workspace import materialize
 
 TRADE_WINDOWS = {"14D": Lookback(days=14), "3M": Lookback(months=3), "1Y": ONE_YEAR, "ALL": None}
-REVIEW_PERIOD = timedelta(weeks=4)
 
 
 def eligible_audience(
@@ -136,10 +135,11 @@ def propensity_backtest(
     source: Source,
     as_of: date = BATCH_DATE,
     settings: Settings = DEFAULTS,
-    period: timedelta = REVIEW_PERIOD,
+    period: timedelta = FOUR_WEEKS,
 ) -> DataFrame:
     """Whether the new-fund scores of one `period` ago predicted who has subscribed since, by band of score."""
-    return monitoring.propensity_backtest(past_scores_with_outcome(spark, source, as_of, settings, period))
+    then = plan_for(spark, source, as_of - period, settings)
+    return monitoring.propensity_backtest(then.scores_with_outcome(through=as_of))
 
 
 def scorecard_drift(
@@ -147,17 +147,9 @@ def scorecard_drift(
     source: Source,
     as_of: date = BATCH_DATE,
     settings: Settings = DEFAULTS,
-    period: timedelta = REVIEW_PERIOD,
+    period: timedelta = FOUR_WEEKS,
 ) -> DataFrame:
     """How far the distribution of each new-fund factor's points moved during the past `period`."""
     plans = [plan_for(spark, source, day, settings) for day in (as_of - period, as_of)]
     before, after = map_concurrently(spark, lambda plan: materialize(plan.new_fund_propensity), plans)
     return monitoring.scorecard_drift(before, after, list(NEW_FUND_CARD.factors))
-
-
-def past_scores_with_outcome(
-    spark: SparkSession, source: Source, as_of: date, settings: Settings, period: timedelta
-) -> DataFrame:
-    """The new-fund scores as they were one `period` ago, and whether each customer has subscribed since."""
-    then = plan_for(spark, source, as_of - period, settings)
-    return monitoring.label_buyers(then.new_fund_propensity, then.fund_trades, [SUBSCRIPTION], then.as_of, as_of)

@@ -20,7 +20,9 @@ from folioscope.sources.workspace import materialize
 
 PAGE_REQUESTS = {
     "by_score": Page(size=5, offset=2, scores=Range(-1, 20)),
-    "by_member": Page(size=5, offset=2, members=Range("09", "1", include_high=False), order_by="member", descending=False),
+    "by_member": Page(
+        size=5, offset=2, members=Range("09", "1", include_high=False), order_by="member", descending=False
+    ),
 }
 VIEW_RETENTION = timedelta(days=30)
 

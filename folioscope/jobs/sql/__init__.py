@@ -14,7 +14,8 @@ from folioscope.jobs.support import BATCH_DATE
 
 def names() -> set[str]:
     """The results that have a statement."""
-    return {file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")}
+    file_names = (file.name for file in resources.files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in file_names if name.endswith(".sql")}
 
 
 def statement(name: str, as_of: date = BATCH_DATE) -> str:

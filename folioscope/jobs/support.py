@@ -1,6 +1,6 @@
 """What the jobs have in common."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,9 @@ from folioscope.sources.warehouse import DatedTable, Warehouse
 # The batch date of a job that is called without one.
 BATCH_DATE = date(2020, 9, 11)
 
+# How far back the jobs that compare two dates look by default.
+FOUR_WEEKS = timedelta(weeks=4)
+
 
 def plan_for(spark: SparkSession, source: Source, as_of: date, settings: Settings) -> ProfilePlan:
     return ProfilePlan(open_inputs(spark, source), as_of, settings)

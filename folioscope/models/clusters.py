@@ -20,7 +20,8 @@ def learn_clusters(vectors: DataFrame, clusters: int, seed: int = 0) -> tuple[Da
         members = points.withColumn("cluster", F.lit(0))
         centres = local_table(vectors.sparkSession, [], CENTRES_SCHEMA)
     else:
-        members = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.005, predictionCol="cluster").fit(points).transform(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.005, predictionCol="cluster")
+        members = k_means.fit(points).transform(points)
         means = members.groupBy("cluster").agg(
             F.expr("count(*) as customers"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
         )
@@ -53,6 +54,7 @@ def _with_sparse_features(vectors: DataFrame) -> DataFrame:
     """Add `features`. Spark SQL has no function that builds a sparse ML vector, but it can write their stored form."""
     stored = materialize(vectors)
     dimensions = stored.selectExpr("coalesce(max(array_max(positions)), 1)").first()[0]
-    sparse = f"struct(0y as type, {dimensions} as size, transform(positions, at -> at - 1) as indices, weights as values)"
+    indices = "transform(positions, at -> at - 1)"
+    sparse = f"struct(0y as type, {dimensions} as size, {indices} as indices, weights as values)"
     schema = StructType(list(stored.schema)).add("features", VectorUDT())
     return materialize(stored.selectExpr("*", f"{sparse} as features"), schema)

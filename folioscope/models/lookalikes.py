@@ -26,14 +26,14 @@ _MIN_HASH = """
 
 
 def lookalike_customers(
-    vectors: DataFrame, count: int, passes: int = 8, draws: int = 6, block_size: int = 1024
+    vectors: DataFrame, count: int, passes: int = 4, draws: int = 6, block_size: int = 1024
 ) -> DataFrame:
     """Up to `count` of each customer's most similar others, with their true cosine `similarity`.
 
     `vectors` come from `unit_vectors`. More `passes` find better neighbours; with one block the search is exact.
     """
-    signature = f"transform(sequence(1, {draws}), draw -> {_MIN_HASH})"
-    signed = materialize(vectors.selectExpr("*", f"transform(sequence(1, {passes}), pass -> {signature}) as signatures"))
+    signatures = f"transform(sequence(1, {passes}), pass -> transform(sequence(1, {draws}), draw -> {_MIN_HASH}))"
+    signed = materialize(vectors.withColumn("signatures", F.expr(signatures)))
     customers = max(signed.count(), 1)
     blocks = math.ceil(customers / block_size)
     lines = signed.selectExpr("uid", f"posexplode(slice(signatures, 1, {passes if blocks > 1 else 1})) as (pass, key)")

@@ -1,5 +1,6 @@
 """Running a user's own scoring code over a factor table, in Arrow batches on the executors."""
 
+import runpy
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,18 @@ class Algorithm:
     score: Callable[[pd.DataFrame], pd.DataFrame]
 
 
+def load_algorithm(path: str) -> Algorithm:
+    """Run a Python file, or a zip with a `__main__.py`, that defines `NAME`, `VERSION`, `OUTPUT_SCHEMA` and `score`.
+
+    `score` is sent to the executors together with the objects it uses, such as a model that the file has loaded.
+    """
+    defined = runpy.run_path(path)
+    wanted = ("NAME", "VERSION", "OUTPUT_SCHEMA", "score")
+    if missing := [name for name in wanted if name not in defined]:
+        raise ValueError(f"{path} does not define {', '.join(missing)}")
+    return Algorithm(*(defined[name] for name in wanted))
+
+
 def apply_algorithm(factors: DataFrame, algorithm: Algorithm, key: str = "uid") -> DataFrame:
     """The algorithm's output for every row, labelled with its name and version. Unfit output fails the job."""
     declared = StructType.fromDDL(algorithm.output_schema)

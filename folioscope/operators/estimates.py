@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches of fixed size, where an exact answer would need a global sort or a huge distinct."""
+"""Estimates from small mergeable sketches, where an exact answer would need a global sort or a huge distinct."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from folioscope.functions.dates import ONE_YEAR
 from folioscope.operators.activity import daily_net_assets
 from folioscope.operators.vectors import instrument_tag_keys
-from folioscope.sources.scans import scan_window
+from folioscope.sources.scans import FACT_DATES, scan_window
 from folioscope.sources.workspace import materialize
 
 # A quantile sketch misplaces a value by at most one part in this many of all values.
@@ -56,10 +56,11 @@ def tag_reach(stock_holdings: DataFrame, fund_holdings: DataFrame, tags: DataFra
 
     Customers are sketched once per instrument and the sketches merged per tag, so tags never multiply customers.
     """
-    stocks = scan_window(stock_holdings, as_of, ONE_YEAR).selectExpr("'stock' as species_type", "sec_code as code", "uid")
-    funds = scan_window(fund_holdings, as_of, ONE_YEAR).selectExpr("'fund' as species_type", "fund_code as code", "uid")
+    stocks = stock_holdings.selectExpr("'stock' as species_type", "sec_code as code", "uid", *FACT_DATES)
+    funds = fund_holdings.selectExpr("'fund' as species_type", "fund_code as code", "uid", *FACT_DATES)
     holders = (
-        stocks.unionByName(funds)
+        scan_window(stocks.unionByName(funds), as_of, ONE_YEAR)
+        .drop(*FACT_DATES)
         .distinct()
         .groupBy("species_type", "code")
         .agg(F.hll_sketch_agg("uid", _SKETCH_BITS).alias("holders"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import week_start
-from folioscope.functions.numbers import percent, ratio
+from folioscope.functions.numbers import as_decimal, cents, percent, scaled_ratio
 from folioscope.sources.scans import scan_window
 from folioscope.sources.schemas import STOCK_VALUES
 
@@ -16,7 +16,7 @@ def daily_exposure(assets: DataFrame, as_of: date) -> DataFrame:
     values = scan_window(assets, as_of).selectExpr(
         "uid", "occur_date", f"{' + '.join(STOCK_VALUES)} as stk_mv", "asset_jz + asset_rz as asset"
     )
-    return values.withColumn("stk_position", percent(F.col("stk_mv"), F.col("asset"), 2))
+    return values.withColumn("stk_position", F.expr(percent(cents("stk_mv"), cents("asset"), 2)))
 
 
 def trading_weeks(index_returns: DataFrame) -> DataFrame:
@@ -31,11 +31,18 @@ def trading_weeks(index_returns: DataFrame) -> DataFrame:
 def weekly_exposure(daily: DataFrame, weeks: DataFrame) -> DataFrame:
     """The asset-weighted mean and the extremes of the daily positions, per customer and week with trading."""
     positions = daily.groupBy("uid", week_start("occur_date").alias("week_start")).agg(
-        ratio(F.expr("sum(asset * stk_position)"), F.sum("asset"), 4).alias("stock_position"),
+        F.expr("sum(asset * stk_position) * 10000 as weighted"),
+        F.expr(f"sum({cents('asset')}) as weight"),
         F.expr("max(stk_position) as max_stk_position"),
         F.expr("min(stk_position) as min_stk_position"),
     )
     # The calendar bounds what is broadcast: three dates for each of at most 53 weeks a year.
     return positions.join(F.broadcast(weeks), "week_start").selectExpr(
-        "uid", "start_time", "end_time", "'1W' as type", "stock_position", "max_stk_position", "min_stk_position"
+        "uid",
+        "start_time",
+        "end_time",
+        "'1W' as type",
+        f"{as_decimal(scaled_ratio('weighted', 'weight', 2), 4)} as stock_position",
+        "max_stk_position",
+        "min_stk_position",
     )

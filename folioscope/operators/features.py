@@ -1,9 +1,6 @@
 """The wide row of inputs that scorecards and models read."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from folioscope.operators.combine import attach
 
@@ -21,13 +18,18 @@ MEASURE_FLAGS = {
 TRADE_FLAGS = ("has_purchases", "has_subscriptions", "has_redemption")
 
 
-def propensity_features(audience: DataFrame, trades: DataFrame, measures: Mapping[str, DataFrame]) -> DataFrame:
-    """Attach trade activity and further measures to an audience, without adding or losing a customer.
+def propensity_features(audience: DataFrame, trades: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Attach trade activity and the measures of per-customer tables to an audience, without adding or losing anyone.
 
-    `measures` maps the name of a measure to the per-customer table that holds it. Every input comes with a flag,
-    because scorecards treat a customer without a row differently from one whose value is null.
+    Every input comes with a flag, because scorecards treat a customer without a row differently from one whose value
+    is null.
     """
-    flagged = [table.selectExpr("uid", f"true as {MEASURE_FLAGS[name]}", name) for name, table in measures.items()]
-    flags = [*TRADE_FLAGS, *(MEASURE_FLAGS[name] for name in measures)]
+    flags, flagged = list(TRADE_FLAGS), []
+    for table in tables:
+        columns = []
+        for measure in (name for name in table.columns if name in MEASURE_FLAGS):
+            flags.append(MEASURE_FLAGS[measure])
+            columns += [f"true as {MEASURE_FLAGS[measure]}", measure]
+        flagged.append(table.selectExpr("uid", *columns))
     features = attach("uid", audience, trades.drop("stimes"), *flagged)
-    return features.withColumns({flag: F.expr(f"coalesce({flag}, false)") for flag in flags})
+    return features.fillna(False, flags)

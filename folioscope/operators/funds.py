@@ -44,7 +44,9 @@ def click_purchase_conversion(clicks: DataFrame, fund_trades: DataFrame, as_of:
         .where("item_code is not null and event_time is not null")
         .selectExpr("uid", "item_code as fund_code", "date(event_time) as day", "true as is_view")
     )
-    bought = buys(scan_window(fund_trades, as_of)).selectExpr("uid", "fund_code", "occur_date as day", "false as is_view")
+    bought = buys(scan_window(fund_trades, as_of)).selectExpr(
+        "uid", "fund_code", "occur_date as day", "false as is_view"
+    )
     timeline = (
         views.unionByName(bought)
         .groupBy("uid", "fund_code", "day")

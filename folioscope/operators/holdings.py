@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import ONE_YEAR, past_year_label
-from folioscope.functions.numbers import ratio
+from folioscope.functions.numbers import cents, ratio
 from folioscope.sources.scans import scan_window
 
 SHORT_TERM_DAYS = 90
@@ -24,16 +24,18 @@ def holding_spells(stock_holdings: DataFrame, as_of: date) -> DataFrame:
         scan_window(stock_holdings, as_of)
         .where("sec_code is not null")
         .groupBy("uid", "sec_code", F.col("occur_date").alias("edate"))
-        .agg(F.expr("sum(stock_balance) as balance"), F.expr("sum(cost_amount) as cost"))
+        .agg(F.expr(f"sum({cents('stock_balance')}) as balance"), F.expr(f"sum({cents('cost_amount')}) as cost"))
     )
-    position = Window.partitionBy("uid", "sec_code").orderBy("edate")
-    same_lot = Window.partitionBy("uid", "sec_code", "balance", "cost")
+    by_day = "over (partition by uid, sec_code order by edate)"
+    # Most snapshots repeat both of their neighbours. They can neither begin nor end a spell, and are not sorted again.
+    turning_points = snapshots.selectExpr(
+        "*",
+        f"lag(balance) {by_day} is distinct from balance or lag(cost) {by_day} is distinct from cost as begins",
+        f"lead(balance) {by_day} is distinct from balance as ends",
+    ).where("balance is not null and cost is not null and (begins or ends)")
     return (
-        snapshots.withColumn("next_balance", F.lead("balance").over(position))
-        .where("balance is not null and cost is not null")
-        .withColumn("bdate", F.min("edate").over(same_lot))
-        .where(f"edate >= date '{ONE_YEAR.start(as_of)}' and edate < date '{as_of}'")
-        .where("next_balance is distinct from balance and bdate < edate")
+        turning_points.withColumn("bdate", F.expr("min(edate) over (partition by uid, sec_code, balance, cost)"))
+        .where(f"ends and edate >= date '{ONE_YEAR.start(as_of)}' and edate < date '{as_of}' and bdate < edate")
         .selectExpr("uid", "sec_code", "bdate", "edate", "datediff(edate, bdate) as holdday")
     )
 
@@ -41,10 +43,10 @@ def holding_spells(stock_holdings: DataFrame, as_of: date) -> DataFrame:
 def holding_cycle(spells: DataFrame, as_of: date) -> DataFrame:
     """Each customer's mean spell length, and the class it gives: 0 short, 1 medium, 2 long-term."""
     totals = spells.groupBy("uid").agg(F.expr("sum(holdday) as days"), F.expr("count(*) as spells"))
-    term = f"case when days <= {SHORT_TERM_DAYS} * spells then 0 when days < {LONG_TERM_DAYS} * spells then 1 else 2 end"
+    term = f"if(days <= {SHORT_TERM_DAYS} * spells, 0, if(days < {LONG_TERM_DAYS} * spells, 1, 2))"
     return totals.select(
         "uid",
         *past_year_label(as_of),
-        ratio(F.col("days"), F.col("spells"), 2).alias("holdday_avg"),
+        F.expr(ratio("days", "spells", 2)).alias("holdday_avg"),
         F.expr(term).alias("hold_stock"),
     )

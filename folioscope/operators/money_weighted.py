@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioscope.functions.numbers import as_decimal
+
 LOWEST_RATE = Decimal("-0.99")
 HIGHEST_RATE = Decimal("10")
 
@@ -18,10 +20,10 @@ def money_weighted_return(days: DataFrame) -> DataFrame:
     A customer has at most one flow per day of the year, so the flows fit in a row and the bisection is a column
     expression. It needs one pass over the data instead of one per step.
     """
-    flows = days.withColumn("flow", F.expr("coalesce(inflow, 0) - coalesce(outflow, 0)"))
+    flows = days.withColumn("flow", F.expr("inflow - outflow"))
     accounts = flows.groupBy("uid").agg(
         F.expr("min_by(capital, occur_date) as capital"),
-        F.expr("coalesce(sum(profit), 0) as total_profit"),
+        F.expr("coalesce(sum(profit), 0) as profit"),
         F.expr("max(occur_date) as last_day"),
         F.expr("datediff(max(occur_date), min(occur_date)) + 1 as span_days"),
         F.expr("sort_array(collect_list(struct(occur_date, double(flow) as amount)) filter (where flow != 0)) flows"),
@@ -34,7 +36,10 @@ def money_weighted_return(days: DataFrame) -> DataFrame:
     )
     rate = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(float(LOWEST_RATE)), _raise_lower_bound)
     return bracketed.select(
-        "uid", "span_days", "total_profit", F.when(F.expr("low_sign * high_sign < 0"), rate).alias("rate")
+        "uid",
+        "span_days",
+        F.expr(as_decimal("profit")).alias("total_profit"),
+        F.when(F.expr("low_sign * high_sign < 0"), rate).alias("rate"),
     )
 
 
@@ -45,7 +50,7 @@ def _surplus(rate: Column) -> Column:
         time_invested = F.datediff("last_day", flow.occur_date) / F.col("span_days")
         return total + flow.amount * (F.pow(1 + rate, time_invested) - 1)
 
-    return F.col("capital") * rate - F.col("total_profit") + F.aggregate("flows", F.lit(0.0), add_earnings)
+    return F.col("capital") * rate - F.col("profit") + F.aggregate("flows", F.lit(0.0), add_earnings)
 
 
 def _raise_lower_bound(lower: Column, step: Column) -> Column:

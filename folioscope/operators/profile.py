@@ -13,7 +13,9 @@ def pushed_customers(propensity: DataFrame, push_threshold: Decimal) -> DataFram
     return propensity.where(F.col("score") >= push_threshold).selectExpr("uid", "score as buy_possibility")
 
 
-def customer_profile(tag_vectors: DataFrame, type_vectors: DataFrame, cycles: DataFrame, pushed: DataFrame) -> DataFrame:
+def customer_profile(
+    tag_vectors: DataFrame, type_vectors: DataFrame, cycles: DataFrame, pushed: DataFrame
+) -> DataFrame:
     """One row for every customer in any of the inputs. The holding cycle is given in months of thirty days."""
     return outer_merge("uid", tag_vectors, type_vectors, cycles.select("uid", "holdday_avg"), pushed).selectExpr(
         "uid",

@@ -11,37 +11,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import ONE_YEAR, past_year_label
-from folioscope.functions.numbers import percent
+from folioscope.functions.numbers import as_decimal, cents, percent, scaled_ratio
 from folioscope.sources.scans import in_window, scan_window
 from folioscope.sources.schemas import PNL_MEASURES
 
-# What a profit row adds to its business day. Returns are measured on gross exposure, so `opening` adds the debt;
-# `capital` is the customer's own money.
+_POSITION, _MIDWAY, _DEBT = (
+    f"coalesce({cents(name)}, 0)" for name in ("d_begin_position", "d_begin_midway_asset", "d_begin_debt")
+)
+
+# What a profit row adds to its business day, in cents. Returns are measured on gross exposure, so `opening` adds the
+# debt; `capital` is the customer's own money.
 _DAY_TERMS = {
-    "opening": "coalesce(d_begin_position, 0) + coalesce(d_begin_midway_asset, 0) + coalesce(d_begin_debt, 0)",
-    "capital": "coalesce(d_begin_position, 0) + coalesce(d_begin_midway_asset, 0) - coalesce(d_begin_debt, 0)",
-    "inflow": "d_asset_in",
-    "outflow": "d_asset_out",
-    "profit": "d_profit",
+    "opening": f"{_POSITION} + {_MIDWAY} + {_DEBT}",
+    "capital": f"{_POSITION} + {_MIDWAY} - {_DEBT}",
+    "inflow": f"coalesce({cents('d_asset_in')}, 0)",
+    "outflow": f"coalesce({cents('d_asset_out')}, 0)",
+    "profit": cents("d_profit"),
 }
 
 
-def measure_totals() -> list[Column]:
-    """The sums of the nine amounts of the profit feed, each under its own name."""
-    return [F.expr(f"sum({name}) as {name}") for name in PNL_MEASURES]
-
+def sum_pnl(pnl: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Per group, the sums of the nine amounts, any further aggregates, and `d_profit_rate`.
 
-def daily_profit_rate() -> Column:
-    """A day's profit in percent of its opening assets, debt and inflow."""
-    invested = F.expr("d_begin_position + d_begin_midway_asset + d_begin_debt + d_asset_in")
-    return percent(F.col("d_profit"), invested, 4).alias("d_profit_rate")
+    The rate is the profit in percent of opening assets, debt and inflow.
+    """
+    totals = pnl.groupBy(*keys).agg(*(F.expr(f"sum({cents(name)}) as {name}") for name in PNL_MEASURES), *further)
+    rate = percent("d_profit", "d_begin_position + d_begin_midway_asset + d_begin_debt + d_asset_in", 4)
+    amounts = {name: F.expr(as_decimal(name)) for name in PNL_MEASURES}
+    return totals.withColumn("d_profit_rate", F.expr(rate)).withColumns(amounts)
 
 
 def daily_pnl(pnl: DataFrame) -> DataFrame:
     """Profit per customer, business day and load date (`init_date`). Late rows form rows of their own."""
-    totals = pnl.groupBy("uid", "occur_date", "etl_dt").agg(*measure_totals())
-    rated = totals.select("uid", "occur_date", *PNL_MEASURES, daily_profit_rate(), "etl_dt")
-    return rated.withColumnsRenamed({"uid": "cust_no", "etl_dt": "init_date"})
+    totals = sum_pnl(pnl, ["uid", "occur_date", "etl_dt"])
+    return totals.selectExpr("uid as cust_no", "occur_date", *PNL_MEASURES, "d_profit_rate", "etl_dt as init_date")
 
 
 def as_pnl_rows(daily: DataFrame) -> DataFrame:
@@ -50,14 +53,15 @@ def as_pnl_rows(daily: DataFrame) -> DataFrame:
 
 
 def pnl_days(pnl: DataFrame, as_of: date) -> DataFrame:
-    """One row per customer and business day of the past year, with all its loads merged."""
+    """One row of amounts in cents per customer and business day of the past year, with all its loads merged."""
     return _sum_days(scan_window(pnl, as_of, ONE_YEAR), "uid", "occur_date")
 
 
 def return_curve(days: DataFrame) -> DataFrame:
     """Cumulative return, its running peak and the fall from that peak, in percent, for each of `pnl_days`."""
+    percentages = (f"{as_decimal(name, 4)} as {name}" for name in ("profit_ratio", "max_profit_rate", "falldown"))
     curve = _with_curve(days, ["uid"])
-    return curve.select("uid", "occur_date", "sum_profit", "profit_ratio", "max_profit_rate", "falldown")
+    return curve.selectExpr("uid", "occur_date", f"{as_decimal('sum_profit')} as sum_profit", *percentages)
 
 
 def performance(days: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
@@ -65,11 +69,17 @@ def performance(days: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
 
     The return uses no window column, so Spark drops the windows for a reader that wants the return alone.
     """
-    base = F.expr("min_by(opening, occur_date) + coalesce(sum(inflow), 0)")
-    return (
+    totals = (
         _with_curve(days, keys)
         .groupBy(*keys)
-        .agg(percent(F.sum("profit"), base, 4).alias("profit_ratio"), F.max("falldown").alias("max_retracement"))
+        .agg(
+            F.expr("sum(profit) as profit"),
+            F.expr("min_by(opening, occur_date) + sum(inflow) as base"),
+            F.expr("max(falldown) as falldown"),
+        )
+    )
+    return totals.selectExpr(
+        *keys, f"{percent('profit', 'base', 4)} as profit_ratio", f"{as_decimal('falldown', 4)} as max_retracement"
     )
 
 
@@ -117,11 +127,12 @@ def _sum_days(pnl: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_curve(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the curve's columns as whole numbers: profit in cents, and ratios in millionths."""
     so_far = Window.partitionBy(*keys).orderBy("occur_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = F.first("opening").over(so_far) + F.coalesce(F.sum("inflow").over(so_far), F.lit(0))
+    base = F.first("opening").over(so_far) + F.sum("inflow").over(so_far)
     return (
         days.withColumns({"sum_profit": F.sum("profit").over(so_far), "base": base})
-        .withColumn("profit_ratio", percent(F.col("sum_profit"), F.col("base"), 4))
+        .withColumn("profit_ratio", F.expr(scaled_ratio("sum_profit", "base", 6)))
         .withColumn("max_profit_rate", F.max("profit_ratio").over(so_far))
-        .withColumn("falldown", percent(F.expr("max_profit_rate - profit_ratio"), F.expr("100 + max_profit_rate"), 4))
+        .withColumn("falldown", F.expr(scaled_ratio("max_profit_rate - profit_ratio", "1000000 + max_profit_rate", 6)))
     )

@@ -1,4 +1,4 @@
-"""Risk tolerance: the drawdown a customer has lived through, compared with other investors', and their declared grade."""
+"""Risk tolerance: a customer's declared grade, and the drawdown they have borne compared with other investors."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,11 @@ def labelled_grades(master: DataFrame) -> DataFrame:
 def risk_tolerance(investors: DataFrame, grades: DataFrame) -> DataFrame:
     """`score` is the mean of the drawdown percentile and the grade's points; null for a customer without a grade."""
     ranked = rank_with_ties(investors, "max_retracement", "uid")
-    return ranked.join(grades, "uid", "left").select(
+    return ranked.join(grades, "uid", "left").selectExpr(
         "uid",
         "risk_score",
-        percent(F.col("rank"), F.col("population"), 2).alias("max_retracement_score"),
-        ratio(F.expr("100 * rank + risk_score * population"), F.expr("2 * population"), 2).alias("score"),
+        f"{percent('rank', 'population', 2)} as max_retracement_score",
+        f"{ratio('100 * rank + risk_score * population', '2 * population', 2)} as score",
     )
 
 

@@ -77,7 +77,8 @@ def suitability_mismatch(suitable: DataFrame, held: DataFrame, risk: DataFrame)
     """Customers who hold equity-class funds although only a low-risk type suits them."""
     fund_type = F.col("cust_fundtype")
     cautious = suitable.where(fund_type.isin(*LOW_RISK_TYPES)).select("uid", fund_type.alias("suitable_type"))
-    exposed = held.where(fund_type.isin(*EQUITY_CLASS_TYPES)).groupBy("uid").agg(packed_set(fund_type).alias("held_types"))
+    risky = held.where(fund_type.isin(*EQUITY_CLASS_TYPES))
+    exposed = risky.groupBy("uid").agg(packed_set(fund_type).alias("held_types"))
     return cautious.join(exposed, "uid").join(risk.select("uid", "score"), "uid")
 
 

@@ -18,7 +18,7 @@ def session_pieces(clicks: DataFrame, gap_minutes: int) -> DataFrame:
 
     This combines on the map side and leaves even the busiest customer at most one row per slot.
     """
-    slot = F.expr(f"timestampdiff(minute, timestamp_ntz '0001-01-01 00:00:00', event_time) div {gap_minutes}")
+    slot = F.expr(f"struct(date(event_time), (60 * hour(event_time) + minute(event_time)) div {gap_minutes})")
     return (
         clicks.groupBy("uid", slot.alias("slot"))
         .agg(
@@ -35,9 +35,10 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     """Join a customer's pieces, or whole sessions, that overlap or lie at most the gap apart."""
     in_time = Window.partitionBy("uid").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    follows_pause = F.col("session_start") > reached + F.expr(f"interval {gap_minutes} minutes")
     return (
-        pieces.withColumn("reached", reached)
-        .withColumn("session", F.count_if(F.expr(f"session_start > reached + interval {gap_minutes} minutes")).over(in_time))
+        pieces.withColumn("follows_pause", follows_pause)
+        .withColumn("session", F.count_if("follows_pause").over(in_time))
         .groupBy("uid", "session")
         .agg(
             F.expr("min(session_start) as session_start"),

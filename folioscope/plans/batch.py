@@ -21,6 +21,7 @@ from folioscope.sources import files
 from folioscope.sources.inputs import Inputs
 from folioscope.sources.schemas import SCHEMAS
 from folioscope.sources.warehouse import DatedTable, Warehouse
+from folioscope.sources.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -206,8 +207,9 @@ class Batch:
         if lacking := [earlier for earlier, table in stored.items() if table is None]:
             return self._conclude(name, "blocked", WAITING, message=f"waits for {', '.join(lacking)}")
         try:
-            plan = ProfilePlan(self.inputs, self.as_of, self.settings, stored)
-            self.jobs[name].write(plan, self.warehouse.table(name))
+            with scratch_scope(self.spark):
+                plan = ProfilePlan(self.inputs, self.as_of, self.settings, stored)
+                self.jobs[name].write(plan, self.warehouse.table(name))
         except Exception as error:
             logger.exception("job %s failed for %s", name, self.as_of)
             return self._conclude(name, "failed", WAITING, JOB_FAILED, f"{type(error).__name__}: {error}")
@@ -219,6 +221,7 @@ class Batch:
         table = self.warehouse.table(name)
         rows = self.jobs[name].read(table, self.as_of) if table.exists() else None
         self._record(JobStatus(name, outcome, status, code, message, row_count=0 if rows is None else rows.count()))
+        logger.info("job %s for %s: %s", name, self.as_of, outcome)
         return rows if status == FINISHED else None
 
     def _record(self, status: JobStatus) -> None:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.config import DEFAULTS, Settings
+from folioscope.config import DEFAULTS, SUBSCRIPTION, Settings
 from folioscope.functions.dates import monday_of
 from folioscope.operators import (
     activity,
@@ -16,6 +16,7 @@ from folioscope.operators import (
     features,
     fund_types,
     holdings,
+    monitoring,
     profile,
     purchases,
     returns,
@@ -129,6 +130,9 @@ class ProfilePlan:
 
     @cached_property
     def performance(self) -> DataFrame:
+        """Return and drawdown side by side: joined where both are stored, and otherwise computed in one pass."""
+        if {"period_return", "max_drawdown"} <= self._stored:
+            return self.period_return.join(self.max_drawdown, "uid").select("uid", "profit_ratio", "max_retracement")
         return returns.performance(self.pnl_days)
 
     @cached_property
@@ -269,7 +273,9 @@ class ProfilePlan:
     @cached_property
     def suitable_fund_types(self) -> DataFrame:
         benchmark = suitability.benchmark_return(self.index_returns, self.settings.benchmark_index, self.as_of)
-        return suitability.suitable_fund_types(self.risk_tolerance, self.current_exposure, self.period_return, benchmark)
+        return suitability.suitable_fund_types(
+            self.risk_tolerance, self.current_exposure, self.period_return, benchmark
+        )
 
     @cached_property
     def preferred_fund_types(self) -> DataFrame:
@@ -299,19 +305,12 @@ class ProfilePlan:
 
     @cached_property
     def propensity_features(self) -> DataFrame:
-        return self._features(self.eligible_audience, vtimes=self.click_activity)
-
-    def _features(self, audience: DataFrame, **further: DataFrame) -> DataFrame:
-        measures = {
-            "stock_position": self.current_exposure,
-            "net_asset": self.net_assets,
-            "bnk_in": self.bank_inflow,
-            "profit_ratio": self.period_return,
-            "max_retracement": self.max_drawdown,
-            "holdday_avg": self.holding_cycle,
-            **further,
-        }
-        return features.propensity_features(audience, activity.trade_activity(self.fund_trades, self.as_of), measures)
+        return self._features(self.eligible_audience, self.click_activity)
+
+    def _features(self, audience: DataFrame, *further: DataFrame) -> DataFrame:
+        trades = activity.trade_activity(self.fund_trades, self.as_of)
+        measures = self.current_exposure, self.net_assets, self.bank_inflow, self.performance, self.holding_cycle
+        return features.propensity_features(audience, trades, *measures, *further)
 
     def _score(self, inputs: DataFrame, card: scorecard.Scorecard) -> DataFrame:
         return scorecard.apply_scorecard(inputs, self.inputs.read("score_bands"), card)
@@ -328,13 +327,17 @@ class ProfilePlan:
     def new_fund_propensity_legacy(self) -> DataFrame:
         audience = segments.funded_audience(self.customer_master, self.as_of)
         experience = fund_types.equity_fund_experience(self.fund_holdings, self.tags, self.as_of)
-        return self._score(self._features(audience, held_equity_fund=experience), scorecard.LEGACY_NEW_FUND_CARD)
+        return self._score(self._features(audience, experience), scorecard.LEGACY_NEW_FUND_CARD)
 
     @cached_property
     def existing_fund_propensity_legacy(self) -> DataFrame:
         audience = segments.active_audience(self.customer_master, self.customer_segments, self.as_of)
         return self._score(self._features(audience), scorecard.LEGACY_EXISTING_FUND_CARD)
 
+    def scores_with_outcome(self, through: date) -> DataFrame:
+        """The new-fund scores, and whether each customer went on to subscribe by a later date (`bought`)."""
+        return monitoring.label_buyers(self.new_fund_propensity, self.fund_trades, [SUBSCRIPTION], self.as_of, through)
+
     @cached_property
     def pushed_customers(self) -> DataFrame:
         return profile.pushed_customers(self.new_fund_propensity, self.settings.push_threshold)

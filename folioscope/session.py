@@ -16,6 +16,17 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Further settings for one machine, where fixed costs outweigh the data.
+LOCAL_CONF = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave `master` unset under spark-submit; `conf` overrides the recommended settings."""

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from folioscope.sources import files
+
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -28,17 +34,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Compute the rows now, once, into a scratch table, and return that table.
+    """Compute the rows now, once, into a new scratch table, and return that table.
 
     This cuts the lineage as `checkpoint()` does, but readers can still prune columns, and Spark chooses its join
-    strategies from the table's real size. `schema` reads the same storage under another logical type.
+    strategies from the table's real size. `schema` reads the same storage under another logical type. The table is
+    removed when the application ends, or earlier by an enclosing `scratch_scope`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    if (scope_tables := _scope_tables.get()) is not None:
+        scope_tables.append(path)
+    else:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block, so that a long run does not pile them up."""
+    made_here: list[str] = []
+    outer = _scope_tables.set(made_here)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(outer)
+        for path in made_here:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of parameters or bookkeeping as a table whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

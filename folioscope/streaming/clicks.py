@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folioscope.operators import visits
 from folioscope.operators.activity import CLICK_PERIOD, fund_page_views
+from folioscope.sources.workspace import materialize
 from folioscope.streaming import sinks
 from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger
 
@@ -38,11 +39,11 @@ def maintain_click_sessions(
     table = sinks.keyed_table(folder, "table", ["uid", "session_start"], visits.session_pieces(new_clicks, gap_minutes))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with sinks.cached(visits.session_pieces(batch, gap_minutes)) as pieces:
-            reach = pieces.groupBy("uid").agg(F.expr(f"min(session_start) - interval {gap_minutes} minutes as earliest"))
-            stored = table.read(batch_id, reach.select("uid")).join(reach, "uid")
-            open_sessions = stored.where("session_end >= earliest").drop("earliest")
-            table.replace(open_sessions, visits.merge_sessions(open_sessions.unionByName(pieces), gap_minutes), batch_id)
+        pieces = materialize(visits.session_pieces(batch, gap_minutes))
+        reach = pieces.groupBy("uid").agg(F.expr(f"min(session_start) - interval {gap_minutes} minutes as earliest"))
+        stored = table.read(batch_id, reach.select("uid")).join(reach, "uid")
+        reachable = stored.where("session_end >= earliest").drop("earliest")
+        table.replace(reachable, visits.merge_sessions(reachable.unionByName(pieces), gap_minutes), batch_id)
 
     return LiveTable(sinks.start(new_clicks, folder, apply, trigger), table)
 

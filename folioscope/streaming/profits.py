@@ -16,11 +16,10 @@ from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, main
 
 def maintain_daily_pnl(pnl: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> LiveTable:
     """Profit and return per customer and business day, with late rows folded into their day."""
-    days = pnl.groupBy(F.col("uid").alias("cust_no"), "occur_date").agg(
-        F.expr("count(*) as source_rows"), F.expr("max(etl_dt) as last_etl_dt"), *returns.measure_totals()
-    )
     keys = ["cust_no", "occur_date"]
-    figures = ["source_rows", "d_asset_in", "d_asset_out", "d_profit", returns.daily_profit_rate(), "last_etl_dt"]
+    provenance = F.expr("count(*) as source_rows"), F.expr("max(etl_dt) as last_etl_dt")
+    days = returns.sum_pnl(pnl.withColumnRenamed("uid", "cust_no"), keys, *provenance)
+    figures = ["source_rows", "d_asset_in", "d_asset_out", "d_profit", "d_profit_rate", "last_etl_dt"]
     return maintain(days.select(*keys, *figures), keys, folder, trigger)
 
 

@@ -46,4 +46,6 @@ def _rewind(stored: DataFrame, applied: DataFrame) -> DataFrame:
     """
     increments = applied.where("command = 'incr'").select(*ENTRY, "change_id", "score").distinct()
     added = increments.groupBy(*ENTRY).agg(F.expr("sum(score) as added"))
-    return stored.join(added, ENTRY, "left").selectExpr(*ENTRY, "'incr' as command", "score - coalesce(added, 0) as score")
+    return stored.join(added, ENTRY, "left").selectExpr(
+        *ENTRY, "'incr' as command", "score - coalesce(added, 0) as score"
+    )

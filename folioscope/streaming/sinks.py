@@ -4,14 +4,14 @@ A micro-batch is stored as the table version with its own number and reads only
 repeats a batch after a stop or a failure, it therefore writes the same version again.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from folioscope.sources.keyed_table import KeyedTable
+from folioscope.sources.workspace import scratch_scope
 
 Trigger = Mapping[str, object]
 
@@ -39,20 +39,15 @@ def keyed_table(folder: str, name: str, keys: Sequence[str], like: DataFrame) ->
     return table
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows of a micro-batch once and in full, which its stateful operators need in order to commit."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def start(changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], trigger: Trigger) -> StreamingQuery:
     """Hand the new or changed rows of every micro-batch to `apply`, with the progress kept in the job's folder."""
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(changes.sparkSession):
+            apply(batch, batch_id)
+
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(apply).trigger(**trigger).start()
+    return writer.foreachBatch(apply_and_tidy).trigger(**trigger).start()
 
 
 def maintain(aggregates: DataFrame, keys: Sequence[str], folder: str, trigger: Trigger) -> LiveTable:

@@ -13,7 +13,8 @@ def watch_folder(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """The rows of the files that are delivered to a folder, under the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default, Spark would ignore a delivered file whose modification time is more than a week old.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder, file_format)

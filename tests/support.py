@@ -1,7 +1,8 @@
 """Helpers for comparing results and for building small tables."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -24,6 +25,23 @@ def ago(days: int) -> date:
     return D - timedelta(days=days)
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Every write names its files anew."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -42,7 +60,8 @@ def tuples(table: pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(tuples(actual), tuples(expected), strict=True):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
