@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--database", help="catalog database of the input tables")
     common.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"], help="format of the inputs")
     common.add_argument("--master", default=None, help="Spark master, when not started by spark-submit")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     common.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     common.add_argument("--warehouse", metavar="FOLDER", help="folder of the output tables")
     common.add_argument("--excluded-funds", nargs="*", metavar="CODE")
@@ -95,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("folioscope").setLevel(logging.INFO)
-    spark = build_session(options["master"])
+    spark = build_session(options["master"], dict(setting.split("=", 1) for setting in options["conf"]))
     if "database" in options:
         inputs = CatalogInputs(spark, options["database"])
     else:

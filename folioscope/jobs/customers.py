@@ -81,6 +81,7 @@ def risk_tolerance(
 ) -> DataFrame:
     """Store each investor's risk score: half their drawdown percentile, half their declared grade."""
     plan = plan_for(spark, source, as_of, settings)
+    plan.share("investor_drawdowns")
     return publish(plan, "risk_tolerance", plan.risk_tolerance)
 
 
@@ -89,6 +90,7 @@ def risk_tolerance_labelled(
 ) -> DataFrame:
     """Store the legacy risk score, which takes the declared grade from the older label system."""
     plan = plan_for(spark, source, as_of, settings)
+    plan.share("investor_drawdowns")
     return publish(plan, "risk_tolerance_labelled", plan.risk_tolerance_labelled)
 
 

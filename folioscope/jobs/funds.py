@@ -99,3 +99,11 @@ def fund_purchase_baskets(
     """All sets of funds that many customers have bought together, for cross-selling."""
     purchases = plan_for(spark, source, as_of, settings).latest_purchases
     return baskets.frequent_baskets(purchases, min_customers, min_share)
+
+
+def fund_net_flows(
+    spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The money that entered and left each fund week by week, to see what a campaign or a sell-off did."""
+    trades = plan_for(spark, source, as_of, settings).fund_trades
+    return decimals_as_doubles(funds.weekly_net_flows(trades, as_of))

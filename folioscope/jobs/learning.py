@@ -11,6 +11,7 @@ from folioscope.models import clusters, interests, lookalikes, propensity
 from folioscope.models.recommender import FundRecommender
 from folioscope.operators.monitoring import label_buyers
 from folioscope.operators.scorecard import NEW_FUND_CARD
+from folioscope.operators.vectors import tag_entries
 from folioscope.plans.threads import map_concurrently
 from folioscope.sources.inputs import Source
 from folioscope.sources.warehouse import Warehouse
@@ -94,3 +95,18 @@ def learned_fund_recommendations(
     bought = plan_for(spark, source, as_of, settings).latest_purchases.selectExpr("uid", "fund_code", "true as hit")
     checked = table.read_snapshot(then.as_of).join(bought, ["uid", "fund_code"], "left")
     return checked.selectExpr("uid", "rank_no", "fund_code", "score", "coalesce(hit, false) as hit")
+
+
+def customer_cluster_assignment(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = BATCH_DATE,
+    settings: Settings = DEFAULTS,
+    period: timedelta = FOUR_WEEKS,
+    count: int = 8,
+) -> DataFrame:
+    """Place today's customers in the interest segments of one `period` ago, beside the segment they were in then."""
+    then, now = (plan_for(spark, source, day, settings) for day in (as_of - period, as_of))
+    members, centres = clusters.learn_clusters(interests.unit_vectors(then.tag_entries), count)
+    placed = clusters.assign_clusters(interests.unit_vectors(tag_entries(now.tag_affinity, then.tag_index)), centres)
+    return placed.join(members.selectExpr("uid", "cluster as previous_cluster"), "uid", "left")

@@ -19,7 +19,7 @@ def featured_fund_targets(
     """Store, for every typed fund, the most promising customers who like its type and have not bought it."""
     plan = plan_for(spark, source, as_of, settings)
     plan.share("performance", "customer_segments", "current_exposure")
-    plan.share("pushed_customers", "preferred_fund_types", "fund_type_codes")
+    plan.share("pushed_customers", "preferred_fund_types")
     targets = featured.featured_fund_targets(
         plan.pushed_customers, plan.preferred_fund_types, plan.fund_type_codes, plan.latest_purchases, count
     )

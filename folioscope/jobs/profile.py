@@ -1,15 +1,18 @@
 """The final customer profile, on its own or as the end of the whole stored batch."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import DEFAULTS, Settings
 from folioscope.jobs.support import BATCH_DATE, plan_for, publish
+from folioscope.operators import profile
 from folioscope.plans.batch import Batch
 from folioscope.plans.profiling import PROFILE_FOUNDATIONS
+from folioscope.plans.threads import map_concurrently
 from folioscope.sources.inputs import Source, open_inputs
 from folioscope.sources.warehouse import Warehouse
+from folioscope.sources.workspace import materialize
 
 
 def customer_profile(
@@ -33,3 +36,20 @@ def profile_batch_run(
     """
     batch = Batch(open_inputs(spark, source), Warehouse(spark, settings.warehouse), as_of, settings)
     return batch.run(resume).select("job", "init_date", "status", "err_code", "row_count")
+
+
+def profile_changes(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = BATCH_DATE,
+    settings: Settings = DEFAULTS,
+    period: timedelta = timedelta(weeks=1),
+) -> DataFrame:
+    """The profiles that differ from those of one `period` ago, so that other systems need only take these over."""
+
+    def profile_on(day: date) -> DataFrame:
+        plan = plan_for(spark, source, day, settings)
+        plan.share(*PROFILE_FOUNDATIONS)
+        return materialize(plan.customer_profile)
+
+    return profile.profile_changes(*map_concurrently(spark, profile_on, [as_of - period, as_of]))

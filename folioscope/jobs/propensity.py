@@ -10,7 +10,7 @@ from folioscope.functions.dates import ONE_YEAR, Lookback
 from folioscope.functions.numbers import decimals_as_doubles
 from folioscope.jobs.support import BATCH_DATE, FOUR_WEEKS, plan_for, publish
 from folioscope.operators import activity, estimates, monitoring
-from folioscope.operators.scorecard import NEW_FUND_CARD
+from folioscope.operators.scorecard import NEW_FUND_CARD, score_reasons
 from folioscope.plans.threads import map_concurrently
 from folioscope.sources.inputs import Source
 from folioscope.sources.workspace import materialize
@@ -153,3 +153,23 @@ def scorecard_drift(
     plans = [plan_for(spark, source, day, settings) for day in (as_of - period, as_of)]
     before, after = map_concurrently(spark, lambda plan: materialize(plan.new_fund_propensity), plans)
     return monitoring.scorecard_drift(before, after, list(NEW_FUND_CARD.factors))
+
+
+def scorecard_information_value(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = BATCH_DATE,
+    settings: Settings = DEFAULTS,
+    period: timedelta = FOUR_WEEKS,
+) -> DataFrame:
+    """How well each new-fund factor of one `period` ago told those who have subscribed since from the rest."""
+    then = plan_for(spark, source, as_of - period, settings)
+    return monitoring.information_value(then.scores_with_outcome(through=as_of), list(NEW_FUND_CARD.factors))
+
+
+def propensity_reasons(
+    spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS, count: int = 3
+) -> DataFrame:
+    """Tell advisers why each pushed customer was chosen: the factors that lift their new-fund score the most."""
+    scores = materialize(plan_for(spark, source, as_of, settings).new_fund_propensity)
+    return decimals_as_doubles(score_reasons(scores, NEW_FUND_CARD, settings.push_threshold, count))

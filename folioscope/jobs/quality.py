@@ -1,4 +1,4 @@
-"""Jobs that check the raw input tables."""
+"""Jobs that check the input tables."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from folioscope.config import DEFAULTS, Settings
 from folioscope.functions.numbers import decimals_as_doubles
-from folioscope.jobs.support import BATCH_DATE, output_table
+from folioscope.jobs.support import BATCH_DATE, output_table, plan_for
 from folioscope.operators import quality
 from folioscope.operators.combine import stack
 from folioscope.sources.inputs import Source, open_inputs
@@ -66,3 +66,11 @@ def late_load_report(
         quality.load_profile(inputs.read(table), business_date).select(F.lit(table).alias("table_name"), "*")
         for table, business_date in business_dates.items()
     )
+
+
+def position_reconciliation(
+    spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check, for every business day, that the profit feed and the holdings feed show the same positions."""
+    plan = plan_for(spark, source, as_of, settings)
+    return decimals_as_doubles(quality.position_reconciliation(plan.pnl, plan.stock_holdings, as_of))

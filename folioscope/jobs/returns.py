@@ -86,8 +86,7 @@ def drawdown_backfill(
     """Store return and drawdown for many batch dates at once, each from what had been loaded by that date."""
     history = returns.performance_history(plan_for(spark, source, max(batch_dates), settings).pnl, batch_dates)
     table = output_table(spark, "performance_history", settings)
-    for day_without_rows in set(batch_dates) - table.write_partitions(history):
-        table.clear_partition(day_without_rows)
+    table.write_partitions(history, replacing=batch_dates)
     return decimals_as_doubles(table.read_partitions(*set(batch_dates)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from folioscope.config import STOCK_TYPES
 from folioscope.functions.dates import SAME_DAY, Lookback
 from folioscope.functions.text import tag_key
+from folioscope.operators.combine import broadcast_if_small
 from folioscope.sources.scans import in_window, scan_window
 
 # Interest in an instrument fades to nothing over this time after it was last held.
@@ -61,20 +62,18 @@ def instrument_links(fund_scores: DataFrame, stock_scores: DataFrame) -> DataFra
 def tag_affinity(links: DataFrame, tags: DataFrame, stop_tags: Sequence[str]) -> DataFrame:
     """Sum affinity times tag weight per customer and tag. `tag_type` holds the tag's full key.
 
-    The stop list applies to stocks only. The links are shuffled by customer before the tags multiply them, so when
-    Spark finds the tags small enough to broadcast, the much larger product is summed in place.
+    The stop list applies to stocks only. The links are shuffled by customer before the tags multiply them, so as
+    long as the tags are small enough to broadcast, the much larger product is summed in place.
     """
     telling = F.col("tag_value").isNotNull() & ~F.col("tag_value").isin(list(stop_tags))
-    weights = tags.where((F.col("species_type") == "fund") | telling).select(
-        "species_type",
-        "code",
-        tag_key("tag_value", "tag_type").alias("tag_type"),
-        "tag_value",
-        F.col("weight").cast("double"),
+    weights = (
+        tags.where((F.col("species_type") == "fund") | telling)
+        .groupBy("species_type", "code", tag_key("tag_value", "tag_type").alias("tag_type"), "tag_value")
+        .agg(F.expr("double(sum(weight)) as weight"))
     )
     return (
         links.repartition("uid")
-        .join(weights, ["species_type", "code"])
+        .join(broadcast_if_small(weights), ["species_type", "code"])
         .groupBy("uid", "tag_type", "tag_value")
         .agg(F.expr("coalesce(sum(score * weight), 0) as score"))
     )

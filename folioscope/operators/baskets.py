@@ -1,35 +1,58 @@
-"""Sets of funds that many customers have bought together."""
+"""Sets of funds that many customers have bought together, found by pattern growth (Pei and others, 2001).
+
+Only sets that have proved frequent are grown, one fund at a time, and only by funds that were frequent with the set
+before. Customers whose remaining funds are the same travel as one weighted row. Spark's FP-growth does the same in a
+recursive tree per task, which overflows the stack on a single customer who owns a few hundred popular funds.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioscope.operators.combine import stack
 from folioscope.sources.workspace import materialize
 
 
 def frequent_baskets(purchases: DataFrame, min_customers: int, min_share: Fraction) -> DataFrame:
-    """Every set of funds, of any size, bought by at least `min_customers` and at least `min_share` of all buyers.
-
-    Parallel FP-growth merges baskets into prefix trees before it shuffles them, and never lists a basket's subsets.
-    """
-    baskets = materialize(purchases.groupBy("uid").agg(F.expr("collect_set(fund_code) as items")).select("items"))
-    buyers = max(baskets.count(), 1)
-    needed = max(min_customers, math.ceil(min_share * buyers))
-    # The miner rounds its share up to a count; aiming half a basket low makes that count exact.
-    miner = FPGrowth(
-        minSupport=min((needed - 0.5) / buyers, 1.0),
-        numPartitions=purchases.sparkSession.sparkContext.defaultParallelism,
+    """Every set of funds, of any size, bought by at least `min_customers` and at least `min_share` of all buyers."""
+    bought = materialize(purchases.select("uid", "fund_code").distinct())
+    buyers = bought.select("uid").distinct().count()
+    is_frequent = f"customers >= {max(min_customers, math.ceil(min_share * buyers))}"
+    popular = materialize(bought.groupBy("fund_code").agg(F.expr("count(*) as customers")).where(is_frequent))
+    found = [popular.selectExpr("array(fund_code) as funds", "customers")]
+
+    # No basket is longer than the number of popular funds, which is at most the mean basket's length over `min_share`.
+    baskets = (
+        bought.join(popular, "fund_code", "left_semi")
+        .groupBy("uid")
+        .agg(F.expr("sort_array(collect_list(fund_code)) as rest"))
+        .selectExpr("cast(array() as array<string>) as funds", "rest", "1 as customers")
+    )
+    while True:
+        grown = materialize(_grow(baskets))
+        extended = grown.withColumn("fund_code", F.explode("rest")).groupBy("funds", "fund_code")
+        frequent = materialize(extended.agg(F.expr("sum(customers) as customers")).where(is_frequent))
+        if frequent.isEmpty():
+            break
+        found.append(frequent.selectExpr("array_append(funds, fund_code) as funds", "customers"))
+        promising = frequent.groupBy("funds").agg(F.expr("collect_list(fund_code) as promising"))
+        narrowed = F.sort_array(F.array_intersect("rest", "promising"))
+        baskets = grown.join(promising, "funds").withColumn("rest", narrowed)
+
+    return stack(found).selectExpr(
+        "array_join(funds, '@') as funds", "size(funds) as set_size", "customers", f"customers / {buyers} as support"
     )
+
+
+def _grow(baskets: DataFrame) -> DataFrame:
+    """Move each fund of `rest` in turn into the set `funds`, leaving those after it, and merge equal rows."""
     return (
-        miner.fit(baskets)
-        .freqItemsets.where(f"freq >= {needed}")
-        .selectExpr(
-            "array_join(sort_array(items), '@') as funds",
-            "size(items) as set_size",
-            "freq as customers",
-            f"freq / {buyers} as support",
-        )
+        baskets.selectExpr("funds", "rest", "customers", "posexplode(rest) as (place, fund_code)")
+        .where("place + 1 < size(rest)")
+        .withColumn("funds", F.expr("array_append(funds, fund_code)"))
+        .withColumn("rest", F.expr("slice(rest, place + 2, size(rest))"))
+        .groupBy("funds", "rest")
+        .agg(F.expr("sum(customers) as customers"))
     )

@@ -35,3 +35,8 @@ def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -
             widths.append(f"8 * coalesce(array_size(`{name}`), 0)")
     size = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
     return size <= limit_bytes
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures small. Otherwise its join shuffles, and Spark splits hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table

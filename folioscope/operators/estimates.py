@@ -66,7 +66,7 @@ def tag_reach(stock_holdings: DataFrame, fund_holdings: DataFrame, tags: DataFra
         .agg(F.hll_sketch_agg("uid", _SKETCH_BITS).alias("holders"))
     )
     return (
-        holders.join(instrument_tag_keys(tags), ["species_type", "code"])
+        holders.join(instrument_tag_keys(tags).drop("weight").distinct(), ["species_type", "code"])
         .groupBy("tag")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("holders")).alias("customers"))
     )

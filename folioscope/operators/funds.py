@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.functions.dates import SAME_DAY
+from folioscope.config import BUY_CODES, REDEMPTION_CODES
+from folioscope.functions.dates import SAME_DAY, week_start
 from folioscope.functions.text import packed_set
 from folioscope.operators.activity import fund_page_views
 from folioscope.operators.purchases import buys
@@ -33,6 +34,23 @@ def fund_holders(fund_holdings: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def weekly_net_flows(fund_trades: DataFrame, as_of: date) -> DataFrame:
+    """The confirmed money that entered and left each fund per week with such a trade, and its running balance."""
+    is_buy, is_redemption = (F.col("business_code").isin(*codes) for codes in (BUY_CODES, REDEMPTION_CODES))
+    confirmed = F.expr("coalesce(cfm_amt, 0)")
+    return (
+        scan_window(fund_trades, as_of)
+        .where(is_buy | is_redemption)
+        .groupBy("fund_code", week_start("occur_date").alias("week_start"))
+        .agg(
+            F.sum(F.when(is_buy, confirmed).otherwise(0)).alias("bought"),
+            F.sum(F.when(is_redemption, confirmed).otherwise(0)).alias("redeemed"),
+        )
+        .withColumn("net_flow", F.expr("bought - redeemed"))
+        .withColumn("net_flow_to_date", F.expr("sum(net_flow) over (partition by fund_code order by week_start)"))
+    )
+
+
 def click_purchase_conversion(clicks: DataFrame, fund_trades: DataFrame, as_of: date, within_days: int) -> DataFrame:
     """Per viewed fund, its viewers and those of them who bought it at most `within_days` after a view.
 

@@ -62,3 +62,25 @@ def scorecard_drift(before: DataFrame, after: DataFrame, factors: Sequence[str])
     )
     all_factors = local_table(before.sparkSession, [(name,) for name in factors], "factor string")
     return all_factors.join(drift, "factor", "left")
+
+
+def information_value(labelled_scores: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """How well each factor's points separate buyers from the rest; below about 0.02, a factor tells nothing.
+
+    Every distinct value of the points, null included, is a bin. Half a customer is added to each count, so that a bin
+    with only one outcome stays finite.
+    """
+    bins = (
+        labelled_scores.unpivot("bought", list(factors), "factor", "points")
+        .groupBy("factor", "points")
+        .agg(F.expr("count_if(bought) + 0.5d as buyers"), F.expr("count_if(not bought) + 0.5d as others"))
+    )
+    shares = bins.selectExpr(
+        "factor",
+        "buyers / sum(buyers) over (partition by factor) as of_buyers",
+        "others / sum(others) over (partition by factor) as of_others",
+    )
+    return shares.groupBy("factor").agg(
+        F.expr("count(*) as bins"),
+        F.expr("sum((of_buyers - of_others) * ln(of_buyers / of_others)) as information_value"),
+    )

@@ -26,3 +26,17 @@ def customer_profile(
         "user_like_fund_type_vector",
         "int(buy_possibility is not null) as is_push",
     )
+
+
+def profile_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The customers whose profile was `added`, `removed` or `changed`; for the last, which fields, joined by `@`."""
+    names = sorted(set(later.columns) - {"uid"})
+    both = earlier.select("uid", F.struct(*names).alias("old")).join(
+        later.select("uid", F.struct(*names).alias("new")), "uid", "full"
+    )
+    differing = ", ".join(f"if(old.{name} is distinct from new.{name}, '{name}', null)" for name in names)
+    return (
+        both.where("old is distinct from new")
+        .withColumn("change", F.expr("if(old is null, 'added', if(new is null, 'removed', 'changed'))"))
+        .selectExpr("uid", "change", f"if(change = 'changed', concat_ws('@', {differing}), null) as changed_fields")
+    )

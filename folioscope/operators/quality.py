@@ -1,14 +1,17 @@
-"""Checks on the raw, uncleaned input tables."""
+"""Checks on the input tables. Those named `raw` are taken as stored, without cleaning."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import date_from_number
+from folioscope.functions.numbers import as_decimal, cents
 from folioscope.functions.text import trimmed
 from folioscope.operators.combine import stack
 from folioscope.sources.inputs import Inputs
+from folioscope.sources.scans import scan_window
 from folioscope.sources.schemas import PNL_MEASURES
 from folioscope.sources.workspace import local_table
 
@@ -55,6 +58,30 @@ def pnl_reconciliation(classified: DataFrame) -> DataFrame:
     )
 
 
+def position_reconciliation(pnl: DataFrame, stock_holdings: DataFrame, as_of: date) -> DataFrame:
+    """Per business day, whether the profit feed's closing positions agree with the market values of the holdings.
+
+    Returns come from one feed and affinities from the other, so a gap means that they describe different portfolios.
+    """
+    key = ["uid", "sec_code", "occur_date"]
+    closing = scan_window(pnl, as_of).selectExpr(*key, f"coalesce({cents('current_position_asset')}, 0) as closing")
+    held = scan_window(stock_holdings, as_of).selectExpr(*key, f"coalesce({cents('stock_asset')}, 0) as held")
+    return (
+        stack([closing, held])
+        .where("sec_code is not null")
+        .groupBy(*key)
+        .agg(F.expr("sum(closing) as closing"), F.expr("sum(held) as held"))
+        .groupBy("occur_date")
+        .agg(
+            F.expr("count_if(closing = held) as agreeing"),
+            F.expr("count_if(closing != held) as differing"),
+            F.expr("count_if(held is null) as only_in_pnl"),
+            F.expr("count_if(closing is null) as only_in_holdings"),
+            F.expr(as_decimal("coalesce(sum(abs(closing - held)), 0)")).alias("gap_amount"),
+        )
+    )
+
+
 def load_profile(raw: DataFrame, business_date: str) -> DataFrame:
     """Per load date, how many rows of a fact table came undated, late or as exact repeats.
 

@@ -6,10 +6,13 @@ The bands become one CASE expression per factor, so scoring is a projection, wit
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from folioscope.operators.ranking import first_in_groups
+
 # A card is written by hand; a table with more bands than this for one card is not a scorecard.
 MAX_BANDS = 10_000
 
@@ -86,6 +89,24 @@ def apply_scorecard(features: DataFrame, score_bands: DataFrame, card: Scorecard
     return features.select("uid", *points).selectExpr("uid", f"cast({total} as decimal(12,2)) as score", *card.factors)
 
 
+def score_reasons(scores: DataFrame, card: Scorecard, threshold: Decimal, count: int) -> DataFrame:
+    """For each customer who reaches the threshold, the factors that lift them most above the audience's mean.
+
+    `scores` is read twice, so it should be a stored table. Lifts are compared exactly, and ties go by factor name.
+    """
+    points = scores.unpivot(["uid", "score"], list(card.factors), "factor", "points")
+    totals = points.groupBy("factor").agg(F.expr("sum(points) as total"), F.expr("count(*) as audience"))
+    # One row per factor of the card is broadcast.
+    above_mean = (
+        points.where(F.col("score") >= threshold)
+        .join(F.broadcast(totals), "factor")
+        .withColumn("excess", F.expr("points * audience - total"))
+        .where("excess > 0")
+    )
+    strongest = first_in_groups(above_mean, ["uid"], [F.desc("excess"), "factor"], count)
+    return strongest.selectExpr("uid", "rank_no", "factor", "points", "double(excess) / audience as lift")
+
+
 def _read_bands(score_bands: DataFrame, card_name: str) -> list[Row]:
     bands = score_bands.where(F.col("card") == card_name).take(MAX_BANDS + 1)
     if len(bands) > MAX_BANDS:

@@ -42,7 +42,7 @@ def restate_daily_pnl(raw_pnl: DataFrame, target: DatedTable, first_load: date,
 
 def rebuild_weekly_exposure(assets: DataFrame, weeks: DataFrame, target: DatedTable, as_of: date) -> None:
     """Store the exposure of every week up to `as_of`, each under its last trading day."""
-    _write_weeks(exposure.daily_exposure(assets, as_of), weeks, target)
+    target.write_partitions(_dated_weeks(assets, weeks, as_of))
     files.write_text(target.spark, _marker(target), as_of.isoformat())
 
 
@@ -57,16 +57,15 @@ def load_weekly_exposure(assets: DataFrame, weeks: DataFrame, target: DatedTable
         return
     if mondays := _changed_weeks(assets, date.fromisoformat(loaded_through), as_of):
         changed = assets.where((F.col("occur_date") >= min(mondays)) & week_start("occur_date").isin(mondays))
-        written = _write_weeks(exposure.daily_exposure(changed, as_of), weeks, target)
-        # A week's last trading day moves when the calendar grows, which would leave the week in the table twice.
-        for day in set(target.dates()) - written:
-            if monday_of(day) in mondays:
-                target.clear_partition(day)
+        # A week's last trading day moves when the calendar grows, so its old partition may not be its new one.
+        outdated = [day for day in target.dates() if monday_of(day) in mondays]
+        target.write_partitions(_dated_weeks(changed, weeks, as_of), replacing=outdated)
     files.write_text(target.spark, _marker(target), as_of.isoformat())
 
 
-def _write_weeks(daily: DataFrame, weeks: DataFrame, target: DatedTable) -> set[date]:
-    return target.write_partitions(exposure.weekly_exposure(daily, weeks).withColumn("init_date", F.col("end_time")))
+def _dated_weeks(assets: DataFrame, weeks: DataFrame, as_of: date) -> DataFrame:
+    weekly = exposure.weekly_exposure(exposure.daily_exposure(assets, as_of), weeks)
+    return weekly.withColumn("init_date", F.col("end_time"))
 
 
 def _marker(target: DatedTable) -> str:

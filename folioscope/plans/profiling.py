@@ -249,7 +249,8 @@ class ProfilePlan:
 
     @cached_property
     def fund_type_codes(self) -> DataFrame:
-        return self._offered(fund_types.fund_type_codes(self.tags))
+        """Stored at once: Spark overestimates the size of a join, and would shuffle the facts to meet it."""
+        return materialize(self._offered(fund_types.fund_type_codes(self.tags)))
 
     def _offered(self, funds: DataFrame) -> DataFrame:
         return funds.where(cleaning.is_marketable(F.col("fund_code"), self.settings.excluded_funds))

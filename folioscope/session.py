@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams accept rows however late they come, so their state grows and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Further settings for one machine, where fixed costs outweigh the data.
@@ -29,6 +34,7 @@ LOCAL_CONF = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave `master` unset under spark-submit; `conf` overrides the recommended settings."""
-    builder = SparkSession.builder.appName("folioscope").config(map={**RECOMMENDED_CONF, **(conf or {})})
+    """Get or create a session. Leave `master` unset under spark-submit; `conf` overrides the settings above."""
+    settings = {**RECOMMENDED_CONF, **(LOCAL_CONF if master and master.startswith("local") else {}), **(conf or {})}
+    builder = SparkSession.builder.appName("folioscope").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()

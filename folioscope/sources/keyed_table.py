@@ -16,13 +16,16 @@ class KeyedTable:
     """A table with one row per key, stored as numbered partitions of changes in which a key's newest row wins.
 
     A write costs as much as the rows it changes, and writing a version again replaces it, which makes the replay of
-    a micro-batch harmless. Every `full_every`-th version holds the whole table, so a reader never merges more than
-    that many partitions, and older ones may be expired.
+    a micro-batch harmless. To keep reads short, every `fan_in`-th version absorbs those since the last such one,
+    every `fan_in`-th of these absorbs its own predecessors, and so on. Both the partitions read and the times a row
+    is rewritten therefore grow only with the logarithm of the number of versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], full_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("a version must absorb at least one other")
         self.keys = list(keys)
-        self.full_every = full_every
+        self.fan_in = fan_in
         self._changes = PartitionedTable(spark, path, _VERSION)
 
     def declare(self, schema: StructType) -> None:
@@ -30,21 +33,27 @@ class KeyedTable:
         if not self._changes.exists():
             self._changes.declare(StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer"))
 
-    def versions(self) -> list[int]:
-        return sorted(map(int, self._changes.partition_values()))
+    def live_versions(self, before: int | None = None) -> list[int]:
+        """The versions that no later one has absorbed, newest first."""
+        live = []
+        for version in sorted(map(int, self._changes.partition_values()), reverse=True):
+            if before is None or version < before:
+                live.append(version)
+                before = self._first_absorbed(version)
+        return live
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were `before` a version.
 
         `matching` holds some of the key columns and restricts the read to those values before versions are merged.
         """
-        changes = self._changes_before(before)
+        changes = self._changes.read_partitions(*self.live_versions(before))
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
-        return self._newest(changes)
+        return self._newest(changes).where(f"not {_DELETED}").drop(_DELETED)
 
     def written_in(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
+        """The rows that one version wrote or absorbed."""
         return self._changes.read_partitions(version).where(f"not {_DELETED}").drop(_VERSION, _DELETED)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -61,23 +70,20 @@ class KeyedTable:
         self._write(differences.selectExpr(*self.keys, "new.*", f"new is null as {_DELETED}"), version)
 
     def _write(self, changes: DataFrame, version: int | None) -> None:
-        versions = self.versions()
+        earlier = self.live_versions(before=version)
         if version is None:
-            version = max(versions, default=-1) + 1
-        if version % self.full_every == 0 and any(earlier < version for earlier in versions):
-            history = changes.withColumn(_VERSION, F.lit(version)).unionByName(self._changes_before(version))
-            changes = self._newest(history).withColumn(_DELETED, F.lit(False))
+            version = max(earlier, default=-1) + 1
+        if absorbed := [number for number in earlier if number >= self._first_absorbed(version)]:
+            older_changes = self._changes.read_partitions(*absorbed)
+            changes = self._newest(changes.withColumn(_VERSION, F.lit(version)).unionByName(older_changes))
         self._changes.replace_partition(changes, version)
 
-    def _changes_before(self, before: int | None) -> DataFrame:
-        versions = [version for version in self.versions() if before is None or version < before]
-        last_full = max((version for version in versions if version % self.full_every == 0), default=0)
-        return self._changes.read_partitions(*(version for version in versions if version >= last_full))
+    def _first_absorbed(self, version: int) -> int:
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return version + 1 - span
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-        return (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where(f"_age = 1 and not {_DELETED}")
-            .drop("_age", _VERSION, _DELETED)
-        )
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _VERSION)

@@ -1,9 +1,10 @@
 """Output tables: partitioned Parquet whose partitions are replaced whole, so that every write can be repeated."""
 
 import json
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,30 +54,29 @@ class PartitionedTable:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
 
-    def write_partitions(self, rows: DataFrame) -> set:
-        """Replace the partitions that occur in `rows`, and no others. Returns their values.
+    def write_partitions(self, rows: DataFrame, replacing: Iterable = ()) -> None:
+        """Replace the partitions that occur in `rows`, and empty those in `replacing` that do not.
 
         Rebalancing gathers a small partition into one file, and still spreads a large one over many tasks.
         """
-        return self._overwrite(rows.hint("rebalance", self.column))
+        self._overwrite(rows.hint("rebalance", self.column), replacing)
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make `rows` the content of one partition, even if there are none."""
-        if not self._overwrite(rows.withColumn(self.column, F.lit(value))):
-            self.clear_partition(value)
-
-    def clear_partition(self, value: object) -> None:
-        """Overwrite one partition with no rows."""
-        nothing = local_table(self.spark, [], self.schema).drop(self.column)
-        nothing.write.mode("overwrite").parquet(self._folder(value))
-
-    def _overwrite(self, rows: DataFrame) -> set:
-        """A dynamic overwrite stages its files and swaps them in at the end, so a failed job changes no rows."""
-        written = Observation()
-        writer = rows.observe(written, F.collect_set(self.column).alias("partitions")).write.partitionBy(self.column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._overwrite(rows.withColumn(self.column, F.lit(value)), [value])
+
+    def _overwrite(self, rows: DataFrame, replacing: Iterable) -> None:
+        """A dynamic overwrite stages its files and swaps them in at the end, so a failed job changes no rows.
+
+        It leaves a partition alone if it has no rows for it, which shows in that partition's unchanged file names.
+        """
+        old_files = {folder: files.visible_names(self.spark, folder) for folder in map(self._folder, replacing)}
+        writer = rows.write.partitionBy(self.column).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
         self.declare(rows.schema)
-        return set(written.get["partitions"])
+        for folder, names in old_files.items():
+            if files.visible_names(self.spark, folder) == names:
+                local_table(self.spark, [], rows.schema).drop(self.column).write.mode("overwrite").parquet(folder)
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.column}={value}"

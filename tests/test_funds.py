@@ -107,3 +107,10 @@ def test_baskets_match_a_count_of_all_subsets(spark):
     found = baskets.frequent_baskets(pairs, min_customers=3, min_share=Fraction(7, 100))
     assert 7 in subsets.values()
     assert dict(rows(found, "funds", "customers")) == {name: count for name, count in subsets.items() if count >= 7}
+
+
+def test_one_customer_may_own_a_thousand_popular_funds(spark):
+    loyal = spark.range(3000).selectExpr("string(id) as uid", "string(id % 1000) as fund_code")
+    nominee = spark.range(1000).selectExpr("'nominee' as uid", "string(id) as fund_code")
+    found = baskets.frequent_baskets(loyal.union(nominee), min_customers=3, min_share=Fraction(0))
+    assert rows(found, "set_size", "customers") == [(1, 4)] * 1000

@@ -69,6 +69,14 @@ def test_clusters_and_their_saved_centres(spark, dirty_tables, vectors, tmp_path
     assert (assigned.cluster == distances.argmin(axis=1)).all()
 
 
+def test_customers_are_placed_by_the_earlier_centres_and_tag_positions(spark, dirty_tables):
+    placed = learning.customer_cluster_assignment(spark, dirty_tables).toPandas()
+    known = placed.dropna()
+    assert placed.uid.is_unique and placed.cluster.between(0, 7).all()
+    assert len(known) < len(placed)
+    assert np.mean(known.cluster == known.previous_cluster) > 0.5
+
+
 def test_fewer_distinct_vectors_than_clusters(spark):
     entries = table_of(spark, "uid string, position int, score decimal(10,2)", [("a", 1, 1), ("b", 1, 7), ("c", 2, 1)])
     members, _ = clusters.learn_clusters(interests.unit_vectors(entries), 8)

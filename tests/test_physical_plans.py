@@ -74,7 +74,8 @@ def test_features_read_trades_and_profits_once(plan, explain):
 
 def test_rows_multiplied_by_tags_are_not_shuffled(plan, explain):
     for result in (plan.tag_vectors, affinity.top_tags(plan.tag_affinity, 10)):
-        assert not any("tag" in keys for keys in shuffle_keys(explain(result)))
+        after_the_join, _ = explain(result).split("BroadcastHashJoin [species_type")
+        assert "Exchange" not in after_the_join
 
 
 def test_a_page_is_cut_before_its_shuffle(spark, explain):

@@ -135,3 +135,24 @@ def test_drift_counts_null_as_a_value_of_its_own(spark):
     after = table_of(spark, "points decimal(6,2)", [(None,), (1,)]).toDF("rds")
     assert rows(monitoring.scorecard_drift(before, after, ["rds"])) == [("rds", 0.5, 0.5, 0.5)]
     assert rows(monitoring.scorecard_drift(before.limit(0), after, ["rds"])) == [("rds", None, 0.5, None)]
+
+
+def test_reasons_are_lifts_over_the_mean_not_the_largest_points(spark):
+    card = Scorecard("test", dict.fromkeys(["common", "rare", "weak"], FactorInput(None)))
+    schema = "uid string, score decimal(12,2), common decimal(6,2), rare decimal(6,2), weak decimal(6,2)"
+    scores = table_of(spark, schema, [("pushed", 4, 3, 1, 0), ("other", 3, 2.5, None, 0.5)])
+    assert rows(scorecard.score_reasons(scores, card, Decimal(4), 3)) == [
+        ("pushed", 1, "rare", 1, 0.5),
+        ("pushed", 2, "common", 3, 0.25),
+    ]
+
+
+def test_only_profiles_that_differ_are_changes(spark):
+    schema = "uid string, vector string, is_push int"
+    earlier = table_of(spark, schema, [("left", None, None), ("moved", None, 0), ("same", None, 1)])
+    later = table_of(spark, schema, [("came", "", 0), ("moved", "", 1), ("same", None, 1)])
+    assert rows(profile.profile_changes(earlier, later)) == [
+        ("came", "added", None),
+        ("left", "removed", None),
+        ("moved", "changed", "is_push@vector"),
+    ]

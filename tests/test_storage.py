@@ -23,6 +23,10 @@ def customers(spark, *uids):
     return table_of(spark, "uid string", [(uid,) for uid in uids])
 
 
+def key_values(spark, **values):
+    return table_of(spark, "key string, value int", values.items())
+
+
 def test_a_snapshot_replaces_only_its_own_date(spark, table):
     table.write_snapshot(customers(spark, "a"), ago(7))
     untouched = data_files(table.path)
@@ -76,22 +80,24 @@ def test_incremental_exposure_redoes_only_changed_weeks(spark, table):
         assert settled <= data_files(table.path)
 
 
-def test_keyed_table_merges_versions_and_can_repeat_one(spark, tmp_path):
-    def pairs(*values):
-        return table_of(spark, "key string, value int", values)
-
-    table = KeyedTable(spark, str(tmp_path), ["key"], full_every=2)
-    table.upsert(pairs(("a", 1), ("b", 1), ("c", None)))
+def test_a_keyed_table_writes_only_differences_and_can_repeat_a_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(key_values(spark, a=1, b=1, c=None))
     for _ in range(2):
-        table.replace(table.read(before=1), pairs(("a", 2), ("c", None), ("d", None)), version=1)
+        table.replace(table.read(before=1), key_values(spark, a=2, c=None, d=None), version=1)
     assert rows(table.written_in(1)) == [("a", 2), ("d", None)]
-    for _ in range(2):
-        table.upsert(pairs(("e", 3)), version=2)
-    assert rows(table.read()) == [("a", 2), ("c", None), ("d", None), ("e", 3)]
-    assert all("version=2" in path for path in table.read().inputFiles())
-    assert rows(table.read(before=1, matching=pairs(("b", 0)).select("key"))) == [("b", 1)]
-    table.replace(table.read(), pairs(), version=4)
-    assert table.read().isEmpty()
+    assert rows(table.read()) == [("a", 2), ("c", None), ("d", None)]
+    assert rows(table.read(before=1, matching=key_values(spark, b=0).select("key"))) == [("b", 1)]
+
+
+def test_absorbing_versions_neither_loses_rows_nor_revives_deleted_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2)
+    table.upsert(key_values(spark, lasting=0, doomed=0))
+    for version in (1, 3, 3, 4, 5, 6):
+        state = {"lasting": 0, f"only in {version}": version} | ({"doomed": 0} if version < 4 else {})
+        table.replace(table.read(before=version), key_values(spark, **state), version)
+        assert dict(rows(table.read())) == state
+    assert table.live_versions() == [6, 5, 3]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
