@@ -45,6 +45,9 @@ _OPTION_FORMS = {
     Algorithm: {"type": load_algorithm, "metavar": "PYTHON_FILE"},
 }
 
+# Batch dates decide which partitions are replaced, so the command line takes no default for them.
+_NEVER_ASSUMED = (date, Sequence[date])
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name."""
@@ -84,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.annotation in _OPTION_FORMS:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    required=parameter.default is parameter.empty or parameter.name in ("as_of", "batch_dates"),
+                    required=parameter.default is parameter.empty or parameter.annotation in _NEVER_ASSUMED,
                     default=argparse.SUPPRESS,
                     **_OPTION_FORMS[parameter.annotation],
                 )

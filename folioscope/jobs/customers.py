@@ -38,13 +38,15 @@ def snapshot_rewrite(
     The `fill` dates are stored, the `withdraw` dates emptied and the `redo` dates stored again, in that order.
     """
     table = output_table(spark, "stock_activity", settings)
-    results = {day: plan_for(spark, source, day, settings).stock_activity for day in {*fill, *withdraw, *redo}}
-    for day in fill:
-        table.write_snapshot(results[day], day)
-    for day in withdraw:
-        table.write_snapshot(results[day].limit(0), day)
-    for day in redo:
-        table.write_snapshot(results[day], day)
+
+    def store(days: Sequence[date]) -> None:
+        for day in days:
+            table.write_snapshot(plan_for(spark, source, day, settings).stock_activity, day)
+
+    store(fill)
+    for withdrawn in withdraw:
+        table.clear_snapshot(withdrawn)
+    store(redo)
     return table.read().select("init_date", "uid", "has_trade")
 
 

@@ -91,15 +91,14 @@ def trades_by_window(fund_trades: DataFrame, as_of: date, windows: Mapping[str,
     )
 
 
-def daily_net_assets(assets: DataFrame) -> DataFrame:
-    """Cash-account assets plus net margin assets, per customer and day."""
-    return assets.groupBy("uid", "occur_date").agg(F.expr("sum(asset_jz + net_asset_rz) as net_asset"))
+def sum_net_assets(assets: DataFrame, *keys: str) -> DataFrame:
+    """Cash-account assets plus net margin assets, per group. A row that lacks either is skipped."""
+    return assets.groupBy(*keys).agg(F.expr("sum(asset_jz + net_asset_rz) as net_asset"))
 
 
 def net_assets(assets: DataFrame, as_of: date) -> DataFrame:
-    """Net assets in the batch date's own snapshot, with no fallback to an earlier day."""
-    snapshot = scan_window(assets, as_of, SAME_DAY)
-    return snapshot.groupBy("uid").agg(F.expr("sum(asset_jz + net_asset_rz) as net_asset"))
+    """Each customer's net assets in the batch date's own snapshot, with no fallback to an earlier day."""
+    return sum_net_assets(scan_window(assets, as_of, SAME_DAY), "uid")
 
 
 def successful_inflows(transfers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from folioscope.config import STOCK_TYPES
 from folioscope.functions.dates import SAME_DAY, Lookback
 from folioscope.functions.text import tag_key
-from folioscope.operators.combine import broadcast_if_small
+from folioscope.operators.combine import broadcast_if_small, stack
 from folioscope.sources.scans import in_window, scan_window
 
 # Interest in an instrument fades to nothing over this time after it was last held.
@@ -56,7 +56,8 @@ def stock_affinity_portfolio(stock_holdings: DataFrame, as_of: date) -> DataFram
 def instrument_links(fund_scores: DataFrame, stock_scores: DataFrame) -> DataFrame:
     """Both affinities as one table. A fund and a stock may share a code, so `species_type` is part of the key."""
     funds = fund_scores.selectExpr("uid", "'fund' as species_type", "fund_code as code", "score")
-    return funds.unionByName(stock_scores.selectExpr("uid", "'stock' as species_type", "stock_code as code", "score"))
+    stocks = stock_scores.selectExpr("uid", "'stock' as species_type", "stock_code as code", "score")
+    return stack([funds, stocks])
 
 
 def tag_affinity(links: DataFrame, tags: DataFrame, stop_tags: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioscope.operators.combine import stack
 from folioscope.sources.workspace import materialize
 
 ENTRY = ["cache_key", "member"]
@@ -25,4 +26,4 @@ def since_last_reset(changes: DataFrame, is_reset: str) -> DataFrame:
         .join(resets.selectExpr(*ENTRY, "change_id as reset_id"), ENTRY, "left")
         .where("reset_id is null or change_id > reset_id")
     )
-    return resets.unionByName(later.drop("reset_id"))
+    return stack([resets, later.drop("reset_id")])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import ONE_YEAR
-from folioscope.operators.activity import daily_net_assets
+from folioscope.operators.activity import sum_net_assets
+from folioscope.operators.combine import stack
 from folioscope.operators.vectors import instrument_tag_keys
 from folioscope.sources.scans import FACT_DATES, scan_window
 from folioscope.sources.workspace import materialize
@@ -41,7 +42,7 @@ def asset_quantiles(assets: DataFrame, as_of: date, percents: Sequence[int]) ->
         F.col("net_asset").cast("double"), [percent / 100 for percent in ascending], _QUANTILE_ACCURACY
     )
     return (
-        daily_net_assets(scan_window(assets, as_of))
+        sum_net_assets(scan_window(assets, as_of), "uid", "occur_date")
         .where("net_asset is not null")
         .groupBy("occur_date")
         .agg(F.expr("count(*) as customers"), quantiles.alias("net_asset"))
@@ -59,7 +60,7 @@ def tag_reach(stock_holdings: DataFrame, fund_holdings: DataFrame, tags: DataFra
     stocks = stock_holdings.selectExpr("'stock' as species_type", "sec_code as code", "uid", *FACT_DATES)
     funds = fund_holdings.selectExpr("'fund' as species_type", "fund_code as code", "uid", *FACT_DATES)
     holders = (
-        scan_window(stocks.unionByName(funds), as_of, ONE_YEAR)
+        scan_window(stack([stocks, funds]), as_of, ONE_YEAR)
         .drop(*FACT_DATES)
         .distinct()
         .groupBy("species_type", "code")

@@ -8,6 +8,7 @@ plus purchases plus funds, not with customers times funds, and the result is exa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioscope.operators.combine import stack
 from folioscope.operators.ranking import first_in_groups, rank_in_groups
 from folioscope.sources.workspace import materialize
 
@@ -53,7 +54,7 @@ def _levels_to_read(type_codes: DataFrame, buyers: DataFrame, count: int) -> Dat
         .where(f"free < {count}")
         .selectExpr("fund_code", "fund_type", "level + 1 as level")
     )
-    return type_codes.withColumn("level", F.lit(0)).unionByName(further)
+    return stack([type_codes.withColumn("level", F.lit(0)), further])
 
 
 def _candidate_counts(queues: DataFrame, type_codes: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -66,5 +67,5 @@ def _candidate_counts(queues: DataFrame, type_codes: DataFrame, buyers: DataFram
         .distinct()
     )
     already_bought = buyers.groupBy("fund_code").agg(F.expr("-count(distinct uid) as customers"))
-    counts = reach.drop("taste").unionByName(already_bought)
+    counts = stack([reach, already_bought])
     return counts.groupBy("fund_code").agg(F.expr("sum(customers) as candidates"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.config import FUND_TYPE_TAG
+from folioscope.operators.combine import stack
 from folioscope.sources.scans import scan_window, snapshot_at
 
 # Type names of funds that invest in equities, and fragments that mark further such names.
@@ -48,7 +49,7 @@ def held_fund_types(fund_holdings: DataFrame, type_codes: DataFrame, as_of: date
 
 def preferred_fund_types(held: DataFrame, suitable: DataFrame) -> DataFrame:
     """Held and suitable types together. The two differ in `type`, so no row can occur twice."""
-    return held.unionByName(suitable)
+    return stack([held, suitable])
 
 
 def equity_fund_experience(fund_holdings: DataFrame, tags: DataFrame, as_of: date) -> DataFrame:

@@ -9,6 +9,7 @@ from folioscope.config import BUY_CODES, REDEMPTION_CODES
 from folioscope.functions.dates import SAME_DAY, week_start
 from folioscope.functions.text import packed_set
 from folioscope.operators.activity import fund_page_views
+from folioscope.operators.combine import stack
 from folioscope.operators.purchases import buys
 from folioscope.sources.scans import scan_window
 
@@ -66,7 +67,7 @@ def click_purchase_conversion(clicks: DataFrame, fund_trades: DataFrame, as_of:
         "uid", "fund_code", "occur_date as day", "false as is_view"
     )
     timeline = (
-        views.unionByName(bought)
+        stack([views, bought])
         .groupBy("uid", "fund_code", "day")
         .agg(F.expr("max(if(is_view, day, null)) as viewed_on"), F.expr("bool_or(not is_view) as bought"))
     )

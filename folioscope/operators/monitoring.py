@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.operators.activity import is_serious_buy
+from folioscope.operators.combine import stack
 from folioscope.sources.scans import scan_window
 from folioscope.sources.workspace import local_table, materialize
 
@@ -43,7 +44,7 @@ def propensity_backtest(labelled_scores: DataFrame) -> DataFrame:
 
 def scorecard_drift(before: DataFrame, after: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Each factor's mean points on two dates, and the total variation distance (`shift`) between its distributions."""
-    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    both = stack([before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))])
     histograms = (
         both.unpivot("is_after", list(factors), "factor", "points")
         .groupBy("factor", "points")

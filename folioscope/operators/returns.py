@@ -48,8 +48,11 @@ def daily_pnl(pnl: DataFrame) -> DataFrame:
 
 
 def as_pnl_rows(daily: DataFrame) -> DataFrame:
-    """Let the result of `daily_pnl` stand in for the per-security rows that it sums."""
-    return daily.withColumnsRenamed({"cust_no": "uid", "init_date": "etl_dt"})
+    """Let the result of `daily_pnl` stand in for the per-security rows that it sums.
+
+    It is already one row per day and load, so a customer can be gathered at once and one shuffle serves all steps.
+    """
+    return daily.withColumnsRenamed({"cust_no": "uid", "init_date": "etl_dt"}).repartition("uid")
 
 
 def pnl_days(pnl: DataFrame, as_of: date) -> DataFrame:

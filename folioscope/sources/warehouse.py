@@ -92,6 +92,9 @@ class DatedTable(PartitionedTable):
         """Replace the snapshot of one batch date. An empty result clears it; other dates are not touched."""
         self.replace_partition(rows, as_of)
 
+    def clear_snapshot(self, as_of: date) -> None:
+        self.write_snapshot(self.read_partitions(), as_of)
+
     def read_snapshot(self, as_of: date) -> DataFrame:
         return self.read_partitions(as_of).drop(self.column)
 

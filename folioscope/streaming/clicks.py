@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folioscope.operators import visits
 from folioscope.operators.activity import CLICK_PERIOD, fund_page_views
+from folioscope.operators.combine import stack
 from folioscope.sources.workspace import materialize
 from folioscope.streaming import sinks
 from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger
@@ -43,7 +44,7 @@ def maintain_click_sessions(
         reach = pieces.groupBy("uid").agg(F.expr(f"min(session_start) - interval {gap_minutes} minutes as earliest"))
         stored = table.read(batch_id, reach.select("uid")).join(reach, "uid")
         reachable = stored.where("session_end >= earliest").drop("earliest")
-        table.replace(reachable, visits.merge_sessions(reachable.unionByName(pieces), gap_minutes), batch_id)
+        table.replace(reachable, visits.merge_sessions(stack([reachable, pieces]), gap_minutes), batch_id)
 
     return LiveTable(sinks.start(new_clicks, folder, apply, trigger), table)
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from folioscope.operators import activity, affinity, returns, scored_sets
+from folioscope.operators.combine import stack
 from folioscope.operators.scored_sets import Page
 from folioscope.plans.profiling import ProfilePlan
 from folioscope.sources.inputs import FileInputs
@@ -57,6 +58,11 @@ def test_customers_are_summed_per_day_before_they_are_gathered(plan, explain):
     assert shuffle_keys(explain(plan.holding_spells)) == ["uid, sec_code", "uid, sec_code, occur_date"]
 
 
+def test_drawdown_from_the_stored_daily_table_takes_one_shuffle(plan, explain):
+    plan.share("daily_pnl")
+    assert shuffle_keys(explain(plan.max_drawdown)) == ["uid"]
+
+
 def test_the_return_alone_needs_no_window(plan, explain):
     assert "Window" not in explain(plan.period_return)
 
@@ -101,3 +107,10 @@ def test_the_log_of_a_hot_member_is_split_over_tasks(spark, explain):
         sets = scored_sets.accumulate_scores(log)
         assert ("0", "hot", 58_800) in rows(sets)
         assert "skew=true" in explain(sets)
+
+
+def test_stacked_tables_are_always_shuffled_again(spark, explain):
+    by_key = spark.range(100).selectExpr("id % 7 as key").repartition(3, "key")
+    counts = stack([by_key, by_key]).groupBy("key").count()
+    assert "Exchange" in explain(counts).split("Union")[0]
+    assert stack([by_key, by_key]).rdd.getNumPartitions() == 6
