@@ -15,10 +15,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null.
 
     Use this rather than a plain union. Spark 4.1 lets a union of equally partitioned tables skip the next shuffle, but
-    may then run it unpartitioned. The `coalesce` merges nothing; it only hides each table's partitioning.
+    may then run it unpartitioned. The `coalesce` sets no real limit; it only hides the union's partitioning.
     """
-    unpartitioned = (table.coalesce(_ANY_NUMBER_OF_PARTITIONS) for table in tables)
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), unpartitioned)
+    union = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return union.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def outer_merge(key: str, *tables: DataFrame) -> DataFrame:

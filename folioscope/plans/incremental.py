@@ -1,7 +1,7 @@
 """Keeping the two history tables, daily profit and weekly exposure, up to date without recomputing them."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +72,13 @@ def _marker(target: DatedTable) -> str:
     return f"{target.path}/_loaded_through"
 
 
-def _changed_weeks(assets: DataFrame, one_date: date, other_date: date) -> set[date]:
-    """The Mondays of the rows that are visible on one date but not on the other; at most 53 per year of history."""
-    earlier, later = sorted((one_date, other_date))
+def _changed_weeks(assets: DataFrame, loaded_through: date, as_of: date) -> set[date]:
+    """The Mondays of the rows that are visible on one date but not on the other; at most 53 per year of history.
+
+    Loading the same date again takes that date's rows again, in case they were incomplete the first time.
+    """
+    earlier, later = sorted((loaded_through, as_of))
+    if earlier == later:
+        earlier -= timedelta(days=1)
     changed = assets.where(in_window(later) & ~in_window(earlier))
     return {monday for (monday,) in changed.select(week_start("occur_date")).distinct().collect()}

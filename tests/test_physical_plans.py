@@ -113,4 +113,7 @@ def test_stacked_tables_are_always_shuffled_again(spark, explain):
     by_key = spark.range(100).selectExpr("id % 7 as key").repartition(3, "key")
     counts = stack([by_key, by_key]).groupBy("key").count()
     assert "Exchange" in explain(counts).split("Union")[0]
-    assert stack([by_key, by_key]).rdd.getNumPartitions() == 6
+
+
+def test_stacking_loses_no_parallelism(spark):
+    assert stack([spark.range(0, 90, 1, 30), spark.range(0, 90, 1, 40)]).rdd.getNumPartitions() == 70

@@ -80,6 +80,13 @@ def test_incremental_exposure_redoes_only_changed_weeks(spark, table):
         assert settled <= data_files(table.path)
 
 
+def test_reloading_a_date_picks_up_the_rest_of_its_rows(spark, table):
+    for delivered in ([{}], [{}, {"cust_no": "b"}]):
+        plan = plan_of(spark, account_assets=delivered, index_returns=[{}])
+        incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, D)
+    assert rows(table.read(), "uid") == [("a",), ("b",)]
+
+
 def test_a_keyed_table_writes_only_differences_and_can_repeat_a_version(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(key_values(spark, a=1, b=1, c=None))
