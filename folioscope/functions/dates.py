@@ -3,10 +3,13 @@
 import calendar
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Period = Literal["week", "month"]
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -32,9 +35,12 @@ def past_year_label(as_of: date) -> list[Column]:
     return [F.lit(ONE_YEAR.start(as_of)).alias("start_time"), F.lit(as_of).alias("end_time"), F.lit("1Y").alias("type")]
 
 
-def monday_of(day: date) -> date:
-    """The Monday of a day's week."""
-    return day - timedelta(days=day.weekday())
+def period_bounds(day: date, period: Period) -> tuple[date, date]:
+    """The first and last day of a day's month, or of its week from Monday to Sunday."""
+    if period == "month":
+        return day.replace(day=1), day.replace(day=calendar.monthrange(day.year, day.month)[1])
+    monday = day - timedelta(days=day.weekday())
+    return monday, monday + timedelta(days=6)
 
 
 def week_start(day: Column | str) -> Column:

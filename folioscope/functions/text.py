@@ -9,6 +9,11 @@ def trimmed(name: str) -> Column:
     return F.expr(f"nullif(trim(`{name}`), '')")
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL constant. Given as bytes, it needs no escaping, whose rules differ between sessions."""
+    return f"string(x'{text.encode().hex()}')"
+
+
 def has_content(text: Column) -> Column:
     """Whether the text holds anything besides spaces, tabs and line breaks."""
     return text.rlike(r"[^ \t\r\n]")

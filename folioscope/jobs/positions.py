@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import DEFAULTS, Settings
-from folioscope.functions.dates import monday_of
+from folioscope.functions.dates import period_bounds
 from folioscope.functions.numbers import decimals_as_doubles
 from folioscope.jobs.support import BATCH_DATE, output_table, plan_for, publish
 from folioscope.operators import exposure
@@ -32,9 +32,9 @@ def weekly_exposure(
     """Store each customer's asset-weighted share in stocks for every trading week, by the week's last trading day."""
     plan = plan_for(spark, source, as_of, settings)
     table = output_table(spark, "weekly_exposure", settings)
-    incremental.rebuild_weekly_exposure(plan.assets, plan.trading_weeks, table, as_of)
-    through_this_week = f"init_date < date '{monday_of(as_of)}' + 7"
-    return decimals_as_doubles(table.read().where(through_this_week).drop("init_date"))
+    incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, as_of, rebuild=True)
+    _, sunday = period_bounds(as_of, "week")
+    return decimals_as_doubles(table.read().where(f"init_date <= date '{sunday}'").drop("init_date"))
 
 
 def weekly_exposure_incremental(
@@ -64,3 +64,17 @@ def holding_cycle(
     """Store each customer's mean holding period and their class as a short, medium or long-term holder."""
     plan = plan_for(spark, source, as_of, settings)
     return publish(plan, "holding_cycle", plan.holding_cycle)
+
+
+def holding_cycle_incremental(
+    spark: SparkSession,
+    source: Source,
+    batch_dates: Sequence[date] = (date(2020, 9, 4), BATCH_DATE),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store the holding cycle for each batch date in turn, reading only months with new rows. Returns the last."""
+    stock_holdings = plan_for(spark, source, max(batch_dates), settings).stock_holdings
+    table = output_table(spark, "holding_cycle", settings)
+    for batch_date in batch_dates:
+        incremental.load_holding_cycle(stock_holdings, table, batch_date)
+    return decimals_as_doubles(table.read_snapshot(batch_dates[-1]))

@@ -14,7 +14,9 @@ from folioscope.operators.personal import best_unbought
 from folioscope.operators.ranking import first_in_groups, number_rows
 from folioscope.sources.workspace import materialize
 
-_PURCHASES_PER_BLOCK = 250_000
+# The factorisation's blocks are spread over the cores, but kept between these numbers of purchases.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 20_000, 2_000_000
+_MOST_FUND_BLOCKS = 100
 
 # Funds whose factors are broadcast at a time; some 20 MB at the default rank.
 _FUNDS_PER_PASS = 250_000
@@ -41,7 +43,7 @@ class FundRecommender:
         customers = materialize(number_rows(purchases.select("uid").distinct(), ["uid"], "customer_no"))
         funds = materialize(number_rows(purchases.select("fund_code").distinct(), ["fund_code"], "fund_no"))
         pairs = materialize(purchases.join(customers, "uid").join(funds, "fund_code").select("customer_no", "fund_no"))
-        blocks = math.ceil(pairs.count() / _PURCHASES_PER_BLOCK)
+        blocks = _block_count(pairs)
         if not blocks:
             none = F.expr("cast(null as array<float>) as factors")
             return cls(customers.select("uid", none), funds.select("fund_code", "fund_no", none))
@@ -54,7 +56,7 @@ class FundRecommender:
             regParam=penalty,
             maxIter=iterations,
             numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numItemBlocks=min(blocks, _MOST_FUND_BLOCKS),
             seed=seed,
         ).fit(pairs.withColumn("rating", F.lit(1.0)))
         return cls(
@@ -86,6 +88,12 @@ class FundRecommender:
         return first_in_groups(stack(winners), ["uid"], [F.desc("score"), "fund_code"], count)
 
 
+def _block_count(pairs: DataFrame) -> int:
+    purchases = pairs.count()
+    per_core = purchases / pairs.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(purchases / min(max(per_core, _SMALLEST_BLOCK), _LARGEST_BLOCK))
+
+
 def _as_matrix(factors: pa.ListArray) -> np.ndarray:
     return factors.flatten().to_numpy().astype(float).reshape(max(len(factors), 1), -1)
 

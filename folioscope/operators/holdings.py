@@ -14,32 +14,32 @@ LONG_TERM_DAYS = 270
 
 
 def holding_spells(stock_holdings: DataFrame, as_of: date) -> DataFrame:
-    """The periods of an unchanged position that ended during the past year.
+    """The periods of an unchanged position that ended during the past year."""
+    return spells_of(_daily_positions(scan_window(stock_holdings, as_of)), as_of)
+
+
+def spells_of(positions: DataFrame, as_of: date) -> DataFrame:
+    """The past year's spells in daily positions, or in their `monthly_turning_points`.
 
     A spell ends when the next snapshot, however distant, shows another balance or there is none. It begins at the
-    earliest snapshot with the same balance and cost, even if other balances lie between. Sub-accounts are summed
-    first, so a window holds one row per day of a single position.
+    earliest snapshot with the same balance and cost, even if other balances lie between.
     """
-    snapshots = (
-        scan_window(stock_holdings, as_of)
-        .where("sec_code is not null")
-        .groupBy("uid", "sec_code", F.col("occur_date").alias("edate"))
-        .agg(F.expr(f"sum({cents('stock_balance')}) as balance"), F.expr(f"sum({cents('cost_amount')}) as cost"))
-    )
-    by_day = "over (partition by uid, sec_code order by edate)"
-    # Most snapshots repeat both of their neighbours. They can neither begin nor end a spell, and are not sorted again.
-    turning_points = snapshots.selectExpr(
-        "*",
-        f"lag(balance) {by_day} is distinct from balance or lag(cost) {by_day} is distinct from cost as begins",
-        f"lead(balance) {by_day} is distinct from balance as ends",
-    ).where("balance is not null and cost is not null and (begins or ends)")
     return (
-        turning_points.withColumn("bdate", F.expr("min(edate) over (partition by uid, sec_code, balance, cost)"))
+        _turning_points(positions, "uid, sec_code")
+        .where("balance is not null and cost is not null")
+        .withColumnRenamed("occur_date", "edate")
+        .withColumn("bdate", F.expr("min(edate) over (partition by uid, sec_code, balance, cost)"))
         .where(f"ends and edate >= date '{ONE_YEAR.start(as_of)}' and edate < date '{as_of}' and bdate < edate")
         .selectExpr("uid", "sec_code", "bdate", "edate", "datediff(edate, bdate) as holdday")
     )
 
 
+def monthly_turning_points(stock_holdings: DataFrame) -> DataFrame:
+    """The daily positions that may begin or end a spell, judged within each month, whose first day is `init_date`."""
+    by_month = _daily_positions(stock_holdings).withColumn("init_date", F.trunc("occur_date", "month"))
+    return _turning_points(by_month, "uid, sec_code, init_date").select(by_month.columns)
+
+
 def holding_cycle(spells: DataFrame, as_of: date) -> DataFrame:
     """Each customer's mean spell length, and the class it gives: 0 short, 1 medium, 2 long-term."""
     totals = spells.groupBy("uid").agg(F.expr("sum(holdday) as days"), F.expr("count(*) as spells"))
@@ -50,3 +50,22 @@ def holding_cycle(spells: DataFrame, as_of: date) -> DataFrame:
         F.expr(ratio("days", "spells", 2)).alias("holdday_avg"),
         F.expr(term).alias("hold_stock"),
     )
+
+
+def _daily_positions(stock_holdings: DataFrame) -> DataFrame:
+    """Sum the sub-accounts, in hundredths, so that a window holds one row per day of a single position."""
+    return (
+        stock_holdings.where("sec_code is not null")
+        .groupBy("uid", "sec_code", "occur_date")
+        .agg(F.expr(f"sum({cents('stock_balance')}) as balance"), F.expr(f"sum({cents('cost_amount')}) as cost"))
+    )
+
+
+def _turning_points(positions: DataFrame, series: str) -> DataFrame:
+    """Drop the snapshots that repeat both of their neighbours, as most do. They neither begin nor end a spell."""
+    by_day = f"over (partition by {series} order by occur_date)"
+    return positions.selectExpr(
+        "*",
+        f"(lag(balance) {by_day} = balance and lag(cost) {by_day} = cost) is not true as begins",
+        f"(lead(balance) {by_day} = balance) is not true as ends",
+    ).where("begins or ends")

@@ -3,20 +3,21 @@
 The bands become one CASE expression per factor, so scoring is a projection, with no join and no shuffle.
 """
 
-import operator
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from folioscope.functions.text import text_literal
 from folioscope.operators.ranking import first_in_groups
 
 # A card is written by hand; a table with more bands than this for one card is not a scorecard.
 MAX_BANDS = 10_000
 
-_COMPARISONS = {">=": operator.ge, ">": operator.gt, "=": operator.eq}
+_COMPARISONS = (">=", ">", "=")
 
 
 @dataclass(frozen=True)
@@ -82,11 +83,12 @@ def apply_scorecard(features: DataFrame, score_bands: DataFrame, card: Scorecard
     bands = _read_bands(score_bands, card.name)
     text_features = {name for name, data_type in features.dtypes if data_type == "string"}
     points = [
-        _points(source, [band for band in bands if band.factor == factor], source.value in text_features).alias(factor)
+        f"{_points(source, bands[factor], source.value in text_features)} as {factor}"
         for factor, source in card.factors.items()
     ]
     total = " + ".join(f"coalesce({factor}, 0.00)" for factor in card.factors)
-    return features.select("uid", *points).selectExpr("uid", f"cast({total} as decimal(12,2)) as score", *card.factors)
+    scored = features.selectExpr("uid", *points)
+    return scored.selectExpr("uid", f"cast({total} as decimal(12,2)) as score", *card.factors)
 
 
 def score_reasons(scores: DataFrame, card: Scorecard, threshold: Decimal, count: int) -> DataFrame:
@@ -107,22 +109,25 @@ def score_reasons(scores: DataFrame, card: Scorecard, threshold: Decimal, count:
     return strongest.selectExpr("uid", "rank_no", "factor", "points", "double(excess) / audience as lift")
 
 
-def _read_bands(score_bands: DataFrame, card_name: str) -> list[Row]:
+def _read_bands(score_bands: DataFrame, card_name: str) -> dict[str, list[Row]]:
+    """A card's bands by factor, in the order in which they are tried."""
     bands = score_bands.where(F.col("card") == card_name).take(MAX_BANDS + 1)
     if len(bands) > MAX_BANDS:
         raise ValueError(f"scorecard {card_name!r} has more than {MAX_BANDS} bands")
-    return sorted(bands, key=lambda band: band.band_id)
+    by_factor = defaultdict(list)
+    for band in sorted(bands, key=lambda band: band.band_id):
+        by_factor[band.factor].append(band)
+    return by_factor
 
 
-def _points(source: FactorInput, bands: list[Row], is_text: bool) -> Column:
-    value = F.col(source.value) if source.value else F.lit(None)
-    points = F.when(~F.col(source.flag) if source.flag else F.lit(False), None)
+def _points(source: FactorInput, bands: list[Row], is_text: bool) -> str:
+    branches = [f"when not {source.flag or 'true'} then null"]
     for band in bands:
         if band.op == "else":
-            points = points.otherwise(band.points)
+            branches.append(f"else {band.points}")
             break
-        if is_text and band.op == "is":
-            points = points.when(value == band.text_value, band.points)
-        elif not is_text and band.op in _COMPARISONS:
-            points = points.when(_COMPARISONS[band.op](value, band.num_value), band.points)
-    return points.cast("decimal(6,2)")
+        if is_text and band.op == "is" and band.text_value is not None:
+            branches.append(f"when {source.value} = {text_literal(band.text_value)} then {band.points}")
+        elif source.value and not is_text and band.op in _COMPARISONS and band.num_value is not None:
+            branches.append(f"when {source.value} {band.op} {band.num_value} then {band.points}")
+    return f"cast(case {' '.join(branches)} end as decimal(6,2))"

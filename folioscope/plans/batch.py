@@ -5,7 +5,7 @@ When the batch runs is left to whatever starts Spark applications on the cluster
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -66,25 +66,26 @@ class BatchJob:
         return table.read_snapshot(as_of)
 
 
-@dataclass(frozen=True, kw_only=True)
 class HistoryJob(BatchJob):
-    """Extends a history table from where it stands to the batch date."""
-
-    load: Callable[[ProfilePlan, DatedTable], None]
-
-    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
-        self.load(plan, table)
+    """A job whose result is its whole table rather than one date of it."""
 
     def read(self, table: DatedTable, as_of: date) -> DataFrame:
         return table.read()
 
 
-def _load_daily_pnl(plan: ProfilePlan, table: DatedTable) -> None:
-    incremental.load_daily_pnl(plan.pnl, table, plan.as_of)
+class DailyPnlJob(HistoryJob):
+    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
+        incremental.load_daily_pnl(plan.pnl, table, plan.as_of)
 
 
-def _load_weekly_exposure(plan: ProfilePlan, table: DatedTable) -> None:
-    incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, plan.as_of)
+class WeeklyExposureJob(HistoryJob):
+    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
+        incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, plan.as_of)
+
+
+class HoldingCycleJob(BatchJob):
+    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
+        incremental.load_holding_cycle(plan.stock_holdings, table, plan.as_of)
 
 
 _PROPENSITY_NEEDS = {
@@ -93,11 +94,11 @@ _PROPENSITY_NEEDS = {
 }
 
 PROFILE_JOBS = (
-    HistoryJob(name="daily_pnl", reads=("security_pnl",), load=_load_daily_pnl),
+    DailyPnlJob(name="daily_pnl", reads=("security_pnl",)),
     BatchJob(name="period_return", after=("daily_pnl",)),
     BatchJob(name="max_drawdown", after=("daily_pnl",)),
-    HistoryJob(name="weekly_exposure", reads=("account_assets", "index_returns"), load=_load_weekly_exposure),
-    BatchJob(name="holding_cycle", reads=("stock_holdings",)),
+    WeeklyExposureJob(name="weekly_exposure", reads=("account_assets", "index_returns")),
+    HoldingCycleJob(name="holding_cycle", reads=("stock_holdings",)),
     BatchJob(name="stock_activity", reads=("stock_holdings",)),
     BatchJob(name="customer_segments", reads=("customer_info", "fund_holdings"), after=("stock_activity",)),
     BatchJob(name="risk_tolerance", reads=("customer_info",), after=("max_drawdown", "customer_segments")),

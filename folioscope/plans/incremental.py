@@ -1,4 +1,4 @@
-"""Keeping the two history tables, daily profit and weekly exposure, up to date without recomputing them."""
+"""Keeping the tables that depend on all history up to date, at the cost of only what has changed."""
 
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -6,17 +6,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.functions.dates import monday_of, week_start
-from folioscope.operators import exposure, returns
+from folioscope.functions.dates import Period, period_bounds
+from folioscope.operators import exposure, holdings, returns
 from folioscope.sources import files
 from folioscope.sources.cleaning import clean_pnl
 from folioscope.sources.scans import in_window, scan_window
 from folioscope.sources.warehouse import DatedTable
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def incremental_load(
-    source: DataFrame, target: DatedTable, as_of: date, transform: Callable[[DataFrame], DataFrame]
-) -> None:
+
+def incremental_load(source: DataFrame, target: DatedTable, as_of: date, transform: Transform) -> None:
     """Redo the loads from the target's latest date through `as_of`; all of them if the target is empty.
 
     The latest date is read again because it may have been taken before its load was complete. `transform` must turn
@@ -29,6 +29,28 @@ def incremental_load(
     target.write_partitions(transform(loads))
 
 
+def load_periods(
+    source: DataFrame, target: DatedTable, as_of: date, period: Period, transform: Transform, rebuild: bool = False
+) -> None:
+    """Make a table with a partition per week or month equal to `transform` of the facts known on `as_of`.
+
+    Unless the table is new or is to be rebuilt, only the periods whose visible facts changed are redone, each from all
+    of its facts. `transform` must give every row an `init_date` inside its period. The date reached is recorded last,
+    so a load that breaks off is simply done again.
+    """
+    marker = f"{target.path}/_loaded_through"
+    loaded_through = files.read_text(target.spark, marker)
+    visible = scan_window(source, as_of)
+    if rebuild or not loaded_through:
+        target.write_partitions(transform(visible))
+    elif changed := _changed_periods(source, period, date.fromisoformat(loaded_through), as_of):
+        ranges = " or ".join(f"occur_date >= date '{first}' and occur_date <= date '{last}'" for first, last in changed)
+        # A period's date can move, as a week's last trading day does when the calendar grows.
+        outdated = [day for day in target.dates() if period_bounds(day, period) in changed]
+        target.write_partitions(transform(visible.where(ranges)), replacing=outdated)
+    files.write_text(target.spark, marker, as_of.isoformat())
+
+
 def load_daily_pnl(pnl: DataFrame, target: DatedTable, as_of: date) -> None:
     """Bring the daily profit table up to `as_of`."""
     incremental_load(pnl, target, as_of, returns.daily_pnl)
@@ -40,45 +62,35 @@ def restate_daily_pnl(raw_pnl: DataFrame, target: DatedTable, first_load: date,
     target.write_partitions(returns.daily_pnl(clean_pnl(once)))
 
 
-def rebuild_weekly_exposure(assets: DataFrame, weeks: DataFrame, target: DatedTable, as_of: date) -> None:
-    """Store the exposure of every week up to `as_of`, each under its last trading day."""
-    target.write_partitions(_dated_weeks(assets, weeks, as_of))
-    files.write_text(target.spark, _marker(target), as_of.isoformat())
-
-
-def load_weekly_exposure(assets: DataFrame, weeks: DataFrame, target: DatedTable, as_of: date) -> None:
-    """Make the target equal the weekly exposure as of `as_of`, redoing only the weeks whose visible rows changed.
+def load_weekly_exposure(
+    assets: DataFrame, weeks: DataFrame, target: DatedTable, as_of: date, rebuild: bool = False
+) -> None:
+    """Bring the weekly exposure table, which is partitioned by each week's last trading day, to `as_of`."""
 
-    The date reached is recorded last, so a load that breaks off is simply done again.
-    """
-    loaded_through = files.read_text(target.spark, _marker(target))
-    if not loaded_through:
-        rebuild_weekly_exposure(assets, weeks, target, as_of)
-        return
-    if mondays := _changed_weeks(assets, date.fromisoformat(loaded_through), as_of):
-        changed = assets.where((F.col("occur_date") >= min(mondays)) & week_start("occur_date").isin(mondays))
-        # A week's last trading day moves when the calendar grows, so its old partition may not be its new one.
-        outdated = [day for day in target.dates() if monday_of(day) in mondays]
-        target.write_partitions(_dated_weeks(changed, weeks, as_of), replacing=outdated)
-    files.write_text(target.spark, _marker(target), as_of.isoformat())
+    def dated_weeks(facts: DataFrame) -> DataFrame:
+        weekly = exposure.weekly_exposure(exposure.daily_exposure(facts, as_of), weeks)
+        return weekly.withColumn("init_date", F.col("end_time"))
 
+    load_periods(assets, target, as_of, "week", dated_weeks, rebuild)
 
-def _dated_weeks(assets: DataFrame, weeks: DataFrame, as_of: date) -> DataFrame:
-    weekly = exposure.weekly_exposure(exposure.daily_exposure(assets, as_of), weeks)
-    return weekly.withColumn("init_date", F.col("end_time"))
 
+def load_holding_cycle(stock_holdings: DataFrame, target: DatedTable, as_of: date) -> None:
+    """Store the holding cycle of `as_of` without reading the whole history of holdings again.
 
-def _marker(target: DatedTable) -> str:
-    return f"{target.path}/_loaded_through"
+    A spell may have begun at any time, so the positions' turning points are kept by month in a table beside the target.
+    """
+    points = DatedTable(target.spark, f"{target.path}_turning_points")
+    load_periods(stock_holdings, points, as_of, "month", holdings.monthly_turning_points)
+    target.write_snapshot(holdings.holding_cycle(holdings.spells_of(points.read(), as_of), as_of), as_of)
 
 
-def _changed_weeks(assets: DataFrame, loaded_through: date, as_of: date) -> set[date]:
-    """The Mondays of the rows that are visible on one date but not on the other; at most 53 per year of history.
+def _changed_periods(source: DataFrame, period: Period, loaded_through: date, as_of: date) -> set[tuple[date, date]]:
+    """The periods with a fact that is visible on one date but not on the other; at most 53 per year of history.
 
-    Loading the same date again takes that date's rows again, in case they were incomplete the first time.
+    Loading the same date again takes that date's facts again, in case they were incomplete the first time.
     """
     earlier, later = sorted((loaded_through, as_of))
     if earlier == later:
         earlier -= timedelta(days=1)
-    changed = assets.where(in_window(later) & ~in_window(earlier))
-    return {monday for (monday,) in changed.select(week_start("occur_date")).distinct().collect()}
+    starts = source.where(in_window(later) & ~in_window(earlier)).select(F.trunc("occur_date", period)).distinct()
+    return {period_bounds(start, period) for (start,) in starts.collect()}

@@ -1,14 +1,14 @@
 """Every profiling result of one batch date, wired from the raw tables."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.config import DEFAULTS, SUBSCRIPTION, Settings
-from folioscope.functions.dates import monday_of
+from folioscope.functions.dates import period_bounds
 from folioscope.operators import (
     activity,
     affinity,
@@ -158,9 +158,9 @@ class ProfilePlan:
     @cached_property
     def current_exposure(self) -> DataFrame:
         """The weekly exposure of the batch date's week. Only that week is scanned."""
-        monday = monday_of(self.as_of)
+        monday, sunday = period_bounds(self.as_of, "week")
         if "weekly_exposure" in self._stored:
-            return self.weekly_exposure.where(F.col("init_date").between(monday, monday + timedelta(days=6)))
+            return self.weekly_exposure.where(F.col("init_date").between(monday, sunday))
         return exposure.weekly_exposure(self.daily_exposure.where(F.col("occur_date") >= monday), self.trading_weeks)
 
     @cached_property

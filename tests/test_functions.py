@@ -47,6 +47,11 @@ def test_trimming_removes_plain_spaces_only(spark):
     assert evaluate(spark, "string", expected, text.trimmed("value")) == expected
 
 
+@pytest.mark.parametrize("value", ["", "硕士", "it's \\ ${quoted}\n"])
+def test_any_text_can_be_a_literal(spark, value):
+    assert rows(spark.range(1).selectExpr(text.text_literal(value))) == [(value,)]
+
+
 def test_tag_key_skips_null_parts(spark):
     tags = table_of(spark, "value string, type string", [("a#b", "c"), (None, "c"), ("a", None), (None, None)])
     assert rows(tags.select(text.tag_key("value", "type"))) == [("",), ("a",), ("a#b#c",), ("c",)]

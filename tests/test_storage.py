@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -80,6 +81,25 @@ def test_incremental_exposure_redoes_only_changed_weeks(spark, table):
         assert settled <= data_files(table.path)
 
 
+def test_incremental_holding_cycle_equals_the_full_one(spark, table):
+    draw = random.Random(4)
+    history = [
+        {
+            "cust_no": customer,
+            "occur_date": ago(age),
+            "etl_dt": ago(age - draw.choice([0] * 12 + [3, 70])),
+            "stock_balance": draw.choice([100] * 12 + [200, None]),
+            "cost_amount": draw.choice([1] * 12 + [2, None]),
+        }
+        for customer in "abcdef"
+        for age in range(120)
+    ]
+    for as_of in (ago(45), ago(12), ago(11), D, ago(20)):
+        plan = plan_of(spark, as_of, stock_holdings=history)
+        incremental.load_holding_cycle(plan.stock_holdings, table, as_of)
+        assert rows(table.read_snapshot(as_of)) == rows(plan.holding_cycle) != []
+
+
 def test_reloading_a_date_picks_up_the_rest_of_its_rows(spark, table):
     for delivered in ([{}], [{}, {"cust_no": "b"}]):
         plan = plan_of(spark, account_assets=delivered, index_returns=[{}])
