@@ -6,24 +6,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.operators.combine import stack
+from folioscope.operators.combine import broadcast_if_small, stack
 from folioscope.sources.workspace import materialize
 
 ENTRY = ["cache_key", "member"]
 
+_CHANGES_PER_SHARD = 20_000
+_MOST_SHARDS = 10_000
+
 
 def since_last_reset(changes: DataFrame, is_reset: str) -> DataFrame:
-    """The changes that still matter: each entry's last reset, which erases all before it, and whatever follows.
+    """The changes that still matter, once each: an entry's last reset, which erases all before it, and what follows.
 
-    No entry's history is ever sorted in one task. The resets are reduced on the map side and stored, so that Spark
-    can either broadcast them by their real size or split the join's partitions where one entry is hot.
+    No entry's history is gathered in one task. Its last reset and its length are found on the map side, and a long
+    history is then salted into shards, each of which meets its own copy of the reset's id.
     """
-    payload = F.struct(*(name for name in changes.columns if name not in ENTRY))
-    last_resets = changes.where(is_reset).groupBy(*ENTRY).agg(F.max_by(payload, "change_id").alias("change"))
-    resets = materialize(last_resets.select(*ENTRY, "change.*"))
+    payload = ", ".join(name for name in changes.columns if name not in ENTRY)
+    entries = materialize(
+        changes.groupBy(*ENTRY).agg(
+            F.expr(f"max_by(struct({payload}), change_id) filter (where {is_reset}) as reset"),
+            F.expr(f"least(1 + count_if(not ({is_reset})) div {_CHANGES_PER_SHARD}, {_MOST_SHARDS}) as shards"),
+        )
+    )
+    resets = entries.where("reset.change_id is not null")
+    reset_ids = resets.selectExpr(*ENTRY, "reset.change_id as reset_id", "explode(sequence(0, shards - 1)) as shard")
     later = (
         changes.where(f"not ({is_reset})")
-        .join(resets.selectExpr(*ENTRY, "change_id as reset_id"), ENTRY, "left")
+        .join(broadcast_if_small(entries.where("shards > 1").drop("reset")), ENTRY, "left")
+        .withColumn("shard", F.expr("pmod(xxhash64(change_id), coalesce(shards, 1))"))
+        .drop("shards")
+        .distinct()
+        .join(reset_ids, [*ENTRY, "shard"], "left")
         .where("reset_id is null or change_id > reset_id")
     )
-    return stack([resets, later.drop("reset_id")])
+    return stack([resets.select(*ENTRY, "reset.*"), later.select(changes.columns)])

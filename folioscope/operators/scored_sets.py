@@ -64,7 +64,7 @@ def score_changes(log: DataFrame) -> DataFrame:
 def accumulate_scores(log: DataFrame) -> DataFrame:
     """Fold `set`, `incr` and `remove` into the members present at the end. An increment starts an absent one at 0."""
     live = since_last_reset(score_changes(log), "command != 'incr'")
-    return live.where("command != 'remove'").distinct().groupBy(*ENTRY).agg(F.sum("score").alias("score"))
+    return live.where("command != 'remove'").groupBy(*ENTRY).agg(F.sum("score").alias("score"))
 
 
 def top_k_per_key(sets: DataFrame, page: Page) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.operators.change_log import ENTRY
-from folioscope.operators.combine import stack
+from folioscope.operators.combine import BROADCAST_LIMIT_BYTES, fits_broadcast, stack
 from folioscope.operators.scored_sets import accumulate_scores, score_changes
 from folioscope.sources.warehouse import PartitionedTable
 from folioscope.streaming import sinks
@@ -13,7 +13,9 @@ from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger
 _STORED_SCORE = "cast(score as decimal(28,4)) as score"
 
 
-def maintain_scored_sets(log: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> LiveTable:
+def maintain_scored_sets(
+    log: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> LiveTable:
     """The members and scores that the commands give when each is applied once, in order of `change_id`.
 
     Every command is kept in a journal. A batch rewinds the members it touches to just before its oldest change, and
@@ -31,7 +33,12 @@ def maintain_scored_sets(log: DataFrame, folder: str, trigger: Trigger = UNTIL_C
         if oldest is None:
             return
         members = arrived.select(*ENTRY).distinct()
-        tail = journal.read().where(F.col("change_id") >= oldest).join(members, ENTRY, "left_semi")
+        tail = journal.read().where(F.col("change_id") >= oldest)
+        if fits_broadcast(members, broadcast_limit):
+            tail = tail.join(F.broadcast(members), ENTRY, "left_semi")
+        else:
+            # Picking out so many members would take a skewed shuffle. Folding the others again does no harm.
+            members = tail.select(*ENTRY).distinct()
         stored = table.read(batch_id, members)
         rewound = _rewind(stored, tail.where(F.col("batch_id") < batch_id))
         table.replace(stored, accumulate_scores(stack([rewound, tail])).selectExpr(*ENTRY, _STORED_SCORE), batch_id)

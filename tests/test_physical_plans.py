@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from folioscope.operators import activity, affinity, returns, scored_sets
+from folioscope.operators.change_log import since_last_reset
 from folioscope.operators.combine import stack
 from folioscope.operators.scored_sets import Page
 from folioscope.plans.profiling import ProfilePlan
@@ -89,24 +91,18 @@ def test_a_page_is_cut_before_its_shuffle(spark, explain):
     assert re.search(r"WindowGroupLimit .* 7, Partial", explain(scored_sets.top_k_per_key(sets, Page(5, offset=2))))
 
 
-def test_the_log_of_a_hot_member_is_split_over_tasks(spark, explain):
-    log = spark.range(0, 60_000, 1, 8).selectExpr(
+def test_the_log_of_a_hot_member_is_split_over_tasks(spark):
+    log = spark.range(0, 300_000, 1, 4).selectExpr(
         "id as change_id",
-        "string(id % 1) as cache_key",
-        "if(id % 50 = 0, string(id), 'hot') as member",
-        "if(id % 50 = 0 or id = 1, 'set', 'incr') as command",
+        "'board' as cache_key",
+        "'hot' as member",
+        "if(id = 1000, 'set', 'incr') as command",
         "1 as score",
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with session_conf(spark, as_if_large):
-        sets = scored_sets.accumulate_scores(log)
-        assert ("0", "hot", 58_800) in rows(sets)
-        assert "skew=true" in explain(sets)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        live = since_last_reset(log, "command = 'set'")
+        assert max(rows(live.groupBy(F.spark_partition_id()).count(), "count")) < (150_000,)
+        assert rows(scored_sets.accumulate_scores(log)) == [("board", "hot", 299_000)]
 
 
 def test_stacked_tables_are_always_shuffled_again(spark, explain):

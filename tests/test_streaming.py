@@ -110,10 +110,12 @@ def test_either_side_of_a_lead_may_come_first(feed):
     assert rows(result) == [("a", ago(12), 10, 3, at(0, 30)), ("a", ago(5), 20, 3, at(0, 30))]
 
 
-@pytest.mark.parametrize("disorder", [100, 10_000])
-def test_scores_do_not_depend_on_arrival_order(feed, disorder):
+@pytest.mark.parametrize(("disorder", "broadcast_limit"), [(100, 10**6), (1000, 0), (10_000, 10**6)])
+def test_scores_do_not_depend_on_arrival_order(feed, disorder, broadcast_limit):
     def start():
-        return scores.maintain_scored_sets(feed.stream("cache_changes"), feed.job_folder)
+        return scores.maintain_scored_sets(
+            feed.stream("cache_changes"), feed.job_folder, broadcast_limit=broadcast_limit
+        )
 
     shuffled = random_log(seed=disorder)
     delays = [change["change_id"] + disorder * place / len(shuffled) for place, change in enumerate(shuffled)]
