@@ -2,7 +2,7 @@
 
 Only sets that have proved frequent are grown, one fund at a time, and only by funds that were frequent with the set
 before. Customers whose remaining funds are the same travel as one weighted row. Spark's FP-growth does the same in a
-recursive tree per task, which overflows the stack on a single customer who owns a few hundred popular funds.
+recursive tree per task, and does not survive a single customer who owns a few hundred popular funds.
 """
 
 import math

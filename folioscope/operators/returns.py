@@ -60,6 +60,11 @@ def pnl_days(pnl: DataFrame, as_of: date) -> DataFrame:
     return _sum_days(scan_window(pnl, as_of, ONE_YEAR), "uid", "occur_date")
 
 
+def merge_days(parts: DataFrame, *keys: str) -> DataFrame:
+    """Add up rows like those of `pnl_days` that were summed from different loads."""
+    return parts.groupBy(*keys).agg(*(F.expr(f"sum({name}) as {name}") for name in _DAY_TERMS))
+
+
 def return_curve(days: DataFrame) -> DataFrame:
     """Cumulative return, its running peak and the fall from that peak, in percent, for each of `pnl_days`."""
     percentages = (f"{as_decimal(name, 4)} as {name}" for name in ("profit_ratio", "max_profit_rate", "falldown"))
@@ -105,12 +110,8 @@ def performance_history(pnl: DataFrame, batch_dates: Sequence[date]) -> DataFram
     visible = scan_window(pnl, last_day).where(f"occur_date >= date '{first_day}' and etl_dt >= date '{first_day}'")
     loads = _sum_days(visible, "uid", "occur_date", "etl_dt").repartition("uid")
     seen_on = F.array(*(F.when(in_window(day, ONE_YEAR), day) for day in sorted(set(batch_dates))))
-    days = (
-        loads.withColumn("init_date", F.explode(seen_on))
-        .where("init_date is not null")
-        .groupBy("uid", "init_date", "occur_date")
-        .agg(*(F.expr(f"sum({name}) as {name}") for name in _DAY_TERMS))
-    )
+    copies = loads.withColumn("init_date", F.explode(seen_on)).where("init_date is not null")
+    days = merge_days(copies, "uid", "init_date", "occur_date")
     return performance(days, ["uid", "init_date"]).select("init_date", "uid", "profit_ratio", "max_retracement")
 
 

@@ -50,30 +50,36 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def inflow_and_view_days(transfers: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Successful inflows and timed fund-page views side by side, in one row per customer and day."""
-    inflows = successful_inflows(transfers).selectExpr("uid", "request_date as occur_date", "1 as inflow", "occur_bal")
-    views = fund_page_views(clicks).where("event_time is not null")
-    return (
-        stack([inflows, views.selectExpr("uid", "date(event_time) as occur_date", "event_time")])
-        .groupBy("uid", "occur_date")
-        .agg(
-            F.expr("count(inflow) as inflows"),
-            F.expr("sum(occur_bal) as bnk_in"),
-            F.expr("count(event_time) as views"),
-            F.expr("min(event_time) as first_view"),
-        )
+def inflows_and_views(transfers: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Successful inflows and timed fund-page views as rows of one table."""
+    inflows = successful_inflows(transfers).selectExpr(
+        "uid", "request_date as day", "1 as inflows", "occur_bal as bnk_in"
+    )
+    views = fund_page_views(clicks).selectExpr(
+        "uid", "date(event_time) as day", "1 as views", "event_time as first_view"
+    )
+    return stack([inflows, views.where("day is not null")])
+
+
+def sum_by_day(events: DataFrame) -> DataFrame:
+    """Reduce `inflows_and_views`, or earlier such reductions of it, to one row per customer and day."""
+    return events.groupBy("uid", "day").agg(
+        F.expr("sum(inflows) as inflows"),
+        F.expr("sum(bnk_in) as bnk_in"),
+        F.expr("sum(views) as views"),
+        F.expr("min(first_view) as first_view"),
     )
 
 
-def funded_leads(days: DataFrame, within_days: int) -> DataFrame:
-    """The days of `inflow_and_view_days` with an inflow that was followed by views on that day or the next few.
+def funded_leads(events: DataFrame, within_days: int) -> DataFrame:
+    """The days in `inflows_and_views` with an inflow that was followed by views on that day or the next few.
 
     A window over days does the work of an interval join without pairing transfers with views.
     """
-    following = Window.partitionBy("uid").orderBy(F.unix_date("occur_date")).rangeBetween(0, within_days)
+    following = Window.partitionBy("uid").orderBy(F.unix_date("day")).rangeBetween(0, within_days)
     return (
-        days.withColumns({"vtimes": F.sum("views").over(following), "first_view": F.min("first_view").over(following)})
+        sum_by_day(events)
+        .withColumns({"vtimes": F.sum("views").over(following), "first_view": F.min("first_view").over(following)})
         .where("inflows > 0 and vtimes > 0")
-        .selectExpr("uid", "occur_date as request_date", "bnk_in", "vtimes", "first_view")
+        .selectExpr("uid", "day as request_date", "bnk_in", "vtimes", "first_view")
     )

@@ -14,7 +14,7 @@ class ServingRecords:
     def __init__(self, warehouse: Warehouse, log: DataFrame):
         self.warehouse = warehouse
         self.table = KeyedTable(warehouse.spark, warehouse.path("serving_records"), records.FIELD)
-        if not self.table.live_versions():
+        if not self.table.changes.live_partitions():
             self.table.upsert(records.merge_profile_fields(log))
 
     def merge(self, patch: DataFrame, mode: records.MergeMode) -> DataFrame:

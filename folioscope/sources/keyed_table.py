@@ -6,84 +6,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folioscope.sources.warehouse import PartitionedTable
-
-_VERSION = "version"
-_DELETED = "is_deleted"
+from folioscope.sources.journal import Journal
 
 
 class KeyedTable:
-    """A table with one row per key, stored as numbered partitions of changes in which a key's newest row wins.
+    """A table with one row per non-null key, stored as a journal of changes in which a key's newest row wins.
 
-    A write costs as much as the rows it changes, and writing a version again replaces it, which makes the replay of
-    a micro-batch harmless. To keep reads short, every `fan_in`-th version absorbs those since the last such one,
-    every `fan_in`-th of these absorbs its own predecessors, and so on. Both the partitions read and the times a row
-    is rewritten therefore grow only with the logarithm of the number of versions.
+    A write costs as much as the rows it changes, not as much as the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fan_in: int = 8):
-        if fan_in < 2:
-            raise ValueError("a version must absorb at least one other")
         self.keys = list(keys)
-        self.fan_in = fan_in
-        self._changes = PartitionedTable(spark, path, _VERSION)
+        self.changes = Journal(spark, path, fan_in)
 
     def declare(self, schema: StructType) -> None:
         """Make the table readable before its first write."""
-        if not self._changes.exists():
-            self._changes.declare(StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer"))
-
-    def live_versions(self, before: int | None = None) -> list[int]:
-        """The versions that no later one has absorbed, newest first."""
-        live = []
-        for version in sorted(map(int, self._changes.partition_values()), reverse=True):
-            if before is None or version < before:
-                live.append(version)
-                before = self._first_absorbed(version)
-        return live
+        self.changes.declare(StructType(list(schema)).add("is_deleted", "boolean"))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were `before` a version.
 
         `matching` holds some of the key columns and restricts the read to those values before versions are merged.
         """
-        changes = self._changes.read_partitions(*self.live_versions(before))
+        changes = self.changes.read(before)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
-        return self._newest(changes).where(f"not {_DELETED}").drop(_DELETED)
-
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one version wrote or absorbed."""
-        return self._changes.read_partitions(version).where(f"not {_DELETED}").drop(_VERSION, _DELETED)
+        return self._newest(changes).where("not is_deleted").drop("is_deleted", "version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Write `rows` over those with the same keys, as the given version or else the next one."""
-        self._write(rows.withColumn(_DELETED, F.lit(False)), version)
+        self.changes.append(rows.withColumn("is_deleted", F.lit(False)), version, self._newest)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """Put `new` in the place of `old`, which was read from this table. Only the differences are written."""
         values = F.struct(*(name for name in new.columns if name not in self.keys))
-        compared = old.select(*self.keys, values.alias("old")).join(
-            new.select(*self.keys, values.alias("new")), self.keys, "full"
+        differences = (
+            old.select(*self.keys, values.alias("old"))
+            .join(new.select(*self.keys, values.alias("new")), self.keys, "full")
+            .where("old is distinct from new")
+            .selectExpr(*self.keys, "new.*", "new is null as is_deleted")
         )
-        differences = compared.where("old is distinct from new")
-        self._write(differences.selectExpr(*self.keys, "new.*", f"new is null as {_DELETED}"), version)
-
-    def _write(self, changes: DataFrame, version: int | None) -> None:
-        earlier = self.live_versions(before=version)
-        if version is None:
-            version = max(earlier, default=-1) + 1
-        if absorbed := [number for number in earlier if number >= self._first_absorbed(version)]:
-            older_changes = self._changes.read_partitions(*absorbed)
-            changes = self._newest(changes.withColumn(_VERSION, F.lit(version)).unionByName(older_changes))
-        self._changes.replace_partition(changes, version)
-
-    def _first_absorbed(self, version: int) -> int:
-        span = 1
-        while (version + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        return version + 1 - span
+        self.changes.append(differences, version, self._newest)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _VERSION)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

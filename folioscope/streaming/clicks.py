@@ -37,7 +37,7 @@ def maintain_click_sessions(
     Spark's session windows would need a watermark, which drops late clicks and withholds each customer's last visit.
     """
     new_clicks = visits.distinct_clicks(clicks)
-    table = sinks.keyed_table(folder, "table", ["uid", "session_start"], visits.session_pieces(new_clicks, gap_minutes))
+    table = sinks.keyed_table(folder, ["uid", "session_start"], visits.session_pieces(new_clicks, gap_minutes))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pieces = materialize(visits.session_pieces(batch, gap_minutes))
@@ -53,6 +53,6 @@ def maintain_funded_leads(
     transfers: DataFrame, clicks: DataFrame, within_days: int, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> LiveTable:
     """Days on which a customer moved money in and soon after looked at funds. Either stream may be ahead."""
-    days = visits.inflow_and_view_days(transfers, clicks)
+    events = visits.inflows_and_views(transfers, clicks)
     leads = partial(visits.funded_leads, within_days=within_days)
-    return sinks.maintain_per_customer(days, leads, ["uid", "request_date"], folder, trigger)
+    return sinks.maintain_per_customer(events, visits.sum_by_day, leads, ["uid", "request_date"], folder, trigger)

@@ -1,11 +1,10 @@
 """Daily profit and drawdown alerts from a stream of cleaned profit rows.
 
-The state is one row of sums per customer and day. There is no watermark, because a correction may come at any time.
+What is kept are sums per customer and day. There is no watermark, because a correction may come at any time.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,5 +26,11 @@ def maintain_drawdown_alerts(
     pnl: DataFrame, as_of: date, thresholds: Sequence[int], folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> LiveTable:
     """The first day of the year to `as_of` on which a customer's drawdown reached each threshold."""
-    alerts = partial(returns.drawdown_alerts, thresholds=thresholds)
-    return maintain_per_customer(returns.pnl_days(pnl, as_of), alerts, ["uid", "threshold"], folder, trigger)
+    return maintain_per_customer(
+        pnl,
+        summarise=lambda rows: returns.pnl_days(rows, as_of),
+        derive=lambda parts: returns.drawdown_alerts(returns.merge_days(parts, "uid", "occur_date"), thresholds),
+        keys=["uid", "threshold"],
+        folder=folder,
+        trigger=trigger,
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from folioscope.operators.change_log import ENTRY
 from folioscope.operators.combine import BROADCAST_LIMIT_BYTES, fits_broadcast, stack
 from folioscope.operators.scored_sets import accumulate_scores, score_changes
-from folioscope.sources.warehouse import PartitionedTable
 from folioscope.streaming import sinks
 from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger
 
@@ -23,12 +22,12 @@ def maintain_scored_sets(
     late the commands are rather than how long the log is.
     """
     changes = score_changes(log)
-    journal = PartitionedTable(log.sparkSession, f"{folder}/journal", "batch_id")
-    table = sinks.keyed_table(folder, "table", ENTRY, changes.selectExpr(*ENTRY, _STORED_SCORE))
+    journal = sinks.journal(folder, changes)
+    table = sinks.keyed_table(folder, ENTRY, changes.selectExpr(*ENTRY, _STORED_SCORE))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal.replace_partition(batch, batch_id)
-        arrived = journal.read_partitions(batch_id)
+        journal.append(batch, batch_id)
+        arrived = journal.written_in(batch_id)
         oldest = arrived.agg(F.min("change_id")).first()[0]
         if oldest is None:
             return
@@ -40,7 +39,7 @@ def maintain_scored_sets(
             # Picking out so many members would take a skewed shuffle. Folding the others again does no harm.
             members = tail.select(*ENTRY).distinct()
         stored = table.read(batch_id, members)
-        rewound = _rewind(stored, tail.where(F.col("batch_id") < batch_id))
+        rewound = _rewind(stored, tail.where(F.col("version") < batch_id))
         table.replace(stored, accumulate_scores(stack([rewound, tail])).selectExpr(*ENTRY, _STORED_SCORE), batch_id)
 
     return LiveTable(sinks.start(changes, folder, apply, trigger), table)

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from folioscope.sources.journal import Journal
 from folioscope.sources.keyed_table import KeyedTable
 from folioscope.sources.workspace import scratch_scope
 
+Transform = Callable[[DataFrame], DataFrame]
 Trigger = Mapping[str, object]
 
 # Process what has arrived and stop. Pass `{"processingTime": "1 minute"}` to keep running instead.
@@ -32,13 +34,20 @@ class LiveTable:
         return self.table.read()
 
 
-def keyed_table(folder: str, name: str, keys: Sequence[str], like: DataFrame) -> KeyedTable:
-    """A table of a streaming job's folder with the columns of `like`, readable even before the first batch."""
-    table = KeyedTable(like.sparkSession, f"{folder}/{name}", keys)
+def keyed_table(folder: str, keys: Sequence[str], like: DataFrame) -> KeyedTable:
+    """A streaming job's result table, with the columns of `like`. It is readable even before the first batch."""
+    table = KeyedTable(like.sparkSession, f"{folder}/table", keys)
     table.declare(like.schema)
     return table
 
 
+def journal(folder: str, like: DataFrame) -> Journal:
+    """The journal in which a streaming job keeps its history, with the columns of `like`."""
+    history = Journal(like.sparkSession, f"{folder}/journal")
+    history.declare(like.schema)
+    return history
+
+
 def start(changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], trigger: Trigger) -> StreamingQuery:
     """Hand the new or changed rows of every micro-batch to `apply`, with the progress kept in the job's folder."""
 
@@ -52,24 +61,25 @@ def start(changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], Non
 
 def maintain(aggregates: DataFrame, keys: Sequence[str], folder: str, trigger: Trigger) -> LiveTable:
     """Keep a table equal to a streaming aggregation."""
-    table = keyed_table(folder, "table", keys, aggregates)
+    table = keyed_table(folder, keys, aggregates)
     return LiveTable(start(aggregates, folder, table.upsert, trigger), table)
 
 
 def maintain_per_customer(
-    days: DataFrame, derive: Callable[[DataFrame], DataFrame], keys: Sequence[str], folder: str, trigger: Trigger
+    stream: DataFrame, summarise: Transform, derive: Transform, keys: Sequence[str], folder: str, trigger: Trigger
 ) -> LiveTable:
-    """Keep a table equal to `derive` of a streaming aggregation by `uid` and `occur_date`.
+    """Keep a table of results that depend on a customer's whole history, so that a late row can move or withdraw them.
 
-    For results that a late row can move or withdraw. Each batch derives them anew for the customers it touches, from
-    their stored days, and writes only the rows that differ.
+    Each batch is reduced by `summarise` and added to a journal, which is the job's only state. `derive` then gets all
+    summaries of the customers that the batch touched, and only the results that differ are written.
     """
-    history = keyed_table(folder, "days", ["uid", "occur_date"], days)
-    table = keyed_table(folder, "table", keys, derive(history.read()))
+    summaries = journal(folder, summarise(stream))
+    table = keyed_table(folder, keys, derive(summaries.read()))
 
-    def apply(changed_days: DataFrame, batch_id: int) -> None:
-        history.upsert(changed_days, batch_id)
-        customers = history.written_in(batch_id).select("uid").distinct()
-        table.replace(table.read(batch_id, customers), derive(history.read(matching=customers)), batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        summaries.append(summarise(batch), batch_id)
+        customers = summaries.written_in(batch_id).select("uid").distinct()
+        results = derive(summaries.read().join(customers, "uid", "left_semi"))
+        table.replace(table.read(batch_id, customers), results, batch_id)
 
-    return LiveTable(start(days, folder, apply, trigger), table)
+    return LiveTable(start(stream, folder, apply, trigger), table)

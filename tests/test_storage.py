@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from folioscope.plans import incremental
 from folioscope.sources import workspace
 from folioscope.sources.inputs import CatalogInputs, FileInputs
+from folioscope.sources.journal import Journal
 from folioscope.sources.keyed_table import KeyedTable
 from folioscope.sources.warehouse import Warehouse
 from tests.support import D, ago, data_files, plan_of, raw_table, rows, table_of
@@ -112,11 +113,21 @@ def test_a_keyed_table_writes_only_differences_and_can_repeat_a_version(spark, t
     table.upsert(key_values(spark, a=1, b=1, c=None))
     for _ in range(2):
         table.replace(table.read(before=1), key_values(spark, a=2, c=None, d=None), version=1)
-    assert rows(table.written_in(1)) == [("a", 2), ("d", None)]
+    assert rows(table.changes.written_in(1), "key", "is_deleted") == [("a", False), ("b", True), ("d", False)]
     assert rows(table.read()) == [("a", 2), ("c", None), ("d", None)]
     assert rows(table.read(before=1, matching=key_values(spark, b=0).select("key"))) == [("b", 1)]
 
 
+def test_a_journal_keeps_every_row_once_as_its_partitions_merge(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), fan_in=2)
+    for version in (0, 1, 1, 2, 3, 3, 4):
+        journal.append(customers(spark, "a"), version)
+    assert journal.live_partitions() == [4, 3]
+    assert rows(journal.read()) == [("a", version) for version in range(5)]
+    assert rows(journal.read(before=3)) == [("a", version) for version in range(3)]
+    assert rows(journal.written_in(3)) == [("a", 3)]
+
+
 def test_absorbing_versions_neither_loses_rows_nor_revives_deleted_ones(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2)
     table.upsert(key_values(spark, lasting=0, doomed=0))
@@ -124,7 +135,7 @@ def test_absorbing_versions_neither_loses_rows_nor_revives_deleted_ones(spark, t
         state = {"lasting": 0, f"only in {version}": version} | ({"doomed": 0} if version < 4 else {})
         table.replace(table.read(before=version), key_values(spark, **state), version)
         assert dict(rows(table.read())) == state
-    assert table.live_versions() == [6, 5, 3]
+    assert table.changes.live_partitions() == [6, 5, 3]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
