@@ -1,53 +1,56 @@
 """Interest segments, learned by k-means from the customers' unit vectors."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folioscope.sources.workspace import local_table, materialize
-
-CENTRES_SCHEMA = "cluster int, customers bigint, centre array<double>, squared_length double"
+from folioscope.sources.workspace import materialize
 
 
 def learn_clusters(vectors: DataFrame, clusters: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Each customer's `cluster` and `distance` from its centre, and the centres, which are their members' means."""
+    """Each customer's `cluster` and `distance` from its centre, and the centres.
+
+    A centre is the mean of its members, given as rows of `cluster`, tag `position` and non-zero `coordinate`.
+    """
     points = _with_sparse_features(vectors)
     if points.isEmpty():
         members = points.withColumn("cluster", F.lit(0))
-        centres = local_table(vectors.sparkSession, [], CENTRES_SCHEMA)
     else:
         k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.005, predictionCol="cluster")
         members = k_means.fit(points).transform(points)
-        means = members.groupBy("cluster").agg(
-            F.expr("count(*) as customers"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-        )
-        centres = materialize(means.selectExpr("*", "aggregate(centre, 0d, (sum, x) -> sum + x * x) as squared_length"))
-    own_centre = "filter(centres, candidate -> candidate.cluster = cluster)[0]"
-    placed = _with_centres(members, centres).selectExpr("uid", "cluster", f"{_distance(own_centre)} as distance")
-    return placed, centres
+    totals = _entries(members).groupBy("cluster", "position").agg(F.expr("sum(weight) as total"))
+    sizes = members.groupBy("cluster").agg(F.expr("count(*) as size"))
+    centres = materialize(totals.join(sizes, "cluster").selectExpr("cluster", "position", "total / size as coordinate"))
+    distances = _distances(members, centres, ["uid", "cluster"])
+    return distances.selectExpr("uid", "cluster", "distances[cluster] as distance"), centres
 
 
 def assign_clusters(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """Put customers into the nearest of the saved clusters. Their vectors must use the centres' tag index."""
-    choices = f"transform(centres, choice -> struct({_distance('choice')} as distance, choice.cluster as cluster))"
-    nearest = _with_centres(vectors, centres).selectExpr("uid", f"array_min({choices}) as nearest")
-    return nearest.select("uid", "nearest.cluster", "nearest.distance")
-
-
-def _with_centres(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    """Give every row all centres: one number per cluster and tag, however many customers there are."""
-    packed = centres.selectExpr("collect_list(struct(cluster, centre, squared_length))")
-    return vectors.withColumn("centres", packed.scalar())
-
-
-def _distance(centre: str) -> str:
-    """The Euclidean distance of a unit vector from a centre, touching only the vector's own entries."""
-    products = f"zip_with(positions, weights, (at, weight) -> weight * coalesce(get({centre}.centre, at - 1), 0))"
-    return f"sqrt(greatest(0, 1 - 2 * aggregate({products}, 0d, (sum, x) -> sum + x) + {centre}.squared_length))"
+    nearest = "array_min(transform(map_entries(distances), choice -> struct(choice.value, choice.key)))"
+    placed = _distances(vectors, centres, ["uid"]).withColumn("nearest", F.expr(nearest))
+    return placed.selectExpr("uid", "nearest.key as cluster", "nearest.value as distance")
+
+
+def _distances(vectors: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
+    """A map from each cluster to a unit vector's Euclidean distance from it. One number per cluster is collected."""
+    squared_lengths = centres.groupBy("cluster").agg(F.expr("sum(coordinate * coordinate)")).collect()
+    pairs = []
+    for cluster, squared_length in squared_lengths:
+        product = f"sum(if(centre = {cluster}, weight * coordinate, 0))"
+        pairs.append(f"{cluster}, sqrt(greatest(0, 1 - 2 * {product} + {squared_length}d))")
+    return (
+        _entries(vectors)
+        .join(centres.withColumnRenamed("cluster", "centre"), "position", "left")
+        .groupBy(*keys)
+        .agg(F.expr(f"cast(map({', '.join(pairs)}) as map<int, double>) as distances"))
+    )
+
+
+def _entries(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("*", "inline(arrays_zip(positions, weights)) as (position, weight)")
 
 
 def _with_sparse_features(vectors: DataFrame) -> DataFrame:

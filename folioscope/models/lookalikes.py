@@ -53,11 +53,15 @@ def lookalike_customers(
 
 
 def _nearest_in_block(block: pa.Table, count: int) -> pa.Table:
-    """Each member's best neighbours, from one matrix product over just the tags that occur in the block."""
+    """Each member's best neighbours, from one matrix product over just the tags that members have in common."""
     block = block.sort_by("uid").combine_chunks()
-    tags, columns = np.unique(pc.list_flatten(block["positions"]).to_numpy(), return_inverse=True)
-    matrix = np.zeros((block.num_rows, len(tags)))
-    matrix[pc.list_parent_indices(block["positions"]).to_numpy(), columns] = pc.list_flatten(block["weights"])
+    owners = pc.list_parent_indices(block["positions"]).to_numpy()
+    positions, weights = (pc.list_flatten(block[name]).to_numpy() for name in ("positions", "weights"))
+    tags, holders = np.unique(positions, return_counts=True)
+    shared_tags = tags[holders > 1]
+    is_shared = np.isin(positions, shared_tags)
+    matrix = np.zeros((block.num_rows, len(shared_tags)))
+    matrix[owners[is_shared], np.searchsorted(shared_tags, positions[is_shared])] = weights[is_shared]
     cosines = matrix @ matrix.T
     np.fill_diagonal(cosines, 0)
     rows, found = np.arange(block.num_rows), []
