@@ -38,6 +38,7 @@ _OPTION_FORMS = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     date | None: {"type": date.fromisoformat, "metavar": "DATE"},
     timedelta: {"type": lambda days: timedelta(days=int(days)), "metavar": "DAYS"},
+    Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "*", "metavar": "DATE"},
     Sequence[Campaign]: {"type": _from_json(Campaign.from_record), "metavar": "JSON_FILE"},

@@ -1,5 +1,6 @@
 """The final customer profile, on its own or as the end of the whole stored batch."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +29,20 @@ def customer_profile(
 
 
 def profile_batch_run(
-    spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS, resume: bool = False
+    spark: SparkSession,
+    source: Source,
+    as_of: date = BATCH_DATE,
+    settings: Settings = DEFAULTS,
+    resume: bool = False,
+    redo: Sequence[str] = (),
 ) -> DataFrame:
     """Store all nineteen tables of one batch date, and return every job's status.
 
-    With `resume`, only the jobs that an earlier attempt did not finish are run.
+    With `resume`, only the jobs that an earlier attempt did not finish are run, together with those in `redo` and
+    the jobs that read their tables.
     """
     batch = Batch(open_inputs(spark, source), Warehouse(spark, settings.warehouse), as_of, settings)
-    return batch.run(resume).select("job", "init_date", "status", "err_code", "row_count")
+    return batch.run(resume, redo).select("job", "init_date", "status", "err_code", "row_count")
 
 
 def profile_changes(

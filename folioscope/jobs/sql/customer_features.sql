@@ -1,6 +1,7 @@
 -- uses: customer_master, purchase_activity, subscription_only_buyers, recent_redeemers, current_exposure
 -- uses: net_assets, bank_inflow, period_return, max_drawdown, holding_cycle, click_activity
-SELECT uid, education_level, profession, master.risk_tolerance, ($as_of - open_date)::INTEGER AS tradeday, evaluate_value,
+SELECT uid, education_level, profession, master.risk_tolerance, ($as_of - open_date)::INTEGER AS tradeday,
+    evaluate_value,
     purchase_activity.uid IS NOT NULL AS has_purchases, times_120, sumamt_120, times_122, sumamt_122,
     subscription_only_buyers.uid IS NOT NULL AS has_subscriptions, times AS subscription_times,
     recent_redeemers.uid IS NOT NULL AS has_redemption,

@@ -1,7 +1,8 @@
 -- uses: clean_pnl
 -- Ratios are rounded half away from zero on whole numbers, n over d, so that no double is involved.
 SELECT * EXCLUDE (n, d, init_date),
-    CASE WHEN coalesce(d, 0) = 0 THEN 0 ELSE ((2 * 1000000 * n + sign(n) * abs(d)) // (2 * d)) / 1e4 END AS d_profit_rate,
+    CASE WHEN coalesce(d, 0) = 0 THEN 0 ELSE ((2 * 1000000 * n + sign(n) * abs(d)) // (2 * d)) / 1e4 END
+        AS d_profit_rate,
     init_date
 FROM (
     SELECT uid AS cust_no, occur_date, etl_dt AS init_date,

@@ -12,7 +12,8 @@ WITH facts(table_name, etl_dt, copy_no, business_date) AS (
     SELECT 'fund_trades', etl_dt, row_number() OVER (PARTITION BY fund_trades), occur_date FROM fund_trades
     UNION ALL
     SELECT 'bank_transfers', etl_dt, row_number() OVER (PARTITION BY bank_transfers),
-        CASE WHEN request_date BETWEEN 10000000 AND 99999999 THEN try_strptime(request_date::VARCHAR, '%Y%m%d')::DATE END
+        CASE WHEN request_date BETWEEN 10000000 AND 99999999
+            THEN try_strptime(request_date::VARCHAR, '%Y%m%d')::DATE END
     FROM bank_transfers
 )
 SELECT table_name, etl_dt, count(*) AS row_count, count(*) - count(business_date) AS undated,

@@ -1,6 +1,7 @@
 -- uses: clean_clicks
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY uid ORDER BY event_time) + INTERVAL 30 MINUTE AS after_pause
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY uid ORDER BY event_time) + INTERVAL 30 MINUTE
+        AS after_pause
     FROM (SELECT DISTINCT uid, category, item_code, event_time FROM clean_clicks WHERE event_time IS NOT NULL)
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY uid ORDER BY event_time) AS visit FROM marked

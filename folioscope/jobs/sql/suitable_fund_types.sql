@@ -6,10 +6,12 @@ WITH ladders(investor, lowest_scores, fund_types) AS (
         ('light, lags', [70, 60, 50, 40, 20, 10], ['100', '108', '101', '102', '104', '105', '106']),
         ('no stocks', [60, 50, 45, 30, 25], ['100', '101', '102', '104', '105', '106'])
 ), benchmark AS (
-    SELECT max(chg_1y) FROM index_returns WHERE trim(secucode, ' ') = 'IX0001' AND tradedate = $as_of AND init_date = $as_of
+    SELECT max(chg_1y) FROM index_returns
+    WHERE trim(secucode, ' ') = 'IX0001' AND tradedate = $as_of AND init_date = $as_of
 ), results AS (
     SELECT uid,
-        CASE profit_ratio::DECIMAL(30, 4) >= (FROM benchmark) WHEN true THEN 'beats' WHEN false THEN 'lags' END AS market
+        CASE profit_ratio::DECIMAL(30, 4) >= (FROM benchmark) WHEN true THEN 'beats' WHEN false
+            THEN 'lags' END AS market
     FROM period_return
 ), investors AS (
     SELECT uid, score,

@@ -5,7 +5,8 @@ SELECT uid, start_time, end_time, '1W' AS type,
     max_stk_position, min_stk_position
 FROM (
     SELECT uid, start_time, end_time, max(stk_position) AS max_stk_position, min(stk_position) AS min_stk_position,
-        sum(round(100 * asset)::HUGEINT * round(100 * stk_position)::HUGEINT) AS n, sum(round(100 * asset)::HUGEINT) AS d
+        sum(round(100 * asset)::HUGEINT * round(100 * stk_position)::HUGEINT) AS n,
+            sum(round(100 * asset)::HUGEINT) AS d
     FROM daily_exposure JOIN trading_weeks ON occur_date BETWEEN week_start AND week_start + 6
     GROUP BY uid, start_time, end_time
 )

@@ -74,16 +74,22 @@ class HistoryJob(BatchJob):
 
 
 class DailyPnlJob(HistoryJob):
+    """Adds the loads since the table's latest one."""
+
     def write(self, plan: ProfilePlan, table: DatedTable) -> None:
         incremental.load_daily_pnl(plan.pnl, table, plan.as_of)
 
 
 class WeeklyExposureJob(HistoryJob):
+    """Redoes the weeks that received rows."""
+
     def write(self, plan: ProfilePlan, table: DatedTable) -> None:
         incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, plan.as_of)
 
 
 class HoldingCycleJob(BatchJob):
+    """Takes its snapshot from stored turning points, of which it redoes the months that received rows."""
+
     def write(self, plan: ProfilePlan, table: DatedTable) -> None:
         incremental.load_holding_cycle(plan.stock_holdings, table, plan.as_of)
 
@@ -165,14 +171,16 @@ class Batch:
             raise ValueError(f"the batch lacks jobs that others come after: {sorted(unknown)}")
         self._status_folder = f"{warehouse.path('job_status')}/init_date={as_of}"
 
-    def run(self, resume: bool = False, concurrency: int = 12) -> DataFrame:
+    def run(self, resume: bool = False, redo: Sequence[str] = (), concurrency: int = 12) -> DataFrame:
         """Run each job once those before it have finished, and return the status table.
 
         A failed job is recorded and holds up only the jobs that read its table. With `resume`, jobs that an earlier
-        attempt finished are skipped.
+        attempt finished are skipped, except for those in `redo` and all that come after them.
         """
+        if unknown := set(redo) - set(self.jobs):
+            raise ValueError(f"the batch has no jobs {sorted(unknown)}")
         self.check_inputs()
-        finished = {name for name in self.jobs if resume and self._has_finished(name)}
+        finished = self._still_valid(redo) if resume else set()
         for name in self.jobs.keys() - finished:
             self._record(JobStatus(name, "waiting"))
         tables: dict[str, Future[DataFrame | None]] = {}
@@ -228,6 +236,12 @@ class Batch:
     def _record(self, status: JobStatus) -> None:
         files.write_text(self.spark, f"{self._status_folder}/{status.job}.json", json.dumps(asdict(status)))
 
-    def _has_finished(self, name: str) -> bool:
-        text = files.read_text(self.spark, f"{self._status_folder}/{name}.json")
-        return bool(text) and json.loads(text)["status"] == FINISHED
+    def _still_valid(self, redo: Sequence[str]) -> set[str]:
+        """The finished jobs that need not run again, because nothing before them does."""
+        valid = set()
+        for name in self._order:
+            text = files.read_text(self.spark, f"{self._status_folder}/{name}.json")
+            has_finished = bool(text) and json.loads(text)["status"] == FINISHED
+            if has_finished and name not in redo and valid.issuperset(self.jobs[name].after):
+                valid.add(name)
+        return valid

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioscope.sources import files
 from folioscope.sources.schemas import SCHEMAS
@@ -44,14 +45,18 @@ class FileInputs(Inputs):
 
 
 class CatalogInputs(Inputs):
-    """Tables of one database in the session's catalog, such as a Hive metastore."""
+    """Tables or views of one database in the session's catalog, such as a Hive metastore.
+
+    Columns are converted to their declared types, since dates there are often text. What does not convert is null.
+    """
 
     def __init__(self, spark: SparkSession, database: str):
         super().__init__(spark)
         self.database = database
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{table}").to(SCHEMAS[table])
+        columns = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
+        return self.spark.table(f"{self.database}.{table}").select(*columns)
 
     def as_stored(self, table: str) -> DataFrame | None:
         name = f"{self.database}.{table}"

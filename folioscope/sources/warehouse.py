@@ -1,6 +1,7 @@
 """Output tables: partitioned Parquet whose partitions are replaced whole, so that every write can be repeated."""
 
 import json
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from folioscope.sources import files
 from folioscope.sources.workspace import local_table, new_folder
 
+logger = logging.getLogger(__name__)
+
 
 class PartitionedTable:
     """A Parquet folder partitioned by one column. Its schema is kept beside the data, so it reads even when empty."""
@@ -113,6 +116,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
+        logger.info("output tables are in %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -58,6 +58,9 @@ def test_a_restart_runs_only_what_has_not_finished(spark, tmp_path):
     assert finished_files <= data_files(tmp_path)
     assert rows(Warehouse(spark, tmp_path).table("risk_tolerance").read()) == [("a", 50, 100, 75, D)]
 
+    third = risk_batch(spark, tmp_path).run(resume=True, redo=["customer_segments"])
+    assert rows(third.where("outcome = 'done'"), "job") == [("customer_segments",), ("risk_tolerance",)]
+
 
 def test_dates_do_not_disturb_each_other_and_reruns_change_nothing(spark, tmp_path):
     for as_of, resume in ((ago(1), False), (D, True), (ago(1), False)):

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from folioscope.sources import workspace
 from folioscope.sources.inputs import CatalogInputs, FileInputs
 from folioscope.sources.journal import Journal
 from folioscope.sources.keyed_table import KeyedTable
+from folioscope.sources.scans import scan_window
 from folioscope.sources.warehouse import Warehouse
 from tests.support import D, ago, data_files, plan_of, raw_table, rows, table_of
 
@@ -147,11 +149,14 @@ def test_inputs_may_be_partitioned_folders_of_other_formats(spark, tmp_path, fil
     assert inputs.as_stored("app_clicks") is None
 
 
-def test_inputs_may_be_catalog_tables(spark):
+def test_inputs_may_be_catalog_tables(spark, capsys):
     trades = raw_table(spark, "fund_trades", [{"app_amt": 1.5}])
-    trades.selectExpr("1 as unrelated", *reversed(trades.columns)).write.saveAsTable("default.fund_trades")
+    loosely_typed = trades.withColumns({"etl_dt": trades.etl_dt.cast("string"), "unrelated": trades.app_amt})
+    loosely_typed.write.partitionBy("etl_dt").saveAsTable("default.fund_trades")
     inputs = CatalogInputs(spark, "default")
     assert rows(inputs.read("fund_trades")) == rows(trades)
+    scan_window(inputs.read("fund_trades"), D).explain()
+    assert re.search(r"PartitionFilters: \[[^]]*<= 2020-09-11", capsys.readouterr().out)
     assert inputs.as_stored("app_clicks") is None
 
 
