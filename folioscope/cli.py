@@ -20,7 +20,7 @@ from folioscope.operators.algorithms import Algorithm, load_algorithm
 from folioscope.operators.factors import Factor
 from folioscope.plans.batch import FINISHED
 from folioscope.plans.campaigns import Campaign
-from folioscope.session import build_session
+from folioscope.session import build_session, size_shuffles
 from folioscope.sources.inputs import CatalogInputs, FileInputs
 
 
@@ -105,6 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         inputs = CatalogInputs(spark, options["database"])
     else:
         inputs = FileInputs(spark, options["input"], options["format"])
+        size_shuffles(spark, inputs.largest_table_bytes())
     options["settings"] = Settings(**_accepted_by(Settings, options))
     job = all_jobs()[options["job"]]
     result = job(spark, inputs, **_accepted_by(job, options))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folioscope.config import BUY_CODES, DEFAULTS, Settings
 from folioscope.jobs.support import BATCH_DATE, FOUR_WEEKS, plan_for
 from folioscope.models import clusters, interests, lookalikes, propensity
-from folioscope.models.recommender import FundRecommender
+from folioscope.models.recommender import PurchaseFactors
 from folioscope.operators.monitoring import label_buyers
 from folioscope.operators.scorecard import NEW_FUND_CARD
 from folioscope.operators.vectors import tag_entries
@@ -88,10 +88,10 @@ def learned_fund_recommendations(
     then = plan_for(spark, source, as_of - holdout, settings)
     known = materialize(then.latest_purchases.select("uid", "fund_code"))
     warehouse = Warehouse(spark, settings.warehouse)
-    path = warehouse.path(f"models/fund_recommender/{then.as_of}")
-    FundRecommender.train(known).save(path)
+    path = warehouse.path(f"models/purchase_factors/{then.as_of}")
+    PurchaseFactors.train(known).save(path)
     table = warehouse.table("learned_fund_recommendations")
-    table.write_snapshot(FundRecommender.load(spark, path).recommend(known, count), then.as_of)
+    table.write_snapshot(PurchaseFactors.load(spark, path).recommend(known, count), then.as_of)
     bought = plan_for(spark, source, as_of, settings).latest_purchases.selectExpr("uid", "fund_code", "true as hit")
     checked = table.read_snapshot(then.as_of).join(bought, ["uid", "fund_code"], "left")
     return checked.selectExpr("uid", "rank_no", "fund_code", "score", "coalesce(hit, false) as hit")

@@ -23,7 +23,7 @@ _FUNDS_PER_PASS = 250_000
 
 
 @dataclass(frozen=True)
-class FundRecommender:
+class PurchaseFactors:
     """Latent `factors` of customers (`uid`) and of funds (`fund_code`, numbered in that order by `fund_no`)."""
 
     customers: DataFrame
@@ -38,7 +38,7 @@ class FundRecommender:
         penalty: float = 0.3,
         iterations: int = 8,
         seed: int = 0,
-    ) -> "FundRecommender":
+    ) -> "PurchaseFactors":
         """Factorise the distinct pairs of `uid` and `fund_code`. Ids are row numbers, since hashes would collide."""
         customers = materialize(number_rows(purchases.select("uid").distinct(), ["uid"], "customer_no"))
         funds = materialize(number_rows(purchases.select("fund_code").distinct(), ["fund_code"], "fund_no"))
@@ -65,7 +65,7 @@ class FundRecommender:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FundRecommender":
+    def load(cls, spark: SparkSession, path: str) -> "PurchaseFactors":
         return cls(spark.read.parquet(f"{path}/customers"), spark.read.parquet(f"{path}/funds"))
 
     def save(self, path: str) -> None:

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Compressed columns grow severalfold as rows in a shuffle.
+_STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MOST_PARTITIONS = 100_000
+
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -38,3 +42,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     settings = {**RECOMMENDED_CONF, **(LOCAL_CONF if master and master.startswith("local") else {}), **(conf or {})}
     builder = SparkSession.builder.appName("folioscope").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Start shuffles with enough partitions for a table of this stored size, unless the user has chosen a number.
+
+    Spark merges partitions that turn out small, but it does not split those of an aggregation or a window.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    wanted = min(table_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if spark.conf.get(setting, None) is None and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, wanted)

@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if the path is missing."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is missing."""
     file_system, location = locate(spark, path)

@@ -35,6 +35,9 @@ class FileInputs(Inputs):
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.{self.file_format}"
 
+    def largest_table_bytes(self) -> int:
+        return max(files.size_in_bytes(self.spark, self.path(table)) for table in SCHEMAS)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.load(self.path(table), self.file_format, SCHEMAS[table])
 

@@ -5,6 +5,8 @@ import pytest
 from folioscope import cli
 from folioscope.jobs import sql
 from folioscope.plans.campaigns import Campaign
+from folioscope.session import size_shuffles
+from folioscope.sources.inputs import FileInputs
 from folioscope.sources.warehouse import Warehouse
 from tests.support import D, ago, assert_same_rows, run_sql
 
@@ -36,6 +38,15 @@ def test_campaigns_come_from_a_json_file(tmp_path):
     assert cli.build_parser().parse_args(arguments).campaigns == [Campaign(**record, start_date=D)]
 
 
+def test_shuffles_grow_with_the_input_but_respect_a_chosen_size(spark, tables):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size_shuffles(session, FileInputs(session, tables).largest_table_bytes())
+    assert session.conf.get(setting, None) is None
+    for table_bytes in (2**40, 2**41):
+        size_shuffles(session, table_bytes)
+        assert session.conf.get(setting) == "32768"
+
+
 def test_the_batch_date_must_be_given(capsys):
     with pytest.raises(SystemExit):
         cli.main(["customer_profile", "--input", "x"])

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from folioscope.config import Settings
 from folioscope.jobs import learning, sql
 from folioscope.models import clusters, interests, lookalikes, propensity
-from folioscope.models.recommender import FundRecommender
+from folioscope.models.recommender import PurchaseFactors
 from folioscope.operators.scorecard import NEW_FUND_CARD
 from folioscope.plans.profiling import ProfilePlan
 from folioscope.sources.inputs import FileInputs
@@ -136,7 +136,7 @@ def test_recommendations_beat_the_most_popular_funds(spark, test_data):
 def test_recommending_in_several_passes_changes_nothing(spark):
     baskets = {"a": "AB", "b": "ABC", "c": "DE", "d": "CD", "has all": "ABCDE"}
     pairs = table_of(spark, "uid string, fund_code string", [(uid, fund) for uid in baskets for fund in baskets[uid]])
-    model = FundRecommender.train(pairs, iterations=3)
+    model = PurchaseFactors.train(pairs, iterations=3)
     at_once, in_passes = (rows(model.recommend(pairs, 10, size), "uid", "rank_no", "fund_code") for size in (9, 2))
     assert at_once == in_passes
     unbought = [(uid, fund) for uid in baskets for fund in "ABCDE" if fund not in baskets[uid]]
