@@ -1 +1 @@
-"""Models learned from the profiling results with Spark ML."""
+"""Models learned from the profiling results."""

@@ -1,11 +1,14 @@
-"""Fund recommendations by matrix factorisation of who bought what (Hu, Koren and Volinsky, 2008)."""
+"""Fund recommendations from a truncated SVD of who bought what, normalised by degree (Shen and others, 2021).
+
+The factors are found by subspace iteration, in which a step is two averages: over each customer's funds, and over each
+fund's buyers. The second combines on the map side, so a fund that a third of all customers bought costs nothing extra.
+Alternating least squares would gather that fund's buyers in one task.
+"""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,89 +17,83 @@ from folioscope.operators.personal import best_unbought
 from folioscope.operators.ranking import first_in_groups, number_rows
 from folioscope.sources.workspace import materialize
 
-# The factorisation's blocks are spread over the cores, but kept between these numbers of purchases.
-_SMALLEST_BLOCK, _LARGEST_BLOCK = 20_000, 2_000_000
-_MOST_FUND_BLOCKS = 100
+# Averaging pulls all factors towards the same one, but for a few steps doubles still tell them apart.
+_STEPS_PER_ORTHONORMALISATION = 3
 
-# Funds whose factors are broadcast at a time; some 20 MB at the default rank.
+# Funds whose factors are broadcast at a time; some 30 MB at the default rank.
 _FUNDS_PER_PASS = 250_000
 
 
 @dataclass(frozen=True)
 class PurchaseFactors:
-    """Latent `factors` of customers (`uid`) and of funds (`fund_code`, numbered in that order by `fund_no`)."""
+    """One row per `fund_code`, numbered in that order by `fund_no`, with its `buyers` and its columns `factor_<n>`."""
 
-    customers: DataFrame
     funds: DataFrame
 
     @classmethod
-    def train(
-        cls,
-        purchases: DataFrame,
-        rank: int = 8,
-        confidence: float = 5.0,
-        penalty: float = 0.3,
-        iterations: int = 8,
-        seed: int = 0,
-    ) -> "PurchaseFactors":
-        """Factorise the distinct pairs of `uid` and `fund_code`. Ids are row numbers, since hashes would collide."""
-        customers = materialize(number_rows(purchases.select("uid").distinct(), ["uid"], "customer_no"))
-        funds = materialize(number_rows(purchases.select("fund_code").distinct(), ["fund_code"], "fund_no"))
-        pairs = materialize(purchases.join(customers, "uid").join(funds, "fund_code").select("customer_no", "fund_no"))
-        blocks = _block_count(pairs)
-        if not blocks:
-            none = F.expr("cast(null as array<float>) as factors")
-            return cls(customers.select("uid", none), funds.select("fund_code", "fund_no", none))
-        factorisation = ALS(
-            userCol="customer_no",
-            itemCol="fund_no",
-            implicitPrefs=True,
-            rank=rank,
-            alpha=confidence,
-            regParam=penalty,
-            maxIter=iterations,
-            numUserBlocks=blocks,
-            numItemBlocks=min(blocks, _MOST_FUND_BLOCKS),
-            seed=seed,
-        ).fit(pairs.withColumn("rating", F.lit(1.0)))
-        return cls(
-            customers.join(factorisation.userFactors.toDF("customer_no", "factors"), "customer_no").drop("customer_no"),
-            funds.join(factorisation.itemFactors.toDF("fund_no", "factors"), "fund_no"),
-        )
+    def train(cls, purchases: DataFrame, rank: int = 12, iterations: int = 6) -> "PurchaseFactors":
+        """Learn from a stored table of distinct pairs of `uid` and `fund_code`."""
+        names = [f"factor_{number}" for number in range(rank)]
+        arbitrary_start = (f"hash(fund_code, '{name}') / 1e9 as {name}" for name in names)
+        funds = materialize(purchases.select("fund_code").distinct().selectExpr("fund_code", *arbitrary_start))
+        for steps_left in reversed(range(iterations)):
+            funds = materialize(
+                purchases.join(funds, "fund_code")
+                .selectExpr("fund_code", *(f"avg({name}) over (partition by uid) as {name}" for name in names))
+                .groupBy("fund_code")
+                .agg(F.expr("count(*) as buyers"), *(F.expr(f"avg({name}) as {name}") for name in names))
+            )
+            if steps_left % _STEPS_PER_ORTHONORMALISATION == 0:
+                funds = _orthonormal(funds, names)
+        return cls(number_rows(funds, ["fund_code"], "fund_no"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PurchaseFactors":
-        return cls(spark.read.parquet(f"{path}/customers"), spark.read.parquet(f"{path}/funds"))
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        self.customers.write.mode("overwrite").parquet(f"{path}/customers")
-        self.funds.write.mode("overwrite").parquet(f"{path}/funds")
+        self.funds.write.mode("overwrite").parquet(path)
 
     def recommend(self, purchases: DataFrame, count: int, funds_per_pass: int = _FUNDS_PER_PASS) -> DataFrame:
-        """Every known customer's `count` best funds that are not in `purchases`.
+        """The `count` best further funds for everyone in `purchases` who has bought a known fund, trained on or not.
 
         Funds too many to broadcast at once are scored in several passes, whose winners are then ranked together.
         """
+        names = [name for name in self.funds.columns if name.startswith("factor_")]
+        mean_factors = F.array(*map(F.avg, names)).alias("factors")
+        customers = purchases.join(self.funds, "fund_code").groupBy("uid").agg(mean_factors)
+        weighted_factors = F.array(*(F.expr(f"buyers * {name}") for name in names)).alias("factors")
         winners = []
         for first in range(1, max(self.funds.count(), 1) + 1, funds_per_pass):
             part = self.funds.where(F.col("fund_no").between(first, first + funds_per_pass - 1))
-            table = part.toArrow().sort_by("fund_no")
+            table = part.select("fund_code", weighted_factors).toArrow().sort_by("fund_code")
             codes, factors = table["fund_code"].combine_chunks(), _as_matrix(table["factors"].combine_chunks())
-            winners.append(best_unbought(self.customers, purchases, codes, factors, _predict, count))
+            winners.append(best_unbought(customers, purchases, codes, factors, _predict, count))
         if len(winners) == 1:
             return winners[0]
         return first_in_groups(stack(winners), ["uid"], [F.desc("score"), "fund_code"], count)
 
 
-def _block_count(pairs: DataFrame) -> int:
-    purchases = pairs.count()
-    per_core = purchases / pairs.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(purchases / min(max(per_core, _SMALLEST_BLOCK), _LARGEST_BLOCK))
+def _orthonormal(funds: DataFrame, names: list[str]) -> DataFrame:
+    """Mix the factors so that they are orthonormal when weighted by buyers. Only their Gram matrix is collected."""
+    by_factor = funds.selectExpr("*", f"posexplode(array({', '.join(names)})) as (number, value)").groupBy("number")
+    gram = np.zeros((len(names), len(names)))
+    for number, *products in by_factor.agg(*(F.expr(f"sum(buyers * value * {name})") for name in names)).collect():
+        gram[number] = products
+    variances, directions = np.linalg.eigh(gram)
+    # With fewer independent funds than factors, the spare directions hold only noise and are set to zero.
+    mixing = directions / np.sqrt(np.where(variances > 1e-12 * variances[-1], variances, np.inf))
+    mixed = (
+        " + ".join(f"{weight}d * {source}" for weight, source in zip(weights, names, strict=True)) + f" as {name}"
+        for name, weights in zip(names, mixing.T.tolist(), strict=True)
+    )
+    return funds.selectExpr("fund_code", "buyers", *mixed)
 
 
 def _as_matrix(factors: pa.ListArray) -> np.ndarray:
-    return factors.flatten().to_numpy().astype(float).reshape(max(len(factors), 1), -1)
+    return factors.flatten().to_numpy().reshape(max(len(factors), 1), -1)
 
 
 def _predict(customers: pa.RecordBatch, fund_factors: np.ndarray) -> np.ndarray:
-    return _as_matrix(customers["factors"]) @ fund_factors.T
+    """Scores at nine places, so that the order of summation cannot break a tie."""
+    return (_as_matrix(customers["factors"]) @ fund_factors.T).round(9)

@@ -133,6 +133,19 @@ def test_recommendations_beat_the_most_popular_funds(spark, test_data):
     assert result.hit.sum() > 1.5 * sum(pair in bought for pairs in usual for pair in pairs)
 
 
+def test_factors_converge_to_the_exact_decomposition(spark):
+    draw = np.random.default_rng(1)
+    in_own_family = np.arange(90)[:, None] % 3 == np.arange(12) % 3
+    bought = draw.random((90, 12)) < np.where(in_own_family, 0.8, 0.03)
+    normalised = bought / np.sqrt(bought.sum(axis=1, keepdims=True) * bought.sum(axis=0))
+    factors = np.linalg.svd(normalised)[2][:3].T / np.sqrt(bought.sum(axis=0))[:, None]
+    exact = bought / bought.sum(axis=1, keepdims=True) @ factors @ factors.T * bought.sum(axis=0)
+    pairs = table_of(spark, "uid string, fund_code string", [tuple(map(str, pair)) for pair in np.argwhere(bought)])
+    found = rows(PurchaseFactors.train(pairs, rank=3).recommend(pairs, 2), "uid", "fund_code", "score")
+    assert len(found) == 180
+    assert all(score == pytest.approx(exact[int(uid), int(fund)], abs=1e-3) for uid, fund, score in found)
+
+
 def test_recommending_in_several_passes_changes_nothing(spark):
     baskets = {"a": "AB", "b": "ABC", "c": "DE", "d": "CD", "has all": "ABCDE"}
     pairs = table_of(spark, "uid string, fund_code string", [(uid, fund) for uid in baskets for fund in baskets[uid]])
