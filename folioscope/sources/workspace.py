@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,21 +44,38 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(path)
+    _remove_later(spark, path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that every executor can reach. It is removed like a scratch table."""
+    file_system, location = files.locate(spark, new_folder(spark, "scratch"))
+    file_system.mkdirs(location)
+    path = file_system.makeQualified(location).toString()
+    _remove_later(spark, path)
+    return path
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
     if (scope_tables := _scope_tables.get()) is not None:
         scope_tables.append(path)
     else:
         file_system, location = files.locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes inside the block, so that a long run does not pile them up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that this thread makes inside the block, so that a long run does not pile them up.
+
+    The block is given a `materialize` for its results, whose tables outlive it.
+    """
+    keep = partial(copy_context().run, materialize)
     made_here: list[str] = []
     outer = _scope_tables.set(made_here)
     try:
-        yield
+        yield keep
     finally:
         _scope_tables.reset(outer)
         for path in made_here:
