@@ -1,9 +1,10 @@
-"""NumPy helpers for the work inside tasks: hashing, and lists of lists kept as flat arrays."""
+"""NumPy helpers for the work inside tasks: hashing, packing, and lists of lists kept as flat arrays."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import xxhash
+import zstandard
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,3 +81,42 @@ def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     offsets = run_offsets(changes(labels[order]))
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         yield int(labels[order[start]]), order[start:end]
+
+
+def pack(*rows: np.ndarray) -> bytes:
+    """Compress equally long arrays of non-negative integers. Each byte place of each is entropy-coded by itself."""
+    width = max(int(row.max(initial=1)).bit_length() + 7 for row in rows) // 8
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=len(rows) * len(rows[0]) * width)
+    parts = [bytes([len(rows), width])]
+    for row in rows:
+        for plane in row.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, compressor.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The packed arrays as the rows of a matrix."""
+    count, width = packed[:2]
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(count, width, -1)
+    values = np.zeros((count, planes.shape[2], 8), np.uint8)
+    for place in range(width):
+        values[:, :, place] = planes[:, place]
+    return values.view("<i8")[:, :, 0]
+
+
+class HashIndex:
+    """Looks up many 64-bit hashes among a few. A table of their leading bits turns most strangers away at once."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._order = np.argsort(hashes)
+        self._sorted = hashes[self._order]
+        self._shift = 64 - min(len(hashes).bit_length() + 6, 26)
+        self._occupied = np.zeros(1 << 64 - self._shift, bool)
+        self._occupied[hashes >> self._shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these hashes are known, and their places among the known ones."""
+        likely = np.flatnonzero(self._occupied[(hashes >> self._shift).view(np.int64)])
+        places = np.minimum(np.searchsorted(self._sorted, hashes[likely]), len(self._sorted) - 1)
+        known = self._sorted[places] == hashes[likely]
+        return likely[known], self._order[places[known]]

@@ -31,6 +31,16 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[C
     return map_partitions(rows, lambda batches: (result for batch in batches for result in function(batch)), schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[[dict], Iterable[Columns]], schema: str) -> DataFrame:
+    """Like `map_batches`, for a table in which each row holds the packed arrays of many documents."""
+    return map_batches(rows, lambda batch: (result for row in records(batch) for result in function(row)), schema)
+
+
+def records(rows: pa.RecordBatch | pa.Table) -> Iterator[dict]:
+    """Large rows as dictionaries, converted one at a time."""
+    return (rows.slice(row, 1).to_pylist()[0] for row in range(rows.num_rows))
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -3,7 +3,10 @@
 import random
 import re
 from collections.abc import Iterable
+from importlib import resources
 
+import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,10 @@ def documents_of(spark: SparkSession, records: Iterable[tuple[int | None, str |
     return with_clashing_columns(local_table(spark, records, "doc_id bigint, text string").repartition(3))
 
 
+def pages_of(spark: SparkSession, records: Iterable[tuple[int | None, str | None, str | None]]) -> DataFrame:
+    return with_clashing_columns(local_table(spark, records, "page_id bigint, url string, html string").repartition(3))
+
+
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Nulls, blank, exotic and very long texts, a repeated row and an id that is used twice."""
     return [
@@ -54,3 +61,13 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 
 def in_order(records: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, records), key=repr)
+
+
+def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
+    """Compare the columns that a statement in `folioscope/llm/sql` computes. The first one is the key."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        expected = connection.sql((resources.files("folioscope.llm") / "sql" / f"{name}.sql").read_text())
+        found = sorted(map(tuple, result.select(*expected.columns).collect()))
+        assert found == [pytest.approx(row, abs=1e-6) for row in sorted(expected.fetchall())]
