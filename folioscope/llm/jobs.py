@@ -9,9 +9,30 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folioscope.llm.decontamination import flag_contamination, split_items
+from folioscope.llm.documents import in_fold, utf8
+from folioscope.llm.html_text import extract_main_text
 from folioscope.llm.jaccard_join import near_duplicate_classes
+from folioscope.llm.language_model import train_and_score
+from folioscope.llm.piece_lattice import load_piece_model
+from folioscope.llm.piece_sampling import decode_pieces, sample_segmentations
+from folioscope.llm.quality_rules import judge_documents
+from folioscope.llm.sharding import assign_shards
 from folioscope.llm.suffix_dedup import repeated_spans
+from folioscope.llm.toxicity import score_toxicity, train_toxicity
+from folioscope.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+SHARDS = 24
+RECORD_HEADER_BYTES = 8
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +44,58 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's unigram and trigram log10 probability, learned from six sevenths of the documents."""
+    return train_and_score(read_table(spark, folder, "documents"), learn_from=~in_fold(7, 2))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures, and whether it and its source pass."""
+    return judge_documents(read_table(spark, folder, "documents"), host="source")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled SentencePiece segmentations of each document."""
+    return encode_and_verify(read_table(spark, folder, "documents"))
+
+
+def encode_and_verify(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Sampled segmentations with `n_pieces`, and `round_trip`: whether their decoding has the text's checksum."""
+    model = load_piece_model(model_path)
+    round_trip = F.crc32(utf8(decode_pieces("piece_ids", model))) == F.col("text_crc32")
+    return sample_segmentations(documents, model).withColumns({"n_pieces": F.size("piece_ids"), "round_trip": round_trip})
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of three quarters of the documents."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    model = train_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which items."""
+    return flag_contamination(read_table(spark, folder, "documents"), split_items(read_table(spark, folder, "benchmark")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` or else by the reputation of its host."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 shards of equal row counts, with equal texts together as far as they fit."""
+    return assign_shards(read_table(spark, folder, "documents"), SHARDS).selectExpr(
+        "doc_id",
+        f"text_bytes + {RECORD_HEADER_BYTES} as size",
+        "text_crc32",
+        "'rows' as law",
+        "shard",
+        "slot",
+        "int(null) as grown_shard",
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and a digest of what is left."""
     return repeated_spans(read_table(spark, folder, "documents")).selectExpr(
@@ -32,3 +105,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(spans)) as n_spans",
         "sha2(kept, 256) as kept_sha256",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
