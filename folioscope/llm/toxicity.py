@@ -53,8 +53,8 @@ class Training:
     max_rows: int = 40_000
     max_features: int = 1024
     pairing_weight: float = 1.0
-    sparsity: float = 0.5
-    ridge: float = 0.02
+    sparsity: float = 0.1
+    ridge: float = 0.2
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
