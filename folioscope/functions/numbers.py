@@ -1,8 +1,8 @@
 """Exact arithmetic on money.
 
 Ratios feed thresholds, ranks and further ratios, so no double may be involved in them. A sum of decimals, though, is
-too wide for a machine word, and costs Spark an object per row in every aggregation, shuffle and window. The large
-tables are therefore summed and divided as whole cents, and only their results become decimals again.
+too wide for a machine word, and costs Spark an object per row. The large tables are therefore summed as whole cents,
+in two machine words, and only the totals become decimals. Totals and ratios have all 38 digits that Spark offers.
 
 The functions take and return SQL text, so that they nest.
 """
@@ -16,33 +16,41 @@ from pyspark.sql.types import DecimalType
 # Three numbers of this size still add up within a 64-bit integer.
 _SAFE_INTEGER = 2**61
 
+_LOW_WORD = 10**9
+
 
 def cents(amount: str) -> str:
     """An amount with two decimals as a whole number."""
     return f"bigint(({amount}) * 100)"
 
 
+def wide_sum(whole: str) -> str:
+    """The exact sum of 64-bit numbers as a decimal. Billions of the largest amounts do not overflow it."""
+    high, low = f"sum(({whole}) div {_LOW_WORD})", f"sum(({whole}) % {_LOW_WORD})"
+    return f"(cast({high} as decimal(19, 0)) * {_LOW_WORD} + {low})"
+
+
 def as_decimal(whole: str, places: int = 2) -> str:
-    """A whole number of cents, or of another decimal place, as a decimal of up to 18 digits."""
-    return f"cast(({whole}) * {Decimal(10) ** -places:f} as decimal(18, {places}))"
+    """A whole number of cents, or of another decimal place, as a decimal."""
+    return f"cast(({whole}) * {Decimal(10) ** -places:f} as decimal(38, {places}))"
 
 
 def scaled_ratio(numerator: str, denominator: str, digits: int) -> str:
     """`10**digits * numerator / denominator` of whole numbers, rounded half away from zero to a whole number.
 
-    It is 0 when the denominator is 0 or null, and null when it would have more than 18 digits. Operands too large for
-    integer arithmetic take the same formula in wide decimals.
+    It is 0 when the denominator is 0 or null. Operands too large for integer arithmetic take the same formula in
+    decimals.
     """
 
     def fraction(data_type: str) -> tuple[str, str]:
         top, bottom = f"cast({numerator} as {data_type})", f"cast({denominator} as {data_type})"
         return f"({2 * 10**digits} * {top} + if({top} < 0, -1, 1) * abs({bottom}))", f"(2 * {bottom})"
 
-    (top, bottom), (wide_top, wide_bottom) = fraction("bigint"), fraction("decimal(30, 0)")
+    (top, bottom), (wide_top, wide_bottom) = fraction("bigint"), fraction("decimal(38, 0)")
     return f"""case
         when coalesce({denominator}, 0) = 0 then 0
         when abs({numerator}) < {10 ** (18 - digits)} and abs({denominator}) < {_SAFE_INTEGER} then {top} div {bottom}
-        else bigint(try_cast(({wide_top} - {wide_top} % {wide_bottom}) / {wide_bottom} as decimal(18, 0)))
+        else cast(({wide_top} - {wide_top} % {wide_bottom}) / {wide_bottom} as decimal(38, 0))
     end"""
 
 

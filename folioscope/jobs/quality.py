@@ -52,9 +52,9 @@ def pnl_reconciliation(
 
     The rows that fail are stored in `pnl_quarantine` with their class, under the date of the check.
     """
-    classified = quality.classify_pnl(open_inputs(spark, source).read("security_pnl"))
-    output_table(spark, "pnl_quarantine", settings).write_snapshot(classified.where("row_class != 'balanced'"), as_of)
-    return decimals_as_doubles(quality.pnl_reconciliation(classified))
+    pnl, quarantine = open_inputs(spark, source).read("security_pnl"), output_table(spark, "pnl_quarantine", settings)
+    quarantine.write_snapshot(quality.classify_pnl(pnl).where("row_class != 'balanced'"), as_of)
+    return decimals_as_doubles(quality.pnl_reconciliation(pnl, quarantine.read_snapshot(as_of)))
 
 
 def late_load_report(

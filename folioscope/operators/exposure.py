@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import week_start
-from folioscope.functions.numbers import as_decimal, cents, percent, scaled_ratio
+from folioscope.functions.numbers import as_decimal, cents, percent, scaled_ratio, wide_sum
 from folioscope.sources.scans import scan_window
 from folioscope.sources.schemas import STOCK_VALUES
 
@@ -32,7 +32,7 @@ def weekly_exposure(daily: DataFrame, weeks: DataFrame) -> DataFrame:
     """The asset-weighted mean and the extremes of the daily positions, per customer and week with trading."""
     positions = daily.groupBy("uid", week_start("occur_date").alias("week_start")).agg(
         F.expr("sum(asset * stk_position) * 10000 as weighted"),
-        F.expr(f"sum({cents('asset')}) as weight"),
+        F.expr(wide_sum(cents("asset"))).alias("weight"),
         F.expr("max(stk_position) as max_stk_position"),
         F.expr("min(stk_position) as min_stk_position"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import ONE_YEAR, past_year_label
-from folioscope.functions.numbers import cents, ratio
+from folioscope.functions.numbers import cents, ratio, wide_sum
 from folioscope.sources.scans import scan_window
 
 SHORT_TERM_DAYS = 90
@@ -54,10 +54,11 @@ def holding_cycle(spells: DataFrame, as_of: date) -> DataFrame:
 
 def _daily_positions(stock_holdings: DataFrame) -> DataFrame:
     """Sum the sub-accounts, in hundredths, so that a window holds one row per day of a single position."""
+    balance, cost = (F.expr(wide_sum(cents(name))) for name in ("stock_balance", "cost_amount"))
     return (
         stock_holdings.where("sec_code is not null")
         .groupBy("uid", "sec_code", "occur_date")
-        .agg(F.expr(f"sum({cents('stock_balance')}) as balance"), F.expr(f"sum({cents('cost_amount')}) as cost"))
+        .agg(balance.alias("balance"), cost.alias("cost"))
     )
 
 

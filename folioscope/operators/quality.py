@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import date_from_number
-from folioscope.functions.numbers import as_decimal, cents
+from folioscope.functions.numbers import as_decimal, cents, wide_sum
 from folioscope.functions.text import trimmed
 from folioscope.operators.combine import stack
 from folioscope.sources.inputs import Inputs
@@ -50,11 +50,19 @@ def classify_pnl(raw_pnl: DataFrame) -> DataFrame:
     return raw_pnl.withColumn("gap", F.expr(f"d_profit - ({_EXPECTED_PROFIT})")).withColumn("row_class", row_class)
 
 
-def pnl_reconciliation(classified: DataFrame) -> DataFrame:
-    """Per load date, the number of rows in each class and the total size of the unbalanced rows' gaps."""
-    return classified.groupBy("etl_dt").agg(
-        *(F.expr(f"count_if(row_class = '{name}') as {name}") for name in PNL_CLASSES),
-        F.expr("coalesce(sum(abs(gap)) filter (where row_class = 'unbalanced'), 0) as gap_amount"),
+def pnl_reconciliation(raw_pnl: DataFrame, failing: DataFrame) -> DataFrame:
+    """Per load date, the number of rows in each class and the total size of the unbalanced rows' gaps.
+
+    `failing` are the classified rows that are not balanced. Of all others, only the load date is read.
+    """
+    return (
+        stack([raw_pnl.select("etl_dt"), failing.select("etl_dt", "row_class", "gap")])
+        .groupBy("etl_dt")
+        .agg(
+            *(F.expr(f"count_if(row_class = '{name}') as {name}") for name in PNL_CLASSES[:-1]),
+            F.expr("count_if(row_class is null) - count(row_class) as balanced"),
+            F.expr("coalesce(sum(abs(gap)) filter (where row_class = 'unbalanced'), 0) as gap_amount"),
+        )
     )
 
 
@@ -70,7 +78,7 @@ def position_reconciliation(pnl: DataFrame, stock_holdings: DataFrame, as_of: da
         stack([closing, held])
         .where("sec_code is not null")
         .groupBy(*key)
-        .agg(F.expr("sum(closing) as closing"), F.expr("sum(held) as held"))
+        .agg(F.expr(wide_sum("closing")).alias("closing"), F.expr(wide_sum("held")).alias("held"))
         .groupBy("occur_date")
         .agg(
             F.expr("count_if(closing = held) as agreeing"),

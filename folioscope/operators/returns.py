@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import ONE_YEAR, past_year_label
-from folioscope.functions.numbers import as_decimal, cents, percent, scaled_ratio
+from folioscope.functions.numbers import as_decimal, cents, percent, scaled_ratio, wide_sum
 from folioscope.sources.scans import in_window, scan_window
 from folioscope.sources.schemas import PNL_MEASURES
 
@@ -35,7 +35,7 @@ def sum_pnl(pnl: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
 
     The rate is the profit in percent of opening assets, debt and inflow.
     """
-    totals = pnl.groupBy(*keys).agg(*(F.expr(f"sum({cents(name)}) as {name}") for name in PNL_MEASURES), *further)
+    totals = pnl.groupBy(*keys).agg(*(F.expr(wide_sum(cents(name))).alias(name) for name in PNL_MEASURES), *further)
     rate = percent("d_profit", "d_begin_position + d_begin_midway_asset + d_begin_debt + d_asset_in", 4)
     amounts = {name: F.expr(as_decimal(name)) for name in PNL_MEASURES}
     return totals.withColumn("d_profit_rate", F.expr(rate)).withColumns(amounts)
@@ -127,7 +127,7 @@ def drawdown_alerts(days: DataFrame, thresholds: Sequence[int]) -> DataFrame:
 
 
 def _sum_days(pnl: DataFrame, *keys: str) -> DataFrame:
-    return pnl.groupBy(*keys).agg(*(F.expr(f"sum({term}) as {name}") for name, term in _DAY_TERMS.items()))
+    return pnl.groupBy(*keys).agg(*(F.expr(wide_sum(term)).alias(name) for name, term in _DAY_TERMS.items()))
 
 
 def _with_curve(days: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -70,7 +70,7 @@ def exact_millionths(numerator, denominator):
         return None
     exact = Fraction(numerator * 10**6, denominator)
     size = int(abs(exact) + Fraction(1, 2))
-    return None if size >= 10**18 else size if exact > 0 else -size
+    return size if exact > 0 else -size
 
 
 def test_ratios_are_exact_at_every_magnitude(spark):
