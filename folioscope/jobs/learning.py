@@ -12,6 +12,7 @@ from folioscope.models.recommender import PurchaseFactors
 from folioscope.operators.monitoring import label_buyers
 from folioscope.operators.scorecard import NEW_FUND_CARD
 from folioscope.operators.vectors import tag_entries
+from folioscope.plans.profiling import ProfilePlan
 from folioscope.plans.threads import map_concurrently
 from folioscope.sources.inputs import Source
 from folioscope.sources.warehouse import Warehouse
@@ -19,23 +20,36 @@ from folioscope.sources.workspace import materialize
 
 
 def approx_lookalike_customers(
-    spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS, count: int = 5
+    spark: SparkSession,
+    source: Source,
+    as_of: date = BATCH_DATE,
+    settings: Settings = DEFAULTS,
+    count: int = 5,
+    passes: int = lookalikes.PASSES,
+    block_size: int = lookalikes.BLOCK_SIZE,
 ) -> DataFrame:
-    """For every customer, a few others with nearly the most similar tag interests."""
+    """For every customer, a few others with nearly the most similar tag interests.
+
+    In each of the `passes`, a customer is compared with `block_size` others who are likely to be similar.
+    """
     vectors = interests.unit_vectors(plan_for(spark, source, as_of, settings).tag_entries)
-    return lookalikes.lookalike_customers(vectors, count)
+    return lookalikes.lookalike_customers(vectors, count, passes, block_size=block_size)
 
 
 def learned_customer_clusters(
     spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS, count: int = 8
 ) -> DataFrame:
     """Group customers into interest segments. The centres are stored with their tag index, to place new customers."""
-    plan = plan_for(spark, source, as_of, settings)
-    members, centres = clusters.learn_clusters(interests.unit_vectors(plan.tag_entries), count)
     warehouse = Warehouse(spark, settings.warehouse)
-    warehouse.table("cluster_centres").write_snapshot(centres, as_of)
-    warehouse.table("cluster_tag_index").write_snapshot(plan.tag_index, as_of)
-    return members
+    _store_clusters(plan_for(spark, source, as_of, settings), warehouse, count)
+    return warehouse.table("cluster_members").read_snapshot(as_of)
+
+
+def _store_clusters(plan: ProfilePlan, warehouse: Warehouse, count: int) -> None:
+    """The members are written last, so that a date that has them is complete."""
+    members, centres = clusters.learn_clusters(interests.unit_vectors(plan.tag_entries), count)
+    for name, rows in (("centres", centres), ("tag_index", plan.tag_index), ("members", members)):
+        warehouse.table(f"cluster_{name}").write_snapshot(rows, plan.as_of)
 
 
 def learned_purchase_propensity(
@@ -105,8 +119,17 @@ def customer_cluster_assignment(
     period: timedelta = FOUR_WEEKS,
     count: int = 8,
 ) -> DataFrame:
-    """Place today's customers in the interest segments of one `period` ago, beside the segment they were in then."""
-    then, now = (plan_for(spark, source, day, settings) for day in (as_of - period, as_of))
-    members, centres = clusters.learn_clusters(interests.unit_vectors(then.tag_entries), count)
-    placed = clusters.assign_clusters(interests.unit_vectors(tag_entries(now.tag_affinity, then.tag_index)), centres)
+    """Place today's customers in the interest segments of one `period` ago, beside the segment they were in then.
+
+    The segments are those that `learned_customer_clusters` stored for that date. Only if there are none, `count` of
+    them are learned and stored now.
+    """
+    warehouse, then = Warehouse(spark, settings.warehouse), as_of - period
+    if then not in warehouse.table("cluster_members").dates():
+        _store_clusters(plan_for(spark, source, then, settings), warehouse, count)
+    centres, index, members = (
+        warehouse.table(f"cluster_{name}").read_snapshot(then) for name in ("centres", "tag_index", "members")
+    )
+    entries = tag_entries(plan_for(spark, source, as_of, settings).tag_affinity, index)
+    placed = clusters.assign_clusters(interests.unit_vectors(entries), centres)
     return placed.join(members.selectExpr("uid", "cluster as previous_cluster"), "uid", "left")

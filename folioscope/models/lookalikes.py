@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from folioscope.operators.ranking import first_in_groups, rank_in_groups
 from folioscope.sources.workspace import materialize
 
+PASSES = 4
+BLOCK_SIZE = 1024
+
 # The winner of a race between a customer's tags. All customers share a tag's luck, and heavier tags run faster.
 _MIN_HASH = """
     array_min(zip_with(positions, weights, (position, weight) -> struct(
@@ -26,17 +29,17 @@ _MIN_HASH = """
 
 
 def lookalike_customers(
-    vectors: DataFrame, count: int, passes: int = 4, draws: int = 6, block_size: int = 1024
+    vectors: DataFrame, count: int, passes: int = PASSES, draws: int = 6, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Up to `count` of each customer's most similar others, with their true cosine `similarity`.
 
-    `vectors` come from `unit_vectors`. More `passes` find better neighbours; with one block the search is exact.
+    `vectors` come from `unit_vectors`. More `passes` and a larger `block_size` find better neighbours.
     """
     signatures = f"transform(sequence(1, {passes}), pass -> transform(sequence(1, {draws}), draw -> {_MIN_HASH}))"
     signed = materialize(vectors.withColumn("signatures", F.expr(signatures)))
     customers = max(signed.count(), 1)
     blocks = math.ceil(customers / block_size)
-    lines = signed.selectExpr("uid", f"posexplode(slice(signatures, 1, {passes if blocks > 1 else 1})) as (pass, key)")
+    lines = signed.selectExpr("uid", "posexplode(signatures) as (pass, key)")
     seats = rank_in_groups(lines, ["pass"], ["key", "uid"]).selectExpr(
         "uid", "pass", f"(rank_no - 1) * {blocks} div {customers} as block"
     )

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioscope.operators.combine import stack
-from folioscope.operators.personal import best_unbought
-from folioscope.operators.ranking import first_in_groups, number_rows
+from folioscope.operators.personal import best_of_passes, best_unbought
+from folioscope.operators.ranking import number_rows
 from folioscope.sources.workspace import materialize
 
 # Averaging pulls all factors towards the same one, but for a few steps doubles still tell them apart.
@@ -36,15 +35,19 @@ class PurchaseFactors:
         names = [f"factor_{number}" for number in range(rank)]
         arbitrary_start = (f"hash(fund_code, '{name}') / 1e9 as {name}" for name in names)
         funds = materialize(purchases.select("fund_code").distinct().selectExpr("fund_code", *arbitrary_start))
-        for steps_left in reversed(range(iterations)):
-            funds = materialize(
-                purchases.join(funds, "fund_code")
-                .selectExpr("fund_code", *(f"avg({name}) over (partition by uid) as {name}" for name in names))
-                .groupBy("fund_code")
-                .agg(F.expr("count(*) as buyers"), *(F.expr(f"avg({name}) as {name}") for name in names))
-            )
-            if steps_left % _STEPS_PER_ORTHONORMALISATION == 0:
-                funds = _orthonormal(funds, names)
+        by_customer = purchases.repartition("uid").sortWithinPartitions("uid").persist()
+        try:
+            for steps_left in reversed(range(iterations)):
+                funds = materialize(
+                    by_customer.join(funds, "fund_code")
+                    .selectExpr("fund_code", *(f"avg({name}) over (partition by uid) as {name}" for name in names))
+                    .groupBy("fund_code")
+                    .agg(F.expr("count(*) as buyers"), *(F.expr(f"avg({name}) as {name}") for name in names))
+                )
+                if steps_left % _STEPS_PER_ORTHONORMALISATION == 0:
+                    funds = _orthonormal(funds, names)
+        finally:
+            by_customer.unpersist()
         return cls(number_rows(funds, ["fund_code"], "fund_no"))
 
     @classmethod
@@ -69,9 +72,7 @@ class PurchaseFactors:
             table = part.select("fund_code", weighted_factors).toArrow().sort_by("fund_code")
             codes, factors = table["fund_code"].combine_chunks(), _as_matrix(table["factors"].combine_chunks())
             winners.append(best_unbought(customers, purchases, codes, factors, _predict, count))
-        if len(winners) == 1:
-            return winners[0]
-        return first_in_groups(stack(winners), ["uid"], [F.desc("score"), "fund_code"], count)
+        return best_of_passes(winners, count)
 
 
 def _orthonormal(funds: DataFrame, names: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.operators.combine import stack
+from folioscope.operators.combine import broadcast_if_small, stack
 from folioscope.sources.workspace import materialize
 
 
@@ -39,7 +39,7 @@ def frequent_baskets(purchases: DataFrame, min_customers: int, min_share: Fracti
         found.append(frequent.selectExpr("array_append(funds, fund_code) as funds", "customers"))
         promising = frequent.groupBy("funds").agg(F.expr("collect_list(fund_code) as promising"))
         narrowed = F.sort_array(F.array_intersect("rest", "promising"))
-        baskets = grown.join(promising, "funds").withColumn("rest", narrowed)
+        baskets = grown.join(broadcast_if_small(promising), "funds").withColumn("rest", narrowed)
 
     return stack(found).selectExpr(
         "array_join(funds, '@') as funds", "size(funds) as set_size", "customers", f"customers / {buyers} as support"

@@ -32,16 +32,22 @@ def attach(key: str, base: DataFrame, *tables: DataFrame) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, key, "left"), tables, base)
 
 
-def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure a table of numbers, text and numeric arrays, to tell whether every executor may hold a copy of it."""
+def measure_bytes(table: DataFrame) -> int:
+    """About what a table of numbers, text and arrays of those takes in memory."""
     widths = [str(16 * len(table.columns))]
     for name, data_type in table.dtypes:
         if data_type == "string":
             widths.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif data_type == "array<string>":
+            widths.append(f"coalesce(16 * array_size(`{name}`) + octet_length(array_join(`{name}`, '')), 0)")
         elif data_type.startswith("array"):
             widths.append(f"8 * coalesce(array_size(`{name}`), 0)")
-    size = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    return size <= limit_bytes
+    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+
+
+def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether every executor may hold a copy of the table."""
+    return measure_bytes(table) <= limit_bytes
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ plus purchases plus funds, not with customers times funds, and the result is exa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.operators.combine import stack
+from folioscope.operators.combine import broadcast_if_small, stack
 from folioscope.operators.ranking import first_in_groups, rank_in_groups
 from folioscope.sources.workspace import materialize
 
@@ -31,8 +31,9 @@ def featured_fund_targets(
         .join(queues, ["uid", "fund_type"])
         .select("fund_code", "uid", "fund_type", "level")
     )
+    levels = materialize(_levels_to_read(type_codes, buyers, count))
     shortlist = (
-        queues.join(_levels_to_read(type_codes, buyers, count), ["fund_type", "level"])
+        queues.join(broadcast_if_small(levels), ["fund_type", "level"])
         .select("fund_code", "uid", "buy_possibility")
         .distinct()
         .join(buyers, ["fund_code", "uid"], "left_anti")

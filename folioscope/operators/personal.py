@@ -1,10 +1,10 @@
 """The best unbought funds for every customer.
 
-Customers outnumber funds by orders of magnitude. While the funds' data is small enough to broadcast, each task scores
-its own customers against all funds and keeps only the winners, so no row is ever made for a losing pair.
+Customers outnumber funds by orders of magnitude. Each task scores its own customers against as many funds as can be
+broadcast, and keeps only the winners, so no row is ever made for a losing pair. More funds take more such passes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.operators.combine import BROADCAST_LIMIT_BYTES, fits_broadcast
+from folioscope.operators.combine import BROADCAST_LIMIT_BYTES, measure_bytes, stack
 from folioscope.operators.ranking import first_in_groups
+from folioscope.sources.workspace import materialize
 
 FundData = TypeVar("FundData")
 
@@ -36,17 +37,26 @@ def personal_fund_ranking(
     lower fund code.
     """
     entries = interests.where("score != 0").selectExpr("uid", "position", "bigint(score * 100) as score")
-    weights = (
+    weights = materialize(
         fund_tags.join(tag_index, "tag")
         .groupBy("position", "fund_code")
         .agg(F.expr("bigint(sum(weight) * 10000) as weight"))
         .where("weight != 0")
     )
-    match = _match_in_tasks if fits_broadcast(weights, broadcast_limit) else _match_by_join
-    best = match(entries, weights, purchases, count)
+    customers = entries.groupBy("uid").agg(F.expr("collect_list(struct(position, score)) as entries"))
+    passes = measure_bytes(weights) // broadcast_limit + 1
+    parts = (weights.where(f"pmod(xxhash64(fund_code), {passes}) = {part}") for part in range(passes))
+    best = best_of_passes([_match(customers, part, purchases, count) for part in parts], count)
     return best.selectExpr("uid", "rank_no", "fund_code", "score / 1e6 as match_score")
 
 
+def best_of_passes(winners: Sequence[DataFrame], count: int) -> DataFrame:
+    """Rank the results of `best_unbought` for different funds together."""
+    if len(winners) == 1:
+        return winners[0]
+    return first_in_groups(stack(winners), ["uid"], [F.desc("score"), "fund_code"], count)
+
+
 def best_unbought(
     customers: DataFrame,
     purchases: DataFrame,
@@ -93,12 +103,11 @@ def _take_best(block: pa.RecordBatch, codes: pa.Array, scores: np.ndarray, count
         scores[rows, best] = -np.inf
 
 
-def _match_in_tasks(entries: DataFrame, weights: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+def _match(customers: DataFrame, weights: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     table = weights.toArrow().sort_by("position")
     codes = table["fund_code"].unique().sort()
     funds = pc.index_in(table["fund_code"], codes).to_numpy()
     postings = table["position"].to_numpy(), funds, table["weight"].to_numpy().astype(float), len(codes)
-    customers = entries.groupBy("uid").agg(F.expr("collect_list(struct(position, score)) as entries"))
     return best_unbought(customers, purchases, codes, postings, _sparse_products, count)
 
 
@@ -112,15 +121,3 @@ def _sparse_products(block: pa.RecordBatch, postings: tuple) -> np.ndarray:
     cells = np.repeat(pc.list_parent_indices(block["entries"]).to_numpy() * fund_count, lengths) + funds[hits]
     sums = np.bincount(cells, np.repeat(entry_scores, lengths) * weights[hits], block.num_rows * fund_count)
     return np.where(sums > 0, sums, -np.inf).reshape(block.num_rows, fund_count)
-
-
-def _match_by_join(entries: DataFrame, weights: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """The same result for funds too many to broadcast, as a sparse matrix product on the tag position."""
-    matches = (
-        entries.join(weights, "position")
-        .groupBy("uid", "fund_code")
-        .agg(F.expr("sum(double(score) * weight) as score"))
-        .where("score > 0")
-        .join(purchases, ["uid", "fund_code"], "left_anti")
-    )
-    return first_in_groups(matches, ["uid"], [F.desc("score"), "fund_code"], count)

@@ -11,8 +11,6 @@ from folioscope.operators import featured, personal, spreading
 from folioscope.operators.combine import BROADCAST_LIMIT_BYTES
 from tests.support import rows, table_of
 
-WITH_AND_WITHOUT_BROADCAST = pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT_BYTES, 0])
-
 
 @pytest.mark.parametrize("count", [1, 4])
 def test_featured_targets_look_past_any_number_of_buyers(spark, count):
@@ -37,7 +35,7 @@ def test_featured_targets_look_past_any_number_of_buyers(spark, count):
     assert rows(targets) == sorted(expected)
 
 
-@WITH_AND_WITHOUT_BROADCAST
+@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT_BYTES, 200])
 def test_personal_ranking_is_exact_in_ties(spark, broadcast_limit):
     draw = random.Random(2)
     amounts = [Decimal(text) for text in ("0.1", "0.2", "0.3", "0", "-0.3")]
@@ -65,7 +63,7 @@ def test_personal_ranking_is_exact_in_ties(spark, broadcast_limit):
     assert rows(ranking) == sorted(expected)
 
 
-@WITH_AND_WITHOUT_BROADCAST
+@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT_BYTES, 0])
 def test_interest_spreads_through_shared_instruments(spark, broadcast_limit):
     links = [
         ("seed", "fund", "1"),

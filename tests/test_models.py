@@ -69,12 +69,23 @@ def test_clusters_and_their_saved_centres(spark, dirty_tables, vectors, tmp_path
     assert (assigned.cluster == distances.argmin(axis=1)).all()
 
 
-def test_customers_are_placed_by_the_earlier_centres_and_tag_positions(spark, dirty_tables):
-    placed = learning.customer_cluster_assignment(spark, dirty_tables).toPandas()
-    known = placed.dropna()
-    assert placed.uid.is_unique and placed.cluster.between(0, 7).all()
-    assert len(known) < len(placed)
-    assert np.mean(known.cluster == known.previous_cluster) > 0.5
+def test_customers_are_placed_by_the_stored_centres_and_tag_positions(spark, dirty_tables, tmp_path):
+    settings, then = Settings(warehouse=str(tmp_path)), ago(28)
+    members = learning.learned_customer_clusters(spark, dirty_tables, then, settings, count=3).toPandas()
+    placed = learning.customer_cluster_assignment(spark, dirty_tables, D, settings).toPandas().set_index("uid").sort_index()
+
+    def known(name, day):
+        return run_sql(dirty_tables, sql.statement(name, day)).to_pandas()
+
+    old_vectors = unit_matrix(known("tag_entries", then))
+    centres = old_vectors.groupby(members.set_index("uid").cluster).mean()
+    by_tag = known("tag_entries", D).merge(known("tag_index", D)).drop(columns="position")
+    new_vectors, centres = unit_matrix(by_tag.merge(known("tag_index", then))).align(centres, axis=1, fill_value=0)
+    distances = np.linalg.norm(new_vectors.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    assert placed.index.equals(new_vectors.index) and (placed.cluster == distances.argmin(axis=1)).all()
+    assert np.allclose(placed.distance, distances.min(axis=1), atol=1e-6)
+    previous = members.set_index("uid").cluster.reindex(placed.index)
+    assert previous.isna().any() and np.array_equal(placed.previous_cluster, previous, equal_nan=True)
 
 
 def test_fewer_distinct_vectors_than_clusters(spark):
