@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import DEFAULTS, Settings
 from folioscope.jobs.support import BATCH_DATE, plan_for, publish
-from folioscope.operators import profile
+from folioscope.operators import profile, vectors
 from folioscope.plans.batch import Batch
 from folioscope.plans.profiling import PROFILE_FOUNDATIONS
 from folioscope.plans.threads import map_concurrently
@@ -52,11 +52,16 @@ def profile_changes(
     settings: Settings = DEFAULTS,
     period: timedelta = timedelta(weeks=1),
 ) -> DataFrame:
-    """The profiles that differ from those of one `period` ago, so that other systems need only take these over."""
+    """The profiles that differ from those of one `period` ago, so that other systems need only take these over.
+
+    Interests are compared by tag and fund type. A profile in which only their positions moved is `renumbered`.
+    """
 
     def profile_on(day: date) -> DataFrame:
         plan = plan_for(spark, source, day, settings)
+        plan.share("tag_affinity", "purchased_fund_types")
         plan.share(*PROFILE_FOUNDATIONS)
-        return materialize(plan.customer_profile)
+        meanings = vectors.vector_meanings(plan.tag_affinity, plan.purchased_fund_types)
+        return materialize(profile.comparable(plan.customer_profile, meanings))
 
     return profile.profile_changes(*map_concurrently(spark, profile_on, [as_of - period, as_of]))

@@ -28,15 +28,34 @@ def customer_profile(
     )
 
 
+def comparable(profiles: DataFrame, meanings: DataFrame) -> DataFrame:
+    """Each customer's fields twice: as `written`, and as `meant`, where `meanings` replace those that use an index."""
+    names = sorted(set(profiles.columns) - {"uid"})
+    meant = (F.col(name if name in meanings.columns else f"written.{name}") for name in names)
+    joined = profiles.select("uid", F.struct(*names).alias("written")).join(meanings, "uid", "left")
+    return joined.select("uid", "written", F.struct(*meant).alias("meant"))
+
+
 def profile_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The customers whose profile was `added`, `removed` or `changed`; for the last, which fields, joined by `@`."""
-    names = sorted(set(later.columns) - {"uid"})
-    both = earlier.select("uid", F.struct(*names).alias("old")).join(
-        later.select("uid", F.struct(*names).alias("new")), "uid", "full"
+    """The customers whose `comparable` profile was `added`, `removed`, `changed` or merely `renumbered`.
+
+    A profile is renumbered when it means the same, but its vectors read differently because the index has moved.
+    For the last two kinds, `changed_fields` names the fields concerned, joined by `@`.
+    """
+
+    def differing(form: str) -> str:
+        names = later.schema[form].dataType.names
+        flags = (f"if(old.{form}.{name} is distinct from new.{form}.{name}, '{name}', null)" for name in names)
+        return f"concat_ws('@', {', '.join(flags)})"
+
+    both = earlier.selectExpr("uid", "struct(written, meant) as old").join(
+        later.selectExpr("uid", "struct(written, meant) as new"), "uid", "full"
     )
-    differing = ", ".join(f"if(old.{name} is distinct from new.{name}, '{name}', null)" for name in names)
+    change = """case when old is null then 'added' when new is null then 'removed'
+        when old.meant is distinct from new.meant then 'changed' else 'renumbered' end"""
+    fields = f"case change when 'changed' then {differing('meant')} when 'renumbered' then {differing('written')} end"
     return (
         both.where("old is distinct from new")
-        .withColumn("change", F.expr("if(old is null, 'added', if(new is null, 'removed', 'changed'))"))
-        .selectExpr("uid", "change", f"if(change = 'changed', concat_ws('@', {differing}), null) as changed_fields")
+        .withColumn("change", F.expr(change))
+        .selectExpr("uid", "change", f"{fields} as changed_fields")
     )
