@@ -50,36 +50,25 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def inflows_and_views(transfers: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Successful inflows and timed fund-page views as rows of one table."""
-    inflows = successful_inflows(transfers).selectExpr(
-        "uid", "request_date as day", "1 as inflows", "occur_bal as bnk_in"
-    )
-    views = fund_page_views(clicks).selectExpr(
-        "uid", "date(event_time) as day", "1 as views", "event_time as first_view"
-    )
-    return stack([inflows, views.where("day is not null")])
-
-
-def sum_by_day(events: DataFrame) -> DataFrame:
-    """Reduce `inflows_and_views`, or earlier such reductions of it, to one row per customer and day."""
-    return events.groupBy("uid", "day").agg(
-        F.expr("sum(inflows) as inflows"),
-        F.expr("sum(bnk_in) as bnk_in"),
-        F.expr("sum(views) as views"),
-        F.expr("min(first_view) as first_view"),
-    )
+def funded_leads(transfers: DataFrame, clicks: DataFrame, within_days: int) -> DataFrame:
+    """The days with a successful inflow that was followed by timed fund-page views on that day or the next few.
 
-
-def funded_leads(events: DataFrame, within_days: int) -> DataFrame:
-    """The days in `inflows_and_views` with an inflow that was followed by views on that day or the next few.
-
-    A window over days does the work of an interval join without pairing transfers with views.
+    A view is counted under each day that it could serve. One aggregation then does the work of an interval join,
+    without pairing transfers with views, and also works on streams.
     """
-    following = Window.partitionBy("uid").orderBy(F.unix_date("day")).rangeBetween(0, within_days)
+    inflows = successful_inflows(transfers).selectExpr("uid", "request_date", "true as is_inflow", "occur_bal")
+    served_days = F.array(*(F.date_sub(F.expr("date(event_time)"), days) for days in range(within_days + 1)))
+    timed = fund_page_views(clicks).where("event_time is not null")
+    views = timed.select("uid", "event_time", F.explode(served_days).alias("request_date"))
     return (
-        sum_by_day(events)
-        .withColumns({"vtimes": F.sum("views").over(following), "first_view": F.min("first_view").over(following)})
-        .where("inflows > 0 and vtimes > 0")
-        .selectExpr("uid", "day as request_date", "bnk_in", "vtimes", "first_view")
+        stack([inflows, views])
+        .groupBy("uid", "request_date")
+        .agg(
+            F.expr("any(is_inflow) as is_funded"),
+            F.expr("sum(occur_bal) as bnk_in"),
+            F.expr("count(event_time) as vtimes"),
+            F.expr("min(event_time) as first_view"),
+        )
+        .where("is_funded and vtimes > 0")
+        .drop("is_funded")
     )

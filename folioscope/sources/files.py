@@ -1,5 +1,7 @@
 """Listings and small text files on any file system that the session can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,12 @@ def visible_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that fit a glob pattern."""
+    file_system, location = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/" + pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

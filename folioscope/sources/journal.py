@@ -1,49 +1,58 @@
 """An append-only table for the many small writes of a stream."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from folioscope.sources import files
 from folioscope.sources.warehouse import PartitionedTable
 
+_BUCKETS = 4096
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class Journal:
     """Rows with the number of the `version` that appended them.
 
     Appending the latest version again replaces it, which makes the replay of a micro-batch harmless. To keep the
     partitions few, every `fan_in`-th one absorbs those since the last such one, every `fan_in`-th of these absorbs its
-    own predecessors, and so on. Both the partitions read and the times a row is rewritten therefore grow only with the
-    logarithm of the number of versions. Absorbed partitions are not read again and may be expired.
+    own predecessors, and so on. Later versions take the places of the absorbed partitions.
+
+    Files are sorted by a hash bucket of the `lookup` columns, so that Parquet's page index lets a read for a few keys
+    skip nearly all rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8):
+    def __init__(self, spark: SparkSession, path: str, lookup: Sequence[str], fan_in: int = 4):
         if fan_in < 2:
             raise ValueError("a partition must absorb at least one other")
         self.fan_in = fan_in
-        self._table = PartitionedTable(spark, path, "through")
+        self._table = PartitionedTable(spark, path, "slot", _SMALL_PAGES)
+        self._bucket = F.pmod(F.hash(*lookup), F.lit(_BUCKETS))
 
     def declare(self, schema: StructType) -> None:
         """Make the journal readable before its first write."""
         if not self._table.exists():
-            self._table.declare(StructType(list(schema)).add("version", "integer").add("through", "integer"))
+            self._table.declare(StructType([*schema, *StructType.fromDDL("version int, bucket int, slot int")]))
 
     def live_partitions(self, before: int | None = None) -> list[int]:
         """The last version in each partition that no later one has absorbed, newest first."""
         live = []
-        for version in sorted(map(int, self._table.partition_values()), reverse=True):
+        for version in sorted(self._slots(), reverse=True):
             if before is None or version < before:
                 live.append(version)
                 before = self._first_absorbed(version)
         return live
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those appended `before` a version."""
-        return self._read(self.live_partitions(before))
-
-    def written_in(self, version: int) -> DataFrame:
-        return self._read([version]).where(f"version = {version}")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those `before` the latest or a later version. With `near`, only the buckets of its keys."""
+        rows = self._read(live := self.live_partitions(before))
+        if near is not None and live:
+            buckets = [str(bucket) for (bucket,) in near.select(self._bucket).distinct().collect()]
+            rows = rows.where(f"bucket in ({', '.join(buckets) or 'null'})")
+        return rows.drop("bucket")
 
     def append(
         self,
@@ -52,16 +61,28 @@ class Journal:
         condense: Callable[[DataFrame], DataFrame] = lambda merged: merged,
     ) -> None:
         """Add rows as the given version, or else as the next. `condense` may shrink partitions as they are merged."""
-        earlier = self.live_partitions(before=version)
+        slots, earlier = self._slots(), self.live_partitions(before=version)
         if version is None:
             version = max(earlier, default=-1) + 1
+        if version < max(slots, default=0):
+            raise ValueError(f"{self._table.path} is past version {version}; only the latest can be written again")
         content = rows.withColumn("version", F.lit(version))
         if absorbed := [last for last in earlier if last >= self._first_absorbed(version)]:
-            content = condense(content.unionByName(self._read(absorbed)))
-        self._table.replace_partition(content, version)
+            content = condense(content.unionByName(self._read(absorbed).drop("bucket")))
+        # The replayed version's own partition, or else the newest absorbed one, or else a new one.
+        spare = slots.keys() - set(earlier)
+        slot = slots[max(spare)] if spare else min(set(range(len(slots) + 1)) - set(slots.values()))
+        self._table.replace_partition(content.withColumn("bucket", self._bucket), slot, order=["bucket"])
+        files.write_text(self._table.spark, f"{self._table.path}/slot={slot}/_through_{version}", "")
+
+    def _slots(self) -> dict[int, int]:
+        """The partition that ends with each version. Its marker is written last, so a broken write counts for nothing."""
+        markers = files.matching(self._table.spark, self._table.path, "slot=*/_through_*")
+        found = (re.search(r"slot=(\d+)/_through_(\d+)$", marker) for marker in markers)
+        return {int(numbers[2]): int(numbers[1]) for numbers in found}
 
     def _read(self, partitions: list[int]) -> DataFrame:
-        return self._table.read_partitions(*partitions).drop("through")
+        return self._table.read_partitions(*map(self._slots().get, partitions)).drop("slot")
 
     def _first_absorbed(self, version: int) -> int:
         span = 1

@@ -12,30 +12,34 @@ from folioscope.sources.journal import Journal
 class KeyedTable:
     """A table with one row per non-null key, stored as a journal of changes in which a key's newest row wins.
 
-    A write costs as much as the rows it changes, not as much as the table.
+    A write costs as much as the rows it changes, not as much as the table. Reads can seek the `lookup` columns, which
+    by default are the first key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fan_in: int = 8):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], lookup: Sequence[str] = (), fan_in: int = 4):
         self.keys = list(keys)
-        self.changes = Journal(spark, path, fan_in)
+        self.changes = Journal(spark, path, lookup or self.keys[:1], fan_in)
 
     def declare(self, schema: StructType) -> None:
         """Make the table readable before its first write."""
         self.changes.declare(StructType(list(schema)).add("is_deleted", "boolean"))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were `before` a version.
+        """The current rows, or the rows as they were `before` the latest version.
 
-        `matching` holds some of the key columns and restricts the read to those values before versions are merged.
+        `matching` holds the lookup columns, and restricts the read to those values before versions are merged.
         """
-        changes = self.changes.read(before)
+        changes = self.changes.read(before, near=matching)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
         return self._newest(changes).where("not is_deleted").drop("is_deleted", "version")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write `rows` over those with the same keys, as the given version or else the next one."""
-        self.changes.append(rows.withColumn("is_deleted", F.lit(False)), version, self._newest)
+    def upsert(self, rows: DataFrame, version: int | None = None, deleted: str = "false") -> None:
+        """Write `rows` over those with the same keys, as the given version or else the next one.
+
+        A row for which the condition `deleted` holds takes its key out of the table instead.
+        """
+        self.changes.append(rows.withColumn("is_deleted", F.expr(deleted)), version, self._newest)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """Put `new` in the place of `old`, which was read from this table. Only the differences are written."""

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,12 @@ logger = logging.getLogger(__name__)
 class PartitionedTable:
     """A Parquet folder partitioned by one column. Its schema is kept beside the data, so it reads even when empty."""
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    def __init__(self, spark: SparkSession, path: str, column: str, write_options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
         self.column = column
         self._schema_path = f"{path}/_schema.json"
+        self._write_options = {**(write_options or {}), "partitionOverwriteMode": "dynamic"}
 
     def exists(self) -> bool:
         return files.exists(self.spark, self._schema_path)
@@ -64,9 +65,10 @@ class PartitionedTable:
         """
         self._overwrite(rows.hint("rebalance", self.column), replacing)
 
-    def replace_partition(self, rows: DataFrame, value: object) -> None:
-        """Make `rows` the content of one partition, even if there are none."""
-        self._overwrite(rows.withColumn(self.column, F.lit(value)), [value])
+    def replace_partition(self, rows: DataFrame, value: object, order: Sequence[str] = ()) -> None:
+        """Make `rows` the content of one partition, even if there are none. Each file is sorted by `order`."""
+        content = rows.withColumn(self.column, F.lit(value))
+        self._overwrite(content.sortWithinPartitions(self.column, *order) if order else content, [value])
 
     def _overwrite(self, rows: DataFrame, replacing: Iterable) -> None:
         """A dynamic overwrite stages its files and swaps them in at the end, so a failed job changes no rows.
@@ -74,8 +76,7 @@ class PartitionedTable:
         It leaves a partition alone if it has no rows for it, which shows in that partition's unchanged file names.
         """
         old_files = {folder: files.visible_names(self.spark, folder) for folder in map(self._folder, replacing)}
-        writer = rows.write.partitionBy(self.column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        rows.write.partitionBy(self.column).options(**self._write_options).mode("overwrite").parquet(self.path)
         self.declare(rows.schema)
         for folder, names in old_files.items():
             if files.visible_names(self.spark, folder) == names:

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +70,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     The block is given a `materialize` for its results, whose tables outlive it.
     """
-    keep = partial(copy_context().run, materialize)
+    outside = copy_context()
     made_here: list[str] = []
     outer = _scope_tables.set(made_here)
     try:
-        yield keep
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scope_tables.reset(outer)
         for path in made_here:

@@ -1,7 +1,5 @@
 """Rolling view counts, visits and funded leads from streams of cleaned clicks and transfers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +51,4 @@ def maintain_funded_leads(
     transfers: DataFrame, clicks: DataFrame, within_days: int, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> LiveTable:
     """Days on which a customer moved money in and soon after looked at funds. Either stream may be ahead."""
-    events = visits.inflows_and_views(transfers, clicks)
-    leads = partial(visits.funded_leads, within_days=within_days)
-    return sinks.maintain_per_customer(events, visits.sum_by_day, leads, ["uid", "request_date"], folder, trigger)
+    return sinks.maintain(visits.funded_leads(transfers, clicks, within_days), ["uid", "request_date"], folder, trigger)

@@ -5,12 +5,13 @@ What is kept are sums per customer and day. There is no watermark, because a cor
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.operators import returns
-from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, maintain, maintain_per_customer
+from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, maintain, maintain_from_parts
 
 
 def maintain_daily_pnl(pnl: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> LiveTable:
@@ -26,11 +27,5 @@ def maintain_drawdown_alerts(
     pnl: DataFrame, as_of: date, thresholds: Sequence[int], folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> LiveTable:
     """The first day of the year to `as_of` on which a customer's drawdown reached each threshold."""
-    return maintain_per_customer(
-        pnl,
-        summarise=lambda rows: returns.pnl_days(rows, as_of),
-        derive=lambda parts: returns.drawdown_alerts(returns.merge_days(parts, "uid", "occur_date"), thresholds),
-        keys=["uid", "threshold"],
-        folder=folder,
-        trigger=trigger,
-    )
+    days, alerts = returns.pnl_days(pnl, as_of), partial(returns.drawdown_alerts, thresholds=thresholds)
+    return maintain_from_parts(days, ["uid"], "occur_date", alerts, ["uid", "threshold"], folder, trigger)

@@ -1,57 +1,42 @@
 """Scored sets from a stream of cache commands that may come out of order or twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.operators.change_log import ENTRY
-from folioscope.operators.combine import BROADCAST_LIMIT_BYTES, fits_broadcast, stack
-from folioscope.operators.scored_sets import accumulate_scores, score_changes
-from folioscope.streaming import sinks
-from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger
+from folioscope.operators.scored_sets import score_changes
+from folioscope.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, maintain_from_parts
 
-_STORED_SCORE = "cast(score as decimal(28,4)) as score"
+IDS_PER_STRETCH = 100_000
 
 
 def maintain_scored_sets(
-    log: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    log: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, ids_per_stretch: int = IDS_PER_STRETCH
 ) -> LiveTable:
     """The members and scores that the commands give when each is applied once, in order of `change_id`.
 
-    Every command is kept in a journal. A batch rewinds the members it touches to just before its oldest change, and
-    folds the journal from there. Parquet statistics on `change_id` spare it the older files, so the cost follows how
-    late the commands are rather than how long the log is.
+    Spark's state holds a member's commands by stretches of ids, so even the busiest member has bounded state under
+    each key. A command, however late, changes the net effect of its own stretch only.
     """
-    changes = score_changes(log)
-    journal = sinks.journal(folder, changes)
-    table = sinks.keyed_table(folder, ENTRY, changes.selectExpr(*ENTRY, _STORED_SCORE))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        journal.append(batch, batch_id)
-        arrived = journal.written_in(batch_id)
-        oldest = arrived.agg(F.min("change_id")).first()[0]
-        if oldest is None:
-            return
-        members = arrived.select(*ENTRY).distinct()
-        tail = journal.read().where(F.col("change_id") >= oldest)
-        if fits_broadcast(members, broadcast_limit):
-            tail = tail.join(F.broadcast(members), ENTRY, "left_semi")
-        else:
-            # Picking out so many members would take a skewed shuffle. Folding the others again does no harm.
-            members = tail.select(*ENTRY).distinct()
-        stored = table.read(batch_id, members)
-        rewound = _rewind(stored, tail.where(F.col("version") < batch_id))
-        table.replace(stored, accumulate_scores(stack([rewound, tail])).selectExpr(*ENTRY, _STORED_SCORE), batch_id)
-
-    return LiveTable(sinks.start(changes, folder, apply, trigger), table)
-
-
-def _rewind(stored: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each stored score less the increments in `applied`, as one increment that precedes all others.
-
-    Where `applied` holds a reset, the figure means nothing, but folding that reset again discards it.
-    """
-    increments = applied.where("command = 'incr'").select(*ENTRY, "change_id", "score").distinct()
-    added = increments.groupBy(*ENTRY).agg(F.expr("sum(score) as added"))
-    return stored.join(added, ENTRY, "left").selectExpr(
-        *ENTRY, "'incr' as command", "score - coalesce(added, 0) as score"
+    effects = _net_effects(score_changes(log), ids_per_stretch)
+    return maintain_from_parts(effects, ENTRY, "stretch", _apply_in_order, ENTRY, folder, trigger)
+
+
+def _net_effects(changes: DataFrame, ids_per_stretch: int) -> DataFrame:
+    """Whether each stretch `resets` the member, and the `score` that it leaves or adds, null if it ends in a removal."""
+    held = changes.groupBy(*ENTRY, F.expr(f"change_id div {ids_per_stretch}").alias("stretch")).agg(
+        F.expr("max(if(command = 'incr', null, struct(change_id, if(command = 'set', score, null) as score))) as reset"),
+        F.expr("collect_set(if(command = 'incr', struct(change_id, score), null)) as increments"),
     )
+    score = """aggregate(
+        filter(increments, increment -> reset is null or increment.change_id > reset.change_id),
+        cast(reset.score as decimal(38, 4)),
+        (total, increment) -> coalesce(total, 0) + increment.score
+    )"""
+    return held.selectExpr(*ENTRY, "stretch", "reset is not null as resets", f"{score} as score")
+
+
+def _apply_in_order(effects: DataFrame) -> DataFrame:
+    last_reset = F.max(F.when(F.col("resets"), F.col("stretch"))).over(Window.partitionBy(*ENTRY))
+    live = effects.withColumn("last_reset", last_reset).where("score is not null and (stretch < last_reset) is not true")
+    return live.groupBy(*ENTRY).agg(F.sum("score").alias("score"))

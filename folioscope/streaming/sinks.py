@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folioscope.sources.journal import Journal
 from folioscope.sources.keyed_table import KeyedTable
-from folioscope.sources.workspace import scratch_scope
+from folioscope.sources.workspace import materialize, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 Trigger = Mapping[str, object]
@@ -34,20 +34,15 @@ class LiveTable:
         return self.table.read()
 
 
-def keyed_table(folder: str, keys: Sequence[str], like: DataFrame) -> KeyedTable:
+def keyed_table(
+    folder: str, keys: Sequence[str], like: DataFrame, lookup: Sequence[str] = (), name: str = "table"
+) -> KeyedTable:
     """A streaming job's result table, with the columns of `like`. It is readable even before the first batch."""
-    table = KeyedTable(like.sparkSession, f"{folder}/table", keys)
+    table = KeyedTable(like.sparkSession, f"{folder}/{name}", keys, lookup)
     table.declare(like.schema)
     return table
 
 
-def journal(folder: str, like: DataFrame) -> Journal:
-    """The journal in which a streaming job keeps its history, with the columns of `like`."""
-    history = Journal(like.sparkSession, f"{folder}/journal")
-    history.declare(like.schema)
-    return history
-
-
 def start(changes: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], trigger: Trigger) -> StreamingQuery:
     """Hand the new or changed rows of every micro-batch to `apply`, with the progress kept in the job's folder."""
 
@@ -65,21 +60,28 @@ def maintain(aggregates: DataFrame, keys: Sequence[str], folder: str, trigger: T
     return LiveTable(start(aggregates, folder, table.upsert, trigger), table)
 
 
-def maintain_per_customer(
-    stream: DataFrame, summarise: Transform, derive: Transform, keys: Sequence[str], folder: str, trigger: Trigger
+def maintain_from_parts(
+    parts: DataFrame,
+    owner: Sequence[str],
+    part: str,
+    derive: Transform,
+    keys: Sequence[str],
+    folder: str,
+    trigger: Trigger,
 ) -> LiveTable:
-    """Keep a table of results that depend on a customer's whole history, so that a late row can move or withdraw them.
+    """Keep a table of results that depend on an owner's whole history, so that a late row can move or withdraw them.
 
-    Each batch is reduced by `summarise` and added to a journal, which is the job's only state. `derive` then gets all
-    summaries of the customers that the batch touched, and only the results that differ are written.
+    `parts` is a streaming aggregation by `owner` and `part`, such as customer and day, whose state Spark keeps. The
+    parts that a batch changed are written to a table of their own. `derive` then gets all parts of their owners, and
+    only the results that differ are written.
     """
-    summaries = journal(folder, summarise(stream))
-    table = keyed_table(folder, keys, derive(summaries.read()))
+    stored = keyed_table(folder, [*owner, part], parts, owner, "parts")
+    table = keyed_table(folder, keys, derive(stored.read()), owner)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        summaries.append(summarise(batch), batch_id)
-        customers = summaries.written_in(batch_id).select("uid").distinct()
-        results = derive(summaries.read().join(customers, "uid", "left_semi"))
-        table.replace(table.read(batch_id, customers), results, batch_id)
+        changed = materialize(batch)
+        stored.upsert(changed, batch_id)
+        owners = changed.select(*owner).distinct()
+        table.replace(table.read(batch_id, owners), derive(stored.read(matching=owners)), batch_id)
 
-    return LiveTable(start(stream, folder, apply, trigger), table)
+    return LiveTable(start(parts, folder, apply, trigger), table)

@@ -3,35 +3,78 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folioscope.operators.combine import stack
 from folioscope.sources import files
 from folioscope.sources.inputs import FileInputs, Inputs
 from folioscope.sources.schemas import SCHEMAS
+from folioscope.sources.warehouse import PartitionedTable
+from folioscope.sources.workspace import materialize, scratch_scope
+
+MOST_BYTES_PER_BATCH = 64 * 1024**3
+
+# The columns that tell, in one table or another, when a row arrived.
+_ARRIVAL_COLUMNS = ("etl_dt", "ds", "changed_at")
+
+
+class RewrittenInputError(Exception):
+    """Rows that a stream has already been given are no longer in its input table."""
 
 
 def watch_folder(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None, file_format: str = "parquet"
+    spark: SparkSession, table: str, folder: str, batch_bytes: int = MOST_BYTES_PER_BATCH, file_format: str = "parquet"
 ) -> DataFrame:
     """The rows of the files that are delivered to a folder, under the table's declared schema."""
     # By default, Spark would ignore a delivered file whose modification time is more than a week old.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, file_format)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return reader.load(folder, file_format).select(*SCHEMAS[table].names)
 
 
 def replay(inputs: Inputs, table: str, staging_folder: str, batches: int) -> DataFrame:
-    """A stored table as a stream, so that a streaming job can catch up on history in several micro-batches.
+    """A stored table as a stream, so that a streaming job can catch up on it in several micro-batches.
 
-    A folder of files is watched where it is, and files added later are picked up too. A single file or a catalog
-    table cannot be watched, so it is copied once into a folder of `staging_folder`.
+    A folder of enough files is watched where it is. Anything else cannot be watched or divided, so on each run the
+    rows that are new are copied into a folder of `staging_folder`. A job keeps to the way in which it first read it.
     """
-    spark, rows = inputs.spark, inputs.read(table)
-    if isinstance(inputs, FileInputs) and files.is_folder(spark, inputs.path(table)):
-        folder, file_format = inputs.path(table), inputs.file_format
-    else:
-        folder, file_format = f"{staging_folder}/{table}", "parquet"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    file_count = len(spark.read.load(folder, file_format, SCHEMAS[table]).inputFiles())
-    return watch_folder(spark, table, folder, math.ceil(file_count / batches), file_format)
+    spark, staged = inputs.spark, f"{staging_folder}/{table}"
+    if isinstance(inputs, FileInputs) and files.is_folder(spark, inputs.path(table)) and not files.exists(spark, staged):
+        listed = spark.read.load(inputs.path(table), "binaryFile")
+        if files.exists(spark, f"{staged}.watched") or listed.limit(batches).count() == batches:
+            files.write_text(spark, f"{staged}.watched", inputs.path(table))
+            return _watch_in_batches(spark, table, inputs.path(table), batches, inputs.file_format)
+    _stage_new_rows(inputs.read(table), staged, batches)
+    return _watch_in_batches(spark, table, staged, batches, "parquet")
+
+
+def _watch_in_batches(spark: SparkSession, table: str, folder: str, batches: int, file_format: str) -> DataFrame:
+    batch_bytes = min(files.size_in_bytes(spark, folder) // batches + 1, MOST_BYTES_PER_BATCH)
+    return watch_folder(spark, table, folder, batch_bytes, file_format)
+
+
+def _stage_new_rows(rows: DataFrame, folder: str, batches: int) -> None:
+    """Add them as one more partition of several files, which appears whole or not at all."""
+    spark = rows.sparkSession
+    staged = PartitionedTable(spark, folder, "run")
+    with scratch_scope(spark):
+        runs = len(staged.partition_values())
+        staged.declare(rows.withColumn("run", F.lit(runs)).schema)
+        new = _unstaged(rows, staged) if runs else rows
+        if count := new.count():
+            in_batches = {"maxRecordsPerFile": str(math.ceil(count / batches))}
+            PartitionedTable(spark, folder, "run", in_batches).replace_partition(new, runs)
+
+
+def _unstaged(rows: DataFrame, staged: PartitionedTable) -> DataFrame:
+    """The rows that the table has beyond its copy. Only the days whose checksums differ are compared row by row."""
+    day = F.col(next(name for name in _ARRIVAL_COLUMNS if name in rows.columns)).cast("date")
+    day = F.coalesce(day, F.expr("date '0001-01-01'"))
+    signed = stack([rows.withColumn("sign", F.lit(1)), staged.read().withColumn("sign", F.lit(-1))])
+    checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+    balances = signed.groupBy(day.alias("day")).agg(F.sum(F.col("sign") * checksum).alias("balance"))
+    days = [row.day for row in balances.where("balance != 0").collect()]
+    compared = signed.where(day.isin(days)).groupBy(*rows.columns).agg(F.sum("sign").alias("surplus"))
+    differences = materialize(compared.where("surplus != 0"))
+    if not differences.where("surplus < 0").isEmpty():
+        raise RewrittenInputError(f"rows copied to {staged.path} were since changed or removed; use a new warehouse")
+    return differences.selectExpr("*", "explode(sequence(1, surplus))").select(*rows.columns)
