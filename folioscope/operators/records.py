@@ -24,7 +24,12 @@ MergeMode = Literal["update", "fill"]
 
 
 def merge_profile_fields(log: DataFrame) -> DataFrame:
-    """Fold `update`, `fill` and `delete` into the fields present at the end.
+    """Fold `update`, `fill` and `delete` into the fields present at the end."""
+    return field_outcomes(log).where("field_value is not null").drop("change_id")
+
+
+def field_outcomes(log: DataFrame) -> DataFrame:
+    """Every field that the log touches, with its final value, null if deleted, and the `change_id` that decided it.
 
     An update overwrites, unless its value is blank. A fill writes any non-null value, but only into an absent field.
     So a field holds the first value written since it was last updated or deleted.
@@ -34,10 +39,9 @@ def merge_profile_fields(log: DataFrame) -> DataFrame:
         (command == "delete") | ((command == "update") & has_content(value)) | ((command == "fill") & value.isNotNull())
     )
     live = since_last_reset(effective.select(*ENTRY, "change_id", "command", "field_value"), "command != 'fill'")
-    return (
-        live.where("command != 'delete'")
-        .groupBy("cache_key", F.col("member").alias("field_name"))
-        .agg(F.expr("min_by(field_value, change_id) as field_value"))
+    return live.groupBy("cache_key", F.col("member").alias("field_name")).agg(
+        F.expr("min_by(field_value, change_id) filter (where command != 'delete') as field_value"),
+        F.expr("coalesce(min(change_id) filter (where command != 'delete'), min(change_id)) as change_id"),
     )
 
 

@@ -9,13 +9,26 @@ from folioscope.sources.workspace import materialize
 
 
 class ServingRecords:
-    """The warehouse's `serving_records`. A new table starts from the records that the cache's write log gives."""
+    """The warehouse's `serving_records`, brought up to date with the cache's write log when they are opened."""
 
     def __init__(self, warehouse: Warehouse, log: DataFrame):
         self.warehouse = warehouse
         self.table = KeyedTable(warehouse.spark, warehouse.path("serving_records"), records.FIELD)
-        if not self.table.changes.live_partitions():
-            self.table.upsert(records.merge_profile_fields(log))
+        self._catch_up(log)
+
+    def _catch_up(self, log: DataFrame) -> None:
+        """Write or delete the fields that another change decides than last time, however late or low its id.
+
+        All other fields keep what was published to them. The outcomes are recorded last, so a broken run is repeated.
+        """
+        applied = KeyedTable(self.warehouse.spark, self.warehouse.path("serving_log_outcomes"), records.FIELD)
+        outcomes = records.field_outcomes(log)
+        self.table.declare(outcomes.drop("change_id").schema)
+        applied.declare(outcomes.drop("field_value").schema)
+        news = materialize(outcomes.join(applied.read(), [*records.FIELD, "change_id"], "left_anti"))
+        if not news.isEmpty():
+            self.table.upsert(news.drop("change_id"), deleted="field_value is null")
+            applied.upsert(news.drop("field_value"))
 
     def merge(self, patch: DataFrame, mode: records.MergeMode) -> DataFrame:
         """Apply a patch, writing only the fields that it sets. Returns all fields, each with its `action`."""

@@ -92,3 +92,20 @@ def test_stored_records_survive_runs_and_export_as_json(spark, tmp_path):
         assert list(map(json.loads, lines)) == [
             {"cache_key": "profile:1", "fields": {"is_push": "1", "note": note["field_value"]}}
         ]
+
+
+@pytest.mark.parametrize("mode", ["update", "fill"])
+def test_a_later_run_takes_in_new_and_late_changes(spark, tmp_path, mode):
+    def served(*changes):
+        names = ("change_id", "command", "member", "field_value")
+        log = [{"cache_key": "profile:1", **dict(zip(names, change, strict=True))} for change in changes]
+        return ServingRecords(Warehouse(spark, tmp_path), raw_table(spark, "cache_changes", log))
+
+    first = [(10, "update", "note", "old"), (11, "update", "channel", "app"), (12, "fill", "tier", "b")]
+    served(*first).merge(fields(spark, published="1", withdrawn="1"), mode)
+    new = [(20, "update", "note", "new"), (21, "delete", "channel", None), (22, "delete", "withdrawn", None)]
+    late = [(5, "fill", "tier", "a"), (6, "update", "note", "older")]
+    second = served(*first, *new, *late)
+    expected = {"is_push": "0", "note": "new", "published": "1", "tier": "a"}
+    assert dict(rows(second.merge(fields(spark, is_push="0"), mode), "field_name", "field_value")) == expected
+    assert spark.read.json(second.export_json()).first().fields.asDict() == expected
