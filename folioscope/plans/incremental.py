@@ -1,7 +1,9 @@
 """Keeping the tables that depend on all history up to date, at the cost of only what has changed."""
 
+import json
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,48 @@ from folioscope.functions.dates import Period, period_bounds
 from folioscope.operators import exposure, holdings, returns
 from folioscope.sources import files
 from folioscope.sources.cleaning import clean_pnl
-from folioscope.sources.scans import in_window, scan_window
+from folioscope.sources.scans import scan_window
 from folioscope.sources.warehouse import DatedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class LoadPart(NamedTuple):
+    """The facts of one load that belong to one period: their first and last business date, and their number."""
+
+    load: date
+    first_day: date
+    last_day: date
+    rows: int
+
+
+class Progress(NamedTuple):
+    """The batch date that a table has reached, and which loads up to it hold which periods. It is kept with the table.
+
+    The calendar bounds it: one entry per load and period, however many facts there are and however late they come.
+    """
+
+    through: date
+    parts: frozenset[LoadPart]
+
+    @classmethod
+    def of(cls, table: DatedTable) -> "Progress | None":
+        if not (text := files.read_text(table.spark, f"{table.path}/_progress.json")):
+            return None
+        through, parts = json.loads(text)
+        parsed = (LoadPart(*map(date.fromisoformat, days), rows) for *days, rows in parts)
+        return cls(date.fromisoformat(through), frozenset(parsed))
+
+    def store(self, table: DatedTable) -> None:
+        text = json.dumps([self.through, sorted(self.parts)], default=date.isoformat)
+        files.write_text(table.spark, f"{table.path}/_progress.json", text)
+
+
+def is_past(table: DatedTable, as_of: date) -> bool:
+    """Whether `load_periods` has already taken a table beyond a batch date."""
+    return (progress := Progress.of(table)) is not None and progress.through > as_of
+
+
 def incremental_load(source: DataFrame, target: DatedTable, as_of: date, transform: Transform) -> None:
     """Redo the loads from the target's latest date through `as_of`; all of them if the target is empty.
 
@@ -35,20 +73,25 @@ def load_periods(
     """Make a table with a partition per week or month equal to `transform` of the facts known on `as_of`.
 
     Unless the table is new or is to be rebuilt, only the periods whose visible facts changed are redone, each from all
-    of its facts. `transform` must give every row an `init_date` inside its period. The date reached is recorded last,
-    so a load that breaks off is simply done again.
+    of its facts. Only the new loads and those that hold these periods are opened. The last load is looked at again,
+    since it may have been incomplete. `transform` must give every row an `init_date` inside its period. The progress
+    is recorded last, so a load that breaks off is simply done again.
     """
-    marker = f"{target.path}/_loaded_through"
-    loaded_through = files.read_text(target.spark, marker)
-    visible = scan_window(source, as_of)
-    if rebuild or not loaded_through:
+    before, visible = None if rebuild else Progress.of(target), scan_window(source, as_of)
+    if before is None:
+        now = Progress(as_of, _load_parts(source, period, as_of))
         target.write_partitions(transform(visible))
-    elif changed := _changed_periods(source, period, date.fromisoformat(loaded_through), as_of):
-        ranges = " or ".join(f"occur_date >= date '{first}' and occur_date <= date '{last}'" for first, last in changed)
-        # A period's date can move, as a week's last trading day does when the calendar grows.
-        outdated = [day for day in target.dates() if period_bounds(day, period) in changed]
-        target.write_partitions(transform(visible.where(ranges)), replacing=outdated)
-    files.write_text(target.spark, marker, as_of.isoformat())
+    else:
+        since = min(before.through, as_of)
+        settled = {part for part in before.parts if part.load < since}
+        now = Progress(as_of, _load_parts(source.where(F.col("etl_dt") >= since), period, as_of) | settled)
+        if changed := _changed_periods(before, now, period):
+            loads = sorted({part.load for part in now.parts if period_bounds(part.first_day, period) in changed})
+            ranges = " or ".join(f"occur_date between date '{first}' and date '{last}'" for first, last in changed)
+            # A period's date can move, as a week's last trading day does when the calendar grows.
+            outdated = [day for day in target.dates() if period_bounds(day, period) in changed]
+            target.write_partitions(transform(visible.where(F.col("etl_dt").isin(loads)).where(ranges)), outdated)
+    now.store(target)
 
 
 def load_daily_pnl(pnl: DataFrame, target: DatedTable, as_of: date) -> None:
@@ -74,23 +117,32 @@ def load_weekly_exposure(
     load_periods(assets, target, as_of, "week", dated_weeks, rebuild)
 
 
-def load_holding_cycle(stock_holdings: DataFrame, target: DatedTable, as_of: date) -> None:
+def turning_points_of(target: DatedTable) -> DatedTable:
+    return DatedTable(target.spark, f"{target.path}_turning_points")
+
+
+def load_holding_cycle(stock_holdings: DataFrame, target: DatedTable, as_of: date, rebuild: bool = False) -> None:
     """Store the holding cycle of `as_of` without reading the whole history of holdings again.
 
     A spell may have begun at any time, so the positions' turning points are kept by month in a table beside the target.
     """
-    points = DatedTable(target.spark, f"{target.path}_turning_points")
-    load_periods(stock_holdings, points, as_of, "month", holdings.monthly_turning_points)
+    points = turning_points_of(target)
+    load_periods(stock_holdings, points, as_of, "month", holdings.monthly_turning_points, rebuild)
     target.write_snapshot(holdings.holding_cycle(holdings.spells_of(points.read(), as_of), as_of), as_of)
 
 
-def _changed_periods(source: DataFrame, period: Period, loaded_through: date, as_of: date) -> set[tuple[date, date]]:
-    """The periods with a fact that is visible on one date but not on the other; at most 53 per year of history.
+def _load_parts(source: DataFrame, period: Period, as_of: date) -> frozenset[LoadPart]:
+    parts = (
+        scan_window(source, as_of, dates=["etl_dt"])
+        .where("occur_date is not null")
+        .groupBy("etl_dt", F.trunc("occur_date", period).alias("period"))
+        .agg(F.min("occur_date"), F.max("occur_date"), F.count("*"))
+    )
+    return frozenset(LoadPart(*part) for part in parts.drop("period").collect())
 
-    Loading the same date again takes that date's facts again, in case they were incomplete the first time.
-    """
-    earlier, later = sorted((loaded_through, as_of))
-    if earlier == later:
-        earlier -= timedelta(days=1)
-    starts = source.where(in_window(later) & ~in_window(earlier)).select(F.trunc("occur_date", period)).distinct()
-    return {period_bounds(start, period) for (start,) in starts.collect()}
+
+def _changed_periods(before: Progress, now: Progress, period: Period) -> set[tuple[date, date]]:
+    """The periods that gained or lost facts, or in which facts that were loaded ahead of time have come due."""
+    earlier, later = sorted((before.through, now.through))
+    come_due = {part for part in now.parts if earlier < min(part.last_day, later)}
+    return {period_bounds(part.first_day, period) for part in before.parts ^ now.parts | come_due if part.first_day <= later}

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -110,24 +111,49 @@ def test_reloading_a_date_picks_up_the_rest_of_its_rows(spark, table):
     assert rows(table.read(), "uid") == [("a",), ("b",)]
 
 
+def test_an_incremental_load_opens_only_the_loads_that_it_needs(spark, table, tmp_path):
+    assets = [{"occur_date": ago(age), "asset_jz": 100, "stk_rz": age % 90} for age in (400, 300, 30, 8, 1)]
+    very_late, ahead_of_time = {"occur_date": ago(401), "etl_dt": ago(2)}, {"occur_date": ago(3), "etl_dt": ago(200)}
+    assets += [{**row, "asset_jz": 50} for row in (very_late, ahead_of_time, {"occur_date": ago(16), "etl_dt": ago(60)})]
+    plan = plan_of(spark, account_assets=assets, index_returns=[{"tradedate": ago(age)} for age in range(410)])
+    plan.assets.write.partitionBy("etl_dt").parquet(str(tmp_path / "assets"))
+    source = spark.read.schema(plan.assets.schema).parquet(str(tmp_path / "assets"))
+    incremental.load_weekly_exposure(source, plan.trading_weeks, table, ago(20))
+    # These loads are corrupted on purpose, so that opening one would fail.
+    for file in (file for age in (300, 30) for file in data_files(tmp_path / "assets" / f"etl_dt={ago(age)}")):
+        file.write_bytes(bytes(file.stat().st_size))
+    incremental.load_weekly_exposure(source, plan.trading_weeks, table, D)
+    assert rows(table.read().drop("init_date")) == rows(plan.weekly_exposure)
+
+
 def test_a_keyed_table_writes_only_differences_and_can_repeat_a_version(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(key_values(spark, a=1, b=1, c=None))
     for _ in range(2):
         table.replace(table.read(before=1), key_values(spark, a=2, c=None, d=None), version=1)
-    assert rows(table.changes.written_in(1), "key", "is_deleted") == [("a", False), ("b", True), ("d", False)]
+    written = table.changes.read().where("version = 1")
+    assert rows(written, "key", "is_deleted") == [("a", False), ("b", True), ("d", False)]
     assert rows(table.read()) == [("a", 2), ("c", None), ("d", None)]
     assert rows(table.read(before=1, matching=key_values(spark, b=0).select("key"))) == [("b", 1)]
 
 
 def test_a_journal_keeps_every_row_once_as_its_partitions_merge(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), fan_in=2)
+    journal = Journal(spark, str(tmp_path), ["uid"], fan_in=2)
     for version in (0, 1, 1, 2, 3, 3, 4):
         journal.append(customers(spark, "a"), version)
     assert journal.live_partitions() == [4, 3]
     assert rows(journal.read()) == [("a", version) for version in range(5)]
-    assert rows(journal.read(before=3)) == [("a", version) for version in range(3)]
-    assert rows(journal.written_in(3)) == [("a", 3)]
+    assert rows(journal.read(before=4)) == [("a", version) for version in range(4)]
+    with pytest.raises(ValueError, match="past version 3"):
+        journal.append(customers(spark, "a"), 3)
+
+
+def test_stored_rows_stay_near_the_live_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version in range(22):
+        table.upsert(spark.range(100 * version, 100 * version + 100, 1, 1))
+        assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) < 2 * 100 * (version + 1)
+    assert table.read().count() == 2200 and len(list(tmp_path.glob("slot=*"))) <= 7
 
 
 def test_absorbing_versions_neither_loses_rows_nor_revives_deleted_ones(spark, tmp_path):
