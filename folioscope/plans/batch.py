@@ -5,9 +5,9 @@ When the batch runs is left to whatever starts Spark applications on the cluster
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from graphlib import TopologicalSorter
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.config import DEFAULTS, Settings
+from folioscope.functions.dates import period_bounds
 from folioscope.plans import incremental, threads
 from folioscope.plans.profiling import ProfilePlan
 from folioscope.sources import files
@@ -31,7 +32,8 @@ FINISHED = "1"
 ALREADY_FINISHED = "201"
 JOB_FAILED = "202"
 
-_STATUS_SCHEMA = "job string, outcome string, status string, err_code string, err_msg string, row_count bigint"
+_STATUS_SCHEMA = """job string, outcome string, status string, err_code string, err_msg string, row_count bigint,
+    checks array<struct<table_name: string, column_name: string, non_null: bigint, warning: boolean>>"""
 
 # Declared input columns that no job of the batch reads.
 _UNUSED_COLUMNS = {
@@ -53,73 +55,158 @@ class BatchJob:
     Attributes:
         reads: The input tables that the job reads.
         after: The jobs whose tables it reads.
+        requires: The columns of those tables, by table, that should hold data. One that holds none is warned of.
+        shares: Intermediate results that other jobs need too. The first of them computes these for all.
     """
 
     name: str
     reads: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
+    requires: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    shares: tuple[str, ...] = ()
 
     def write(self, plan: ProfilePlan, table: DatedTable) -> None:
         table.write_snapshot(getattr(plan, self.name), plan.as_of)
 
+    def rebuild(self, plan: ProfilePlan, table: DatedTable) -> None:
+        """Write without relying on anything that earlier runs have stored."""
+        self.write(plan, table)
+
     def read(self, table: DatedTable, as_of: date) -> DataFrame:
+        """What the later jobs of the batch date get."""
         return table.read_snapshot(as_of)
 
+    def count(self, table: DatedTable, as_of: date) -> int:
+        return self.read(table, as_of).count()
+
+
+class DailyPnlJob(BatchJob):
+    """Adds the loads since the table's latest one. A batch date sees the loads up to itself."""
+
+    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
+        incremental.load_daily_pnl(plan.pnl, table, plan.as_of)
 
-class HistoryJob(BatchJob):
-    """A job whose result is its whole table rather than one date of it."""
+    def rebuild(self, plan: ProfilePlan, table: DatedTable) -> None:
+        table.write_partitions(plan.daily_pnl, replacing=[day for day in table.dates() if day <= plan.as_of])
 
     def read(self, table: DatedTable, as_of: date) -> DataFrame:
-        return table.read()
+        return table.read().where(F.col("init_date") <= as_of)
 
 
-class DailyPnlJob(HistoryJob):
-    """Adds the loads since the table's latest one."""
+class WeeklyExposureJob(BatchJob):
+    """Redoes the weeks that received rows.
 
-    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
-        incremental.load_daily_pnl(plan.pnl, table, plan.as_of)
+    Later batches correct the same weeks, so the batch date's own week is also kept as it was known on that date. A
+    batch for a date that the history has passed leaves the history alone, and keeps all its weeks in that way.
+    """
 
+    def write(self, plan: ProfilePlan, table: DatedTable, rebuild: bool = False) -> None:
+        if incremental.is_past(table, plan.as_of):
+            known = plan.weekly_exposure
+        else:
+            incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, plan.as_of, rebuild)
+            monday, sunday = period_bounds(plan.as_of, "week")
+            known = table.read_partitions(*(day for day in table.dates() if monday <= day <= sunday))
+        self._as_known(table).write_snapshot(known, plan.as_of)
 
-class WeeklyExposureJob(HistoryJob):
-    """Redoes the weeks that received rows."""
+    def rebuild(self, plan: ProfilePlan, table: DatedTable) -> None:
+        self.write(plan, table, rebuild=True)
 
-    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
-        incremental.load_weekly_exposure(plan.assets, plan.trading_weeks, table, plan.as_of)
+    def read(self, table: DatedTable, as_of: date) -> DataFrame:
+        return self._as_known(table).read_snapshot(as_of)
+
+    def count(self, table: DatedTable, as_of: date) -> int:
+        return super().count(table, as_of) if incremental.is_past(table, as_of) else table.read().count()
+
+    @staticmethod
+    def _as_known(table: DatedTable) -> DatedTable:
+        return DatedTable(table.spark, f"{table.path}_as_known")
 
 
 class HoldingCycleJob(BatchJob):
-    """Takes its snapshot from stored turning points, of which it redoes the months that received rows."""
+    """Takes its snapshot from stored turning points, of which it redoes the months that received rows.
 
-    def write(self, plan: ProfilePlan, table: DatedTable) -> None:
-        incremental.load_holding_cycle(plan.stock_holdings, table, plan.as_of)
+    For a date that those have passed, it reads the holdings themselves.
+    """
 
+    def write(self, plan: ProfilePlan, table: DatedTable, rebuild: bool = False) -> None:
+        if incremental.is_past(incremental.turning_points_of(table), plan.as_of):
+            super().write(plan, table)
+        else:
+            incremental.load_holding_cycle(plan.stock_holdings, table, plan.as_of, rebuild)
 
+    def rebuild(self, plan: ProfilePlan, table: DatedTable) -> None:
+        self.write(plan, table, rebuild=True)
+
+
+_PERFORMANCE_NEEDS = {
+    "after": ("daily_pnl",),
+    "requires": {"daily_pnl": ("cust_no", "d_profit")},
+    "shares": ("performance",),
+}
 _PROPENSITY_NEEDS = {
     "reads": ("customer_info", "account_assets", "fund_trades", "bank_transfers", "app_clicks", "score_bands"),
     "after": ("customer_segments", "weekly_exposure", "period_return", "max_drawdown", "holding_cycle"),
+    "requires": {
+        "customer_info": ("risk_tolerance", "max_net_asset"),
+        "fund_trades": ("business_code", "app_amt"),
+        "bank_transfers": ("occur_bal",),
+        "app_clicks": ("event_time",),
+        "score_bands": ("points",),
+    },
+    "shares": ("propensity_features",),
 }
+_TAG_VALUES = {"instrument_tags": ("code", "tag_value")}
 
 PROFILE_JOBS = (
-    DailyPnlJob(name="daily_pnl", reads=("security_pnl",)),
-    BatchJob(name="period_return", after=("daily_pnl",)),
-    BatchJob(name="max_drawdown", after=("daily_pnl",)),
-    WeeklyExposureJob(name="weekly_exposure", reads=("account_assets", "index_returns")),
-    HoldingCycleJob(name="holding_cycle", reads=("stock_holdings",)),
-    BatchJob(name="stock_activity", reads=("stock_holdings",)),
-    BatchJob(name="customer_segments", reads=("customer_info", "fund_holdings"), after=("stock_activity",)),
-    BatchJob(name="risk_tolerance", reads=("customer_info",), after=("max_drawdown", "customer_segments")),
-    BatchJob(name="fund_affinity", reads=("fund_holdings",)),
-    BatchJob(name="stock_affinity", reads=("stock_holdings", "account_assets")),
-    BatchJob(name="tag_affinity", reads=("instrument_tags",), after=("fund_affinity", "stock_affinity")),
-    BatchJob(name="latest_purchases", reads=("fund_trades",)),
-    BatchJob(name="purchased_fund_types", reads=("instrument_tags",), after=("latest_purchases",)),
+    DailyPnlJob(name="daily_pnl", reads=("security_pnl",), requires={"security_pnl": ("cust_no", "d_profit")}),
+    BatchJob(name="period_return", **_PERFORMANCE_NEEDS),
+    BatchJob(name="max_drawdown", **_PERFORMANCE_NEEDS),
+    WeeklyExposureJob(
+        name="weekly_exposure",
+        reads=("account_assets", "index_returns"),
+        requires={"account_assets": ("cust_no", "asset_jz"), "index_returns": ("tradedate",)},
+    ),
+    HoldingCycleJob(
+        name="holding_cycle", reads=("stock_holdings",), requires={"stock_holdings": ("sec_code", "stock_balance")}
+    ),
+    BatchJob(name="stock_activity", reads=("stock_holdings",), requires={"stock_holdings": ("cust_no",)}),
+    BatchJob(
+        name="customer_segments",
+        reads=("customer_info", "fund_holdings"),
+        after=("stock_activity",),
+        requires={"customer_info": ("cust_status", "open_date"), "fund_holdings": ("stock_asset",)},
+    ),
+    BatchJob(
+        name="risk_tolerance",
+        reads=("customer_info",),
+        after=("max_drawdown", "customer_segments"),
+        requires={"customer_info": ("risk_tolerance",), "max_drawdown": ("max_retracement",)},
+    ),
+    BatchJob(name="fund_affinity", reads=("fund_holdings",), requires={"fund_holdings": ("fund_code", "stock_asset")}),
+    BatchJob(
+        name="stock_affinity",
+        reads=("stock_holdings", "account_assets"),
+        requires={"stock_holdings": ("sec_code", "sec_type"), "account_assets": ("asset_jz",)},
+    ),
+    BatchJob(
+        name="tag_affinity",
+        reads=("instrument_tags",),
+        after=("fund_affinity", "stock_affinity"),
+        requires={"instrument_tags": ("weight",)},
+    ),
+    BatchJob(name="latest_purchases", reads=("fund_trades",), requires={"fund_trades": ("business_code", "app_amt")}),
+    BatchJob(
+        name="purchased_fund_types", reads=("instrument_tags",), after=("latest_purchases",), requires=_TAG_VALUES
+    ),
     BatchJob(
         name="preferred_fund_types",
         reads=("fund_holdings", "instrument_tags", "index_returns"),
         after=("weekly_exposure", "period_return", "risk_tolerance"),
+        requires={"fund_holdings": ("stock_balance",), "index_returns": ("chg_1y",)},
     ),
-    BatchJob(name="fund_type_index", reads=("instrument_tags",)),
-    BatchJob(name="tag_index", reads=("instrument_tags",)),
+    BatchJob(name="fund_type_index", reads=("instrument_tags",), requires=_TAG_VALUES),
+    BatchJob(name="tag_index", reads=("instrument_tags",), requires=_TAG_VALUES),
     BatchJob(name="new_fund_propensity", **_PROPENSITY_NEEDS),
     BatchJob(name="existing_fund_propensity", **_PROPENSITY_NEEDS),
     BatchJob(
@@ -133,13 +220,17 @@ PROFILE_JOBS = (
             "holding_cycle",
             "new_fund_propensity",
         ),
+        requires={"tag_affinity": ("score",), "new_fund_propensity": ("score",)},
     ),
 )
 
 
 @dataclass(frozen=True)
 class JobStatus:
-    """A row of the status table. `outcome` is waiting, done, skipped, failed, or blocked by a failure upstream."""
+    """A row of the status table. `outcome` is waiting, done, skipped, failed, or blocked by a failure upstream.
+
+    `checks` holds the number of values that each required column had before the job ran.
+    """
 
     job: str
     outcome: str
@@ -147,6 +238,24 @@ class JobStatus:
     err_code: str | None = None
     err_msg: str | None = None
     row_count: int | None = None
+    checks: Sequence[Mapping[str, object]] = ()
+
+
+class _Run:
+    """What the jobs of one run have in common."""
+
+    def __init__(self, finished: Mapping[str, JobStatus], redo: Sequence[str], keep: Callable[[DataFrame], DataFrame]):
+        self.finished, self.redo, self.keep = finished, redo, keep
+        self._results: dict[Hashable, Future] = {}
+
+    def once(self, key: Hashable, compute: Callable[[], object]) -> object:
+        """The first job to ask for a key computes it, and the others wait for that."""
+        if (result := self._results.setdefault(key, own := Future())) is own:
+            try:
+                own.set_result(compute())
+            except BaseException as error:
+                own.set_exception(error)
+        return result.result()
 
 
 class Batch:
@@ -175,19 +284,21 @@ class Batch:
         """Run each job once those before it have finished, and return the status table.
 
         A failed job is recorded and holds up only the jobs that read its table. With `resume`, jobs that an earlier
-        attempt finished are skipped, except for those in `redo` and all that come after them.
+        attempt finished are skipped, except for those in `redo` and all that come after them. The jobs in `redo` rebuild
+        their histories from all loads.
         """
         if unknown := set(redo) - set(self.jobs):
             raise ValueError(f"the batch has no jobs {sorted(unknown)}")
         self.check_inputs()
-        finished = self._still_valid(redo) if resume else set()
+        finished = self._still_valid(redo) if resume else {}
         for name in self.jobs.keys() - finished:
             self._record(JobStatus(name, "waiting"))
         tables: dict[str, Future[DataFrame | None]] = {}
-        with ThreadPoolExecutor(concurrency) as pool:
+        with scratch_scope(self.spark), scratch_scope(self.spark) as keep, ThreadPoolExecutor(concurrency) as pool:
+            run = _Run(finished, redo, keep)
             for name in self._order:
                 upstream = {earlier: tables[earlier] for earlier in self.jobs[name].after}
-                tables[name] = threads.submit(pool, self.spark, self._attempt, name, upstream, name in finished)
+                tables[name] = threads.submit(pool, self.spark, self._attempt, self.jobs[name], upstream, run)
         for table in tables.values():
             table.result()
         return self.status()
@@ -208,40 +319,70 @@ class Batch:
         """The latest stored status of every job of this batch date."""
         return self.spark.read.json(self._status_folder, _STATUS_SCHEMA).withColumn("init_date", F.lit(self.as_of))
 
-    def _attempt(self, name: str, upstream: dict[str, Future], has_finished: bool) -> DataFrame | None:
+    def data_checks(self) -> DataFrame:
+        """The stored status of each job, once for each of its required columns, with `non_null` and `warning`."""
+        return self.status().selectExpr("job", "inline(checks)", "status", "row_count")
+
+    def _attempt(self, job: BatchJob, upstream: dict[str, Future], run: _Run) -> DataFrame | None:
         """Bring one job to its end and return its table, or None if later jobs must not read it."""
-        stored = {earlier: table.result() for earlier, table in upstream.items()}
-        if has_finished:
-            return self._conclude(name, "skipped", FINISHED, ALREADY_FINISHED)
-        if lacking := [earlier for earlier, table in stored.items() if table is None]:
-            return self._conclude(name, "blocked", WAITING, message=f"waits for {', '.join(lacking)}")
+        stored, table = {name: rows.result() for name, rows in upstream.items()}, self.warehouse.table(job.name)
+        if job.name in run.finished:
+            status = replace(run.finished[job.name], outcome="skipped", err_code=ALREADY_FINISHED)
+        else:
+            status = self._execute(job, stored, table, run)
+            status = replace(status, row_count=job.count(table, self.as_of) if table.exists() else 0)
+        self._record(status)
+        logger.info("job %s for %s: %s", job.name, self.as_of, status.outcome)
+        return job.read(table, self.as_of) if status.status == FINISHED else None
+
+    def _execute(self, job: BatchJob, stored: dict[str, DataFrame | None], table: DatedTable, run: _Run) -> JobStatus:
+        if lacking := [name for name, rows in stored.items() if rows is None]:
+            return JobStatus(job.name, "blocked", err_msg=f"waits for {', '.join(lacking)}")
+
+        def plan(**shared: DataFrame) -> ProfilePlan:
+            return ProfilePlan(self.inputs, self.as_of, self.settings, stored | shared)
+
+        def share(name: str) -> DataFrame:
+            return run.once(name, lambda: run.keep(getattr(plan(), name)))
+
+        checks = []
         try:
+            checks = self._check_data(job, stored, run)
             with scratch_scope(self.spark):
-                plan = ProfilePlan(self.inputs, self.as_of, self.settings, stored)
-                self.jobs[name].write(plan, self.warehouse.table(name))
+                write = job.rebuild if job.name in run.redo else job.write
+                write(plan(**{name: share(name) for name in job.shares}), table)
         except Exception as error:
-            logger.exception("job %s failed for %s", name, self.as_of)
-            return self._conclude(name, "failed", WAITING, JOB_FAILED, f"{type(error).__name__}: {error}")
-        return self._conclude(name, "done", FINISHED)
-
-    def _conclude(
-        self, name: str, outcome: str, status: str, code: str | None = None, message: str | None = None
-    ) -> DataFrame | None:
-        table = self.warehouse.table(name)
-        rows = self.jobs[name].read(table, self.as_of) if table.exists() else None
-        self._record(JobStatus(name, outcome, status, code, message, row_count=0 if rows is None else rows.count()))
-        logger.info("job %s for %s: %s", name, self.as_of, outcome)
-        return rows if status == FINISHED else None
+            logger.exception("job %s failed for %s", job.name, self.as_of)
+            return JobStatus(job.name, "failed", WAITING, JOB_FAILED, f"{type(error).__name__}: {error}", checks=checks)
+        return JobStatus(job.name, "done", FINISHED, checks=checks)
+
+    def _check_data(self, job: BatchJob, stored: dict[str, DataFrame], run: _Run) -> list[dict]:
+        """Count the values in a job's required columns. A table is scanned once, for the columns of all its readers."""
+
+        def count_values(table: str) -> dict[str, int]:
+            rows = stored[table] if table in stored else self.inputs.read(table)
+            columns = {column for reader in self.jobs.values() for column in reader.requires.get(table, ())}
+            return run.once((table, "counts"), rows.agg(*(F.count(name).alias(name) for name in columns)).first).asDict()
+
+        checks = []
+        for table, columns in job.requires.items():
+            counts = count_values(table)
+            for column in columns:
+                is_empty = counts[column] == 0
+                if is_empty:
+                    logger.warning("job %s for %s: %s.%s holds no data", job.name, self.as_of, table, column)
+                checks.append({"table_name": table, "column_name": column, "non_null": counts[column], "warning": is_empty})
+        return checks
 
     def _record(self, status: JobStatus) -> None:
         files.write_text(self.spark, f"{self._status_folder}/{status.job}.json", json.dumps(asdict(status)))
 
-    def _still_valid(self, redo: Sequence[str]) -> set[str]:
+    def _still_valid(self, redo: Sequence[str]) -> dict[str, JobStatus]:
         """The finished jobs that need not run again, because nothing before them does."""
-        valid = set()
+        valid = {}
         for name in self._order:
             text = files.read_text(self.spark, f"{self._status_folder}/{name}.json")
-            has_finished = bool(text) and json.loads(text)["status"] == FINISHED
-            if has_finished and name not in redo and valid.issuperset(self.jobs[name].after):
-                valid.add(name)
+            status = JobStatus(**json.loads(text)) if text else JobStatus(name, "waiting")
+            if status.status == FINISHED and name not in redo and valid.keys() >= set(self.jobs[name].after):
+                valid[name] = status
         return valid

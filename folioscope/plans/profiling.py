@@ -36,6 +36,7 @@ from folioscope.sources.workspace import materialize
 # can be computed meanwhile.
 PROFILE_FOUNDATIONS = (
     "performance",
+    "customer_master",
     "customer_segments",
     "current_exposure",
     "holding_cycle",
@@ -103,6 +104,14 @@ class ProfilePlan:
     def clicks(self) -> DataFrame:
         return cleaning.clean_facts(self.inputs.read("app_clicks"))
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return cleaning.clean_facts(self.inputs.read("campaign_deliveries"))
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        return cleaning.clean_facts(self.inputs.read("campaign_responses"))
+
     @cached_property
     def index_returns(self) -> DataFrame:
         return cleaning.clean_text(self.inputs.read("index_returns"))
@@ -160,7 +169,7 @@ class ProfilePlan:
         """The weekly exposure of the batch date's week. Only that week is scanned."""
         monday, sunday = period_bounds(self.as_of, "week")
         if "weekly_exposure" in self._stored:
-            return self.weekly_exposure.where(F.col("init_date").between(monday, sunday))
+            return self.weekly_exposure.where(F.col("end_time").between(monday, sunday))
         return exposure.weekly_exposure(self.daily_exposure.where(F.col("occur_date") >= monday), self.trading_weeks)
 
     @cached_property
@@ -292,6 +301,14 @@ class ProfilePlan:
     def eligible_audience(self) -> DataFrame:
         return segments.eligible_audience(self.customer_master, self.customer_segments, self.as_of)
 
+    @cached_property
+    def purchase_activity(self) -> DataFrame:
+        return activity.purchase_activity(self.fund_trades, self.as_of)
+
+    @cached_property
+    def recent_redeemers(self) -> DataFrame:
+        return activity.recent_redeemers(self.fund_trades, self.as_of)
+
     @cached_property
     def net_assets(self) -> DataFrame:
         return activity.net_assets(self.assets, self.as_of)

@@ -1,5 +1,6 @@
 import pytest
 
+from folioscope.operators import features, returns
 from folioscope.plans.batch import PROFILE_JOBS, Batch, BatchJob, MissingInputError
 from folioscope.plans.profiling import ProfilePlan
 from folioscope.sources.warehouse import Warehouse
@@ -90,3 +91,66 @@ def test_each_job_reads_exactly_the_inputs_that_it_declares(spark, tmp_path):
         stored = {name: JOBS[name].read(warehouse.table(name), D) for name in job.after}
         job.write(ProfilePlan(inputs, D, stored=stored), warehouse.table(job.name))
         assert inputs.tables_read == set(job.reads), job.name
+
+
+def history_batch(spark, folder, as_of, **tables):
+    jobs = [JOBS[name] for name in ("daily_pnl", "max_drawdown", "weekly_exposure", "holding_cycle")]
+    return Batch(MadeUpInputs(spark, **tables), Warehouse(spark, folder), as_of, jobs=jobs)
+
+
+def test_a_back_dated_batch_equals_a_fresh_one_and_leaves_later_dates_alone(spark, tmp_path):
+    days = [{"occur_date": ago(age)} for age in (22, 21, 16, 14, 7, 0)] + [{"occur_date": ago(15), "etl_dt": D}]
+    tables = {
+        "security_pnl": [{**day, "d_begin_position": 100, "d_profit": -number} for number, day in enumerate(days)],
+        "account_assets": [{**day, "asset_jz": 100, "stk_rz": number} for number, day in enumerate(days)],
+        "stock_holdings": [{**day, "stock_balance": number // 3 % 2} for number, day in enumerate(days)],
+        "index_returns": [{"tradedate": ago(age)} for age in (21, 14, 7, 0)],
+    }
+    history_batch(spark, tmp_path / "used", D, **tables).run()
+    written_for_d = data_files(tmp_path / "used")
+    used, fresh = (history_batch(spark, tmp_path / name, ago(14), **tables) for name in ("used", "fresh"))
+    counts = [("daily_pnl", 4), ("holding_cycle", 1), ("max_drawdown", 1), ("weekly_exposure", 2)]
+    assert rows(used.run(), "job", "row_count") == rows(fresh.run(), "job", "row_count") == counts
+    assert written_for_d <= data_files(tmp_path / "used")
+    for name in ("max_drawdown", "holding_cycle"):
+        assert rows(used.warehouse.table(name).read_snapshot(ago(14))) == rows(fresh.warehouse.table(name).read_snapshot(ago(14)))
+    for batch in (used, fresh):
+        stored = {"weekly_exposure": JOBS["weekly_exposure"].read(batch.warehouse.table("weekly_exposure"), ago(14))}
+        assert rows(ProfilePlan(batch.inputs, ago(14), stored=stored).current_exposure, "stock_position") == [(2.5,)]
+
+
+def test_redoing_a_history_takes_in_a_missing_older_load(spark, tmp_path):
+    history_batch(spark, tmp_path, D, security_pnl=[{}]).run()
+    redone = history_batch(spark, tmp_path, D, security_pnl=[{}, {"occur_date": ago(9)}]).run(True, ["daily_pnl"])
+    assert rows(redone.where("outcome = 'done'"), "job", "row_count") == [("daily_pnl", 2), ("max_drawdown", 1)]
+
+
+def test_an_empty_column_is_warned_of_and_stops_nothing(spark, tmp_path, caplog):
+    for resume in (False, True):
+        batch = history_batch(spark, tmp_path, D, security_pnl=[{"d_profit": None}, {"cust_no": " ", "d_profit": None}])
+        batch.run(resume)
+        assert rows(batch.data_checks().where("job != 'weekly_exposure'")) == [
+            ("daily_pnl", "security_pnl", "cust_no", 2, False, "1", 1),
+            ("daily_pnl", "security_pnl", "d_profit", 0, True, "1", 1),
+            ("holding_cycle", "stock_holdings", "sec_code", 0, True, "1", 0),
+            ("holding_cycle", "stock_holdings", "stock_balance", 0, True, "1", 0),
+            ("max_drawdown", "daily_pnl", "cust_no", 1, False, "1", 1),
+            ("max_drawdown", "daily_pnl", "d_profit", 0, True, "1", 1),
+        ]
+    assert "security_pnl.d_profit holds no data" in caplog.text
+
+
+def test_every_job_checks_columns_of_tables_that_it_reads():
+    assert all(job.requires and job.requires.keys() <= {*job.reads, *job.after} for job in PROFILE_JOBS)
+
+
+def test_results_that_two_jobs_need_are_computed_once(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(function):
+        return lambda *given: calls.append(function.__name__) or function(*given)
+
+    monkeypatch.setattr(returns, "performance", counted(returns.performance))
+    monkeypatch.setattr(features, "propensity_features", counted(features.propensity_features))
+    assert Batch(MadeUpInputs(spark, **INPUTS), Warehouse(spark, tmp_path), D).run().where("status != '1'").isEmpty()
+    assert calls == ["performance", "propensity_features"]
