@@ -19,7 +19,6 @@ from folioscope.config import Settings
 from folioscope.operators.algorithms import Algorithm, load_algorithm
 from folioscope.operators.factors import Factor
 from folioscope.plans.batch import FINISHED
-from folioscope.plans.campaigns import Campaign
 from folioscope.session import build_session, size_shuffles
 from folioscope.sources.inputs import CatalogInputs, FileInputs
 
@@ -41,9 +40,9 @@ _OPTION_FORMS = {
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "*", "metavar": "DATE"},
-    Sequence[Campaign]: {"type": _from_json(Campaign.from_record), "metavar": "JSON_FILE"},
     Sequence[Factor]: {"type": _from_json(lambda record: Factor(**record)), "metavar": "JSON_FILE"},
     Algorithm: {"type": load_algorithm, "metavar": "PYTHON_FILE"},
+    Sequence[Algorithm]: {"type": load_algorithm, "nargs": "*", "metavar": "PYTHON_FILE"},
 }
 
 # Batch dates decide which partitions are replaced, so the command line takes no default for them.

@@ -8,44 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from folioscope.config import DEFAULTS, Settings
 from folioscope.functions.numbers import decimals_as_doubles
 from folioscope.jobs.support import BATCH_DATE, plan_for
-from folioscope.operators import algorithms, funds
+from folioscope.operators import algorithms
 from folioscope.operators.algorithms import WEALTH_INTEREST, Algorithm
-from folioscope.operators.factors import Factor, assemble_factors
+from folioscope.operators.factors import Factor
+from folioscope.plans.factors import FACTORS, customer_factors, fund_factors
 from folioscope.sources.inputs import Source
 
-# The results with one row per customer, which customer factors may be taken from.
-CUSTOMER_TABLES = (
-    "customer_master",
-    "customer_segments",
-    "risk_tolerance",
-    "net_assets",
-    "bank_inflow",
-    "click_activity",
-    "performance",
-    "period_return",
-    "max_drawdown",
-    "current_exposure",
-    "holding_cycle",
-    "new_fund_propensity",
-    "existing_fund_propensity",
-    "tag_vectors",
-    "fund_type_vectors",
-)
-
-FACTORS = (
-    Factor("grade", "customer", "customer_master", "risk_tolerance"),
-    Factor("net_asset", "customer", "net_assets", "net_asset"),
-    Factor("return_1y", "customer", "performance", "profit_ratio"),
-    Factor("drawdown_1y", "customer", "performance", "max_retracement"),
-    Factor("hold_days", "customer", "holding_cycle", "holdday_avg"),
-    Factor("fund_views", "customer", "click_activity", "vtimes"),
-    Factor("fund_types", "fund", "fund_types", "fund_types"),
-    Factor("tag_count", "fund", "fund_tags", "tag_count", default=0),
-    Factor("buyers", "fund", "fund_buyers", "buyers", default=0),
-    Factor("holders", "fund", "fund_holders", "holders", default=0),
-    Factor("held_value", "fund", "fund_holders", "held_value", default=0),
-)
-
 
 def customer_factor_table(
     spark: SparkSession,
@@ -55,9 +23,7 @@ def customer_factor_table(
     factors: Sequence[Factor] = FACTORS,
 ) -> DataFrame:
     """One row per customer of the master, with a column for each declared customer factor."""
-    plan = plan_for(spark, source, as_of, settings)
-    tables = {factor.table: getattr(plan, factor.table) for factor in factors if factor.table in CUSTOMER_TABLES}
-    return decimals_as_doubles(assemble_factors(plan.customer_master, tables, factors, "customer"))
+    return decimals_as_doubles(customer_factors(plan_for(spark, source, as_of, settings), factors))
 
 
 def fund_factor_table(
@@ -68,15 +34,7 @@ def fund_factor_table(
     factors: Sequence[Factor] = FACTORS,
 ) -> DataFrame:
     """One row per tagged fund on offer, with a column for each declared fund factor."""
-    plan = plan_for(spark, source, as_of, settings)
-    tables = {
-        "fund_types": funds.fund_type_lists(plan.fund_type_codes),
-        "fund_tags": funds.fund_tag_counts(plan.offered_fund_tags),
-        "fund_buyers": funds.fund_buyers(plan.latest_purchases),
-        "fund_holders": funds.fund_holders(plan.fund_holdings, as_of),
-    }
-    offered = plan.offered_fund_tags.select("fund_code").distinct()
-    return decimals_as_doubles(assemble_factors(offered, tables, factors, "fund"))
+    return decimals_as_doubles(fund_factors(plan_for(spark, source, as_of, settings), factors))
 
 
 def apply_algorithm(

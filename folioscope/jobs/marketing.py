@@ -1,16 +1,13 @@
-"""Jobs that match customers with funds and deliver the result."""
+"""Jobs that match customers with funds."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.config import DEFAULTS, Settings
 from folioscope.jobs.support import BATCH_DATE, plan_for, publish
-from folioscope.operators import activity, affinity, featured, personal, spreading
-from folioscope.plans.campaigns import Campaign, run_campaigns
+from folioscope.operators import affinity, featured, personal, spreading
 from folioscope.sources.inputs import Source
-from folioscope.sources.warehouse import Warehouse
 
 
 def featured_fund_targets(
@@ -43,16 +40,5 @@ def subscriber_lookalike_spread(
     """Widen a launch's audience: spread interest from recent subscribers to holders of the same funds and stocks."""
     plan = plan_for(spark, source, as_of, settings)
     links = affinity.instrument_links(plan.fund_affinity, plan.stock_affinity_portfolio)
-    subscribers = activity.purchase_activity(plan.fund_trades, as_of).where("times_120 is not null")
+    subscribers = plan.purchase_activity.where("times_120 is not null")
     return spreading.spread_interest(links, subscribers, steps).withColumnRenamed("is_seed", "is_subscriber")
-
-
-def campaign_execution(
-    spark: SparkSession,
-    source: Source,
-    campaigns: Sequence[Campaign],
-    as_of: date = BATCH_DATE,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Run the campaigns that are due on the batch date, and store their recommendations for delivery."""
-    return run_campaigns(plan_for(spark, source, as_of, settings), campaigns, Warehouse(spark, settings.warehouse))

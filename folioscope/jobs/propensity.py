@@ -41,8 +41,7 @@ def purchase_activity(
     spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Number and amount of the recent buys of customers who ever bought an existing fund."""
-    trades = plan_for(spark, source, as_of, settings).fund_trades
-    return decimals_as_doubles(activity.purchase_activity(trades, as_of))
+    return decimals_as_doubles(plan_for(spark, source, as_of, settings).purchase_activity)
 
 
 def subscription_only_buyers(
@@ -56,7 +55,7 @@ def recent_redeemers(
     spark: SparkSession, source: Source, as_of: date = BATCH_DATE, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Customers who redeemed a fund in the past two weeks."""
-    return activity.recent_redeemers(plan_for(spark, source, as_of, settings).fund_trades, as_of)
+    return plan_for(spark, source, as_of, settings).recent_redeemers
 
 
 def net_assets(

@@ -1,7 +1,7 @@
 """Streaming jobs that catch up on the input tables and stop.
 
 Each keeps its table and its progress in a folder of the warehouse. Run again on the same warehouse, it goes on with
-the files that have been added since. To follow deliveries without stopping, use `folioscope.streaming` directly.
+the rows that have been added since. To follow deliveries without stopping, use `folioscope.streaming` directly.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from folioscope.config import DEFAULTS, Settings
 from folioscope.functions.numbers import decimals_as_doubles
 from folioscope.jobs.support import BATCH_DATE
-from folioscope.sources.cleaning import clean_facts, clean_fund_facts, clean_pnl, clean_transfers
+from folioscope.sources.cleaning import clean_facts, clean_fund_facts, clean_pnl, clean_text, clean_transfers
 from folioscope.sources.inputs import Source, open_inputs
 from folioscope.sources.warehouse import Warehouse
-from folioscope.streaming import clicks, profits, purchases, scores
+from folioscope.streaming import campaigns, clicks, profits, purchases, scores
 from folioscope.streaming.sources import replay
 
-# How many micro-batches the files of a table are spread over.
+# A table is spread over at least so many micro-batches.
 MICRO_BATCHES = 3
 
 
@@ -105,3 +105,16 @@ def stream_accumulate_scores(
     """Keep the scored sets current from commands that may come out of order or twice."""
     job = _Job(spark, source, "stream_accumulate_scores", settings, batches)
     return decimals_as_doubles(scores.maintain_scored_sets(job.stream("cache_changes"), job.folder).caught_up())
+
+
+def stream_campaign_funnel(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    batches: int = MICRO_BATCHES,
+    within_days: int = 7,
+) -> DataFrame:
+    """Keep each campaign's sent, opened, clicked and opted-out counts current, by sending day and channel."""
+    job = _Job(spark, source, "stream_campaign_funnel", settings, batches)
+    deliveries, responses = (clean_text(job.stream(table)) for table in ("campaign_deliveries", "campaign_responses"))
+    return campaigns.maintain_campaign_funnel(deliveries, responses, within_days, job.folder).caught_up()

@@ -1,7 +1,7 @@
 """Running a user's own scoring code over a factor table, in Arrow batches on the executors."""
 
 import runpy
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,21 +43,21 @@ def load_algorithm(path: str) -> Algorithm:
     return Algorithm(*(defined[name] for name in wanted))
 
 
-def apply_algorithm(factors: DataFrame, algorithm: Algorithm, key: str = "uid") -> DataFrame:
+def apply_algorithm(factors: DataFrame, algorithm: Algorithm, keys: Sequence[str] = ("uid",)) -> DataFrame:
     """The algorithm's output for every row, labelled with its name and version. Unfit output fails the job."""
     declared = StructType.fromDDL(algorithm.output_schema)
-    if reserved := {key, "algorithm_name", "algorithm_version"} & set(declared.names):
+    if reserved := {*keys, "algorithm_name", "algorithm_version"} & set(declared.names):
         raise ValueError(f"an algorithm cannot return the columns {sorted(reserved)}")
     arrow_schema, score = to_arrow_schema(declared), algorithm.score
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = _conform(score(batch.to_pandas()), arrow_schema, batch.num_rows)
-            yield pa.record_batch([batch[key], *columns], names=[key, *arrow_schema.names])
+            yield pa.record_batch([*batch.select(keys).columns, *columns], names=[*keys, *arrow_schema.names])
 
-    scored = decimals_as_doubles(factors).mapInArrow(score_batches, StructType([factors.schema[key], *declared]))
+    scored = decimals_as_doubles(factors).mapInArrow(score_batches, StructType([*factors.select(*keys).schema, *declared]))
     labels = F.lit(algorithm.name).alias("algorithm_name"), F.lit(algorithm.version).alias("algorithm_version")
-    return scored.select(key, *labels, *declared.names)
+    return scored.select(*keys, *labels, *declared.names)
 
 
 def _conform(output: object, schema: pa.Schema, row_count: int) -> list[pa.Array]:
@@ -93,3 +93,15 @@ def _wealth_interest(factors: pd.DataFrame) -> pd.DataFrame:
 
 
 WEALTH_INTEREST = Algorithm("wealth_interest", "1.0", "score double, advice string", _wealth_interest)
+
+
+def _ticket_fit(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Favour interested customers whose wealth is near what the fund's average investor has put in."""
+    known = pairs.reindex(columns=["wealth", "investors", "money", "views"]).astype(float)
+    usable = known.where((known[["wealth", "investors", "money"]] > 0).all(axis=1), axis=0)
+    mismatch = np.abs(np.log(usable["wealth"] * usable["investors"] / usable["money"]))
+    return pd.DataFrame({"score": (1 + usable["views"].fillna(0)) / (1 + mismatch)})
+
+
+# Scores pairs of a customer and a fund. Its versions, and their factors, are listed in the table `algorithms`.
+TICKET_FIT = Algorithm("ticket_fit", "any", "score double", _ticket_fit)

@@ -1,218 +1,168 @@
-"""Marketing campaigns: which are due, whom they address, and what their algorithm recommends to those customers."""
+"""Marketing campaigns: which are due, whom they address, and what their algorithm recommends to those customers.
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
-from typing import Literal
+Campaigns and algorithms are configuration, read from their two tables. The few campaigns that are due are collected,
+since each gets a plan of its own.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import cached_property
+
+import pandas as pd
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from folioscope.functions.dates import Lookback
-from folioscope.operators import activity, featured, personal, profile, vectors
-from folioscope.operators.combine import stack
+from folioscope.operators import audiences, featured, personal
+from folioscope.operators.algorithms import Algorithm, apply_algorithm
+from folioscope.operators.combine import broadcast_if_small, stack
+from folioscope.operators.factors import Factor
+from folioscope.operators.ranking import first_in_groups
+from folioscope.plans.factors import customer_factors, fund_factors
 from folioscope.plans.profiling import ProfilePlan
 from folioscope.plans.threads import map_concurrently
 from folioscope.sources.warehouse import Warehouse
-from folioscope.sources.workspace import local_table
-
-_DELIVERY_SCHEMA = (
-    "campaign_id int, campaign_name string, algorithm_name string, algorithm_version string, "
-    "uid string, fund_code string, rank_no int, score double"
-)
+from folioscope.sources.workspace import local_table, materialize
 
-# The groups of customers that a campaign can address or exclude.
-CUSTOMER_GROUPS: Mapping[str, Callable[[ProfilePlan], DataFrame]] = {
-    "fund_users": lambda plan: plan.customer_segments.where("is_fund_user = 1"),
-    "lapsed_fund_users": lambda plan: plan.customer_segments.where("is_fund_user = 2"),
-    "stock_users": lambda plan: plan.customer_segments.where("is_stock_user = 1"),
-    "new_users": lambda plan: plan.customer_segments.where("is_new_user = 1"),
-    "closed_accounts": lambda plan: plan.customer_master.where("not is_open"),
-    "recent_redeemers": lambda plan: activity.recent_redeemers(plan.fund_trades, plan.as_of),
-    "recent_depositors": lambda plan: plan.bank_inflow.where("bnk_in > 0"),
-    "fund_page_visitors": lambda plan: plan.click_activity.where("vtimes > 0"),
-}
+# An algorithm's type says what its cap applies to: the customers for each fund, or the funds for each customer.
+CAPPED_PER = {"0": "fund_code", "1": "uid"}
+FACTOR_TYPES = {"0": "customer", "1": "fund"}
 
+MOST_DUE_CAMPAIGNS = 10_000
 
-@dataclass(frozen=True, kw_only=True)
-class Campaign:
-    """A standing order to recommend funds.
-
-    Attributes:
-        trigger: Whether it runs on its start date only, or every day, week or month from then on.
-        audience: Names in `CUSTOMER_GROUPS`; a customer in any of them is addressed. Empty means everyone eligible.
-        exclusions: Names of the groups that are left out.
-        max_recommendations: The cap: customers per fund for featured funds, funds per customer for personal lists.
-        funds: The funds to recommend from. Empty means all that may be offered.
-    """
-
-    campaign_id: int
-    name: str
-    algorithm_name: str
-    algorithm_version: str
-    max_recommendations: int
-    start_date: date
-    end_date: date | None = None
-    trigger: Literal["once", "daily", "weekly", "monthly"] = "daily"
-    trading_days_only: bool = False
-    audience: Sequence[str] = ()
-    exclusions: Sequence[str] = ()
-    funds: Sequence[str] = ()
-    is_deleted: bool = False
-
-    def __post_init__(self):
-        if unknown := {*self.audience, *self.exclusions} - CUSTOMER_GROUPS.keys():
-            raise ValueError(f"campaign {self.name!r} names unknown customer groups: {sorted(unknown)}")
-        if self.trigger not in ("once", "daily", "weekly", "monthly"):
-            raise ValueError(f"campaign {self.name!r} has the unknown trigger {self.trigger!r}")
-        if self.max_recommendations < 1:
-            raise ValueError(f"campaign {self.name!r} allows no recommendation")
-
-    @classmethod
-    def from_record(cls, record: Mapping[str, object]) -> "Campaign":
-        """Build a campaign from a JSON object with these fields, in which dates are ISO text."""
-        dates = {name: date.fromisoformat(record[name]) for name in ("start_date", "end_date") if record.get(name)}
-        return cls(**{**record, **dates})
-
-    def is_due(self, day: date, is_trading_day: bool) -> bool:
-        if self.is_deleted or not self.start_date <= day <= (self.end_date or day):
-            return False
-        if self.trading_days_only and not is_trading_day:
-            return False
-        months_since_start = 12 * (day.year - self.start_date.year) + day.month - self.start_date.month
-        return {
-            "once": day == self.start_date,
-            "daily": True,
-            "weekly": day.weekday() == self.start_date.weekday(),
-            "monthly": day == Lookback(months=-months_since_start).start(self.start_date),
-        }[self.trigger]
-
-    def restrict(self, funds: DataFrame) -> DataFrame:
-        return funds.where(F.col("fund_code").isin(list(self.funds))) if self.funds else funds
-
-
-@dataclass(frozen=True)
-class Recommender:
-    """One version of a recommendation algorithm.
-
-    Attributes:
-        recommend: Gives capped rows of `uid`, `fund_code`, `rank_no` and `score` for a campaign's audience.
-        reads: The plan's results that it uses, which are computed once for all campaigns.
-        is_online: Campaigns of an algorithm that was taken offline deliver nothing.
-    """
-
-    recommend: Callable[[ProfilePlan, DataFrame, Campaign], DataFrame]
-    reads: tuple[str, ...]
-    is_online: bool = True
-
-
-def _featured_funds(plan: ProfilePlan, audience: DataFrame, campaign: Campaign, propensity: str) -> DataFrame:
-    pushed = profile.pushed_customers(getattr(plan, propensity), plan.settings.push_threshold)
-    targets = featured.featured_fund_targets(
-        pushed.join(audience, "uid", "left_semi"),
-        plan.preferred_fund_types,
-        campaign.restrict(plan.fund_type_codes),
-        plan.latest_purchases,
-        campaign.max_recommendations,
-    )
-    return targets.withColumnRenamed("buy_possibility", "score")
-
-
-def _personal_funds(plan: ProfilePlan, audience: DataFrame, campaign: Campaign, tag_scores: str) -> DataFrame:
-    interests = vectors.tag_entries(getattr(plan, tag_scores).join(audience, "uid", "left_semi"), plan.tag_index)
-    ranking = personal.personal_fund_ranking(
-        interests,
-        campaign.restrict(plan.offered_fund_tags),
-        plan.tag_index,
-        plan.latest_purchases,
-        campaign.max_recommendations,
-    )
-    return ranking.withColumnRenamed("match_score", "score")
-
-
-def _featured(propensity: str) -> Recommender:
-    reads = (propensity, "preferred_fund_types", "latest_purchases")
-    return Recommender(partial(_featured_funds, propensity=propensity), reads)
-
-
-def _personal(tag_scores: str) -> Recommender:
-    return Recommender(partial(_personal_funds, tag_scores=tag_scores), (tag_scores, "tag_index", "latest_purchases"))
-
-
-# The built-in algorithms, by name and version.
-RECOMMENDERS: Mapping[tuple[str, str], Recommender] = {
-    ("featured_new_funds", "1.0"): _featured("new_fund_propensity_legacy"),
-    ("featured_new_funds", "2.0"): _featured("new_fund_propensity"),
-    ("featured_existing_funds", "1.0"): _featured("existing_fund_propensity_legacy"),
-    ("featured_existing_funds", "2.0"): _featured("existing_fund_propensity"),
-    ("tag_match", "1.0"): _personal("tag_affinity_legacy"),
-    ("tag_match", "2.0"): _personal("tag_affinity"),
+# The built-in algorithms, and the results that they read, in the order in which those are shared.
+BUILT_IN = {
+    "propensity": (("performance", "current_exposure"), ("pushed_customers", "preferred_fund_types")),
+    "tag_match": (("tag_index",), ("tag_entries",)),
 }
 
+_NO_CAP = 2**31 - 1
+_SCORES = "task_id bigint, uid string, fund_code string, algorithm_version string, score double"
+_RECOMMENDATIONS = (
+    "task_id bigint, algorithm_name string, algorithm_version string, "
+    "uid string, fund_code string, rank_no int, score double"
+)
+
 
-def campaign_audience(plan: ProfilePlan, campaign: Campaign) -> DataFrame:
-    """The campaign's customers. No campaign reaches beyond those who may be offered funds at all."""
-    audience = plan.eligible_audience.select("uid")
-    for groups, join_type in ((campaign.audience, "left_semi"), (campaign.exclusions, "left_anti")):
-        if groups:
-            members = stack(CUSTOMER_GROUPS[group](plan).select("uid") for group in groups)
-            audience = audience.join(members, "uid", join_type)
-    return audience
-
-
-def run_campaigns(
-    plan: ProfilePlan,
-    campaigns: Sequence[Campaign],
-    warehouse: Warehouse,
-    recommenders: Mapping[tuple[str, str], Recommender] = RECOMMENDERS,
-) -> DataFrame:
-    """Run the campaigns that are due on the plan's date, and return what they deliver.
-
-    The recommendations replace that date in `campaign_deliveries`, so a rerun delivers nothing twice. What became of
-    every campaign is then stored in `campaign_runs`.
-    """
-    spark = plan.inputs.spark
-    if len({campaign.campaign_id for campaign in campaigns}) < len(campaigns):
-        raise ValueError("campaign ids must be unique")
-    is_trading_day = not plan.index_returns.where(F.col("tradedate") == plan.as_of).isEmpty()
-    outcomes, runnable = [], []
-    for campaign in campaigns:
-        recommender = recommenders.get((campaign.algorithm_name, campaign.algorithm_version))
-        if not campaign.is_due(plan.as_of, is_trading_day):
-            outcome = "not_due"
-        elif recommender is None or not recommender.is_online:
-            outcome = "algorithm_unavailable"
+def declared_factors(entries: Sequence[Row | None] | None) -> list[Factor]:
+    """The factors of a version of an algorithm. Incomplete entries are ignored, and the first of a name wins."""
+    factors = {}
+    for entry in filter(None, entries or ()):
+        name, kind, table, column = values = [(value or "").strip(" ") for value in entry]
+        if all(values) and name not in factors:
+            factors[name] = Factor(name, FACTOR_TYPES.get(kind, kind), table, column)
+    return list(factors.values())
+
+
+class CampaignPlan:
+    """The campaigns of a plan's batch date. A customer rests once they were contacted on `contact_limit` recent days."""
+
+    def __init__(self, plan: ProfilePlan, contact_limit: int = audiences.CONTACT_LIMIT_DAYS):
+        self.plan, self.spark, self.contact_limit = plan, plan.inputs.spark, contact_limit
+        self.schedule = audiences.campaign_schedule(*map(plan.inputs.read, ("campaigns", "algorithms")), plan.as_of)
+        self.due = self.schedule.where("scheduled and online")
+
+    def audience(self) -> DataFrame:
+        plan = self.plan
+        plan.share("customer_segments")
+        history = audiences.contact_history(plan.deliveries, plan.responses, plan.as_of, self.contact_limit)
+        groups = plan.recent_redeemers, plan.customer_segments
+        return audiences.campaign_audience(self.due, plan.eligible_audience, *groups, *history)
+
+    def algorithm_scores(self, algorithm: Algorithm) -> DataFrame:
+        """The scores that a user's code gives to the included customers and the funds of the campaigns that use it.
+
+        The code gets `uid`, `fund_code` and the factors that the campaign's version declares, and returns `score`.
+        A pair with a null score is left out.
+        """
+        versions = {row.algorithm_id: row for row in self._campaigns if row.algorithm_name == algorithm.name}
+        scores = (self._score_version(algorithm, version) for version in versions.values())
+        return stack([local_table(self.spark, [], _SCORES), *scores])
+
+    def run(self, warehouse: Warehouse, algorithms: Sequence[Algorithm] = ()) -> DataFrame:
+        """Recommend unbought funds for every due campaign whose algorithm is built in or supplied, within its cap.
+
+        The result replaces the batch date in `campaign_recommendations`, so a rerun delivers nothing twice. What became
+        of every campaign is then stored in `campaign_runs`. A null cap is no cap.
+        """
+        supplied = {algorithm.name: algorithm for algorithm in algorithms}
+        available = F.col("algorithm_name").isin(*BUILT_IN, *supplied) & F.col("algorithm_type").isin(*CAPPED_PER)
+        runnable = self._collect(self.due.where(available).where("size(fund_codes) > 0 and ifnull(recom_num_up, 1) > 0"))
+        names = {campaign.algorithm_name for campaign in runnable}
+        included = self._included
+        self.plan.share("latest_purchases", "offered_fund_tags")
+        for step in zip(*(BUILT_IN[name] for name in names - supplied.keys()), strict=True):
+            self.plan.share(*(result for results in step for result in results))
+        own_scores = {name: materialize(self.algorithm_scores(supplied[name])) for name in names & supplied.keys()}
+
+        def recommend(campaign: Row) -> DataFrame:
+            audience = included.where(F.col("task_id") == campaign.task_id)
+            return self._recommend(campaign, audience, own_scores.get(campaign.algorithm_name))
+
+        table = warehouse.table("campaign_recommendations")
+        lists = map_concurrently(self.spark, recommend, runnable)
+        table.write_snapshot(stack([local_table(self.spark, [], _RECOMMENDATIONS), *lists]), self.plan.as_of)
+        delivered = table.read_snapshot(self.plan.as_of)
+
+        outcome = F.when(~F.col("scheduled"), "not_due").when(F.col("online") & available, "delivered")
+        outcomes = self.schedule.select("task_id", "task_name", outcome.otherwise("algorithm_unavailable").alias("outcome"))
+        totals = delivered.groupBy("task_id").agg(F.expr("count(distinct uid) customers"), F.expr("count(*) recommendations"))
+        warehouse.table("campaign_runs").write_snapshot(outcomes.join(totals, "task_id", "left").fillna(0), self.plan.as_of)
+        return delivered
+
+    @cached_property
+    def _campaigns(self) -> list[Row]:
+        return self._collect(self.due)
+
+    @cached_property
+    def _included(self) -> DataFrame:
+        return materialize(self.audience().where("status = 'included'").drop("status"))
+
+    @staticmethod
+    def _collect(campaigns: DataFrame) -> list[Row]:
+        if len(rows := campaigns.take(MOST_DUE_CAMPAIGNS + 1)) > MOST_DUE_CAMPAIGNS:
+            raise ValueError(f"more than {MOST_DUE_CAMPAIGNS} campaigns are due")
+        return rows
+
+    def _score_version(self, algorithm: Algorithm, version: Row) -> DataFrame:
+        """A factor may have any name, so it travels under a number and gets its name only in front of the code."""
+        factors = declared_factors(version.factors)
+        names = {f"factor_{number}": factor.name for number, factor in enumerate(factors)}
+        numbered = [replace(factor, name=alias) for alias, factor in zip(names, factors, strict=True)]
+        series = self.due.where(F.col("algorithm_id") == version.algorithm_id)
+        funds = series.selectExpr("task_id", "explode(fund_codes) as fund_code")
+        funds = materialize(funds.join(fund_factors(self.plan, numbered), "fund_code"))
+        pairs = self._included.join(customer_factors(self.plan, numbered), "uid").join(broadcast_if_small(funds), "task_id")
+
+        def score(batch: pd.DataFrame) -> pd.DataFrame:
+            return algorithm.score(batch[["uid", "fund_code"]].assign(**{names[alias]: batch[alias] for alias in names}))
+
+        of_version = replace(algorithm, version=version.algorithm_version, score=score)
+        scored = apply_algorithm(pairs, of_version, ["task_id", "uid", "fund_code"]).where("score is not null")
+        return scored.selectExpr("task_id", "uid", "fund_code", "algorithm_version", "round(double(score), 6) as score")
+
+    def _recommend(self, campaign: Row, audience: DataFrame, own_scores: DataFrame | None) -> DataFrame:
+        """A built-in algorithm cuts its lists early where the cap is on its own side, and else scores all its pairs."""
+        plan, capped_per = self.plan, CAPPED_PER[campaign.algorithm_type]
+        cap, in_series = campaign.recom_num_up or _NO_CAP, F.array_contains(F.lit(campaign.fund_codes), F.col("fund_code"))
+        if own_scores is not None:
+            scores = own_scores.where(F.col("task_id") == campaign.task_id)
+            scores = scores.join(plan.latest_purchases, ["uid", "fund_code"], "left_anti")
+        elif campaign.algorithm_name == "propensity":
+            scores = featured.featured_fund_targets(
+                plan.pushed_customers.join(audience, "uid", "left_semi"),
+                plan.preferred_fund_types,
+                plan.fund_type_codes.where(in_series),
+                plan.latest_purchases,
+                cap if capped_per == "fund_code" else _NO_CAP,
+            ).withColumnRenamed("buy_possibility", "score")
         else:
-            outcome = "delivered"
-            runnable.append((campaign, recommender))
-        outcomes.append((campaign.campaign_id, campaign.name, outcome))
-
-    if runnable:
-        needed = {name for _, recommender in runnable for name in recommender.reads}
-        plan.share("customer_segments", *(["performance"] if "preferred_fund_types" in needed else []))
-        plan.share("eligible_audience", *sorted(needed))
-    recommendations = map_concurrently(spark, lambda pair: _recommendations(plan, *pair), runnable)
-    table = warehouse.table("campaign_deliveries")
-    table.write_snapshot(stack([local_table(spark, [], _DELIVERY_SCHEMA), *recommendations]), plan.as_of)
-
-    deliveries = table.read_snapshot(plan.as_of)
-    totals = deliveries.groupBy("campaign_id").agg(
-        F.expr("count(distinct uid) as customers"), F.expr("count(*) as recommendations")
-    )
-    runs = local_table(spark, outcomes, "campaign_id int, campaign_name string, outcome string")
-    warehouse.table("campaign_runs").write_snapshot(runs.join(totals, "campaign_id", "left").fillna(0), plan.as_of)
-    return deliveries
-
-
-def _recommendations(plan: ProfilePlan, campaign: Campaign, recommender: Recommender) -> DataFrame:
-    return recommender.recommend(plan, campaign_audience(plan, campaign), campaign).select(
-        F.lit(campaign.campaign_id).alias("campaign_id"),
-        F.lit(campaign.name).alias("campaign_name"),
-        F.lit(campaign.algorithm_name).alias("algorithm_name"),
-        F.lit(campaign.algorithm_version).alias("algorithm_version"),
-        "uid",
-        "fund_code",
-        "rank_no",
-        F.col("score").cast("double"),
-    )
+            scores = personal.personal_fund_ranking(
+                plan.tag_entries.join(audience, "uid", "left_semi"),
+                plan.offered_fund_tags.where(in_series),
+                plan.tag_index,
+                plan.latest_purchases,
+                cap if capped_per == "uid" else _NO_CAP,
+            ).withColumnRenamed("match_score", "score")
+        pairs = scores.selectExpr("uid", "fund_code", "double(score) as score")
+        labels = {name: F.lit(campaign[name]) for name in ("task_id", "algorithm_name", "algorithm_version")}
+        return first_in_groups(pairs, [capped_per], [F.desc("score"), "uid", "fund_code"], cap).withColumns(labels)

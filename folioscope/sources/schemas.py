@@ -4,6 +4,7 @@
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -104,4 +105,38 @@ SCHEMAS = {
     "score_bands": _table(
         band_id=LongType(), card=TEXT, factor=TEXT, op=TEXT, text_value=TEXT, num_value=MONEY, points=DecimalType(6, 2)
     ),
+    "campaigns": _table(
+        task_id=LongType(),
+        task_name=TEXT,
+        trigger_type=TEXT,
+        task_sdate=DATE,
+        task_edate=DATE,
+        client_scope=TEXT,
+        reject_client=TEXT,
+        algorithm_id=LongType(),
+        fund_codes=ArrayType(TEXT),
+        recom_num_up=IntegerType(),
+        is_del=TEXT,
+    ),
+    "algorithms": _table(
+        algorithm_id=LongType(),
+        algorithm_name=TEXT,
+        algorithm_version=TEXT,
+        algorithm_type=TEXT,
+        apply_client_scope=TEXT,
+        algorithm_state=TEXT,
+        factors=ArrayType(_table(factor_name=TEXT, factor_type=TEXT, factor_table=TEXT, factor_column=TEXT)),
+    ),
+    "campaign_deliveries": _table(
+        delivery_id=LongType(),
+        task_id=LongType(),
+        cust_no=TEXT,
+        fund_code=TEXT,
+        channel=TEXT,
+        sent_at=LOCAL_TIME,
+        etl_dt=DATE,
+    ),
+    "campaign_responses": _table(
+        delivery_id=LongType(), cust_no=TEXT, response=TEXT, responded_at=LOCAL_TIME, etl_dt=DATE
+    ),
 }

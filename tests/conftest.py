@@ -17,9 +17,13 @@ ALWAYS_FILLED = {
     "customer_info": {"cust_no"},
     "cache_changes": {"change_id", "cache_key", "command", "member", "changed_at"},
     "score_bands": {"band_id", "card", "factor", "op", "points"},
+    "campaigns": {"task_id", "algorithm_id"},
+    "algorithms": set(SCHEMAS["algorithms"].names) - {"factors"},
+    "campaign_deliveries": {"delivery_id", "task_id"},
+    "campaign_responses": {"delivery_id"},
 }
 LOAD_DATES = {"etl_dt", "ds", "init_date"}
-KEYED_TABLES = {"customer_info", "score_bands"}
+KEYED_TABLES = {"customer_info", "score_bands", "campaigns", "algorithms"}
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +62,9 @@ def dirty_tables(test_data, tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("dirty"), np.random.default_rng(7)
     for name in SCHEMAS:
         table = pq.read_table(test_data / "sf0.01" / f"{name}.parquet")
+        if name == "campaign_deliveries":
+            # Rows with the same id have to stay copies of each other.
+            table = table.take(np.unique(table["delivery_id"], return_index=True)[1])
         size = table.num_rows
         for index, column in enumerate(table.column_names):
             if column not in ALWAYS_FILLED.get(name, ()):

@@ -79,6 +79,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in tuples(table)]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows Spark decodes from files to compute a result that needs no shuffle."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def table_of(spark: SparkSession, schema: StructType | str, records: Iterable[tuple]) -> DataFrame:
     """A small table in which decimals may be given as plain numbers, and `yyyyMMdd` integers as dates."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,82 +1,149 @@
-from dataclasses import replace
-from datetime import date
+from datetime import datetime, time, timedelta
 
+import pandas as pd
 import pytest
 
-from folioscope.jobs import sql
-from folioscope.plans.campaigns import RECOMMENDERS, Campaign, run_campaigns
-from folioscope.plans.profiling import ProfilePlan
-from folioscope.sources.inputs import FileInputs
+from folioscope.config import Settings
+from folioscope.jobs import campaigns, sql
+from folioscope.operators import attribution
+from folioscope.operators.algorithms import Algorithm
+from folioscope.plans.campaigns import CampaignPlan
 from folioscope.sources.warehouse import Warehouse
-from tests.support import D, ago, rows, run_sql
-
-DAILY = Campaign(
-    campaign_id=1,
-    name="daily",
-    algorithm_name="tag_match",
-    algorithm_version="2.0",
-    max_recommendations=2,
-    start_date=ago(10),
-)
-
-
-@pytest.mark.parametrize(
-    ("changes", "day", "is_due"),
-    [
-        ({}, D, True),
-        ({}, ago(11), False),
-        ({"end_date": D}, D, True),
-        ({"end_date": ago(1)}, D, False),
-        ({"is_deleted": True}, D, False),
-        ({"trading_days_only": True}, D, False),
-        ({"trigger": "once"}, ago(10), True),
-        ({"trigger": "once"}, D, False),
-        ({"trigger": "weekly"}, ago(3), True),
-        ({"trigger": "weekly"}, D, False),
-        ({"trigger": "monthly", "start_date": date(2019, 12, 31)}, date(2020, 2, 29), True),
-        ({"trigger": "monthly", "start_date": date(2019, 12, 31)}, date(2020, 3, 29), False),
-    ],
-)
-def test_when_a_campaign_is_due(changes, day, is_due):
-    assert replace(DAILY, **changes).is_due(day, is_trading_day=False) == is_due
-
-
-@pytest.mark.parametrize("changes", [{"audience": ["whales"]}, {"trigger": "hourly"}, {"max_recommendations": 0}])
-def test_a_faulty_campaign_is_rejected(changes):
-    with pytest.raises(ValueError, match="campaign 'daily'"):
-        replace(DAILY, **changes)
-
-
-def test_due_campaigns_deliver_capped_lists_to_their_audiences(spark, tables, tmp_path):
+from tests.support import D, ago, plan_of, rows, run_sql
+
+DAILY = {"trigger_type": "DAY", "task_sdate": ago(10), "is_del": "0", "algorithm_id": 1, "client_scope": "all"}
+OWN = {"algorithm_id": 1, "algorithm_name": "own", "algorithm_state": "0", "apply_client_scope": "all"}
+FACTOR_FIELDS = ("factor_name", "factor_type", "factor_table", "factor_column")
+
+
+def noon(age):
+    return datetime.combine(ago(age), time(12))
+
+
+def test_when_a_campaign_is_due(spark):
+    due = [{}, {"task_sdate": D, "task_edate": D}, {"trigger_type": "WEEK ", "task_sdate": ago(14), "is_del": " 0"}]
+    idle = [{"task_sdate": ago(-1)}, {"task_sdate": None}, {"task_edate": ago(1)}, {"is_del": None}]
+    idle += [{"trigger_type": kind} for kind in ("WEEK", "MANUAL", "day")] + [{"algorithm_id": 2}, {"algorithm_id": 3}]
+    listed = [{**DAILY, "task_id": number, **changes} for number, changes in enumerate(due + idle)]
+    plan = plan_of(spark, campaigns=listed, algorithms=[OWN, {**OWN, "algorithm_id": 2, "algorithm_state": "1"}])
+    assert rows(CampaignPlan(plan).due, "task_id") == [(0,), (1,), (2,)]
+
+
+def test_the_first_reason_to_hold_a_customer_back_is_given(spark):
+    investors = ["plain", "redeemer", "opted", "opted late", "rested", "twice"]
+    contacts = {"rested": (1, 3, 6), "opted": (1, 2, 3), "twice": (0, 1, 1, 2, 7)}
+    plan = plan_of(
+        spark,
+        customer_info=[{"cust_no": uid} for uid in [*investors, "idle"]] + [{"cust_no": "new", "open_date": "20200910"}],
+        stock_holdings=[{"cust_no": uid} for uid in investors],
+        fund_trades=[{"cust_no": uid, "business_code": "124"} for uid in ("redeemer", "new")],
+        campaigns=[
+            {**DAILY, "task_id": 1, "client_scope": "vip| stock |new|", "reject_client": "redeemer|Stock"},
+            {**DAILY, "task_id": 2, "client_scope": None},
+        ],
+        algorithms=[{**OWN, "apply_client_scope": "stock"}],
+        campaign_deliveries=[{"cust_no": uid, "sent_at": noon(age)} for uid in contacts for age in contacts[uid]],
+        campaign_responses=[
+            {"cust_no": uid, "response": "opt_out", "etl_dt": ago(age)}
+            for uid, age in (("opted ", 0), ("redeemer", 0), ("opted late", -1))
+        ],
+    )
+    assert dict(rows(CampaignPlan(plan).audience(), "uid", "status")) == {
+        "new": "out_of_scope",
+        "redeemer": "rejected",
+        "opted": "opted_out",
+        "rested": "resting",
+        **dict.fromkeys(["plain", "opted late", "twice"], "included"),
+    }
+    assert rows(CampaignPlan(plan, 2).audience().where("status = 'resting'"), "uid") == [("rested",), ("twice",)]
+
+
+def own_campaign(spark, *factors):
+    declared = [factor and dict(zip(FACTOR_FIELDS, factor, strict=True)) for factor in factors]
+    plan = plan_of(
+        spark,
+        customer_info=[{"max_net_asset": 7}, {"cust_no": "outside", "open_date": "20200910"}],
+        stock_holdings=[{}],
+        fund_trades=[{"fund_code": "H", "app_amt": 5}],
+        fund_holdings=[{"cust_no": "z", "fund_code": code, "stock_asset": ord(code)} for code in "FGH"],
+        instrument_tags=[{"code": code} for code in "FGHX"],
+        campaigns=[{**DAILY, "task_id": 1, "fund_codes": ["F", " F", None, "G", "H", "?"], "recom_num_up": 1}],
+        algorithms=[
+            {**OWN, "algorithm_version": "v3", "algorithm_type": "1", "apply_client_scope": "stock", "factors": declared}
+        ],
+    )
+    return CampaignPlan(plan)
+
+
+def test_supplied_code_gets_its_factors_within_its_scope_and_is_capped(spark, tmp_path):
+    def score(pairs):
+        if set(pairs["uid"]) != {"a"}:
+            raise ValueError("a customer outside the scope")
+        return pd.DataFrame({"score": pairs["a.b"] * pairs["A.B"]})
+
+    campaign = own_campaign(
+        spark,
+        None,
+        ("a.b", "0", None, "uid"),
+        (" a.b", "0", "customer_master ", "max_net_asset"),
+        ("a.b", "0", "unknown", "ignored"),
+        ("A.B", "1", "fund_factor_table", "held_value"),
+    )
+    own = Algorithm("own", "1", "score double", score)
+    assert rows(campaign.algorithm_scores(own)) == [(1, "a", code, "v3", 7 * ord(code)) for code in "FGH"]
+    assert rows(campaign.run(Warehouse(spark, tmp_path), [own])) == [(1, "own", "v3", "a", "G", 1, 7 * ord("G"))]
+    assert campaign.run(Warehouse(spark, tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("factor", [("x", "0", "missing", "uid"), ("x", "1", "fund_factor_table", "missing")])
+def test_an_unknown_reference_is_rejected(spark, factor):
+    with pytest.raises(ValueError, match="unknown .*missing"):
+        own_campaign(spark, factor).algorithm_scores(Algorithm("own", "1", "score double", len))
+
+
+def test_a_buy_goes_to_the_last_delivery_of_the_week_before(spark):
+    sent = [(1, 10, noon(20)), (1, 10, noon(20)), (2, 20, noon(3)), (3, 30, noon(3)), (4, 10, noon(3) - timedelta(hours=1))]
+    sent += [(5, 40, noon(-1)), (6, 40, None)]
+    plan = plan_of(
+        spark,
+        campaign_deliveries=[{"delivery_id": n, "task_id": task, "sent_at": at} for n, task, at in sent],
+        fund_trades=[{"occur_date": ago(age), "app_amt": 100 + age} for age in (21, 13, 12, 3, 3)],
+    )
+    assert rows(attribution.campaign_attribution(plan.deliveries, plan.fund_trades, D, 7)) == [
+        (10, "F", 2, 1, 1, 1, 113, 1),
+        (20, "F", 1, 1, 0, 0, 0, 0),
+        (30, "F", 1, 1, 2, 1, 206, 1),
+    ]
+
+
+def test_due_campaigns_deliver_the_best_unbought_pairs_within_their_caps(spark, tables, tmp_path):
     def known(name):
         return run_sql(tables, sql.statement(name)).to_pandas()
 
-    fund = known("featured_fund_targets").query("candidates.between(20, 100)").fund_code.min()
-    campaigns = [
-        replace(DAILY, audience=["stock_users", "new_users"], exclusions=["recent_redeemers"]),
-        replace(
-            DAILY, campaign_id=2, algorithm_name="featured_new_funds", funds=[fund], exclusions=["recent_redeemers"]
-        ),
-        replace(DAILY, campaign_id=3, algorithm_version="1.0"),
-        replace(DAILY, campaign_id=4, algorithm_version="9.9"),
-        replace(DAILY, campaign_id=5, is_deleted=True),
-    ]
-    recommenders = {**RECOMMENDERS, ("tag_match", "1.0"): replace(RECOMMENDERS["tag_match", "1.0"], is_online=False)}
-    plan, warehouse = ProfilePlan(FileInputs(spark, tables), D), Warehouse(spark, tmp_path)
-    delivered = rows(run_campaigns(plan, campaigns, warehouse, recommenders), "campaign_id", "uid", "fund_code")
-
-    allowed = set(known("eligible_audience").uid) - set(known("recent_redeemers").uid)
-    addressed = allowed & set(known("customer_segments").query("is_stock_user == 1 or is_new_user == 1").uid)
-    lists = known("personal_fund_ranking").query("rank_no <= 2")
-    targets = known("featured_fund_targets").sort_values("rank_no")
-    personal = [(1, row.uid, row.fund_code) for row in lists.itertuples() if row.uid in addressed]
-    featured = [(2, row.uid, fund) for row in targets.itertuples() if row.fund_code == fund and row.uid in allowed][:2]
-    assert personal and delivered == sorted(personal + featured)
-    assert rows(warehouse.table("campaign_runs").read(), "campaign_id", "outcome", "recommendations") == [
-        (1, "delivered", len(personal)),
-        (2, "delivered", 2),
-        (3, "algorithm_unavailable", 0),
-        (4, "algorithm_unavailable", 0),
-        (5, "not_due", 0),
-    ]
-    assert run_campaigns(plan, [], warehouse).isEmpty()
+    likes = known("preferred_fund_types").merge(known("fund_type_codes"), left_on="cust_fundtype", right_on="fund_type")
+    matches = known("tag_snapshot").query("species_type == 'fund' and code != '863001'").dropna(subset="weight")
+    matches = matches.merge(known("tag_index")).merge(known("tag_entries")).rename(columns={"code": "fund_code"})
+    matches = matches.assign(score=matches.weight * matches.entry).groupby(["uid", "fund_code"], as_index=False).score.sum()
+    candidates = {
+        "propensity": likes.merge(known("new_fund_propensity").query("score >= 2.5")),
+        "tag_match": matches.astype({"score": float}).query("score > 0"),
+        "ticket_fit": known("campaign_algorithm_scores"),
+    }
+    included = known("campaign_audience").query("status == 'included'")
+    bought, expected = set(known("latest_purchases")[["uid", "fund_code"]].itertuples(index=False, name=None)), []
+    for due in known("due_campaigns").query("algorithm_name in @candidates.keys()").itertuples():
+        own = candidates[due.algorithm_name].merge(included[included.task_id == due.task_id])
+        series = {code.strip(" ") for code in due.fund_codes if code}
+        pairs = {(-row.score, row.uid, row.fund_code) for row in own.itertuples() if row.fund_code in series}
+        taken = {}
+        for _, uid, fund in sorted(pair for pair in pairs if pair[1:] not in bought):
+            owner = fund if due.algorithm_type == "0" else uid
+            taken[owner] = taken.get(owner, 0) + 1
+            if pd.isna(due.recom_num_up) or taken[owner] <= due.recom_num_up:
+                expected.append((due.task_id, due.algorithm_name, uid, fund, taken[owner]))
+
+    delivered = campaigns.campaign_execution(spark, tables, D, Settings(warehouse=str(tmp_path)))
+    assert rows(delivered, "task_id", "algorithm_name", "uid", "fund_code", "rank_no") == sorted(expected)
+    assert {name for _, name, *_ in expected} == candidates.keys()
+    runs = Warehouse(spark, tmp_path).table("campaign_runs").read().groupBy("outcome").sum("recommendations")
+    assert rows(runs) == [("algorithm_unavailable", 0), ("delivered", len(expected)), ("not_due", 0)]

@@ -1,10 +1,7 @@
-import json
-
 import pytest
 
 from folioscope import cli
 from folioscope.jobs import sql
-from folioscope.plans.campaigns import Campaign
 from folioscope.session import size_shuffles
 from folioscope.sources.inputs import FileInputs
 from folioscope.sources.warehouse import Warehouse
@@ -24,18 +21,11 @@ def test_parameters_and_settings_reach_the_job(spark, tables, tmp_path):
     assert not spark.read.parquet(saved).where("fund_code = '863001'").isEmpty()
 
 
-def test_campaigns_come_from_a_json_file(tmp_path):
-    record = {
-        "campaign_id": 1,
-        "name": "autumn",
-        "algorithm_name": "tag_match",
-        "algorithm_version": "2.0",
-        "max_recommendations": 3,
-    }
-    path = tmp_path / "campaigns.json"
-    path.write_text(json.dumps([{**record, "start_date": "2020-09-11"}]))
-    arguments = ["campaign_execution", "--input", "x", "--as-of", str(D), "--campaigns", str(path)]
-    assert cli.build_parser().parse_args(arguments).campaigns == [Campaign(**record, start_date=D)]
+def test_campaign_algorithms_come_from_python_files(tmp_path):
+    path = tmp_path / "own.py"
+    path.write_text("NAME, VERSION, OUTPUT_SCHEMA, score = 'own', '1', 'score double', len")
+    arguments = ["campaign_execution", "--input", "x", "--as-of", str(D), "--algorithms", str(path)]
+    assert [algorithm.name for algorithm in cli.build_parser().parse_args(arguments).algorithms] == ["own"]
 
 
 def test_shuffles_grow_with_the_input_but_respect_a_chosen_size(spark, tables):

@@ -1,16 +1,19 @@
 """The streaming jobs over several deliveries. Each delivery is followed by a stop that loses its acknowledgement."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from folioscope.config import Settings
 from folioscope.jobs import streams
 from folioscope.sources.cleaning import clean_facts, clean_fund_facts, clean_pnl, clean_transfers
-from folioscope.streaming import clicks, profits, purchases, scores
-from folioscope.streaming.sources import watch_folder
+from folioscope.sources.inputs import CatalogInputs
+from folioscope.sources.journal import Journal
+from folioscope.streaming import campaigns, clicks, profits, purchases, scores
+from folioscope.streaming.sources import RewrittenInputError, watch_folder
 from tests.cache_log import apply_in_order, random_log
-from tests.support import D, ago, raw_table, rows
+from tests.support import D, ago, raw_table, rows, rows_scanned
 
 
 class Deliveries:
@@ -110,12 +113,27 @@ def test_either_side_of_a_lead_may_come_first(feed):
     assert rows(result) == [("a", ago(12), 10, 3, at(0, 30)), ("a", ago(5), 20, 3, at(0, 30))]
 
 
-@pytest.mark.parametrize(("disorder", "broadcast_limit"), [(100, 10**6), (1000, 0), (10_000, 10**6)])
-def test_scores_do_not_depend_on_arrival_order(feed, disorder, broadcast_limit):
+def test_a_response_may_come_before_its_delivery_and_counts_once(feed):
     def start():
-        return scores.maintain_scored_sets(
-            feed.stream("cache_changes"), feed.job_folder, broadcast_limit=broadcast_limit
-        )
+        streams = feed.stream("campaign_deliveries"), feed.stream("campaign_responses")
+        return campaigns.maintain_campaign_funnel(*streams, 7, feed.job_folder)
+
+    def responses(*given):
+        return [{"delivery_id": n, "response": kind, "responded_at": at(0, 30) + delay} for n, kind, delay in given]
+
+    week, tick = timedelta(hours=168), timedelta(microseconds=1)
+    early = responses((1, "click", week), (2, "open", week + tick), (3, "opt_out", -tick), (9, "open", tick))
+    assert feed.deliver("campaign_responses", early, start).isEmpty()
+    sent = [{"delivery_id": number, "task_id": 5, "sent_at": at(0, 30)} for number in (1, 1, 2, 3)]
+    assert rows(feed.deliver("campaign_deliveries", [*sent, {"delivery_id": 4}], start)) == [(5, ago(5), "unknown", 3, 1, 1, 0)]
+    late = responses((1, "open", tick), (2, "open", timedelta(0)), (2, "opt_out", tick))
+    assert rows(feed.deliver("campaign_responses", late, start)) == [(5, ago(5), "unknown", 3, 2, 1, 1)]
+
+
+@pytest.mark.parametrize(("disorder", "stretch"), [(100, 10**6), (1000, 7), (10_000, 100)])
+def test_scores_do_not_depend_on_arrival_order(feed, disorder, stretch):
+    def start():
+        return scores.maintain_scored_sets(feed.stream("cache_changes"), feed.job_folder, ids_per_stretch=stretch)
 
     shuffled = random_log(seed=disorder)
     delays = [change["change_id"] + disorder * place / len(shuffled) for place, change in enumerate(shuffled)]
@@ -131,3 +149,38 @@ def test_a_job_picks_up_files_added_to_its_input_table(spark, tmp_path):
         load.write.mode("append").partitionBy("etl_dt").parquet(str(tmp_path / "security_pnl.parquet"))
         result = streams.stream_daily_pnl(spark, str(tmp_path), settings)
         assert rows(result, "source_rows", "last_etl_dt") == [(loads, load_date)]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder of one file", "catalog"])
+def test_a_job_follows_a_table_that_cannot_be_watched(spark, tmp_path, layout):
+    def run(profits):
+        table = raw_table(spark, "security_pnl", [{"occur_date": ago(3), "etl_dt": day, "d_profit": 1} for day in profits])
+        if layout == "file":
+            pq.write_table(table.toArrow(), tmp_path / "security_pnl.parquet")
+        elif layout == "catalog":
+            table.write.mode("overwrite").saveAsTable("default.security_pnl")
+        else:
+            table.coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "security_pnl.parquet"))
+        source = CatalogInputs(spark, "default") if layout == "catalog" else str(tmp_path)
+        return rows(streams.stream_daily_pnl(spark, source, Settings(warehouse=str(tmp_path / "out"))), "d_profit")
+
+    first = [ago(2), ago(1), ago(1)]
+    assert run(first) == run(first) == [(3,)]
+    assert len(list(tmp_path.glob("out/stream_daily_pnl/checkpoint/commits/[0-9]*"))) == 3
+    assert run([*first, ago(3), ago(1), D]) == [(6,)]
+    with pytest.raises(RewrittenInputError):
+        run(first)
+
+
+def test_a_one_row_batch_reads_a_small_part_of_the_history(spark, feed, monkeypatch):
+    def deliver(pnl):
+        pnl.write.mode("append").parquet(str(feed.root / "security_pnl"))
+        profits.maintain_drawdown_alerts(clean_pnl(feed.stream("security_pnl")), D, [10], feed.job_folder).query.awaitTermination()
+
+    days = raw_table(spark, "security_pnl", [{"occur_date": ago(age)} for age in range(100)])
+    deliver(days.drop("cust_no").selectExpr("*", "explode(transform(sequence(1, 1000), n -> string(n))) as cust_no"))
+    reads, read = [], Journal.read
+    monkeypatch.setattr(Journal, "read", lambda *given, **named: reads.append(read(*given, **named)) or reads[-1])
+    deliver(raw_table(spark, "security_pnl", [{"cust_no": "7", "d_profit": -1}]))
+    _, *within_the_batch = reads
+    assert 100 <= sum(map(rows_scanned, within_the_batch)) < 10_000
