@@ -39,7 +39,7 @@ def campaign_algorithm_scores(
     algorithm: Algorithm = TICKET_FIT,
     contact_limit: int = CONTACT_LIMIT_DAYS,
 ) -> DataFrame:
-    """Run a user's code over the customer and fund pairs of its campaigns, with the factors that each version declares."""
+    """Run a user's code over the customer and fund pairs of its campaigns, with each version's declared factors."""
     return CampaignPlan(plan_for(spark, source, as_of, settings), contact_limit).algorithm_scores(algorithm)
 
 

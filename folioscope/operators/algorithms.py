@@ -55,7 +55,8 @@ def apply_algorithm(factors: DataFrame, algorithm: Algorithm, keys: Sequence[str
             columns = _conform(score(batch.to_pandas()), arrow_schema, batch.num_rows)
             yield pa.record_batch([*batch.select(keys).columns, *columns], names=[*keys, *arrow_schema.names])
 
-    scored = decimals_as_doubles(factors).mapInArrow(score_batches, StructType([*factors.select(*keys).schema, *declared]))
+    schema = StructType([*factors.select(*keys).schema, *declared])
+    scored = decimals_as_doubles(factors).mapInArrow(score_batches, schema)
     labels = F.lit(algorithm.name).alias("algorithm_name"), F.lit(algorithm.version).alias("algorithm_version")
     return scored.select(*keys, *labels, *declared.names)
 

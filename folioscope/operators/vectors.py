@@ -55,7 +55,7 @@ def fund_type_vectors(purchased: DataFrame, preferred: DataFrame, index: DataFra
 
 
 def vector_meanings(tag_scores: DataFrame, purchased: DataFrame) -> DataFrame:
-    """What the two positional vectors say, under their names, but by tag and type code, which mean the same every day."""
+    """What the two positional vectors say, under their names, but by tag and type code rather than by position."""
     entry = f"if({_ENTRY_SCORE} is null, null, struct(tag_type, {_ENTRY_SCORE} as score))"
     tags = tag_scores.groupBy("uid").agg(F.expr(f"sort_array(collect_set({entry})) as tags_preference_vector"))
     return outer_merge("uid", tags, purchased.groupBy("uid").agg(packed_set("fund_type").alias("buy_fund_type_vector")))

@@ -284,8 +284,8 @@ class Batch:
         """Run each job once those before it have finished, and return the status table.
 
         A failed job is recorded and holds up only the jobs that read its table. With `resume`, jobs that an earlier
-        attempt finished are skipped, except for those in `redo` and all that come after them. The jobs in `redo` rebuild
-        their histories from all loads.
+        attempt finished are skipped, except for those in `redo` and all that come after them. The jobs in `redo`
+        rebuild their histories from all loads.
         """
         if unknown := set(redo) - set(self.jobs):
             raise ValueError(f"the batch has no jobs {sorted(unknown)}")
@@ -362,16 +362,16 @@ class Batch:
         def count_values(table: str) -> dict[str, int]:
             rows = stored[table] if table in stored else self.inputs.read(table)
             columns = {column for reader in self.jobs.values() for column in reader.requires.get(table, ())}
-            return run.once((table, "counts"), rows.agg(*(F.count(name).alias(name) for name in columns)).first).asDict()
+            counted = rows.agg(*(F.count(name).alias(name) for name in columns))
+            return run.once((table, "counts"), counted.first).asDict()
 
         checks = []
         for table, columns in job.requires.items():
             counts = count_values(table)
             for column in columns:
-                is_empty = counts[column] == 0
-                if is_empty:
+                if not (count := counts[column]):
                     logger.warning("job %s for %s: %s.%s holds no data", job.name, self.as_of, table, column)
-                checks.append({"table_name": table, "column_name": column, "non_null": counts[column], "warning": is_empty})
+                checks.append({"table_name": table, "column_name": column, "non_null": count, "warning": not count})
         return checks
 
     def _record(self, status: JobStatus) -> None:

@@ -54,7 +54,7 @@ def declared_factors(entries: Sequence[Row | None] | None) -> list[Factor]:
 
 
 class CampaignPlan:
-    """The campaigns of a plan's batch date. A customer rests once they were contacted on `contact_limit` recent days."""
+    """The campaigns of a plan's batch date. A customer rests after contacts on `contact_limit` recent days."""
 
     def __init__(self, plan: ProfilePlan, contact_limit: int = audiences.CONTACT_LIMIT_DAYS):
         self.plan, self.spark, self.contact_limit = plan, plan.inputs.spark, contact_limit
@@ -86,7 +86,8 @@ class CampaignPlan:
         """
         supplied = {algorithm.name: algorithm for algorithm in algorithms}
         available = F.col("algorithm_name").isin(*BUILT_IN, *supplied) & F.col("algorithm_type").isin(*CAPPED_PER)
-        runnable = self._collect(self.due.where(available).where("size(fund_codes) > 0 and ifnull(recom_num_up, 1) > 0"))
+        has_offers = F.expr("size(fund_codes) > 0 and coalesce(recom_num_up > 0, true)")
+        runnable = self._collect(self.due.where(available & has_offers))
         names = {campaign.algorithm_name for campaign in runnable}
         included = self._included
         self.plan.share("latest_purchases", "offered_fund_tags")
@@ -104,9 +105,12 @@ class CampaignPlan:
         delivered = table.read_snapshot(self.plan.as_of)
 
         outcome = F.when(~F.col("scheduled"), "not_due").when(F.col("online") & available, "delivered")
-        outcomes = self.schedule.select("task_id", "task_name", outcome.otherwise("algorithm_unavailable").alias("outcome"))
-        totals = delivered.groupBy("task_id").agg(F.expr("count(distinct uid) customers"), F.expr("count(*) recommendations"))
-        warehouse.table("campaign_runs").write_snapshot(outcomes.join(totals, "task_id", "left").fillna(0), self.plan.as_of)
+        outcome = outcome.otherwise("algorithm_unavailable").alias("outcome")
+        totals = delivered.groupBy("task_id").agg(
+            F.expr("count(distinct uid) as customers"), F.expr("count(*) as recommendations")
+        )
+        runs = self.schedule.select("task_id", "task_name", outcome).join(totals, "task_id", "left").fillna(0)
+        warehouse.table("campaign_runs").write_snapshot(runs, self.plan.as_of)
         return delivered
 
     @cached_property
@@ -131,10 +135,12 @@ class CampaignPlan:
         series = self.due.where(F.col("algorithm_id") == version.algorithm_id)
         funds = series.selectExpr("task_id", "explode(fund_codes) as fund_code")
         funds = materialize(funds.join(fund_factors(self.plan, numbered), "fund_code"))
-        pairs = self._included.join(customer_factors(self.plan, numbered), "uid").join(broadcast_if_small(funds), "task_id")
+        customers = self._included.join(customer_factors(self.plan, numbered), "uid")
+        pairs = customers.join(broadcast_if_small(funds), "task_id")
 
         def score(batch: pd.DataFrame) -> pd.DataFrame:
-            return algorithm.score(batch[["uid", "fund_code"]].assign(**{names[alias]: batch[alias] for alias in names}))
+            named = {name: batch[alias] for alias, name in {"uid": "uid", "fund_code": "fund_code", **names}.items()}
+            return algorithm.score(pd.DataFrame(named))
 
         of_version = replace(algorithm, version=version.algorithm_version, score=score)
         scored = apply_algorithm(pairs, of_version, ["task_id", "uid", "fund_code"]).where("score is not null")
@@ -143,7 +149,7 @@ class CampaignPlan:
     def _recommend(self, campaign: Row, audience: DataFrame, own_scores: DataFrame | None) -> DataFrame:
         """A built-in algorithm cuts its lists early where the cap is on its own side, and else scores all its pairs."""
         plan, capped_per = self.plan, CAPPED_PER[campaign.algorithm_type]
-        cap, in_series = campaign.recom_num_up or _NO_CAP, F.array_contains(F.lit(campaign.fund_codes), F.col("fund_code"))
+        cap, in_series = campaign.recom_num_up or _NO_CAP, F.col("fund_code").isin(campaign.fund_codes)
         if own_scores is not None:
             scores = own_scores.where(F.col("task_id") == campaign.task_id)
             scores = scores.join(plan.latest_purchases, ["uid", "fund_code"], "left_anti")

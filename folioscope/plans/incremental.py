@@ -145,4 +145,5 @@ def _changed_periods(before: Progress, now: Progress, period: Period) -> set[tup
     """The periods that gained or lost facts, or in which facts that were loaded ahead of time have come due."""
     earlier, later = sorted((before.through, now.through))
     come_due = {part for part in now.parts if earlier < min(part.last_day, later)}
-    return {period_bounds(part.first_day, period) for part in before.parts ^ now.parts | come_due if part.first_day <= later}
+    changed = (before.parts ^ now.parts) | come_due
+    return {period_bounds(part.first_day, period) for part in changed if part.first_day <= later}

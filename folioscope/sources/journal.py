@@ -76,7 +76,7 @@ class Journal:
         files.write_text(self._table.spark, f"{self._table.path}/slot={slot}/_through_{version}", "")
 
     def _slots(self) -> dict[int, int]:
-        """The partition that ends with each version. Its marker is written last, so a broken write counts for nothing."""
+        """The partition that ends with each version. Its marker is written last, so a broken write does not count."""
         markers = files.matching(self._table.spark, self._table.path, "slot=*/_through_*")
         found = (re.search(r"slot=(\d+)/_through_(\d+)$", marker) for marker in markers)
         return {int(numbers[2]): int(numbers[1]) for numbers in found}

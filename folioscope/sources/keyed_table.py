@@ -16,7 +16,9 @@ class KeyedTable:
     by default are the first key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], lookup: Sequence[str] = (), fan_in: int = 4):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], lookup: Sequence[str] = (), fan_in: int = 4
+    ):
         self.keys = list(keys)
         self.changes = Journal(spark, path, lookup or self.keys[:1], fan_in)
 

@@ -23,9 +23,10 @@ def maintain_scored_sets(
 
 
 def _net_effects(changes: DataFrame, ids_per_stretch: int) -> DataFrame:
-    """Whether each stretch `resets` the member, and the `score` that it leaves or adds, null if it ends in a removal."""
+    """Whether each stretch `resets` the member, and the `score` that it leaves or adds, null after a removal."""
+    reset = "struct(change_id, if(command = 'set', score, null) as score)"
     held = changes.groupBy(*ENTRY, F.expr(f"change_id div {ids_per_stretch}").alias("stretch")).agg(
-        F.expr("max(if(command = 'incr', null, struct(change_id, if(command = 'set', score, null) as score))) as reset"),
+        F.expr(f"max(if(command = 'incr', null, {reset})) as reset"),
         F.expr("collect_set(if(command = 'incr', struct(change_id, score), null)) as increments"),
     )
     score = """aggregate(
@@ -38,5 +39,6 @@ def _net_effects(changes: DataFrame, ids_per_stretch: int) -> DataFrame:
 
 def _apply_in_order(effects: DataFrame) -> DataFrame:
     last_reset = F.max(F.when(F.col("resets"), F.col("stretch"))).over(Window.partitionBy(*ENTRY))
-    live = effects.withColumn("last_reset", last_reset).where("score is not null and (stretch < last_reset) is not true")
+    live = effects.withColumn("is_erased", F.col("stretch") < last_reset)
+    live = live.where("score is not null and is_erased is not true")
     return live.groupBy(*ENTRY).agg(F.sum("score").alias("score"))

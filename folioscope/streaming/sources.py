@@ -38,7 +38,8 @@ def replay(inputs: Inputs, table: str, staging_folder: str, batches: int) -> Dat
     rows that are new are copied into a folder of `staging_folder`. A job keeps to the way in which it first read it.
     """
     spark, staged = inputs.spark, f"{staging_folder}/{table}"
-    if isinstance(inputs, FileInputs) and files.is_folder(spark, inputs.path(table)) and not files.exists(spark, staged):
+    is_folder = isinstance(inputs, FileInputs) and files.is_folder(spark, inputs.path(table))
+    if is_folder and not files.exists(spark, staged):
         listed = spark.read.load(inputs.path(table), "binaryFile")
         if files.exists(spark, f"{staged}.watched") or listed.limit(batches).count() == batches:
             files.write_text(spark, f"{staged}.watched", inputs.path(table))

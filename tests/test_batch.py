@@ -113,7 +113,8 @@ def test_a_back_dated_batch_equals_a_fresh_one_and_leaves_later_dates_alone(spar
     assert rows(used.run(), "job", "row_count") == rows(fresh.run(), "job", "row_count") == counts
     assert written_for_d <= data_files(tmp_path / "used")
     for name in ("max_drawdown", "holding_cycle"):
-        assert rows(used.warehouse.table(name).read_snapshot(ago(14))) == rows(fresh.warehouse.table(name).read_snapshot(ago(14)))
+        in_used, in_fresh = (rows(batch.warehouse.table(name).read_snapshot(ago(14))) for batch in (used, fresh))
+        assert in_used == in_fresh
     for batch in (used, fresh):
         stored = {"weekly_exposure": JOBS["weekly_exposure"].read(batch.warehouse.table("weekly_exposure"), ago(14))}
         assert rows(ProfilePlan(batch.inputs, ago(14), stored=stored).current_exposure, "stock_position") == [(2.5,)]

@@ -34,7 +34,10 @@ def test_the_first_reason_to_hold_a_customer_back_is_given(spark):
     contacts = {"rested": (1, 3, 6), "opted": (1, 2, 3), "twice": (0, 1, 1, 2, 7)}
     plan = plan_of(
         spark,
-        customer_info=[{"cust_no": uid} for uid in [*investors, "idle"]] + [{"cust_no": "new", "open_date": "20200910"}],
+        customer_info=[
+            *({"cust_no": uid} for uid in [*investors, "idle"]),
+            {"cust_no": "new", "open_date": "20200910"},
+        ],
         stock_holdings=[{"cust_no": uid} for uid in investors],
         fund_trades=[{"cust_no": uid, "business_code": "124"} for uid in ("redeemer", "new")],
         campaigns=[
@@ -69,7 +72,7 @@ def own_campaign(spark, *factors):
         instrument_tags=[{"code": code} for code in "FGHX"],
         campaigns=[{**DAILY, "task_id": 1, "fund_codes": ["F", " F", None, "G", "H", "?"], "recom_num_up": 1}],
         algorithms=[
-            {**OWN, "algorithm_version": "v3", "algorithm_type": "1", "apply_client_scope": "stock", "factors": declared}
+            dict(OWN, algorithm_version="v3", algorithm_type="1", apply_client_scope="stock", factors=declared)
         ],
     )
     return CampaignPlan(plan)
@@ -102,8 +105,8 @@ def test_an_unknown_reference_is_rejected(spark, factor):
 
 
 def test_a_buy_goes_to_the_last_delivery_of_the_week_before(spark):
-    sent = [(1, 10, noon(20)), (1, 10, noon(20)), (2, 20, noon(3)), (3, 30, noon(3)), (4, 10, noon(3) - timedelta(hours=1))]
-    sent += [(5, 40, noon(-1)), (6, 40, None)]
+    sent = [(1, 10, noon(20)), (1, 10, noon(20)), (2, 20, noon(3)), (3, 30, noon(3))]
+    sent += [(4, 10, noon(3) - timedelta(hours=1)), (5, 40, noon(-1)), (6, 40, None)]
     plan = plan_of(
         spark,
         campaign_deliveries=[{"delivery_id": n, "task_id": task, "sent_at": at} for n, task, at in sent],
@@ -123,7 +126,8 @@ def test_due_campaigns_deliver_the_best_unbought_pairs_within_their_caps(spark,
     likes = known("preferred_fund_types").merge(known("fund_type_codes"), left_on="cust_fundtype", right_on="fund_type")
     matches = known("tag_snapshot").query("species_type == 'fund' and code != '863001'").dropna(subset="weight")
     matches = matches.merge(known("tag_index")).merge(known("tag_entries")).rename(columns={"code": "fund_code"})
-    matches = matches.assign(score=matches.weight * matches.entry).groupby(["uid", "fund_code"], as_index=False).score.sum()
+    matches = matches.assign(score=matches.weight * matches.entry)
+    matches = matches.groupby(["uid", "fund_code"], as_index=False).score.sum()
     candidates = {
         "propensity": likes.merge(known("new_fund_propensity").query("score >= 2.5")),
         "tag_match": matches.astype({"score": float}).query("score > 0"),

@@ -18,7 +18,8 @@ def test_daily_totals_and_rates(spark):
 
 
 def test_return_and_drawdown(spark):
-    plan = plan_of(spark, security_pnl=[{"occur_date": ago(1), "d_begin_position": CENT}, *[{"d_profit": -LARGEST}] * 20])
+    pnl = [{"occur_date": ago(1), "d_begin_position": CENT}, *[{"d_profit": -LARGEST}] * 20]
+    plan = plan_of(spark, security_pnl=pnl)
     loss_in_percent = 20 * LARGEST * 10_000
     assert plan.performance.collect() == [("a", -loss_in_percent, loss_in_percent)]
     assert min(row.sum_profit for row in returns.return_curve(plan.pnl_days).collect()) == -20 * LARGEST
@@ -34,7 +35,9 @@ def test_exposure(spark):
 
 def test_one_cent_in_a_huge_position_ends_a_spell_and_shows_as_a_gap(spark):
     position = {"stock_balance": LARGEST, "cost_amount": LARGEST, "stock_asset": LARGEST}
-    held = [{"occur_date": ago(age), **position} for age in (5, 2, 0)] * 20 + [{"stock_balance": CENT, "stock_asset": CENT}]
+    held = [{"occur_date": ago(age), **position} for age in (5, 2, 0)] * 20
+    held.append({"stock_balance": CENT, "stock_asset": CENT})
     plan = plan_of(spark, stock_holdings=held, security_pnl=[{"current_position_asset": LARGEST}] * 20)
     assert plan.holding_spells.collect() == [("a", "S", ago(5), ago(2), 3)]
-    assert quality.position_reconciliation(plan.pnl, plan.stock_holdings, D).where("differing = 1").first().gap_amount == CENT
+    report = quality.position_reconciliation(plan.pnl, plan.stock_holdings, D)
+    assert report.where("differing = 1").first().gap_amount == CENT

@@ -72,7 +72,8 @@ def test_clusters_and_their_saved_centres(spark, dirty_tables, vectors, tmp_path
 def test_customers_are_placed_by_the_stored_centres_and_tag_positions(spark, dirty_tables, tmp_path):
     settings, then = Settings(warehouse=str(tmp_path)), ago(28)
     members = learning.learned_customer_clusters(spark, dirty_tables, then, settings, count=3).toPandas()
-    placed = learning.customer_cluster_assignment(spark, dirty_tables, D, settings).toPandas().set_index("uid").sort_index()
+    placed = learning.customer_cluster_assignment(spark, dirty_tables, D, settings).toPandas()
+    placed = placed.set_index("uid").sort_index()
 
     def known(name, day):
         return run_sql(dirty_tables, sql.statement(name, day)).to_pandas()

@@ -48,7 +48,7 @@ def test_customers_move_between_segments(spark):
 def test_only_cautious_holders_of_equity_funds_are_flagged(spark):
     schema = "uid string, cust_fundtype string"
     suitable = table_of(spark, schema, [("a", "104"), ("b", "102"), ("c", None), ("d", "106")])
-    held = [("a", "108"), ("a", "102"), ("a", "105"), ("b", "100"), ("c", "100"), ("d", "104"), ("d", None), ("e", "100")]
+    held = [("a", "108"), ("a", "102"), ("a", "105"), ("d", "104"), ("d", None), *((uid, "100") for uid in "bce")]
     scores = table_of(spark, "uid string, score double", [(uid, 30.0) for uid in "abcde"])
     mismatches = suitability.suitability_mismatch(suitable, table_of(spark, schema, held), scores)
     assert rows(mismatches) == [("a", "104", "102@108", 30)]
@@ -64,7 +64,11 @@ def test_fund_factors_count_each_thing_once_and_default_to_zero(spark):
         spark,
         instrument_tags=[*typed, *dictionary, {"code": "G "}, {"code": "863001"}, {"code": "H", "init_date": ago(7)}],
         fund_trades=[{"app_amt": 5}, {"app_amt": 6}, {"cust_no": "trial", "app_amt": 1}],
-        fund_holdings=[*[{"stock_asset": 2}] * 2, {"cust_no": "b", "stock_asset": None}, {"occur_date": ago(1), "etl_dt": D}],
+        fund_holdings=[
+            *[{"stock_asset": 2}] * 2,
+            {"cust_no": "b", "stock_asset": None},
+            {"cust_no": "late", "occur_date": ago(1), "etl_dt": D},
+        ],
     )
     assert rows(algorithms.fund_factor_table(spark, inputs)) == [("F", "100@104", 2, 1, 2, 4), ("G", None, 1, 0, 0, 0)]
 
@@ -127,7 +131,9 @@ def test_audiences_and_grades_of_the_legacy_scorecards(spark):
             {"cust_no": "holder", "occur_date": date(2020, 3, 11), "stock_asset": 11},
             {"cust_no": "lapsed", "occur_date": date(2020, 3, 10), "stock_asset": 11},
         ],
-        score_bands=[{**band, "card": card, "factor": "risks"} for band in bands for card in ("new_legacy", "existing_legacy")],
+        score_bands=[
+            {**band, "card": card, "factor": "risks"} for band in bands for card in ("new_legacy", "existing_legacy")
+        ],
     )
     active = [("holder", 0.5, 0.5), ("unlabelled", 0, None)]
     assert rows(plan.existing_fund_propensity_legacy, "uid", "score", "risks") == active
@@ -151,7 +157,7 @@ def test_a_new_tag_renumbers_a_profile_and_cannot_hide_a_real_change(spark):
     inputs = MadeUpInputs(
         spark,
         instrument_tags=[
-            {"code": code, "tag_value": value, "init_date": day} for day in tagged for code, value in tagged[day].items()
+            {"code": code, "tag_value": tag, "init_date": day} for day in tagged for code, tag in tagged[day].items()
         ],
         fund_holdings=[
             {"cust_no": code, "fund_code": code, "stock_asset": 5, "occur_date": day} for day in tagged for code in "FG"

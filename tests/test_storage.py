@@ -114,7 +114,8 @@ def test_reloading_a_date_picks_up_the_rest_of_its_rows(spark, table):
 def test_an_incremental_load_opens_only_the_loads_that_it_needs(spark, table, tmp_path):
     assets = [{"occur_date": ago(age), "asset_jz": 100, "stk_rz": age % 90} for age in (400, 300, 30, 8, 1)]
     very_late, ahead_of_time = {"occur_date": ago(401), "etl_dt": ago(2)}, {"occur_date": ago(3), "etl_dt": ago(200)}
-    assets += [{**row, "asset_jz": 50} for row in (very_late, ahead_of_time, {"occur_date": ago(16), "etl_dt": ago(60)})]
+    not_yet_due = {"occur_date": ago(16), "etl_dt": ago(60)}
+    assets += [{**row, "asset_jz": 50} for row in (very_late, ahead_of_time, not_yet_due)]
     plan = plan_of(spark, account_assets=assets, index_returns=[{"tradedate": ago(age)} for age in range(410)])
     plan.assets.write.partitionBy("etl_dt").parquet(str(tmp_path / "assets"))
     source = spark.read.schema(plan.assets.schema).parquet(str(tmp_path / "assets"))

@@ -125,7 +125,8 @@ def test_a_response_may_come_before_its_delivery_and_counts_once(feed):
     early = responses((1, "click", week), (2, "open", week + tick), (3, "opt_out", -tick), (9, "open", tick))
     assert feed.deliver("campaign_responses", early, start).isEmpty()
     sent = [{"delivery_id": number, "task_id": 5, "sent_at": at(0, 30)} for number in (1, 1, 2, 3)]
-    assert rows(feed.deliver("campaign_deliveries", [*sent, {"delivery_id": 4}], start)) == [(5, ago(5), "unknown", 3, 1, 1, 0)]
+    sent.append({"delivery_id": 4, "task_id": 5, "sent_at": None})
+    assert rows(feed.deliver("campaign_deliveries", sent, start)) == [(5, ago(5), "unknown", 3, 1, 1, 0)]
     late = responses((1, "open", tick), (2, "open", timedelta(0)), (2, "opt_out", tick))
     assert rows(feed.deliver("campaign_responses", late, start)) == [(5, ago(5), "unknown", 3, 2, 1, 1)]
 
@@ -153,8 +154,9 @@ def test_a_job_picks_up_files_added_to_its_input_table(spark, tmp_path):
 
 @pytest.mark.parametrize("layout", ["file", "folder of one file", "catalog"])
 def test_a_job_follows_a_table_that_cannot_be_watched(spark, tmp_path, layout):
-    def run(profits):
-        table = raw_table(spark, "security_pnl", [{"occur_date": ago(3), "etl_dt": day, "d_profit": 1} for day in profits])
+    def run(loads):
+        pnl = [{"occur_date": ago(3), "etl_dt": day, "d_profit": 1} for day in loads]
+        table = raw_table(spark, "security_pnl", pnl)
         if layout == "file":
             pq.write_table(table.toArrow(), tmp_path / "security_pnl.parquet")
         elif layout == "catalog":
@@ -175,7 +177,8 @@ def test_a_job_follows_a_table_that_cannot_be_watched(spark, tmp_path, layout):
 def test_a_one_row_batch_reads_a_small_part_of_the_history(spark, feed, monkeypatch):
     def deliver(pnl):
         pnl.write.mode("append").parquet(str(feed.root / "security_pnl"))
-        profits.maintain_drawdown_alerts(clean_pnl(feed.stream("security_pnl")), D, [10], feed.job_folder).query.awaitTermination()
+        live = profits.maintain_drawdown_alerts(clean_pnl(feed.stream("security_pnl")), D, [10], feed.job_folder)
+        live.query.awaitTermination()
 
     days = raw_table(spark, "security_pnl", [{"occur_date": ago(age)} for age in range(100)])
     deliver(days.drop("cust_no").selectExpr("*", "explode(transform(sequence(1, 1000), n -> string(n))) as cust_no"))
