@@ -88,7 +88,8 @@ def flag_contamination(documents: DataFrame, items: DataFrame, matching: Matchin
     leaks = find_leaks(documents, items, matching).groupBy(*ROW_KEY)
     leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("items"), *(F.max(m).alias(m) for m in measures))
     joined = documents.select(doc_id(), *row_key(documents)).join(leaks, ROW_KEY, "left")
-    return joined.selectExpr("doc_id", "items is not null as contaminated", "ifnull(items, array()) item_ids", *measures)
+    flags = "items is not null as contaminated", "coalesce(items, array()) as item_ids"
+    return joined.selectExpr("doc_id", *flags, *measures)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
@@ -118,9 +119,10 @@ def weigh_items(items: DataFrame, stride: int) -> DataFrame:
     rarities = postings.groupBy("term").agg(F.expr(f"ln(1 + ({count} - count(*) + 0.5D) / (count(*) + 0.5D)) as idf"))
     bm25 = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / mean_length))
     perfect = F.sum(bm25).over(Window.partitionBy("item")) * F.least(F.lit(1), stride / F.col("length"))
-    weighed = postings.join(rarities, "term").select("item", F.struct("term", (bm25 / perfect).alias("weight")).alias("p"))
-    lists = weighed.groupBy("item").agg(F.collect_list("p").alias("p"))
-    return tokenized.drop("terms").join(lists.selectExpr("item", "p.term as terms", "p.weight as weights"), "item")
+    posting = F.struct(F.col("term").alias("terms"), (bm25 / perfect).alias("weights")).alias("posting")
+    weighed = postings.join(rarities, "term").select("item", posting)
+    lists = weighed.groupBy("item").agg(F.collect_list("posting").alias("postings"))
+    return tokenized.drop("terms").join(lists.select("item", "postings.terms", "postings.weights"), "item")
 
 
 def _search(texts: DataFrame, shard: pa.Table, matching: Matching) -> DataFrame:
@@ -134,7 +136,8 @@ def _search(texts: DataFrame, shard: pa.Table, matching: Matching) -> DataFrame:
             words, best = split_on_punctuation(batch["data"].to_pylist()).words(), {}
             for text, start, item, score in _retrieve(index, words, matching):
                 quoted = item_words.of(item).view(np.uint64)
-                matched = _matched(quoted, words.of(text)[max(start - len(quoted), 0) : start + 2 * stride + len(quoted)])
+                nearby = slice(max(start - len(quoted), 0), start + 2 * stride + len(quoted))
+                matched = _matched(quoted, words.of(text)[nearby])
                 parts = np.split(matched, [question_words[item]])
                 overlaps, count = [part.mean() if len(part) else None for part in parts], int(matched.sum())
                 substantial = max(overlap or 0 for overlap in overlaps) >= matching.min_overlap

@@ -1,4 +1,4 @@
-"""Turns the events of the standard library's HTML parser into lines: the text of each block, and its share of markup."""
+"""Turns the events of the standard library's HTML parser into lines: each block's text and its share of markup."""
 
 import re
 from collections import Counter
@@ -8,7 +8,9 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = HEADINGS | _FURNITURE | frozenset(
     """address article blockquote caption center dd details div dl dt fieldset figcaption figure hgroup hr li main ol p

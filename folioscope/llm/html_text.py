@@ -85,7 +85,9 @@ def _eligible_lines(lines: list[Line], blocks: list[Block], lengths: np.ndarray)
             depth_changes[block.end] -= 1
         return np.cumsum(depth_changes[:-1]) > 0
 
-    in_article, in_main, in_headline = (inside([b for b in blocks if b.tag == tag]) for tag in ("article", "main", "h1"))
+    in_article, in_main, in_headline = (
+        inside([block for block in blocks if block.tag == tag]) for tag in ("article", "main", "h1")
+    )
     characters, headlines, main_lines = offsets_of(lengths), offsets_of(in_headline), offsets_of(in_main)
 
     def holds_the_article(block: Block) -> bool:
@@ -95,7 +97,9 @@ def _eligible_lines(lines: list[Line], blocks: list[Block], lengths: np.ndarray)
         holds_most = 2 * (characters[block.end] - characters[block.first]) > characters[-1] and block.tag in _CONTAINERS
         return headlines[block.end] > headlines[block.first] and (holds_most or (in_article | in_main)[block.first])
 
-    is_menu = [line.link_characters > _MENU_LINK_SHARE * len(line.text) and line.block.tag not in _PROSE for line in lines]
+    is_menu = [
+        line.link_characters > _MENU_LINK_SHARE * len(line.text) and line.block.tag not in _PROSE for line in lines
+    ]
     eligible = ~inside([b for b in blocks if b.is_furniture and not holds_the_article(b)]) & ~np.array(is_menu, bool)
     return next((eligible & scope for scope in (in_article, in_main) if (eligible & scope).any()), eligible)
 
@@ -114,11 +118,15 @@ def _region(lines: list[Line], blocks: list[Block], content: np.ndarray) -> np.n
     first, end = container.first, container.end
     if container is blocks[0]:
         first, end = np.flatnonzero(content)[[0, -1]] + (0, 1)
-        while first and lines[first - 1].block.tag in _PROSE and lines[first - 1].block.parent is lines[first].block.parent:
+        while first and _continues(lines[first - 1], lines[first]):
             first -= 1
-        while end < len(lines) and lines[end].block.tag in _PROSE and lines[end].block.parent is lines[end - 1].block.parent:
+        while end < len(lines) and _continues(lines[end], lines[end - 1]):
             end += 1
     region = np.zeros(len(lines), bool)
     region[first:end] = True
     region[[line for line in range(end) if lines[line].block.tag == "h1"][-1:]] = True
     return region
+
+
+def _continues(line: Line, neighbour: Line) -> bool:
+    return line.block.tag in _PROSE and line.block.parent is neighbour.block.parent

@@ -63,7 +63,8 @@ def encode_and_verify(documents: DataFrame, model_path: str | None = None) -> Da
     """Sampled segmentations with `n_pieces`, and `round_trip`: whether their decoding has the text's checksum."""
     model = load_piece_model(model_path)
     round_trip = F.crc32(utf8(decode_pieces("piece_ids", model))) == F.col("text_crc32")
-    return sample_segmentations(documents, model).withColumns({"n_pieces": F.size("piece_ids"), "round_trip": round_trip})
+    sampled = sample_segmentations(documents, model)
+    return sampled.withColumns({"n_pieces": F.size("piece_ids"), "round_trip": round_trip})
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items."""
-    return flag_contamination(read_table(spark, folder, "documents"), split_items(read_table(spark, folder, "benchmark")))
+    items = split_items(read_table(spark, folder, "benchmark"))
+    return flag_contamination(read_table(spark, folder, "documents"), items)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

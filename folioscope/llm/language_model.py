@@ -91,7 +91,8 @@ def train(documents: DataFrame, order: int = ORDER, task_size: int = TOKENS_PER_
     folder = scratch_folder(documents.sparkSession)
     with staged(documents.sparkSession) as keep:
         vocabulary, unigrams, blocks = _encode_corpus(documents, F.lit(True), task_size)
-        return LanguageModel(keep(vocabulary), unigrams, _build_trie(blocks, unigrams, order, task_size, folder), folder)
+        splitters = _build_trie(blocks, unigrams, order, task_size, folder)
+        return LanguageModel(keep(vocabulary), unigrams, splitters, folder)
 
 
 def train_and_score(
@@ -116,7 +117,8 @@ def _encode_corpus(documents: DataFrame, learn_from: Column, task_size: int) ->
     with staged(documents.sparkSession) as keep:
         blocks = tokenize(documents, learn_from, task_size)
         vocabulary = keep(learn_vocabulary(blocks, task_size))
-        steps = vocabulary.groupBy("count").agg(F.expr("count(*) as words")).toArrow().sort_by([("count", "descending")])
+        steps = vocabulary.groupBy("count").agg(F.expr("count(*) as words")).toArrow()
+        steps = steps.sort_by([("count", "descending")])
         texts = blocks.selectExpr("sum(size(filter(learned, chosen -> chosen)))").first()[0] or 0
         counts = np.concatenate([[texts], steps["count"].to_numpy(), [0]])
         unigrams = Unigrams(offsets_of(np.append(1, steps["words"].to_numpy())), counts)

@@ -62,7 +62,7 @@ def sample_segmentations(
 
 
 def decode_pieces(piece_ids: Column | str, model: PieceModel) -> Column:
-    """The text of a list of ids; null for null. Control pieces are left out, and bytes that are no UTF-8 become U+FFFD."""
+    """The text of a list of ids; null for null. Control pieces are left out, and stray bytes become U+FFFD."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

@@ -63,8 +63,8 @@ def judge_documents(documents: DataFrame, host: Column | str, rules: QualityRule
     A null text has no words and fails. Texts of any length are measured whole, a repeated row counts each time, a
     null id stays null, and an empty table gives no rows.
     """
-    measured = measure_documents(documents, host)
-    measured = materialize(measured.withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()}))
+    failures = {"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()}
+    measured = materialize(measure_documents(documents, host).withColumns(failures))
     verdicts = judge_hosts(measured, rules).select("host", "host_failure_rate", "host_rejected")
     return measured.join(broadcast_if_small(verdicts), "host", "left").select(
         "doc_id",

@@ -25,7 +25,7 @@ MOST_ROUNDS = 6
 def assign_shards(
     documents: DataFrame, shards: int, links: DataFrame | None = None, rounds: int = MOST_ROUNDS
 ) -> DataFrame:
-    """For each row: `doc_id`, `text_bytes`, `text_crc32`, its `shard` from 0, and its `slot` there, from 0 without gaps.
+    """For each row: `doc_id`, `text_bytes`, `text_crc32`, its `shard` and its `slot` there, both from 0 without gaps.
 
     The shards' row counts are at most one apart. Equal texts are linked, and so are the pairs of ids in `links`
     (`doc_id`, `other_id`); a group that is larger than a shard fills several. Ties and slots go by a hash of the row,
@@ -76,7 +76,8 @@ def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     pairs = nodes.join(materialize(groups.where("copies > 1")), text).select("node", "neighbour")
     if links is not None:
         named = materialize(nodes.groupBy("doc_id").agg(F.min("node").alias("node")))
-        given = links.select("doc_id", "other_id").join(named, "doc_id").join(named.toDF("other_id", "neighbour"), "other_id")
+        given = links.select("doc_id", "other_id").join(named, "doc_id")
+        given = given.join(named.toDF("other_id", "neighbour"), "other_id")
         pairs = stack([pairs, given.select("node", "neighbour")])
     both_ways = "stack(2, node, neighbour, neighbour, node) as (node, neighbour)"
     return pairs.where("node != neighbour").selectExpr(both_ways).distinct()

@@ -57,15 +57,16 @@ def remove_repeats(documents: DataFrame, length: int = MIN_LENGTH, merge_size: i
     rows = keyed_rows(documents).select(
         *ROW_KEY, F.expr("binary(row.text) as data"), F.col("row").withField("text", F.lit("")).alias("row")
     )
-    whole_characters = F.transform(
-        _kept_parts(), lambda part: F.coalesce(F.try_validate_utf8(part), F.btrim(F.make_valid_utf8(part), F.lit("�")))
-    )
-    text = F.coalesce(F.array_join(whole_characters, ""), F.col("data").cast("string"))
+    text = F.coalesce(F.array_join(F.transform(_kept_parts(), _whole_characters), ""), F.col("data").cast("string"))
     cut = rows.join(_find_spans(documents, length, merge_size), ROW_KEY, "left").withColumn("text", text)
     remaining = cut.where(F.col("starts").isNull() | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _whole_characters(part: Column) -> Column:
+    return F.coalesce(F.try_validate_utf8(part), F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")))
+
+
 def _kept_parts() -> Column:
     """The stretches of `data` between the spans, null if there are no spans."""
     return F.expr(
@@ -177,7 +178,8 @@ def _surroundings(texts: DataFrame, anchors: DataFrame, sampling: Sampling) -> D
         "stretch", f"greatest(position - {sampling.before()}, 0) as start", f"position + {sampling.length} as end"
     )
     parts = "zip_with(starts, ends, (start, end) -> struct(origin + start, substring(data, start + 1, end - start)))"
-    return texts.join(_unite(contexts, ["stretch"]), "stretch").selectExpr(*ROW_KEY, f"inline({parts}) as (origin, data)")
+    joined = texts.join(_unite(contexts, ["stretch"]), "stretch")
+    return joined.selectExpr(*ROW_KEY, f"inline({parts}) as (origin, data)")
 
 
 def _unite(spans: DataFrame, key: list[str]) -> DataFrame:

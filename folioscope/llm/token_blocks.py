@@ -53,7 +53,8 @@ def tokenize(documents: DataFrame, learn_from: Column, block_size: int) -> DataF
         if parts:
             yield _block(parts, size)
 
-    texts = documents.select(doc_id(), F.coalesce(learn_from, F.lit(False)).alias("learned"), utf8("text").alias("data"))
+    learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
+    texts = documents.select(doc_id(), learned, utf8("text").alias("data"))
     blocks = map_partitions(texts, gather, f"{BLOCK_COLUMNS}, words binary, counts binary, n_words bigint")
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
@@ -110,7 +111,8 @@ def encode(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int, bucket_siz
 
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each block the `answers` to its requests, in the order of the buckets."""
-    gathered = answers.groupBy("block").agg(F.expr("sort_array(collect_list(struct(bucket, answer))).answer as answers"))
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "answer")))
+    gathered = answers.groupBy("block").agg(in_order["answer"].alias("answers"))
     return blocks.join(gathered.hint("merge"), "block", "left")
 
 

@@ -48,7 +48,7 @@ _MOST_EPOCHS = 100
 
 @dataclass(frozen=True)
 class Training:
-    """How the classifier is fitted. At most `max_rows` documents and as many pairs, of `max_features`, are collected."""
+    """How the classifier is fitted. At most `max_rows` texts and as many pairs, of `max_features`, are collected."""
 
     max_rows: int = 40_000
     max_features: int = 1024
@@ -124,7 +124,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     row counts once. Without labels, or with one class only, all texts get the same score: 0.1 without any.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(documents.select(doc_id()), "doc_id", "semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(documents.select(doc_id()), "doc_id", "left_semi")
     with staged(documents.sparkSession):
         chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows))
         examples = documents.select(doc_id(), utf8("text").alias("data")).join(F.broadcast(chosen), "doc_id")

@@ -94,11 +94,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """
     targets = F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), _lower)
     own_and_linked = F.array_union(F.array("host"), F.coalesce(targets, F.array("host")))
-    mentions = pages.where("host != ''").select(F.col("host").alias("source"), F.explode(own_and_linked).alias("target"))
+    mentions = pages.select(F.col("host").alias("source"), F.explode(own_and_linked).alias("target"))
+    mentions = mentions.where("source != ''")
     links = materialize(mentions.groupBy("source", "target").agg(F.expr("count(*) as weight")))
     sites = links.select("target").distinct().withColumn("site", F.regexp_replace("target", _MIRROR_LABEL, ""))
     ties = sites.selectExpr("stack(2, target, site, site, target) as (source, target)", "1L as weight")
-    return stack([links, ties]).where("source != target").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    edges = stack([links, ties]).where("source != target")
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def judge_hosts(edges: DataFrame, seeds: DataFrame, propagation: Propagation = DEFAULT_PROPAGATION) -> DataFrame:

@@ -11,7 +11,8 @@ def write_tables(spark, folder, records, labels):
     documents = documents_of(spark, records).selectExpr("*", "bigint(length(text)) as n_chars")
     documents.write.parquet(f"{folder}/documents.parquet")
     local_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    local_table(spark, [(1, ITEM), (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = local_table(spark, [(1, ITEM), (None, None)], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return documents
 
 
@@ -19,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     clean = [(n, prose(n, 50)) for n in range(60)]
     # The abuse is made up for the test. Document 100 is a near copy of 60, and stays because that one is toxic.
     toxic = [(n, f"{prose(n, 50)} idiot") for n in range(60, 80)]
-    planted = [(100, prose(60, 50)), (101, prose(1, 50).upper()), (102, prose(2, 51)), (103, f"{prose(103, 20)} {ITEM}")]
+    planted = [(100, prose(60, 50)), (101, prose(1, 50).upper()), (102, prose(2, 51))]
+    planted += [(103, f"{prose(103, 20)} {ITEM}")]
     planted += [(104, f"{prose(104, 50)}:{PASSAGE}"), (105, f"{prose(105, 50)};{PASSAGE}")]
     labels = [(n, int(n >= 60)) for n in range(78)]
     docs = given = write_tables(spark, tmp_path, clean + toxic + planted + odd_documents(), labels)

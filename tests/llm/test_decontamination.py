@@ -30,7 +30,7 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(seed, threshold):
     known, terms = index.find_terms(hashes[asked.nonzero()[1]])
     found = {(query, item): score for query, item, score in index.search(asked.nonzero()[0][known], terms, threshold)}
     scores = asked @ weights
-    assert found == pytest.approx({(query, item): scores[query, item] for query, item in np.argwhere(scores >= threshold)})
+    assert found == pytest.approx({tuple(pair): scores[*pair] for pair in np.argwhere(scores >= threshold)})
 
 
 def test_the_score_is_a_share_of_the_perfect_bm25_score(spark):
@@ -64,8 +64,10 @@ def test_quotes_are_found_anywhere_and_verified(spark, matching):
     ]
     items = [*ITEMS, ITEMS[0], (50, prose(503, 600), ""), (51, None, None), (None, "基金的净值每天计算一次", None)]
     leaks = find_leaks(documents_of(spark, records + odd_documents()), items_of(spark, items), matching)
-    expected = [*((n, 1, 1.0, 1.0) for n in range(200)), (300, 1, 1.0, 0.0), (303, 50, 1.0, None), (304, None, 1.0, None)]
-    assert in_order(leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap").collect()) == in_order(expected)
+    expected = [(n, 1, 1.0, 1.0) for n in range(200)]
+    expected += [(300, 1, 1.0, 0.0), (303, 50, 1.0, None), (304, None, 1.0, None)]
+    found = leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap").collect()
+    assert in_order(found) == in_order(expected)
 
 
 def test_flagging_and_dropping_odd_rows(spark):
@@ -83,7 +85,8 @@ def test_flagging_and_dropping_odd_rows(spark):
 
 def test_the_last_sentence_is_the_answer(spark):
     items = local_table(spark, [(1, "One. Two? Three. \n"), (2, "All of it."), (3, None)], "item_id long, text string")
-    assert in_order(split_items(items).collect()) == [(1, "One. Two? ", "Three."), (2, "All of it.", ""), (3, None, None)]
+    expected = [(1, "One. Two? ", "Three."), (2, "All of it.", ""), (3, None, None)]
+    assert in_order(split_items(items).collect()) == expected
 
 
 def test_empty_tables(spark):

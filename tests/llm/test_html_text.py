@@ -13,6 +13,7 @@ from tests.llm.support import in_order, pages_of, prose
 LINES = ["A headline", prose(1, 60), "Part two", prose(2, 45), "first item", prose(3, 80), "The end."]
 ARTICLE = "<h1>{}</h1><p>{}<h2 id=related-work>{}</h2><p>{}</p><ul><li>{}</ul><p>{}<p>{}</p>".format(*LINES)
 MENU = "".join(f"<li><a href='/{n}'>Section {n}</a></li>" for n in range(8))
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <main> <h1> <![x <!-- &# < x".split()
 COMMENT = f"<p>{prose(4, 300)}</p>"
 
 
@@ -20,7 +21,7 @@ COMMENT = f"<p>{prose(4, 300)}</p>"
     "page",
     [
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{ARTICLE}</article><aside>{COMMENT}</aside>",
-        f"<div class=a><ul>{MENU}</ul></div><div class=b>Buy now</div><div class=c>{ARTICLE}</div><div class=d>© Us</div>",
+        f"<div class=a><ul>{MENU}</ul></div><div class=b>Buy now</div><div class=c>{ARTICLE}</div><div>© Us</div>",
         f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<td><b>Buy</b> <i>now</i></table>",
         f"<div>Welcome</div><ul>{MENU}</ul>{ARTICLE}<ul>{MENU}</ul><div>© Us</div>",
         f"<form><div class='page sidebar-left'><div id=text>{ARTICLE}</div></div><input></form>",
@@ -33,7 +34,8 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><header><h1> A &amp;amp;\n B</h1></header><p>un<b>believ</b>able <a>&#x6F22;</a><!-- x --><br>&lt;p>"
+    page = "<article><header><h1> A &amp;amp;\n B</h1></header>"
+    page += "<p>un<b>believ</b>able <a>&#x6F22;</a><!-- x --><br>&lt;p>"
     assert main_text(page) == "A &amp; B\nunbelievable 漢\n<p>"
 
 
@@ -44,7 +46,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <main> <h1> <![x <!-- &# < x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -52,7 +54,7 @@ def test_broken_markup_gives_trimmed_lines(parts):
 
 def test_odd_rows(spark):
     long = prose(5, 50_000)
-    cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("😀 é", "😀 é"), ("😀 é", "😀 é"), ("<div>" * 20_000 + long, long)]
+    cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), *[("😀 é", "😀 é")] * 2, ("<div>" * 20_000 + long, long)]
     found = extract_main_text(pages_of(spark, [(None, None, page) for page, _ in cases])).collect()
     assert in_order(found) == in_order((None, None, text, len(text)) for _, text in cases)
     assert extract_main_text(pages_of(spark, [])).count() == 0

@@ -64,21 +64,24 @@ def test_odd_rows_round_trip_here_and_in_sentencepiece(spark, processor, model):
     expected = [(doc_id, text or "") for doc_id, text in records]
     assert in_order((row.doc_id, row.text) for row in found if row.sample_no == 1) == in_order(expected)
     assert {(row.doc_id, processor.decode(row.piece_ids) or "") for row in found} == set(expected)
-    assert [(row.piece_ids, row.log_probability, row.log_inclusion) for row in found if row.doc_id == 9001] == [([], 0, 0)]
+    (of_null,) = (row for row in found if row.doc_id == 9001)
+    assert (of_null.piece_ids, of_null.log_probability, of_null.log_inclusion) == ([], 0, 0)
 
 
 def test_samples_depend_on_the_row_and_the_seed_alone(spark, model):
     records = [(n, prose(n % 3, 40).replace("w", "thenation")) for n in range(20)]
 
     def first_rows(given, seed):
-        return in_order(sample_segmentations(documents_of(spark, given), model, seed=seed).where("doc_id < 4").collect())
+        sampled = sample_segmentations(documents_of(spark, given), model, seed=seed)
+        return in_order(sampled.where("doc_id < 4").collect())
 
     assert first_rows(records, 0) == first_rows(records[3::-1], 0) != first_rows(records, 1)
 
 
 def test_decoding_of_odd_lists(spark, model):
     lists = local_table(spark, [(1, None), (2, []), (3, [1, 264, 2]), (4, [258])], "n int, ids array<int>")
-    assert in_order(lists.select("n", decode_pieces("ids", model)).collect()) == [(1, None), (2, ""), (3, "a"), (4, "�")]
+    decoded = lists.select("n", decode_pieces("ids", model)).collect()
+    assert in_order(decoded) == [(1, None), (2, ""), (3, "a"), (4, "�")]
 
 
 def test_empty_table(spark, model):

@@ -12,7 +12,8 @@ def assert_even_and_gapless(placed, shards):
     sizes = Counter(row.shard for row in placed)
     assert set(sizes) <= set(range(shards))
     assert max(sizes.values()) - min(sizes[shard] for shard in range(shards)) <= 1
-    assert {(row.shard, row.slot) for row in placed} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    slots = {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in placed} == slots
 
 
 def test_a_group_of_a_third_of_all_rows_and_odd_rows(spark):
@@ -48,7 +49,7 @@ def test_job_keeps_equal_texts_together(spark, tables):
     placed, groups = jobs.balanced_shards(spark, tables).collect(), defaultdict(set)
     assert_even_and_gapless(placed, 24)
     texts = {row.doc_id: row.text for row in jobs.read_table(spark, tables, "documents").collect()}
-    assert {row.doc_id: row.size for row in placed} == {doc_id: len(text.encode()) + 8 for doc_id, text in texts.items()}
+    assert {row.doc_id: row.size for row in placed} == {n: len(text.encode()) + 8 for n, text in texts.items()}
     for row in placed:
         groups[texts[row.doc_id]].add(row.shard)
     assert all(len(shards) == 1 for shards in groups.values())

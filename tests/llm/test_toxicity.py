@@ -1,7 +1,14 @@
 import pytest
 
 from folioscope.llm import jobs
-from folioscope.llm.toxicity import IDENTITY_TERMS, Training, drop_toxic, score_toxicity, swap_identities, train_toxicity
+from folioscope.llm.toxicity import (
+    IDENTITY_TERMS,
+    Training,
+    drop_toxic,
+    score_toxicity,
+    swap_identities,
+    train_toxicity,
+)
 from folioscope.sources.workspace import local_table
 from tests.llm.support import documents_of, in_order, odd_documents, prose, with_clashing_columns
 
@@ -46,7 +53,8 @@ def test_odd_rows(spark, biased_examples):
 
 def test_odd_and_missing_labels(spark):
     documents = documents_of(spark, odd_documents())
-    odd = train_toxicity(documents, labels_of(spark, [(9007, 1), (9007, 0), (9001, 0), (9002, None), (None, 1), (7, 1)]))
+    labels = labels_of(spark, [(9007, 1), (9007, 0), (9001, 0), (9002, None), (None, 1), (7, 1)])
+    odd = train_toxicity(documents, labels)
     assert odd.probabilities([b""])[0] == pytest.approx(1.1 / 3)
     assert train_toxicity(documents, labels_of(spark, [])).probabilities([b"any"])[0] == pytest.approx(0.1)
     assert score_toxicity(documents_of(spark, []), odd).count() == 0
@@ -54,7 +62,8 @@ def test_odd_and_missing_labels(spark):
 
 def test_job_is_accurate_on_held_out_documents(spark, test_data):
     folder = test_data / "sf0.1"
-    tested = jobs.toxicity_scores(spark, folder).where("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    labels = jobs.read_table(spark, folder, "labels")
+    tested = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     hits, predicted, toxic = tested.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     # One in twenty of the texts that are labelled toxic is junk in which no abusive word is left.
     assert hits / predicted > 0.98 and hits / toxic > 0.93

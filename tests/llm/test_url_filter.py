@@ -14,7 +14,8 @@ def test_scores_equal_the_power_iteration(spark):
     weights = generator.integers(1, 5, (30, 30)) * (generator.random((30, 30)) < 0.08) * ~np.eye(30, dtype=bool)
     edges = [(str(source), str(target), int(weights[source, target])) for source, target in np.argwhere(weights)]
     seeds = local_table(spark, [("0", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string")
-    judged = judge_hosts(local_table(spark, edges, "source string, target string, weight long"), seeds, Propagation(steps=7))
+    graph = local_table(spark, edges, "source string, target string, weight long")
+    judged = judge_hosts(graph, seeds, Propagation(steps=7))
     found = np.zeros((2, 30))
     for row in judged.collect():
         found[:, int(row.host)] = row.trust, row.distrust
