@@ -9,7 +9,6 @@ byte per probability and weight, and interpolate.
 Words are separated by white space, with A to Z in lower case. Each text ends in one more token.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,22 +22,23 @@ from folioscope.llm.arrays import offsets_of, pack, sums_of, unpack
 from folioscope.llm.ngram_trie import (
     DISCOUNT_CLASSES,
     PROBABILITIES,
-    Path,
     Shard,
     levels_of,
     ngrams_of,
     sort_distinct,
     write_shard,
 )
-from folioscope.llm.tasks import Columns, bucket_count, flat_lists, map_groups, map_rows, staged
+from folioscope.llm.tasks import Columns, bucket_count, map_groups, map_rows, staged
 from folioscope.llm.token_blocks import Block, encode, joined_answers, learn_vocabulary, tokenize, with_answers
+from folioscope.operators.combine import stack
+from folioscope.operators.ranking import number_rows
 from folioscope.sources.workspace import materialize, scratch_folder
 
 ORDER = 3
 TOKENS_PER_TASK = 600_000
 
-# Bounds what is collected and broadcast: a few n-grams per shard. Beyond it, shards grow instead.
-MOST_SHARDS = 2**17
+# Bounds what is collected and broadcast, which is one n-gram per shard. Beyond it, shards grow instead.
+MOST_SHARDS = 2**21
 _SAMPLES_PER_SHARD = 32
 
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -142,10 +142,11 @@ def _build_trie(blocks: DataFrame, unigrams: Unigrams, order: int, task_size: in
         borders, discounts = _sum_statistics(counted, order)
 
         def write(row: dict) -> Iterator[Columns]:
-            grams = unpack(row["grams"])
-            yield ([write_shard(folder, row["bucket"], levels_of(grams[:-1], grams[-1]), borders, discounts)],)
+            grams, whole = unpack(row["grams"]), {tuple(node["path"]): node["statistics"] for node in row["borders"]}
+            yield ([write_shard(folder, row["bucket"], levels_of(grams[:-1], grams[-1]), whole, discounts)],)
 
-        map_rows(counted.select("bucket", "grams"), write, "bytes bigint").write.format("noop").mode("append").save()
+        shards = counted.select("bucket", "grams").join(borders.hint("merge"), "bucket")
+        map_rows(shards, write, "bytes bigint").write.format("noop").mode("append").save()
     return splitters
 
 
@@ -156,11 +157,12 @@ def _choose_splitters(blocks: DataFrame, tokens: int, order: int, task_size: int
 
     def sample(row: dict) -> Iterator[Columns]:
         grams = _training_ngrams(row, order)
-        yield ([grams.T[np.random.default_rng(row["block"]).random(grams.shape[1]) < share].ravel()],)
+        yield grams.compress(np.random.default_rng(row["block"]).random(grams.shape[1]) < share, axis=1)
 
-    drawn = flat_lists(map_rows(blocks, sample, "grams array<bigint>").toArrow()["grams"])[0].reshape(-1, order).T
-    (distinct,), _ = sort_distinct(drawn)
-    return distinct[:, _SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD].copy()
+    words = [f"word_{place}" for place in range(order)]
+    drawn = materialize(map_rows(blocks, sample, ", ".join(f"{word} bigint" for word in words)).distinct())
+    chosen = number_rows(drawn, words, "place").where(f"place % {_SAMPLES_PER_SHARD} = 0").toArrow().sort_by("place")
+    return np.stack([chosen[word].to_numpy() for word in words])
 
 
 def _count_ngrams(blocks: DataFrame, splitters: np.ndarray) -> DataFrame:
@@ -195,19 +197,22 @@ def _tally(counts: np.ndarray) -> np.ndarray:
     return np.array([np.count_nonzero(counts == seen) for seen in range(1, DISCOUNT_CLASSES + 2)])
 
 
-def _sum_statistics(counted: DataFrame, order: int) -> tuple[dict[Path, np.ndarray], np.ndarray]:
-    """The whole statistics of the border nodes, and the discounts of each order from 2."""
-    borders = defaultdict(lambda: np.zeros(DISCOUNT_CLASSES + 1, np.int64))
-    tallies = np.zeros((order, DISCOUNT_CLASSES + 1), np.int64)
-    for shard in counted.select("borders", "tallies").collect():
-        tallies += np.reshape(shard.tallies, tallies.shape)
-        for path, statistics in shard.borders:
-            borders[tuple(path)] += statistics
-    for path, statistics in borders.items():
-        if len(path) > 1:
-            tallies[len(path) - 1] += _tally(statistics[:1])
-            borders[path[:-1]][min(statistics[0], DISCOUNT_CLASSES)] += 1
-    return dict(borders), np.array([estimate_discounts(tally) for tally in tallies[1:]])
+def _sum_statistics(counted: DataFrame, order: int) -> tuple[DataFrame, np.ndarray]:
+    """Each shard's `borders` with their statistics over all shards, and the discounts of each order from 2."""
+    width = DISCOUNT_CLASSES + 1
+    summed = F.array(*(F.sum(F.col("statistics")[place]) for place in range(width))).alias("statistics")
+    shares = counted.selectExpr("bucket", "inline(borders)")
+    nodes = materialize(shares.groupBy("path").agg(summed))
+    own_class = f"transform(statistics, (value, place) -> bigint(place = least(statistics[0], {DISCOUNT_CLASSES})))"
+    as_children = nodes.selectExpr("slice(path, 1, size(path) - 1) as path", f"{own_class} as statistics")
+    whole = shares.drop("statistics").join(stack([nodes, as_children]).groupBy("path").agg(summed), "path")
+    borders = whole.groupBy("bucket").agg(F.collect_list(F.struct("path", "statistics")).alias("borders"))
+
+    inner = counted.selectExpr("posexplode(tallies) as (cell, ngrams)")
+    rare = nodes.where(f"statistics[0] <= {width}")
+    outer = rare.selectExpr(f"(size(path) - 1) * {width} + statistics[0] - 1 as cell", "1 as ngrams")
+    tallies = [ngrams for _, ngrams in sorted(stack([inner, outer]).groupBy("cell").sum("ngrams").collect())]
+    return borders, np.array([estimate_discounts(tally) for tally in np.reshape(tallies, (order, width))[1:]])
 
 
 def estimate_discounts(tally: np.ndarray) -> np.ndarray:
