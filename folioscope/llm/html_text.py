@@ -1,9 +1,9 @@
 """The main text of web pages, by text-to-tag ratios (Weninger and others, 2010).
 
 Lines of an article have much text for each tag. The ratios of a page's lines are smoothed with a Gaussian, so that a
-short line among long ones stays with them, and split by the threshold that best separates two clusters. The content
-region is then widened to the element that holds it, since an article may begin and end with short lines. Links, and
-what the markup itself declares to be a menu, advert or comment, count as having no text.
+short line among long ones stays with them, and split by the threshold that best separates two clusters. The element
+that holds most of the upper cluster gives the content region, since an article may begin and end with short lines.
+Links, and what the markup itself declares to be a menu, advert or comment, count as having no text.
 
 Pages are independent, so the job is a single pass without a shuffle.
 """
@@ -25,9 +25,14 @@ SMOOTHING_LINES = 1.0
 
 _CONTAINERS = frozenset("article body center div form main td".split())
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
-_REGION_SHARE = 0.8
 _MENU_LINK_SHARE = 0.6
 
+# A text that follows a headline is taken for the article unless another is so many times as long.
+_HEADLINE_BONUS = 5
+
+# The share of a region's content that makes a kind of element one of its regular parts.
+_REGULAR_SHARE = 0.25
+
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: those two, `text`, and `n_chars`, its number of code points.
@@ -54,10 +59,10 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     if not eligible.any():
         return ""
     ratios = np.array([max(len(line.text) - line.link_characters, 1) / max(line.tags, 1) for line in lines])
-    # The root keeps one huge paragraph from becoming a cluster of its own.
-    smoothed = smooth(np.sqrt(ratios * eligible), sigma)
-    is_content = eligible & (smoothed >= min(two_means_threshold(smoothed), smoothed[eligible].max()))
-    kept = eligible & _region(lines, blocks, is_content * lengths)
+    # The logarithm keeps one huge paragraph from becoming a cluster of its own.
+    smoothed = smooth(np.log1p(ratios * eligible), sigma)
+    content = lengths * (eligible & (smoothed >= min(two_means_threshold(smoothed), smoothed[eligible].max())))
+    kept = _region(lines, _container(lines, blocks, content), content, eligible)
     return "\n".join(lines[line].text for line in np.flatnonzero(kept))
 
 
@@ -104,29 +109,53 @@ def _eligible_lines(lines: list[Line], blocks: list[Block], lengths: np.ndarray)
     return next((eligible & scope for scope in (in_article, in_main) if (eligible & scope).any()), eligible)
 
 
-def _region(lines: list[Line], blocks: list[Block], content: np.ndarray) -> np.ndarray:
-    """The lines of the innermost container of nearly all content characters, and the headline before them."""
-    held, siblings = offsets_of(content), Counter((block.parent, block.tag, block.kind) for block in blocks)
-    container = blocks[0]
-    for block in blocks:
-        holds_content = held[block.end] - held[block.first] >= _REGION_SHARE * held[-1]
-        is_a_part = block.end - block.first < 2 or block.kind and siblings[block.parent, block.tag, block.kind] > 1
-        if holds_content and (block.tag in ("article", "main") or block.tag in _CONTAINERS and not is_a_part):
-            container = block
-            if block.tag == "article":
-                break
+def _container(lines: list[Line], blocks: list[Block], content: np.ndarray) -> Block:
+    """The element with the most content characters of its own, or an outer one that has content paragraphs too.
+
+    An element of one line, one of several alike, and anything within an article is only a part of its parent.
+    """
+    alike, wholes = Counter((block.parent, block.tag, block.kind) for block in blocks), {blocks[0]: blocks[0]}
+    for block in blocks[1:]:
+        is_a_part = block.end - block.first < 2 or block.kind and alike[block.parent, block.tag, block.kind] > 1
+        is_whole = block.tag in ("article", "main") or block.tag in _CONTAINERS and not is_a_part
+        wholes[block] = block if is_whole and wholes[block.parent].tag != "article" else wholes[block.parent]
+    weights, headed, with_paragraphs, follows_headline = Counter(), set(), set(), False
+    for line, characters in zip(lines, content.tolist(), strict=True):
+        weights[wholes[line.block]] += characters
+        if line.block.tag == "h1":
+            follows_headline = True
+        elif characters and line.block.tag not in HEADINGS:
+            if follows_headline:
+                headed.add(wholes[line.block])
+            if line.block.tag == "p":
+                with_paragraphs.add(line.block.parent)
+            follows_headline = False
+    container = max(weights, key=lambda whole: weights[whole] * (_HEADLINE_BONUS if whole in headed else 1))
+    while container.tag == "div" and container.parent in with_paragraphs and container.parent is not blocks[0]:
+        container = container.parent
+    return container
+
+
+def _region(lines: list[Line], container: Block, content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """The eligible lines of a container, without odd elements at its two ends, and the headline before them."""
     first, end = container.first, container.end
-    if container is blocks[0]:
-        first, end = np.flatnonzero(content)[[0, -1]] + (0, 1)
-        while first and _continues(lines[first - 1], lines[first]):
-            first -= 1
-        while end < len(lines) and _continues(lines[end], lines[end - 1]):
-            end += 1
+    if container.tag != "article":
+        kinds = {line: _wrapping(lines[line].block, container) for line in range(first, end) if eligible[line]}
+        weights = Counter()
+        for line, kind in kinds.items():
+            weights[kind] += content[line]
+        least = _REGULAR_SHARE * weights.total()
+        regular = [line for line, kind in kinds.items() if kind is None or weights[kind] >= least]
+        if content[regular].sum() >= least:
+            first, end = regular[0], regular[-1] + 1
     region = np.zeros(len(lines), bool)
     region[first:end] = True
     region[[line for line in range(end) if lines[line].block.tag == "h1"][-1:]] = True
-    return region
+    return region & eligible
 
 
-def _continues(line: Line, neighbour: Line) -> bool:
-    return line.block.tag in _PROSE and line.block.parent is neighbour.block.parent
+def _wrapping(block: Block, container: Block) -> tuple[str, str] | None:
+    """The tag and class of the box that sets a block apart within a container, if there is one."""
+    while block is not container and block.tag not in ("center", "div", "form"):
+        block = block.parent
+    return None if block is container else (block.tag, block.kind)

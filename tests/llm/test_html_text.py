@@ -24,9 +24,16 @@ COMMENT = f"<p>{prose(4, 300)}</p>"
         f"<div class=a><ul>{MENU}</ul></div><div class=b>Buy now</div><div class=c>{ARTICLE}</div><div>© Us</div>",
         f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<td><b>Buy</b> <i>now</i></table>",
         f"<div>Welcome</div><ul>{MENU}</ul>{ARTICLE}<ul>{MENU}</ul><div>© Us</div>",
+        f"<ul>{MENU}</ul><div>Buy now</div>{ARTICLE}<div>© Us</div>",
         f"<form><div class='page sidebar-left'><div id=text>{ARTICLE}</div></div><input></form>",
         f"<main><article>{ARTICLE}<div class=adSlot>Buy</div><section id=comments><article>{COMMENT}</section></main>",
         f"<div class=cookie-notice>{COMMENT}</div><div class=has-sidebar>{ARTICLE}<p hidden>x<script>'<p>y'</script>",
+        f"<div class=a><div class=b>{ARTICLE}</div><div class=c>{f'<div class=d><b>Reader</b>{COMMENT}</div>' * 2}",
+        f"<div class=a><div class=b>{prose(6, 20)}</div>{ARTICLE}<div class=c><p>{prose(7, 20)}</div></div>",
+        f"<div class=a>{'<br>'.join(LINES)}</div><div class=b><p>About us<p>{prose(6, 30)}</div>",
+        f"<div class=a>{''.join(f'<div class=b>{line}</div>' for line in LINES)}<div class=c>© Us</div></div>",
+        "<h1>{}</h1><div><div class=a><p>{}<h2>{}</h2></div><div class=a><p>{}<p>{}<p>{}<p>{}</div>".format(*LINES),
+        "<div><h1>{}</h1><p>{}<div><h2>{}</h2><p>{}<p>{}<p>{}</div><p>{}</div>".format(*LINES),
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
