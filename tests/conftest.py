@@ -18,7 +18,7 @@ ALWAYS_FILLED = {
     "cache_changes": {"change_id", "cache_key", "command", "member", "changed_at"},
     "score_bands": {"band_id", "card", "factor", "op", "points"},
     "campaigns": {"task_id", "algorithm_id"},
-    "algorithms": set(SCHEMAS["algorithms"].names) - {"factors"},
+    "algorithms": set(SCHEMAS["algorithms"].names),
     "campaign_deliveries": {"delivery_id", "task_id"},
     "campaign_responses": {"delivery_id"},
 }
@@ -65,6 +65,9 @@ def dirty_tables(test_data, tmp_path_factory) -> str:
         if name == "campaign_deliveries":
             # Rows with the same id have to stay copies of each other.
             table = table.take(np.unique(table["delivery_id"], return_index=True)[1])
+        elif name == "campaigns":
+            # Several of each, so that some of every kind stay due.
+            table = pa.concat_tables([table] * 3).set_column(0, "task_id", pa.array(range(3 * table.num_rows)))
         size = table.num_rows
         for index, column in enumerate(table.column_names):
             if column not in ALWAYS_FILLED.get(name, ()):
