@@ -1,6 +1,6 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation.
 
-Linked documents start in hashed shards. In each round, every one of them wishes for the shard that holds most of its
+Linked documents start in hashed shards. In each sweep, every one of them wishes for the shard that holds most of its
 neighbours, and the wishes with the highest gains are granted within quotas (Ugander and Backstrom, 2013): between two
 shards, as many as move the other way, plus a share of the room that the target has left. Documents without links go
 last and fill every shard to its exact size.
@@ -19,11 +19,11 @@ from folioscope.operators.combine import stack
 from folioscope.operators.ranking import rank_in_groups
 from folioscope.sources.workspace import materialize, scratch_scope
 
-MOST_ROUNDS = 6
+MOST_SWEEPS = 6
 
 
 def assign_shards(
-    documents: DataFrame, shards: int, links: DataFrame | None = None, rounds: int = MOST_ROUNDS
+    documents: DataFrame, shards: int, links: DataFrame | None = None, sweeps: int = MOST_SWEEPS
 ) -> DataFrame:
     """For each row: `doc_id`, `text_bytes`, `text_crc32`, its `shard` and its `slot` there, both from 0 without gaps.
 
@@ -47,13 +47,13 @@ def assign_shards(
 
         linked = _numbered(materialize(edges.groupBy("node").agg(F.expr("count(*) as degree"))), ["node"], "turn")
         placed = materialize(linked.selectExpr("node", "degree", f"int(turn % {shards}) as shard"))
-        idle_rounds = 0
-        for round_no in range(rounds):
+        idle_sweeps = 0
+        for sweep in range(sweeps):
             wishes = materialize(_wishes(edges, placed))
-            if idle_rounds == 2 or wishes.isEmpty():
+            if idle_sweeps == 2 or wishes.isEmpty():
                 break
-            moves = _grant(_without_conflicts(wishes, edges, round_no), _room(placed, capacities))
-            idle_rounds = idle_rounds + 1 if moves is None else 0
+            moves = _grant(_without_conflicts(wishes, edges, sweep), _room(placed, capacities))
+            idle_sweeps = idle_sweeps + 1 if moves is None else 0
             if moves is not None:
                 moved = placed.join(moves, "node", "left")
                 placed = materialize(moved.selectExpr("node", "degree", "coalesce(target, shard) as shard"))
@@ -97,13 +97,13 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def _without_conflicts(wishes: DataFrame, edges: DataFrame, round_no: int) -> DataFrame:
+def _without_conflicts(wishes: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
     """Of two neighbours, only one may move if the other is heading for its shard; else they would chase each other.
 
-    Nodes of low degree go first in even rounds, so that a group gathers around its hub. In odd rounds the hubs do,
+    Nodes of low degree go first in even sweeps, so that a group gathers around its hub. In odd sweeps the hubs do,
     and can leave a shard that is full.
     """
-    ranked = wishes.withColumn("precedence", F.struct(F.col("degree") * (1 if round_no % 2 else -1), "node"))
+    ranked = wishes.withColumn("precedence", F.struct(F.col("degree") * (1 if sweep % 2 else -1), "node"))
     theirs = ranked.select(F.col("node").alias("neighbour"), F.struct("shard", "target", "precedence").alias("other"))
     meetings = edges.join(ranked, "node").join(theirs, "neighbour")
     yielding = meetings.where("(target = other.shard or shard = other.target) and precedence < other.precedence")

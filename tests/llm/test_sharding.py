@@ -31,8 +31,8 @@ def test_propagation_cuts_fewer_links_even_when_every_shard_is_full(spark):
     links = local_table(spark, [*pairs, (None, 1), (1, 999)], "doc_id long, other_id long")
     documents = documents_of(spark, [(n, f"own {n}") for n in range(400)])
 
-    def cut_links(rounds):
-        placed = assign_shards(documents, 4, links, rounds).collect()
+    def cut_links(sweeps):
+        placed = assign_shards(documents, 4, links, sweeps).collect()
         assert_even_and_gapless(placed, 4)
         shards = {row.doc_id: row.shard for row in placed}
         return sum(shards[one] != shards[other] for one, other in pairs)
