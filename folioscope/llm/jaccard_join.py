@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioscope.llm.arrays import offsets_of
 from folioscope.llm.components import connected_components
 from folioscope.llm.documents import NO_ID, ROW_KEY, doc_id, keyed_rows, row_key, utf8
-from folioscope.llm.parity_sketch import band_signatures, merge_classes, shingle_sets
+from folioscope.llm.parity_sketch import band_sketches, merge_classes, shingle_sets
 from folioscope.llm.repeats import repeated_records
 from folioscope.llm.tasks import Columns, flat_lists, list_column, map_batches, map_groups, staged
 from folioscope.llm.words import Words
@@ -78,50 +79,57 @@ def _classes(documents: DataFrame, width: int, threshold: Fraction, tile_size: i
     texts = documents.select(doc_id(), *row_key(documents), utf8("text").alias("data"))
     texts = texts.withColumn("checksum", F.crc32("data"))
     with staged(documents.sparkSession) as keep:
-        rows = materialize(_count_shingles(texts, width))
-        originals = materialize(rows.where("n_shingles > 0").groupBy(*_TEXT).agg(F.min("id").alias("id")))
-        shared = materialize(_shared_signatures(texts, width, threshold, rows.agg(F.sum("n_shingles")).first()[0] or 0))
-        prefixes = materialize(_rarest_signatures(shared).join(originals, _TEXT).drop("checksum"))
+        rows = materialize(_measure(texts, width, threshold))
+        originals = rows.where("n_shingles > 0").groupBy(*_TEXT, "sketches", "needs").agg(F.min("id").alias("id"))
+        originals = materialize(originals)
+        shared = _shared_signatures(texts, width, threshold, rows.agg(F.sum("n_shingles")).first()[0] or 0)
+        prefixes = materialize(_rarest_signatures(shared, originals))
         candidates = materialize(_with_shingles(texts, prefixes, width))
         nodes = candidates.select("node", "id", *_TEXT).join(_link(candidates, threshold, tile_size), "node", "left")
         nodes = materialize(nodes.withColumn("root", F.coalesce("root", "node")))
         firsts = nodes.groupBy("root").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
-        joined = rows.join(originals.withColumnRenamed("id", "original"), _TEXT, "left")
-        joined = materialize(joined).join(materialize(nodes.join(firsts, "root").select(*_TEXT, "first")), _TEXT, "left")
-        first = F.coalesce("first", F.struct(F.coalesce("original", "id").alias("id"), "digest"))
-        return keep(joined.select("doc_id", *ROW_KEY, "n_shingles", first.alias("first")))
+        first = F.coalesce("first", F.struct(*ROW_KEY)).alias("first")
+        of_texts = originals.join(nodes.join(firsts, "root").drop("id"), _TEXT, "left").select(*_TEXT, first)
+        return keep(rows.join(materialize(of_texts), _TEXT, "left").select("doc_id", *ROW_KEY, "n_shingles", first))
 
 
-def _count_shingles(texts: DataFrame, width: int) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
+def _measure(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each row's number of shingles, the names of its `sketches`, and how many signatures each `needs` to share."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
         sets = shingle_sets(batch["data"].to_pylist(), width)
-        yield *(batch[name] for name in ["doc_id", "id", *_TEXT]), sets.counts()
+        bands, needs, _, _ = zip(*band_sketches(sets, threshold), strict=True)
+        names, needs = (np.stack(bands) ^ batch["digest"].to_numpy()).T, np.stack(needs).T
+        offsets = offsets_of((needs > 0).sum(axis=1))
+        lists = (list_column(values[needs > 0], offsets) for values in (names, needs))
+        yield *(batch[name] for name in ["doc_id", "id", *_TEXT]), sets.counts(), *lists
 
-    return map_batches(texts, count, "doc_id bigint, id bigint, digest bigint, checksum bigint, n_shingles bigint")
+    keys = "doc_id bigint, id bigint, digest bigint, checksum bigint"
+    return map_batches(texts, measure, f"{keys}, n_shingles bigint, sketches array<bigint>, needs array<bigint>")
 
 
 def _shared_signatures(texts: DataFrame, width: int, threshold: Fraction, shingles: int) -> DataFrame:
-    """For each text and band in which it can have a partner, the signatures that some other text has as well."""
+    """For each `sketch`, the `signatures` that another text has as well."""
 
     def sketch(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        keys, distinct = np.unique([batch[name].to_numpy() for name in _TEXT], axis=1, return_index=True)
-        sets = shingle_sets(batch["data"].take(distinct).to_pylist(), width)
-        parts = band_signatures(sets, threshold)
-        yield np.hstack([np.vstack([signatures, keys[:, owners], *rest]) for signatures, owners, *rest in parts])
+        (digests, _), distinct = np.unique([batch[name].to_numpy() for name in _TEXT], axis=1, return_index=True)
+        parts = band_sketches(shingle_sets(batch["data"].take(distinct).to_pylist(), width), threshold)
+        yield np.hstack([[part.signatures, (part.bands ^ digests)[part.owners]] for part in parts])
 
     in_order = texts.select(*_TEXT, "data").sortWithinPartitions(*_TEXT)
-    records = repeated_records(in_order, sketch, ["signature", *_TEXT, "band", "needed"], shingles * 2 // 3, "digest")
-    lists = records.groupBy(*_TEXT, "band", "needed").agg(F.collect_set("signature").alias("signatures"))
-    return lists.where("size(signatures) >= needed")
+    records = repeated_records(in_order, sketch, ["signature", "sketch"], shingles * 2 // 3, owner="sketch")
+    return records.groupBy("sketch").agg(F.collect_set("signature").alias("signatures"))
 
 
-def _rarest_signatures(shared: DataFrame) -> DataFrame:
+def _rarest_signatures(shared: DataFrame, originals: DataFrame) -> DataFrame:
     """Two texts that share `needed` signatures still share one when each leaves out its `needed - 1` commonest."""
-    records = shared.select(*_TEXT, "band", "needed", F.explode("signatures").alias("signature"))
+    sketches = originals.selectExpr(*ROW_KEY, "inline(arrays_zip(sketches, needs)) as (sketch, needed)")
+    possible = materialize(sketches.join(shared, "sketch").where("size(signatures) >= needed"))
+    records = possible.select(*ROW_KEY, "sketch", "needed", F.explode("signatures").alias("signature"))
     counts = materialize(records.groupBy("signature").count().where("count > 1"))
-    commonest_first = Window.partitionBy(*_TEXT, "band").orderBy(F.desc("count"), "signature")
-    ranked = records.join(counts, "signature").repartition(*_TEXT).withColumn("place", F.row_number().over(commonest_first))
-    return ranked.where("place >= needed").groupBy(*_TEXT).agg(F.collect_list("signature").alias("signatures"))
+    place = F.row_number().over(Window.partitionBy(*ROW_KEY, "sketch").orderBy(F.desc("count"), "signature"))
+    ranked = records.join(counts, "signature").repartition(*ROW_KEY).withColumn("place", place)
+    return ranked.where("place >= needed").groupBy(*ROW_KEY).agg(F.collect_list("signature").alias("signatures"))
 
 
 def _with_shingles(texts: DataFrame, prefixes: DataFrame, width: int) -> DataFrame:

@@ -8,6 +8,7 @@ cells, whose Hamming distance discards most pairs before their sets are compared
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
@@ -32,8 +33,20 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> Words:
     return Words(hashes[distinct], offsets_of(sums_of(distinct, shingles.offsets)))
 
 
-def band_signatures(sets: Words, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
-    """The filled cells of the sets' sketches, as arrays of signature, set, band, and cells that a partner must share.
+class Sketches(NamedTuple):
+    """One sketch of each set: its band, and the signatures that a partner there must share, 0 if it can have none.
+
+    The `signatures` are the filled cells of all the sketches, and `owners` the sets that they belong to.
+    """
+
+    bands: np.ndarray
+    needed: np.ndarray
+    signatures: np.ndarray
+    owners: np.ndarray
+
+
+def band_sketches(sets: Words, threshold: Fraction) -> Iterator[Sketches]:
+    """The sketches of the sets for their own size bands, then for the next lower ones, and so on.
 
     Band `b` holds the sizes above 2**(b - 1) up to 2**b. A pair meets in the band of its smaller set, so a set is
     also sketched for the lower bands in which it can have a partner. A partner changes at most `slack` cells, and by
@@ -55,7 +68,7 @@ def band_signatures(sets: Words, threshold: Fraction) -> Iterator[tuple[np.ndarr
         sparse = np.flatnonzero(takes_part & (needed < 1))
         contents, texts = np.append(contents, np.zeros(len(sparse), np.uint64)), np.append(texts, sparse)
         signatures = mix(contents + bands[texts].astype(np.uint64) * GOLDEN).view(np.int64)
-        yield signatures, texts, bands[texts], np.maximum(needed, 1)[texts]
+        yield Sketches(bands, np.maximum(needed, 1) * takes_part, signatures, texts)
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:

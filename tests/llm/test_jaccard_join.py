@@ -11,7 +11,7 @@ from folioscope.llm import jobs
 from folioscope.llm.arrays import mix, offsets_of
 from folioscope.llm.components import connected_components
 from folioscope.llm.jaccard_join import THRESHOLD, drop_near_duplicates, near_duplicate_classes
-from folioscope.llm.parity_sketch import band_signatures, bit_sketches
+from folioscope.llm.parity_sketch import band_sketches, bit_sketches
 from folioscope.llm.words import Words
 from tests.llm.support import documents_of, in_order, odd_documents, prose, words_of
 
@@ -55,10 +55,12 @@ def test_sets_at_the_threshold_share_the_needed_signatures(common, split, crowd_
     values = np.arange(1, common + common // 4 + 1, dtype=np.uint64)
     values = mix(values) >> 20 if crowd_one_cell else mix(values)
     only_first = int(split * (common // 4))
-    parts = list(band_signatures(as_words(values[: common + only_first], values[only_first:]), THRESHOLD))
-    signatures, owners, bands, needed = (np.concatenate(column) for column in zip(*parts, strict=True))
-    shared = np.isin(signatures, signatures[owners == 0]) & (owners == 1)
-    assert any((shared & (bands == band)).sum() >= needed[bands == band].max() for band in set(bands))
+    parts = list(band_sketches(as_words(values[: common + only_first], values[only_first:]), THRESHOLD))
+    one, other = (
+        {part.bands[at]: (set(part.signatures[part.owners == at]), part.needed[at]) for part in parts if part.needed[at]}
+        for at in (0, 1)
+    )
+    assert any(len(one[band][0] & other[band][0]) >= max(one[band][1], other[band][1]) for band in one.keys() & other)
 
 
 def test_threshold_bands_chains_and_odd_rows(spark):
