@@ -141,7 +141,8 @@ def _with_shingles(texts: DataFrame, prefixes: DataFrame, width: int) -> DataFra
         yield *passed_on, list_column(sets.hashes.view(np.int64), sets.offsets), sets.counts() + _TEXT_WEIGHT
 
     chosen = texts.drop("doc_id").join(prefixes, ROW_KEY).dropDuplicates(ROW_KEY)
-    schema = "id bigint, digest bigint, checksum bigint, signatures array<bigint>, shingles array<bigint>, weight bigint"
+    lists = "signatures array<bigint>, shingles array<bigint>"
+    schema = f"id bigint, digest bigint, checksum bigint, {lists}, weight bigint"
     return map_batches(chosen, shingle, schema).withColumn("node", F.monotonically_increasing_id())
 
 
@@ -157,10 +158,11 @@ def _link(candidates: DataFrame, threshold: Fraction, tile_size: int) -> DataFra
     roots = connected_components(_verify(dealt, candidates, threshold))
 
     labelled = materialize(nodes.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")))
-    unsettled = _unsettled_postings(labelled.join(candidates.select("node", "signatures"), "node"))
+    unsettled = _unsettled_signatures(labelled.join(candidates.select("node", "signatures"), "node"))
+    unsettled = materialize(labelled.select("node", "weight", "leader", "label").join(unsettled, "node"))
     if unsettled.isEmpty():
         return roots
-    merges = _verify(_remaining_tiles(labelled, unsettled, tile_size), candidates, threshold)
+    merges = _verify(_remaining_tiles(unsettled, tile_size), candidates, threshold)
     return connected_components(stack([roots, merges]))
 
 
@@ -174,34 +176,35 @@ def _part(group: str, deal: int) -> Column:
     return F.xxhash64(group, F.when(F.col("parts") > 1, F.expr(f"array({deal}, pmod(xxhash64(node, {deal}), parts))")))
 
 
-def _unsettled_postings(nodes: DataFrame) -> DataFrame:
-    """The holders of the signatures that span several tiles and classes, and whether each is outside the largest."""
+def _unsettled_signatures(nodes: DataFrame) -> DataFrame:
+    """Each node's signatures that span several tiles and classes, and whether it is outside their largest class."""
     postings = nodes.selectExpr("node", "label", "tiles[0] as tile", "explode(signatures) as signature")
-    classes = postings.groupBy("signature", "label").agg(*map(F.expr, ["count(*) n", "min(tile) low", "max(tile) high"]))
+    classes = postings.groupBy("signature", "label").agg(
+        F.expr("count(*) as holders"), F.expr("min(tile) as low"), F.expr("max(tile) as high")
+    )
     spread = classes.groupBy("signature").agg(
-        F.expr("count(*) > 1 and min(low) < max(high) as unsettled"), F.expr("max_by(label, n) as largest")
+        F.expr("count(*) > 1 and min(low) < max(high) as unsettled"), F.expr("max_by(label, holders) as largest")
     )
     joined = postings.join(materialize(spread.where("unsettled")), "signature")
-    return materialize(joined.selectExpr("signature", "node", "label != largest as is_outside"))
+    return joined.groupBy("node").agg(F.expr("collect_list(struct(signature, label != largest as is_outside)) as held"))
 
 
-def _remaining_tiles(nodes: DataFrame, postings: DataFrame, tile_size: int) -> DataFrame:
+def _remaining_tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
     """Deal the unsettled nodes into chunks, and make a tile of every two chunks that may hold a missing link.
 
     A large class has chunks of its own, which need not meet each other.
     """
-    nodes = nodes.select("node", "weight", "leader", "label").join(postings, "node", "left_semi")
-    groups = _with_parts(nodes, "label", tile_size // 2).selectExpr(
-        "node", "weight", "label", "xxhash64(parts > 1, if(parts > 1, label, leader)) as crowd"
+    crowds = _with_parts(nodes, "label", tile_size // 2).selectExpr(
+        "node", "weight", "label", "held", "xxhash64(parts > 1, if(parts > 1, label, leader)) as crowd"
     )
-    chunks = _with_parts(materialize(groups), "crowd", tile_size // 2)
-    chunks = materialize(chunks.select("node", "label", _part("crowd", 3).alias("chunk")))
-    holders = postings.join(chunks, "node").groupBy("signature", "chunk").agg(F.expr("any(is_outside) as is_outside"))
-    holders = materialize(holders)
+    chunks = _with_parts(materialize(crowds), "crowd", tile_size // 2)
+    chunks = materialize(chunks.select("node", "label", "held", _part("crowd", 3).alias("chunk")))
+    holders = chunks.groupBy("chunk").agg(F.expr("array_distinct(flatten(collect_list(held))) as held"))
+    holders = materialize(holders.selectExpr("chunk", "inline(held)"))
     meetings = holders.where("is_outside").join(holders.selectExpr("signature", "chunk as other"), "signature")
     tiles = meetings.selectExpr("least(chunk, other) as low", "greatest(chunk, other) as high").distinct()
-    sides = tiles.selectExpr("low", "high", "explode(array_distinct(array(low, high))) as chunk")
-    return chunks.join(sides, "chunk").selectExpr("node", "label", "xxhash64(low, high) as tile", "chunk = low as is_row")
+    sides = tiles.selectExpr("xxhash64(low, high) as tile", "low", "explode(array_distinct(array(low, high))) as chunk")
+    return chunks.join(sides, "chunk").selectExpr("node", "label", "tile", "chunk = low as is_row")
 
 
 def _verify(dealt: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:

@@ -57,7 +57,7 @@ def test_sets_at_the_threshold_share_the_needed_signatures(common, split, crowd_
     only_first = int(split * (common // 4))
     parts = list(band_sketches(as_words(values[: common + only_first], values[only_first:]), THRESHOLD))
     one, other = (
-        {part.bands[at]: (set(part.signatures[part.owners == at]), part.needed[at]) for part in parts if part.needed[at]}
+        {bands[at]: (set(cells[owners == at]), needed[at]) for bands, needed, cells, owners in parts if needed[at]}
         for at in (0, 1)
     )
     assert any(len(one[band][0] & other[band][0]) >= max(one[band][1], other[band][1]) for band in one.keys() & other)
