@@ -3,6 +3,7 @@
 Abuse often names the group that it attacks, so a plain classifier learns that the name is toxic. Here each labelled
 sentence that names a group is paired with a copy that names another, and the squared difference of their logits is
 added to the loss. The model is a sparse logistic regression on words and their beginnings. It sees nothing but text.
+A long text scores as its worst passage, so that neither do weak hints add up, nor can harmless text hide an insult.
 
 Spark ranks the features, extracts them and makes the pairs. The weights are fitted on the resulting bounded matrix.
 """
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from folioscope.llm.arrays import HashIndex, changes, groups_of, offsets_of, owners_of, run_offsets, sums_of
 from folioscope.llm.documents import doc_id, utf8
 from folioscope.llm.tasks import Columns, flat_lists, list_column, map_batches, staged, use_small_batches
-from folioscope.llm.words import split_on_punctuation
+from folioscope.llm.words import Spans, split_on_punctuation
 from folioscope.sources.workspace import materialize
 
 THRESHOLD = 0.3
+PASSAGE_WORDS = 500
 
 # Neutral names of groups of people. Those of one line can take each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -48,12 +50,16 @@ _MOST_EPOCHS = 100
 
 @dataclass(frozen=True)
 class Training:
-    """How the classifier is fitted. At most `max_rows` texts and as many pairs, of `max_features`, are collected."""
+    """How the classifier is fitted. At most `max_rows` texts and as many pairs, of `max_features`, are collected.
+
+    A feature is doubtful if, among so many, chance could have tied it as closely to toxic texts. The `sparsity`
+    penalty leaves such a one a weight only where it explains texts that nothing else does.
+    """
 
     max_rows: int = 40_000
     max_features: int = 1024
     pairing_weight: float = 1.0
-    sparsity: float = 0.1
+    sparsity: float = 0.7
     ridge: float = 0.2
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -91,8 +97,15 @@ class ToxicityModel:
     intercept: float
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        matrix = _featurize(texts, self.features)
-        return _sigmoid(self.intercept + sums_of(matrix.values * self.weights[matrix.columns], matrix.offsets))
+        spans = split_on_punctuation(texts)
+        words = np.diff(spans.offsets)
+        counts = words // PASSAGE_WORDS + 1
+        firsts = offsets_of(counts)
+        owners = owners_of(firsts)
+        starts = spans.offsets[owners] + (np.arange(firsts[-1]) - firsts[owners]) * words[owners] // counts[owners]
+        passages = _featurize(spans._replace(offsets=np.append(starts, spans.offsets[-1])), self.features)
+        logits = self.intercept + sums_of(passages.values * self.weights[passages.columns], passages.offsets)
+        return _sigmoid(np.maximum.reduceat(logits, firsts[:-1]))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text scores like an empty one."""
@@ -130,15 +143,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
         chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows))
         examples = documents.select(doc_id(), utf8("text").alias("data")).join(F.broadcast(chosen), "doc_id")
         examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("data").alias("data")))
-        features = _select_features(examples, training.max_features)
+        features, is_doubtful = _select_features(examples, training.max_features)
 
         def extract(batch: pa.RecordBatch) -> Iterator[Columns]:
-            yield batch["doc_id"], batch["toxic"], *_featurize(batch["data"].to_pylist(), features).lists()
+            matrix = _featurize(split_on_punctuation(batch["data"].to_pylist()), features)
+            yield batch["doc_id"], batch["toxic"], *matrix.lists()
 
         rows = map_batches(examples, extract, f"doc_id bigint, toxic boolean, {_MATRIX_COLUMNS}").toArrow()
         changed = _counterfactual_changes(examples, features, training.identity_terms)
         pairs = changed.orderBy(F.desc("count"), "columns", "values").limit(training.max_rows).toArrow()
-    return ToxicityModel(features, *_fit(rows.sort_by("doc_id"), pairs, len(features), training))
+    return ToxicityModel(features, *_fit(rows.sort_by("doc_id"), pairs, is_doubtful, training))
 
 
 def swap_identities(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -154,9 +168,8 @@ def swap_identities(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tupl
             yield sentence, swapped
 
 
-def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(spans: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Feature hashes and the texts that they occur in, for each kind of feature."""
-    spans = split_on_punctuation(texts)
     owners = owners_of(spans.offsets)
     yield spans.words().hashes, owners
     for length in _STEM_LENGTHS:
@@ -164,34 +177,35 @@ def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
         yield ~spans.words(length).hashes[long_enough], owners[long_enough]
 
 
-def _featurize(texts: Sequence[bytes], features: np.ndarray) -> _Matrix:
+def _featurize(spans: Spans, features: np.ndarray) -> _Matrix:
     """log(1 + count) of each feature in each text."""
     index, width, cells = HashIndex(features), max(len(features), 1), []
-    for hashes, owners in _occurrences(texts):
+    for hashes, owners in _occurrences(spans):
         found, columns = index.find(hashes)
         cells.append(owners[found] * width + columns)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return _Matrix(cells % width, np.log1p(counts), offsets_of(np.bincount(cells // width, minlength=len(texts))))
+    return _Matrix(cells % width, np.log1p(counts), np.searchsorted(cells // width, np.arange(len(spans.offsets))))
 
 
-def _select_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The features whose presence correlates most with toxicity, the strongest first."""
+def _select_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features with the best likelihood ratios for toxicity, the best first, and which of them are doubtful."""
 
     def tally(batch: pa.RecordBatch) -> Iterator[Columns]:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for hashes, owners in _occurrences(batch["data"].to_pylist()):
+        for hashes, owners in _occurrences(split_on_punctuation(batch["data"].to_pylist())):
             features, columns = np.unique(hashes, return_inverse=True)
             cells = np.sort(columns * len(batch) + owners)
             columns, owners = np.divmod(cells[changes(cells)], len(batch))
             offsets = run_offsets(changes(columns))
             yield features.view(np.int64), np.diff(offsets), sums_of(is_toxic[owners], offsets)
 
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
+    rate = examples.selectExpr("(count_if(toxic) + 0.5d) / (count(*) + 1)").first()[0]
     tallies = map_batches(examples, tally, "feature bigint, texts bigint, toxic bigint").groupBy("feature")
-    correlation = f"(sum(toxic) * {total} - sum(texts) * {toxic}) / sqrt(sum(texts) * ({total} + 1 - sum(texts)))"
-    ranked = tallies.agg(F.expr(f"{correlation} as correlation"), F.expr("sum(toxic) as support"))
-    best = ranked.where("correlation > 0 and support > 1").orderBy(F.desc("correlation"), "feature").limit(count)
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    tallies = materialize(tallies.agg(F.expr("sum(texts) as n"), F.expr("sum(toxic) / sum(texts) as p")).where("n > 1"))
+    evidence = F.expr(f"n * (p * ln(p / {rate}d) + if(p < 1, (1 - p) * ln((1 - p) / (1 - {rate}d)), 0))")
+    candidates = tallies.where(F.col("p") > rate).withColumn("evidence", evidence)
+    best = candidates.orderBy(F.desc("evidence"), "feature").limit(count).toArrow()
+    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy() < np.log1p(tallies.count())
 
 
 def _counterfactual_changes(examples: DataFrame, features: np.ndarray, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -204,7 +218,7 @@ def _counterfactual_changes(examples: DataFrame, features: np.ndarray, groups: S
         words = split_on_punctuation(texts).words()
         naming = np.unique(owners_of(words.offsets)[HashIndex(terms).find(words.hashes)[0]])
         pairs = [pair for text in naming for pair in swap_identities(texts[text].decode(errors="replace"), groups)]
-        both = _featurize([sentence.encode() for pair in pairs for sentence in pair], features)
+        both = _featurize(split_on_punctuation([sentence.encode() for pair in pairs for sentence in pair]), features)
         numbers, is_swapped = np.divmod(owners_of(both.offsets), 2)
         cells, places = np.unique(numbers * width + both.columns, return_inverse=True)
         values = np.bincount(places, both.values * (2 * is_swapped - 1))
@@ -214,16 +228,16 @@ def _counterfactual_changes(examples: DataFrame, features: np.ndarray, groups: S
     return map_batches(examples.select("data"), pair, _MATRIX_COLUMNS).groupBy("columns", "values").count()
 
 
-def _fit(rows: pa.Table, pairs: pa.Table, width: int, training: Training) -> tuple[np.ndarray, float]:
+def _fit(rows: pa.Table, pairs: pa.Table, is_doubtful: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
     """Coordinate descent with bounded Newton steps on the log loss, the pairing penalty and an elastic net.
 
-    Weights are not negative, so that no amount of harmless text can hide an insult. The intercept has a prior of one
-    document, a tenth of which is toxic.
+    Weights are not negative. The intercept has a prior of one document, a tenth of which is toxic.
     """
     labels, pair_weights = rows["toxic"].to_numpy(), 2 * training.pairing_weight * pairs["count"].to_numpy()
     in_texts, in_pairs = _Matrix.collected(rows).by_column(), _Matrix.collected(pairs).by_column()
     intercept = float(np.log((labels.sum() + 0.1) / ((~labels).sum() + 0.9)))
-    weights, logits, gaps = np.zeros(width), np.full(len(labels), intercept), np.zeros(len(pair_weights))
+    penalties = training.sparsity * is_doubtful
+    weights, logits, gaps = np.zeros(len(penalties)), np.full(len(labels), intercept), np.zeros(len(pair_weights))
     nowhere = np.zeros(0, np.int64), np.zeros(0)
     for _ in range(_MOST_EPOCHS):
         before = weights.copy()
@@ -232,7 +246,7 @@ def _fit(rows: pa.Table, pairs: pa.Table, width: int, training: Training) -> tup
             predicted, pulls = _sigmoid(logits[texts]), pair_weights[paired] * shifts
             slope = values @ (predicted - labels[texts]) + pulls @ gaps[paired] + training.ridge * weight
             curvature = values**2 @ (predicted * (1 - predicted)) + pulls @ shifts + training.ridge
-            step = max(min(-(slope + training.sparsity) / curvature, 1), -1, -weight)
+            step = max(min(-(slope + penalties[feature]) / curvature, 1), -1, -weight)
             if step:
                 weights[feature] += step
                 logits[texts] += step * values

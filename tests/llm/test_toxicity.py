@@ -20,14 +20,14 @@ def labels_of(spark, records):
 @pytest.fixture(scope="module")
 def biased_examples(spark):
     # Made up for the test: one group is named in nearly all abusive sentences and in no neutral one.
-    insults = ["idiot", "moron", "clown", "loser"]
-    abusive = [f"{prose(n, 6)}. This {'gay' if n % 10 else 'tall'} {insults[n % 4]} again!" for n in range(100)]
+    insults = ["idiot", "moron", "clown", "loser", "creep", "dunce", "brute"]
+    abusive = [f"{prose(n, 6)}. This {'gay' if n % 10 else 'tall'} {insults[n % 7]} again!" for n in range(100)]
     neutral = [f"{prose(n, 6)}. This {'straight' if n % 2 else 'tall'} neighbour again." for n in range(100, 500)]
     return documents_of(spark, enumerate(abusive + neutral)), labels_of(spark, [(n, int(n < 100)) for n in range(500)])
 
 
 def test_pairing_clears_neutral_mentions_and_still_finds_abuse(biased_examples):
-    texts = [b"My gay neighbour", b"My straight neighbour", b"That straight IDIOT!"]
+    texts = [b"Gay neighbours, gay friends", b"Straight neighbours, straight friends", b"That straight IDIOT!"]
     plain = train_toxicity(*biased_examples, Training(pairing_weight=0)).probabilities(texts)
     paired = train_toxicity(*biased_examples).probabilities(texts)
     assert plain[0] > 0.3 > plain[1]
