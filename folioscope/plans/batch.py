@@ -116,7 +116,8 @@ class WeeklyExposureJob(BatchJob):
         return self._as_known(table).read_snapshot(as_of)
 
     def count(self, table: DatedTable, as_of: date) -> int:
-        return super().count(table, as_of) if incremental.is_past(table, as_of) else table.read().count()
+        weeks = self.read(table, as_of) if incremental.is_past(table, as_of) else table.read()
+        return weeks.where(F.col("end_time") <= period_bounds(as_of, "week")[1]).count()
 
     @staticmethod
     def _as_known(table: DatedTable) -> DatedTable:
@@ -294,6 +295,7 @@ class Batch:
         for name in self.jobs.keys() - finished:
             self._record(JobStatus(name, "waiting"))
         tables: dict[str, Future[DataFrame | None]] = {}
+        # The results that jobs share are kept, from any thread, until the outer scope ends.
         with scratch_scope(self.spark), scratch_scope(self.spark) as keep, ThreadPoolExecutor(concurrency) as pool:
             run = _Run(finished, redo, keep)
             for name in self._order:

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for. The jobs also run on any other session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,13 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without its native library, Hadoop starts a process for each local file that it writes.
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 # Further settings for one machine, where fixed costs outweigh the data.
 LOCAL_CONF = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m {_CHEAP_PROCESSES}",
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
