@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from folioscope.llm.arrays import changes, groups_of, mix, run_offsets
+from folioscope.llm.arrays import changes, groups_of, mix, run_offsets, sums_of
 from folioscope.llm.tasks import Columns, bucket_count, map_batches, map_groups
 
 RECORDS_PER_BUCKET = 500_000
@@ -27,8 +27,8 @@ def repeated_records(
     """The records whose key occurs at least twice, as rows.
 
     `records_of` yields matrices of 64-bit integers with a row for each field, the first being the hashed key, and a
-    column for each record. `expected` is their rough total. With `owner`, records that agree in that field do not
-    count as repeats of each other, and one matrix must not hold such a pair.
+    column for each record. `expected` is their rough total. With `owner`, records that agree in the key and in that
+    field count as one, though they may come out more than once, and one matrix must not hold such a pair.
 
     The rows of a partition must come in a fixed order, so that a repeated task packs the same arrays.
     """
@@ -45,9 +45,13 @@ def repeated_records(
         single, known = np.zeros((len(fields), 0), np.int64), np.zeros(0, np.int64)
         for arrived in _unpack(batches, len(fields), 2 * bucket_size):
             records = np.concatenate([single, *arrived], axis=1)
-            repeated = _repeated(records, owner_field) | np.isin(records[0], known)
-            single, known = records[:, ~repeated], np.union1d(known, records[0, repeated])
-            yield np.ascontiguousarray(records[:, repeated])
+            records = records.take(np.argsort(records[0]), axis=1)
+            is_first = changes(records[0])
+            keys, offsets = records[0, is_first], run_offsets(is_first)
+            owners = np.arange(len(is_first)) if owner_field is None else records[owner_field]
+            repeats = (sums_of(changes(owners) & ~is_first, offsets) > 0) | np.isin(keys, known)
+            single, known = records[:, offsets[:-1][~repeats]], np.union1d(known, keys[repeats])
+            yield records.compress(np.repeat(repeats, np.diff(offsets)), axis=1)
 
     packed = map_batches(rows, pack, "bucket bigint, records binary")
     return map_groups(packed, "bucket", sift, ", ".join(f"{field} bigint" for field in fields))
@@ -79,13 +83,3 @@ def _unpack(batches: Iterator[pa.RecordBatch], width: int, at_once: int) -> Iter
                 arrived, count = [], 0
     if arrived:
         yield arrived
-
-
-def _repeated(records: np.ndarray, owner_field: int | None) -> np.ndarray:
-    order = np.argsort(records[0])
-    offsets = run_offsets(changes(records[0, order]))
-    owners = order if owner_field is None else records[owner_field, order]
-    several = np.minimum.reduceat(owners, offsets[:-1]) != np.maximum.reduceat(owners, offsets[:-1])
-    repeated = np.empty(len(order), bool)
-    repeated[order] = np.repeat(several, np.diff(offsets))
-    return repeated

@@ -13,7 +13,7 @@ from folioscope.sources.workspace import scratch_scope
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
-# The arrays that a task derives from a batch of text take up to fifty times its size.
+# The arrays that a task derives from a batch of text take many times its size.
 BATCH_BYTES = 2 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

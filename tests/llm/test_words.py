@@ -40,3 +40,12 @@ def test_repeated_records_come_once_each_however_hot_their_key(spark):
     keys = key_of(np.arange(9000))
     repeated = np.flatnonzero(np.bincount(keys + 1)[keys + 1] > 1)
     assert in_order(found) == in_order(zip(keys[repeated].tolist(), repeated.tolist(), strict=True))
+
+
+def test_one_owner_does_not_repeat_itself(spark):
+    def records_of(batch):
+        for number in batch["id"].to_pylist():
+            yield np.array([[1, 2], [7, 8 if number == 299 else 7]])
+
+    found = repeated_records(spark.range(0, 300, 1, 3), records_of, ["key", "owner"], 2, "owner", bucket_size=20)
+    assert set(found.collect()) == {(2, 7), (2, 8)}
