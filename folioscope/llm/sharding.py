@@ -21,6 +21,8 @@ from folioscope.sources.workspace import materialize, scratch_scope
 
 MOST_SWEEPS = 6
 
+_PARTS_PER_SHARD = 4
+
 
 def assign_shards(
     documents: DataFrame, shards: int, links: DataFrame | None = None, sweeps: int = MOST_SWEEPS
@@ -28,7 +30,7 @@ def assign_shards(
     """For each row: `doc_id`, `text_bytes`, `text_crc32`, its `shard` and its `slot` there, both from 0 without gaps.
 
     The shards' row counts are at most one apart. Equal texts are linked, and so are the pairs of ids in `links`
-    (`doc_id`, `other_id`); a group that is larger than a shard fills several. Ties and slots go by a hash of the row,
+    (`doc_id`, `other_id`); equal texts too many for one shard go in parts. Ties and slots go by a hash of the row,
     so the result does not depend on the order of the input.
 
     A null text counts as empty, and texts of any length are compared whole. Repeated rows and rows with a null id
@@ -41,9 +43,9 @@ def assign_shards(
     with scratch_scope(spark) as keep:
         rows = materialize(documents.select(doc_id(), *measures, F.xxhash64(data).alias("digest")))
         nodes = materialize(_numbered(rows, [F.xxhash64("doc_id", "digest"), "doc_id", "digest"], "node"))
-        edges = materialize(_edges(nodes, links))
         total = nodes.count()
         capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
+        edges = materialize(_edges(nodes, links, capacities))
 
         linked = _numbered(materialize(edges.groupBy("node").agg(F.expr("count(*) as degree"))), ["node"], "turn")
         placed = materialize(linked.selectExpr("node", "degree", f"int(turn % {shards}) as shard"))
@@ -69,11 +71,24 @@ def _numbered(rows: DataFrame, order: list[Column | str], name: str) -> DataFram
     return ranked.select(*rows.columns, (F.col("rank_no") - 1).alias(name))
 
 
-def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Every link, in both directions. A group of equal texts is a star around its first member."""
-    text = ["digest", "text_crc32", "text_bytes"]
-    groups = nodes.groupBy(*text).agg(F.min("node").alias("neighbour"), F.count("*").alias("copies"))
-    pairs = nodes.join(materialize(groups.where("copies > 1")), text).select("node", "neighbour")
+def _stars(nodes: DataFrame, capacities: list[int]) -> DataFrame:
+    """Link equal texts to the first of them.
+
+    A group that no shard can hold is salted into several stars, each of which finds room, rather than have most of
+    its members wish in vain for the shard of one hub.
+    """
+    text, capacity = ["digest", "text_crc32", "text_bytes"], max(*capacities, 1)
+    salted = nodes.withColumn("salt", F.col("node") % (_PARTS_PER_SHARD * len(capacities)))
+    shares = salted.groupBy(*text, "salt").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+    groups = shares.withColumn("copies", F.sum("copies").over(Window.partitionBy(*text))).where("copies > 1")
+    star = F.expr(f"if(copies > {capacity}, salt % ceil({_PARTS_PER_SHARD} * copies / {capacity}), 0)")
+    hubs = groups.select(*text, "salt", F.min("first").over(Window.partitionBy(*text, star)).alias("neighbour"))
+    return salted.join(hubs, [*text, "salt"]).select("node", "neighbour")
+
+
+def _edges(nodes: DataFrame, links: DataFrame | None, capacities: list[int]) -> DataFrame:
+    """Every link, in both directions."""
+    pairs = _stars(nodes, capacities)
     if links is not None:
         named = materialize(nodes.groupBy("doc_id").agg(F.min("node").alias("node")))
         given = links.select("doc_id", "other_id").join(named, "doc_id")
@@ -107,7 +122,8 @@ def _without_conflicts(wishes: DataFrame, edges: DataFrame, sweep: int) -> DataF
     theirs = ranked.select(F.col("node").alias("neighbour"), F.struct("shard", "target", "precedence").alias("other"))
     meetings = edges.join(ranked, "node").join(theirs, "neighbour")
     yielding = meetings.where("(target = other.shard or shard = other.target) and precedence < other.precedence")
-    return materialize(wishes.join(yielding.select("node").distinct(), "node", "left_anti"))
+    # Stored first, because Spark does not split the join of a hub if the next step groups by the same key.
+    return materialize(wishes.join(materialize(yielding.select("node")).distinct(), "node", "left_anti"))
 
 
 def _room(placed: DataFrame, capacities: list[int]) -> list[int]:
@@ -117,7 +133,7 @@ def _room(placed: DataFrame, capacities: list[int]) -> list[int]:
 
 def _grant(wishes: DataFrame, room: list[int]) -> DataFrame | None:
     """The `node` and `target` of the wishes that fit the quotas, or None if none does."""
-    demand = wishes.groupBy("shard", "target").count()
+    demand = wishes.groupBy("shard", "target").count().coalesce(1)
     pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     swaps = F.when(F.count("*").over(pair) == 2, F.min("count").over(pair)).otherwise(0)
     demand = demand.withColumn("swaps", swaps).withColumn("rest", F.expr("count - swaps"))
