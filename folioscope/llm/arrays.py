@@ -75,6 +75,23 @@ def run_offsets(first: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(first), len(first))
 
 
+def column_order(matrix: np.ndarray) -> np.ndarray:
+    """The lexicographic order of the columns of a matrix of non-negative integers.
+
+    NumPy sorts values several times faster than it sorts indexes. So this is a radix sort whose digits are as wide as
+    the room that an index leaves in a 64-bit value.
+    """
+    indexes = np.arange(matrix.shape[1], dtype=np.uint64)
+    index_bits, order = len(indexes).bit_length(), np.arange(len(indexes))
+    rows = matrix[::-1].astype(np.uint64)
+    *lowest_bits, total_bits = offsets_of([int(row.max(initial=0)).bit_length() for row in rows]).tolist()
+    for done in range(0, total_bits, 64 - index_bits):
+        parts = zip(rows, lowest_bits, strict=True)
+        digits = sum(row << lowest - done if lowest >= done else row >> done - lowest for row, lowest in parts)
+        order = order[np.sort(digits[order] << index_bits | indexes).view(np.int64) & (1 << index_bits) - 1]
+    return order
+
+
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each non-negative label in ascending order, with the ascending positions that hold it."""
     order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")

@@ -239,7 +239,7 @@ def _score(blocks: DataFrame, unigrams: Unigrams, splitters: np.ndarray, folder:
             shard = shard or Shard(folder, batch["bucket"][0].as_py())
             requests = [unpack(packed) for packed in batch["grams"].to_pylist()]
             ends = np.cumsum([request.shape[1] for request in requests])
-            codes = np.split(np.stack(shard.look_up(np.hstack(requests))), ends[:-1], axis=1)
+            codes = np.split(shard.look_up(np.hstack(requests)), ends[:-1], axis=1)
             yield batch["block"], batch["bucket"], [pack(*part) for part in codes]
 
     def interpolate(row: dict) -> Iterator[Columns]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from folioscope.llm import elias_fano
-from folioscope.llm.arrays import changes, offsets_of, owners_of, run_offsets, sums_of
+from folioscope.llm.arrays import changes, column_order, offsets_of, owners_of, ranges, run_offsets, sums_of
 from folioscope.llm.elias_fano import EliasFano
 
 # Both opens and ends a text. An n-gram that runs past the end is filled up with it.
@@ -31,6 +31,9 @@ DISCOUNT_CLASSES = 3
 _DECADES = 14
 PROBABILITIES = np.append(10 ** (-_DECADES * np.linspace(0, 1, 255) ** 2), 0)
 
+# Few enough for the arrays of a walk to stay in the processor's cache.
+_LOOKUPS_AT_ONCE = 60_000
+
 Path = tuple[int, ...]
 
 
@@ -60,17 +63,19 @@ def ngrams_of(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray
 
 def sort_distinct(grams: np.ndarray, splitters: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct n-grams in order, cut before each splitter, and the place of every given one among them."""
-    given = grams.shape[1]
-    keys, *rows = grams if splitters is None else np.hstack([grams, splitters])
-    for row in rows:
-        base = int(row.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * base + row
-    distinct_keys, places = np.unique(keys[:given], return_inverse=True)
-    examples = np.empty(len(distinct_keys), np.int64)
-    examples[places] = np.arange(given)
-    return np.split(grams.take(examples, axis=1), np.searchsorted(distinct_keys, keys[given:]), axis=1), places
+    order = column_order(grams)
+    in_order = grams.take(order, axis=1)
+    is_first = np.logical_or.reduce([changes(row) for row in in_order])
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    distinct = in_order.compress(is_first, axis=1)
+    cuts = [] if splitters is None else np.searchsorted(_as_strings(distinct), _as_strings(splitters))
+    return np.split(distinct, cuts, axis=1), places
+
+
+def _as_strings(grams: np.ndarray) -> np.ndarray:
+    """Byte strings that sort as the n-grams do."""
+    return grams.T.astype(">i8", order="C").view(f"S{8 * len(grams)}").ravel()
 
 
 def levels_of(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
@@ -144,21 +149,37 @@ class Shard:
         arrays = {name: batch[name].values.to_numpy() for name in batch.schema.names}
         self._parts = {name: EliasFano(array) if array.dtype == np.uint64 else array for name, array in arrays.items()}
 
-    def look_up(self, grams: np.ndarray) -> list[np.ndarray]:
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
         """For each prefix of two or more words, the code of its context's weight and that of its own probability."""
-        count, codes = grams.shape[1], []
-        roots = self._parts["words0"]
-        walking, nodes = _find(roots, np.zeros(count, np.int64), np.full(count, roots.count), grams[0])
-        for depth in range(1, len(grams)):
-            weights, probabilities = np.zeros(count, np.uint8), np.full(count, len(PROBABILITIES) - 1, np.uint8)
-            weights[walking] = self._parts[f"weights{depth}"][nodes]
-            pointers, words = self._parts[f"pointers{depth}"], self._parts[f"words{depth}"]
-            found, nodes = _find(words, pointers[nodes], pointers[nodes + 1], grams[depth][walking])
-            walking = walking[found]
-            probabilities[walking] = self._parts[f"probabilities{depth}"][nodes]
-            codes += weights, probabilities
+        order = column_order(grams[:2])
+        parts = np.array_split(grams.take(order, axis=1), len(order) // _LOOKUPS_AT_ONCE + 1, axis=1)
+        codes = np.empty((2 * len(grams) - 2, len(order)), np.uint8)
+        codes[:, order] = np.hstack([self._walk(part) for part in parts])
         return codes
 
+    def _walk(self, grams: np.ndarray) -> list[np.ndarray]:
+        """Neighbours with the same prefix take each step together. A node of -1 means that the walk has failed."""
+        codes, is_first, nodes = [], np.zeros(grams.shape[1], bool), np.zeros(grams.shape[1], np.int64)
+        for depth, words in enumerate(grams):
+            is_first |= changes(words)
+            runs, level = run_offsets(is_first), self._parts[f"words{depth}"]
+            walking = np.flatnonzero(nodes[runs[:-1]] >= 0)
+            parents, children = nodes[runs[walking]], np.full(len(runs) - 1, -1)
+            pointers = self._parts[f"pointers{depth}"] if depth else np.array([0, level.count])
+            found, reached = _find(level, pointers[parents], pointers[parents + 1], words[runs[walking]])
+            children[walking[found]] = reached
+            contexts, nodes = nodes, np.repeat(children, np.diff(runs))
+            if depth:
+                codes.append(_codes_of(self._parts[f"weights{depth}"], contexts, 0))
+                codes.append(_codes_of(self._parts[f"probabilities{depth}"], nodes, len(PROBABILITIES) - 1))
+        return codes
+
+
+def _codes_of(stored: np.ndarray, nodes: np.ndarray, otherwise: int) -> np.ndarray:
+    codes = np.full(len(nodes), otherwise, np.uint8)
+    codes[nodes >= 0] = stored[nodes[nodes >= 0]]
+    return codes
+
 
 def _find(level: EliasFano, begins: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words occur in their range of siblings, and as which nodes: a successor search relative to the range."""
