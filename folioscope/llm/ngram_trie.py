@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from folioscope.llm import elias_fano
-from folioscope.llm.arrays import changes, column_order, offsets_of, owners_of, ranges, run_offsets, sums_of
+from folioscope.llm.arrays import changes, column_order, offsets_of, owners_of, run_offsets, sums_of
 from folioscope.llm.elias_fano import EliasFano
 
 # Both opens and ends a text. An n-gram that runs past the end is filled up with it.

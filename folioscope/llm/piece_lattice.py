@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import sentencepiece
 
-from folioscope.llm.arrays import changes, hash_spans, offsets_of, owners_of, ranges, run_offsets
+from folioscope.llm.arrays import changes, hash_spans, offsets_of, ranges, run_offsets
 from folioscope.llm.words import Words
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
