@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from folioscope.sources.journal import Journal
 from folioscope.sources.keyed_table import KeyedTable
 from folioscope.sources.workspace import materialize, scratch_scope
 
