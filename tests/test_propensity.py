@@ -151,6 +151,7 @@ def test_only_profiles_that_differ_are_changes(spark):
     schema = "uid string, vector string, is_push int"
     earlier = table_of(spark, schema, [("left", None, None), ("moved", None, 0), ("same", None, 1)])
     later = table_of(spark, schema, [("came", "", 0), ("moved", "", 1), ("same", None, 1)])
+    earlier, later = (profile.comparable(table, table.select("uid")) for table in (earlier, later))
     assert rows(profile.profile_changes(earlier, later)) == [
         ("came", "added", None),
         ("left", "removed", None),
