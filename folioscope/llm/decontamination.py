@@ -1,7 +1,8 @@
 """Finds the documents that quote an item of a benchmark.
 
 The items are indexed with BM25 weights. Every passage of every document is a query, which retrieves all items that
-reach a share of their own perfect score. Each hit is then verified on the words of the item's question and answer.
+reach the least score that a leak of theirs can have. The passages around each hit are then verified on the words of
+the item's question and answer, with the same result as verifying every passage against every item.
 
 The terms are pairs of adjacent words. Single words would give a passage a fair score against many items by chance,
 and leave nothing to skip. Case and punctuation are ignored throughout.
@@ -10,15 +11,17 @@ Spark computes the weights over the whole benchmark. The index goes to the tasks
 pass over the corpus for each, so the corpus is not shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.llm.arrays import offsets_of, owners_of
+from folioscope.llm.arrays import HashIndex, offsets_of, owners_of
 from folioscope.llm.documents import ROW_KEY, doc_id, keyed_rows, row_key, utf8
 from folioscope.llm.tasks import Columns, flat_lists, list_column, map_batches, map_partitions, staged
 from folioscope.llm.wand import InvertedIndex
@@ -32,6 +35,9 @@ RUN_WORDS = 4
 # The usual saturation and length normalisation of BM25.
 K1, B = 1.2, 0.75
 
+# A leak with exactly the least score must not fall short of it by rounding.
+_ROUNDING = 1e-9
+
 _LEAKS = (
     "doc_id bigint, id bigint, digest bigint, item_id bigint, "
     "score double, question_overlap double, answer_overlap double, matched_words bigint"
@@ -42,13 +48,12 @@ _LEAKS = (
 class Matching:
     """What counts as a leak. A value at a limit counts.
 
-    Passages have twice `stride` words and begin every `stride` words. `min_score` is the share of an item's perfect
-    score, or of that of `stride` words of a longer item, at which it is retrieved. A word of the item is matched if
-    it lies in a run of four that also stands in or next to the passage. The item has leaked if `quote_words` of its
-    words are matched, or at least `min_words` (all of a shorter item) and `min_overlap` of its question or answer.
+    Passages have twice `stride` words and begin every `stride` words. A word of the item is matched if it lies in a
+    run of four that also stands in the passage, or within the item's length of it. The item has leaked if
+    `quote_words` of its words are matched, or at least `min_words` (all of a shorter item) and `min_overlap` of its
+    question or answer. A score is a share of the item's perfect score, or of that of `stride` words of a longer item.
     """
 
-    min_score: float = 0.25
     min_overlap: float = 0.6
     min_words: int = 10
     quote_words: int = 13
@@ -127,22 +132,30 @@ def weigh_items(items: DataFrame, stride: int) -> DataFrame:
 
 def _search(texts: DataFrame, shard: pa.Table, matching: Matching) -> DataFrame:
     (terms, offsets), (weights, _) = flat_lists(shard["terms"]), flat_lists(shard["weights"])
-    item_words, item_ids = Words(*flat_lists(shard["words"])), shard["item_id"].to_pylist()
+    (hashes, word_offsets), item_ids = flat_lists(shard["words"]), shard["item_id"].to_pylist()
+    terms, item_words, items = terms.view(np.uint64), Words(hashes.view(np.uint64), word_offsets), owners_of(offsets)
+    postings = [slice(*ends) for ends in pairwise(offsets.tolist())]
     question_words, stride = shard["question_words"].to_numpy(), matching.stride
+    least = [_least_score(item_words.of(item), terms[own], weights[own], matching) for item, own in enumerate(postings)]
+
+    def verify(text: np.ndarray, start: int, item: int) -> tuple | None:
+        quoted, own = item_words.of(item), postings[item]
+        matched = _matched(quoted, text[max(start - len(quoted), 0) : start + 2 * stride + len(quoted)])
+        parts = np.split(matched, [question_words[item]])
+        overlaps, count = [part.mean() if len(part) else None for part in parts], int(matched.sum())
+        substantial = max(overlap or 0 for overlap in overlaps) >= matching.min_overlap
+        if count >= matching.quote_words or substantial and count >= min(matching.min_words, len(quoted)):
+            asked = window_hashes(text[start : start + 2 * stride + TERM_WORDS - 1], TERM_WORDS)
+            return count, math.fsum(weights[own][np.isin(terms[own], asked)]), *overlaps
+        return None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index = InvertedIndex(terms.view(np.uint64), owners_of(offsets), weights)
+        index = InvertedIndex(terms, items, weights / np.array(least)[items])
+        runs = HashIndex(item_words.windows(RUN_WORDS).hashes)
         for batch in batches:
             words, best = split_on_punctuation(batch["data"].to_pylist()).words(), {}
-            for text, start, item, score in _retrieve(index, words, matching):
-                quoted = item_words.of(item).view(np.uint64)
-                nearby = slice(max(start - len(quoted), 0), start + 2 * stride + len(quoted))
-                matched = _matched(quoted, words.of(text)[nearby])
-                parts = np.split(matched, [question_words[item]])
-                overlaps, count = [part.mean() if len(part) else None for part in parts], int(matched.sum())
-                substantial = max(overlap or 0 for overlap in overlaps) >= matching.min_overlap
-                if count >= matching.quote_words or substantial and count >= min(matching.min_words, len(quoted)):
-                    evidence = count, score, *overlaps
+            for text, start, item in _retrieve(index, runs, item_words.counts(), words, stride):
+                if evidence := verify(words.of(text), start, item):
                     best[text, item] = max(evidence, best.get((text, item), evidence))
             if best:
                 rows = batch.select(["doc_id", *ROW_KEY]).take([text for text, _ in best])
@@ -152,17 +165,50 @@ def _search(texts: DataFrame, shard: pa.Table, matching: Matching) -> DataFrame:
     return map_partitions(texts, search, _LEAKS)
 
 
-def _retrieve(index: InvertedIndex, words: Words, matching: Matching) -> Iterator[tuple[int, int, int, float]]:
-    """Query with all passages of a batch. Yields the text, the passage's first word, the item and the score."""
-    pairs, stride = words.windows(TERM_WORDS), matching.stride
+def _least_score(words: np.ndarray, terms: np.ndarray, weights: np.ndarray, matching: Matching) -> float:
+    """A score that any leak of an item gives to at least one of the passages that it is spread over.
+
+    The fewest words that make a leak have the fewest pairs if they stand in separate runs, and these may be the item's
+    lightest. A pair that the item repeats scores once, so its places share its weight.
+    """
+    fewest = max(min(matching.quote_words, matching.min_words, len(words)), RUN_WORDS)
+    _, repeats = np.unique(window_hashes(words, TERM_WORDS), return_counts=True)
+    shares = np.sort(np.repeat(weights[np.argsort(terms)] / repeats, repeats))
+    lightest = shares[: fewest - fewest // RUN_WORDS].sum()
+    return lightest / (_reach(len(words), matching.stride) + 1) * (1 - _ROUNDING)
+
+
+def _reach(item_length: int, stride: int) -> int:
+    """How many strides to either side of a passage are verified with it. One more passage than that covers them all."""
+    return -(-item_length // stride)
+
+
+def _retrieve(
+    index: InvertedIndex, runs: HashIndex, item_lengths: np.ndarray, words: Words, stride: int
+) -> set[tuple[int, int, int]]:
+    """Query with all passages of a batch. Gives the text, the passage's first word and the item of each possible leak.
+
+    The index has each item's weights as multiples of its least score. Only pairs within one of the items' `runs` can
+    belong to matched words, so the queries need no others.
+    """
+    pairs = words.windows(TERM_WORDS)
     passages = offsets_of(np.maximum(-(-pairs.counts() // stride) - 1, 1))
-    found, terms = index.find_terms(pairs.hashes)
-    texts = owners_of(pairs.offsets)[found]
-    latest = passages[texts] + (found - pairs.offsets[texts]) // stride
+    run_starts, _ = runs.find(window_hashes(words.hashes, RUN_WORDS))
+    texts = np.searchsorted(words.offsets, run_starts, side="right") - 1
+    within_text = run_starts + RUN_WORDS <= words.offsets[texts + 1]
+    first_pairs = (run_starts - words.offsets[texts] + pairs.offsets[texts])[within_text]
+    asked = np.unique(first_pairs[:, None] + np.arange(RUN_WORDS - TERM_WORDS + 1))
+    known, terms = index.find_terms(pairs.hashes[asked])
+    texts = np.searchsorted(pairs.offsets, asked[known], side="right") - 1
+    latest = passages[texts] + (asked[known] - pairs.offsets[texts]) // stride
     queries = np.append(np.maximum(latest - 1, passages[texts]), np.minimum(latest, passages[texts + 1] - 1))
-    owners = owners_of(passages)
-    for passage, item, score in index.search(queries, np.tile(terms, 2), matching.min_score):
-        yield int(owners[passage]), (passage - passages[owners[passage]]) * stride, item, score
+    owners, candidates = owners_of(passages), set()
+    for passage, item, _ in index.search(queries, np.tile(terms, 2), 1.0):
+        text, reach = int(owners[passage]), _reach(int(item_lengths[item]), stride)
+        first, end = passages[text : text + 2].tolist()
+        around = range(max(passage - reach, first), min(passage + reach + 1, end))
+        candidates.update((text, (near - first) * stride, item) for near in around)
+    return candidates
 
 
 def _matched(item: np.ndarray, text: np.ndarray) -> np.ndarray:

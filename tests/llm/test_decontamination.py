@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,53 @@ def test_quotes_are_found_anywhere_and_verified(spark, matching):
     assert in_order(found) == in_order(expected)
 
 
+def most_matched_words(text, question, answer, stride):
+    """Verifies every passage on plain words. Zero if none is a leak."""
+    words, item, cut, most = text.split(), f"{question} {answer}".split(), len(question.split()), 0
+    for start in range(0, max(len(words) - 1 - stride, 1), stride):
+        near = words[max(start - len(item), 0) : start + 2 * stride + len(item)]
+        runs = {tuple(near[at : at + 4]) for at in range(len(near) - 3)}
+        matched = {at + n for at in range(len(item) - 3) if tuple(item[at : at + 4]) in runs for n in range(4)}
+        parts = [part for part in (range(cut), range(cut, len(item))) if part]
+        overlap = max(len(matched.intersection(part)) / len(part) for part in parts)
+        if len(matched) >= 13 or overlap >= 0.6 and len(matched) >= min(10, len(item)):
+            most = max(most, len(matched))
+    return most
+
+
+def assert_equals_brute_force(spark, texts, items, stride=64):
+    leaks = find_leaks(documents_of(spark, list(enumerate(texts))), items_of(spark, items), Matching(stride=stride))
+    expected = {
+        (doc_id, item_id): count
+        for doc_id, text in enumerate(texts)
+        for item_id, question, answer in items
+        if (count := most_matched_words(text, question, answer, stride))
+    }
+    assert {(row.doc_id, row.item_id): row.matched_words for row in leaks.collect()} == expected
+    return expected
+
+
+def test_the_shortest_quotes_of_a_long_item(spark):
+    words = [f"word{n}" for n in range(60)]
+    items = [*ITEMS[:5], (60, " ".join(words[:50]), " ".join(words[50:]))]
+    quotes = [*(words[at : at + 13] for at in range(48)), words[50:], words[:12], words[51:]]
+    texts = [f"{prose(600, 5 * n)} {' '.join(quote)} {prose(601, 90)}" for n, quote in enumerate(quotes)]
+    assert assert_equals_brute_force(spark, texts, items) == {(n, 60): 13 for n in range(48)} | {(48, 60): 10}
+
+
+@pytest.mark.parametrize("stride", [64, 8])
+def test_scattered_quotes_and_items_that_repeat_themselves(spark, stride):
+    generator, items, texts = random.Random(stride), [], []
+    for n, (length, period) in enumerate([(5, 5), (12, 12), (30, 1), (40, 5), (60, 60), (64, 64), (150, 150)]):
+        words, cut = [f"item{n}word{at % period}" for at in range(length)], generator.randint(1, length)
+        items.append((n, " ".join(words[:cut]), " ".join(words[cut:])))
+        for _ in range(60):
+            starts = generator.choices(range(length - 3), k=generator.randint(1, 5))
+            quotes = (" ".join(words[at : at + generator.randint(4, 7)]) for at in starts)
+            texts.append(" ".join("gap " * generator.randrange(2 * stride + length) + quote for quote in quotes))
+    assert assert_equals_brute_force(spark, texts, items, stride)
+
+
 def test_flagging_and_dropping_odd_rows(spark):
     quoting = [(9008, ITEMS[1][1]), (None, f"{ITEMS[3][1]} {ITEMS[2][1]}"), (5, ITEMS[1][1]), (5, ITEMS[1][1])]
     documents, items = documents_of(spark, odd_documents() + quoting), items_of(spark, ITEMS)
