@@ -2,14 +2,18 @@
 
 Lines of an article have much text for each tag. The ratios of a page's lines are smoothed with a Gaussian, so that a
 short line among long ones stays with them, and split by the threshold that best separates two clusters. The element
-that holds most of the upper cluster gives the content region, since an article may begin and end with short lines.
-Links, and what the markup itself declares to be a menu, advert or comment, count as having no text.
+that holds most of the upper cluster gives the core region, since an article may begin and end with short lines, and
+its neighbours in the upper cluster are joined to it. An article or main element is a hint in both steps, but text is
+looked for on the whole page. Links, and what the markup itself declares to be a menu, advert or comment, count as
+having no text.
 
 Pages are independent, so the job is a single pass without a shuffle.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +28,38 @@ from folioscope.llm.tasks import Columns, map_batches
 SMOOTHING_LINES = 1.0
 
 _CONTAINERS = frozenset("article body center div form main td".split())
+_BOXES = frozenset({"center", "div", "form"})
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
 _MENU_LINK_SHARE = 0.6
 
 # A text that follows a headline is taken for the article unless another is so many times as long.
 _HEADLINE_BONUS = 5
 
+# Likewise, a text in an article or main element.
+_HINT_BONUS = 2
+
 # The share of a region's content that makes a kind of element one of its regular parts.
 _REGULAR_SHARE = 0.25
 
 
+class _Page(NamedTuple):
+    """A parsed page. The arrays have a value for each line.
+
+    `content` is the length of a line in the upper cluster, and else zero. A `dense` line reaches that cluster without
+    smoothing. A `stray` one is neither, and stands in a box with no paragraph, list or table around it.
+    """
+
+    lines: list[Line]
+    blocks: list[Block]
+    lengths: np.ndarray
+    eligible: np.ndarray
+    in_article: np.ndarray
+    in_main: np.ndarray
+    content: np.ndarray
+    dense: np.ndarray
+    stray: np.ndarray
+
+
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: those two, `text`, and `n_chars`, its number of code points.
 
@@ -55,14 +81,19 @@ def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataF
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     lines, blocks = parse_lines(html)
     lengths = np.array([len(line.text) for line in lines], np.int64)
-    eligible = _eligible_lines(lines, blocks, lengths)
+    in_article, in_main = (_inside(lines, (b for b in blocks if b.tag == tag)) for tag in ("article", "main"))
+    eligible = _eligible_lines(lines, blocks, lengths, in_article, in_main)
     if not eligible.any():
         return ""
     ratios = np.array([max(len(line.text) - line.link_characters, 1) / max(line.tags, 1) for line in lines])
     # The logarithm keeps one huge paragraph from becoming a cluster of its own.
-    smoothed = smooth(np.log1p(ratios * eligible), sigma)
-    content = lengths * (eligible & (smoothed >= min(two_means_threshold(smoothed), smoothed[eligible].max())))
-    kept = _region(lines, _container(lines, blocks, content), content, eligible)
+    levels = np.log1p(ratios * eligible)
+    smoothed = smooth(levels, sigma)
+    threshold = min(two_means_threshold(smoothed), smoothed[eligible].max())
+    upper, dense = eligible & (smoothed >= threshold), eligible & (levels >= threshold)
+    stray = np.array([line.block.tag in _BOXES or line.block is blocks[0] for line in lines]) & ~upper & ~dense
+    page = _Page(lines, blocks, lengths, eligible, in_article, in_main, lengths * upper, dense, stray)
+    kept = _with_neighbours(page, _core(page, _container(page)))
     return "\n".join(lines[line].text for line in np.flatnonzero(kept))
 
 
@@ -80,19 +111,19 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[np.argmax(explained) + 1]
 
 
-def _eligible_lines(lines: list[Line], blocks: list[Block], lengths: np.ndarray) -> np.ndarray:
-    """The lines that are neither furniture nor a menu, and lie in the article or main element if the page has one."""
+def _inside(lines: list[Line], chosen: Iterable[Block]) -> np.ndarray:
+    depth_changes = np.zeros(len(lines) + 1, np.int64)
+    for block in chosen:
+        depth_changes[block.first] += 1
+        depth_changes[block.end] -= 1
+    return np.cumsum(depth_changes[:-1]) > 0
 
-    def inside(chosen: list[Block]) -> np.ndarray:
-        depth_changes = np.zeros(len(lines) + 1, np.int64)
-        for block in chosen:
-            depth_changes[block.first] += 1
-            depth_changes[block.end] -= 1
-        return np.cumsum(depth_changes[:-1]) > 0
 
-    in_article, in_main, in_headline = (
-        inside([block for block in blocks if block.tag == tag]) for tag in ("article", "main", "h1")
-    )
+def _eligible_lines(
+    lines: list[Line], blocks: list[Block], lengths: np.ndarray, in_article: np.ndarray, in_main: np.ndarray
+) -> np.ndarray:
+    """The lines that are neither furniture nor a menu."""
+    in_headline = _inside(lines, (block for block in blocks if block.tag == "h1"))
     characters, headlines, main_lines = offsets_of(lengths), offsets_of(in_headline), offsets_of(in_main)
 
     def holds_the_article(block: Block) -> bool:
@@ -105,22 +136,23 @@ def _eligible_lines(lines: list[Line], blocks: list[Block], lengths: np.ndarray)
     is_menu = [
         line.link_characters > _MENU_LINK_SHARE * len(line.text) and line.block.tag not in _PROSE for line in lines
     ]
-    eligible = ~inside([b for b in blocks if b.is_furniture and not holds_the_article(b)]) & ~np.array(is_menu, bool)
-    return next((eligible & scope for scope in (in_article, in_main) if (eligible & scope).any()), eligible)
+    furniture = (block for block in blocks if block.is_furniture and not holds_the_article(block))
+    return ~_inside(lines, furniture) & ~np.array(is_menu, bool)
 
 
-def _container(lines: list[Line], blocks: list[Block], content: np.ndarray) -> Block:
+def _container(page: _Page) -> Block:
     """The element with the most content characters of its own, or an outer one that has content paragraphs too.
 
     An element of one line, one of several alike, and anything within an article is only a part of its parent.
     """
+    lines, blocks, hinted = page.lines, page.blocks, page.in_article | page.in_main
     alike, wholes = Counter((block.parent, block.tag, block.kind) for block in blocks), {blocks[0]: blocks[0]}
     for block in blocks[1:]:
         is_a_part = block.end - block.first < 2 or block.kind and alike[block.parent, block.tag, block.kind] > 1
         is_whole = block.tag in ("article", "main") or block.tag in _CONTAINERS and not is_a_part
         wholes[block] = block if is_whole and wholes[block.parent].tag != "article" else wholes[block.parent]
     weights, headed, with_paragraphs, follows_headline = Counter(), set(), set(), False
-    for line, characters in zip(lines, content.tolist(), strict=True):
+    for line, characters in zip(lines, (page.content * np.where(hinted, _HINT_BONUS, 1)).tolist(), strict=True):
         weights[wholes[line.block]] += characters
         if line.block.tag == "h1":
             follows_headline = True
@@ -136,26 +168,93 @@ def _container(lines: list[Line], blocks: list[Block], content: np.ndarray) -> B
     return container
 
 
-def _region(lines: list[Line], container: Block, content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """The eligible lines of a container, without odd elements at its two ends, and the headline before them."""
-    first, end = container.first, container.end
-    if container.tag != "article":
-        kinds = {line: _wrapping(lines[line].block, container) for line in range(first, end) if eligible[line]}
-        weights = Counter()
-        for line, kind in kinds.items():
-            weights[kind] += content[line]
-        least = _REGULAR_SHARE * weights.total()
-        regular = [line for line, kind in kinds.items() if kind is None or weights[kind] >= least]
-        if content[regular].sum() >= least:
-            first, end = regular[0], regular[-1] + 1
-    region = np.zeros(len(lines), bool)
-    region[first:end] = True
-    region[[line for line in range(end) if lines[line].block.tag == "h1"][-1:]] = True
-    return region & eligible
+def _core(page: _Page, container: Block) -> slice:
+    """The lines of a container, without odd elements at its two ends. An article loses only stray lines of these."""
+    own = range(container.first, container.end)
+    kinds = {line: _wrapping(page.lines[line].block, container) for line in own if page.eligible[line]}
+    weights = Counter()
+    for line, kind in kinds.items():
+        weights[kind] += page.content[line]
+    least, is_article = _REGULAR_SHARE * weights.total(), container.tag == "article"
+    regular = [
+        line
+        for line, kind in kinds.items()
+        if kind is None or weights[kind] >= least or is_article and not page.stray[line]
+    ]
+    chosen = regular if page.content[regular].sum() >= least else own
+    return slice(chosen[0], chosen[-1] + 1)
+
+
+def _with_neighbours(page: _Page, core: slice) -> np.ndarray:
+    """Marks the core, its headline, and the lines as far as the outermost neighbours that continue its text.
+
+    A neighbour does so if it has two dense lines or a regular share of text. Between the headline and the core, or
+    in the core's main element, any text will do. Outside an article or main element that has the headline, it takes
+    both, or as much text as the core.
+    """
+    hinted = page.in_article | page.in_main
+    headlines = [line for line in np.flatnonzero(page.eligible).tolist() if page.lines[line].block.tag == "h1"]
+    headline = [line for line in headlines if line < core.stop][-1:] or [line for line in headlines if hinted[line]][:1]
+    usable = page.eligible & ~_inside(page.lines, _other_texts(page, core, headline))
+    text = np.where(page.dense, page.lengths, page.content)
+    core_text, is_delimited = text[core].sum(), hinted[core].all() and hinted[headline].any()
+
+    def continues(neighbour: list[int]) -> bool:
+        share, has_paragraphs = text[neighbour].sum() / core_text, page.dense[neighbour].sum() > 1
+        if any(line <= neighbour[-1] < core.start or line in neighbour for line in headline):
+            return True
+        if page.in_main[core.start] and page.in_main[neighbour].all() and not page.in_article[neighbour].any():
+            return share > 0
+        if is_delimited and not hinted[neighbour].any():
+            return share >= 1 or has_paragraphs and share >= _REGULAR_SHARE
+        return has_paragraphs or share >= _REGULAR_SHARE
+
+    joined = [line for lines in _neighbours(page, core, usable) if continues(lines) for line in lines]
+    ends = [core.start, core.stop - 1, *(line for line in joined if not page.stray[line] and line not in headline)]
+    kept = np.zeros(len(page.lines), bool)
+    kept[min(ends) : max(ends) + 1] = kept[headline] = True
+    return kept & usable
+
+
+def _other_texts(page: _Page, core: slice, headline: list[int]) -> Iterator[Block]:
+    """The teasers and comments outside the core that the markup does not name as such.
+
+    These are boxes of one kind that each open with a byline, and articles with fewer lines and fewer dense ones than
+    a core that has a headline. The like of an element that holds the core is neither.
+    """
+    peers = {(block.parent, block.tag, block.kind) for block in page.blocks if _overlaps(block, core)}
+    core_lines, core_dense, signed = page.eligible[core].sum(), page.dense[core].sum(), defaultdict(list)
+    for block in page.blocks:
+        kind, own = (block.parent, block.tag, block.kind), slice(block.first, block.end)
+        if kind in peers or any(block.first <= line < block.end for line in headline):
+            continue
+        if block.tag == "article":
+            if headline and page.eligible[own].sum() < core_lines and page.dense[own].sum() < core_dense:
+                yield block
+        elif block.tag in _BOXES and block.end - block.first > 1:
+            if page.lines[block.first].block.tag in _BOXES and not page.dense[block.first]:
+                signed[kind].append(block)
+    yield from (block for boxes in signed.values() if len(boxes) > 1 for block in boxes)
+
+
+def _neighbours(page: _Page, core: slice, usable: np.ndarray) -> Iterator[list[int]]:
+    """The usable lines of each outermost container beside the core, and of each stretch between such containers."""
+    owners = {}
+    for block in page.blocks:
+        stands_alone = block.tag in _CONTAINERS or block.tag == "section"
+        is_owner = _overlaps(block, core) or stands_alone and _overlaps(block.parent, core)
+        owners[block] = block if is_owner else owners[block.parent]
+    for side in range(core.start), range(core.stop, len(page.lines)):
+        for _, lines in groupby((line for line in side if usable[line]), lambda line: owners[page.lines[line].block]):
+            yield list(lines)
+
+
+def _overlaps(block: Block, lines: slice) -> bool:
+    return block.first < lines.stop and block.end > lines.start
 
 
 def _wrapping(block: Block, container: Block) -> tuple[str, str] | None:
     """The tag and class of the box that sets a block apart within a container, if there is one."""
-    while block is not container and block.tag not in ("center", "div", "form"):
+    while block is not container and block.tag not in _BOXES:
         block = block.parent
     return None if block is container else (block.tag, block.kind)

@@ -40,6 +40,46 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(f"<html><head><title>Title</title><style>p {{}}</style></head><body>{page}").split("\n") == LINES
 
 
+@pytest.mark.parametrize("other", [f"<h2>Also today</h2><p>{prose(8, 25)}</p>", COMMENT], ids=["teaser", "comment"])
+@pytest.mark.parametrize("layout", ["{story}{other}", "{other}{story}", "<main>{story}{other}</main>"])
+def test_a_story_beside_an_article_element(layout, other):
+    page = layout.format(story=f"<div class=story>{ARTICLE}</div>", other=f"<article>{other}</article>")
+    assert main_text(f"<ul>{MENU}</ul>{page}").split("\n") == LINES
+
+
+@pytest.mark.parametrize("sizes", [(2, 3), (2, 30), (6, 2), (2, 20, 2)])
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div>{}</div>", "<article>{}</article>", "{}"])
+@pytest.mark.parametrize("between", ["", "<div class=ad>Buy now</div>"])
+def test_neighbouring_containers_are_joined(wrapper, sizes, between):
+    parts = [[prose(100 * part + n, 50) for n in range(size)] for part, size in enumerate(sizes)]
+    boxes = between.join(f"<div class=part{n}><p>{'<p>'.join(part)}</div>" for n, part in enumerate(parts))
+    page = f"<ul>{MENU}</ul>{wrapper.format(f'<h1>A headline</h1>{boxes}')}<div>© Us</div>"
+    assert main_text(page).split("\n") == ["A headline", *(line for part in parts for line in part)]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><p>{}</div><article><h2>{}</h2><p>{}<p>{}<p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}</article><div><h2>{}</h2><p>{}<p>{}<p>{}<p>{}</div>",
+    ],
+)
+def test_a_story_that_lies_partly_in_an_article_element(layout):
+    assert main_text(f"<ul>{MENU}</ul>{layout.format(*LINES)}").split("\n") == LINES
+
+
+def test_without_a_headline_an_article_element_stays_beside_a_longer_text():
+    page = f"<article>{ARTICLE.replace('h1', 'h2')}</article><div>{COMMENT * 9}</div>"
+    assert main_text(f"<ul>{MENU}</ul>{page}").split("\n")[: len(LINES)] == LINES
+
+
+def test_ratios_decide_on_a_box_at_the_end_of_an_article_element():
+    last = prose(9, 30)
+    marked_up = " ".join(f"<i></i><b><span>{word}</span></b>" for word in last.split())
+    assert main_text(f"<article>{ARTICLE}<div>{last}</div></article>").split("\n") == [*LINES, last]
+    assert main_text(f"<article>{ARTICLE}<div>{marked_up}</div></article>").split("\n") == LINES
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><header><h1> A &amp;amp;\n B</h1></header>"
     page += "<p>un<b>believ</b>able <a>&#x6F22;</a><!-- x --><br>&lt;p>"
