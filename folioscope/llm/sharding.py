@@ -3,13 +3,14 @@
 Linked documents start in hashed shards. In each sweep, every one of them wishes for the shard that holds most of its
 neighbours, and the wishes with the highest gains are granted within quotas (Ugander and Backstrom, 2013): between two
 shards, as many as move the other way, plus a share of the room that the target has left. Documents without links go
-last and fill every shard to its exact size.
+last and fill every shard to its exact size. Equal texts too many for one shard could never gather around one of them,
+so they are packed into the emptiest shards before the others start.
 
 Everything is a DataFrame operation. Ranks are taken in range slices, so no task holds a whole shard or group, and
 what is broadcast or collected has at most one row per pair of shards.
 """
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from folioscope.sources.workspace import materialize, scratch_scope
 
 MOST_SWEEPS = 6
 
-_PARTS_PER_SHARD = 4
+_SALTS_PER_SHARD = 4
+_TEXT = ["digest", "text_crc32", "text_bytes"]
 
 
 def assign_shards(
@@ -30,8 +32,8 @@ def assign_shards(
     """For each row: `doc_id`, `text_bytes`, `text_crc32`, its `shard` and its `slot` there, both from 0 without gaps.
 
     The shards' row counts are at most one apart. Equal texts are linked, and so are the pairs of ids in `links`
-    (`doc_id`, `other_id`); equal texts too many for one shard go in parts. Ties and slots go by a hash of the row,
-    so the result does not depend on the order of the input.
+    (`doc_id`, `other_id`); equal texts too many for one shard start in as few as have room for them, the largest
+    group first. Ties and slots go by a hash of the row, so the result does not depend on the order of the input.
 
     A null text counts as empty, and texts of any length are compared whole. Repeated rows and rows with a null id
     each get a slot of their own. Links to unknown or null ids are passed over. An empty table gives no rows.
@@ -45,10 +47,14 @@ def assign_shards(
         nodes = materialize(_numbered(rows, [F.xxhash64("doc_id", "digest"), "doc_id", "digest"], "node"))
         total = nodes.count()
         capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
-        edges = materialize(_edges(nodes, links, capacities))
-
-        linked = _numbered(materialize(edges.groupBy("node").agg(F.expr("count(*) as degree"))), ["node"], "turn")
-        placed = materialize(linked.selectExpr("node", "degree", f"int(turn % {shards}) as shard"))
+        packed = _pack_oversized(nodes, capacities)
+        edges = materialize(_edges(nodes, packed, links, capacities))
+
+        degrees = materialize(edges.groupBy("node").agg(F.expr("count(*) as degree")))
+        linked = _numbered(materialize(degrees.join(packed, "node", "left_anti")), ["node"], "turn")
+        dealt = linked.select("node", "degree", _dealt_shard(_room(packed, capacities), capacities).alias("shard"))
+        settled = packed.join(degrees, "node").select("node", "degree", "shard")
+        placed = materialize(stack([settled, dealt]))
         idle_sweeps = 0
         for sweep in range(sweeps):
             wishes = materialize(_wishes(edges, placed))
@@ -71,24 +77,57 @@ def _numbered(rows: DataFrame, order: list[Column | str], name: str) -> DataFram
     return ranked.select(*rows.columns, (F.col("rank_no") - 1).alias(name))
 
 
-def _stars(nodes: DataFrame, capacities: list[int]) -> DataFrame:
-    """Link equal texts to the first of them.
+def _pack_oversized(nodes: DataFrame, capacities: list[int]) -> DataFrame:
+    """The members of the groups that no shard can hold, each with its `shard` and a `turn` that runs through its group.
 
-    A group that no shard can hold is salted into several stars, each of which finds room, rather than have most of
-    its members wish in vain for the shard of one hub.
+    There are fewer such groups than shards. Each fills the shards with the most room, one after the other.
     """
-    text, capacity = ["digest", "text_crc32", "text_bytes"], max(*capacities, 1)
-    salted = nodes.withColumn("salt", F.col("node") % (_PARTS_PER_SHARD * len(capacities)))
-    shares = salted.groupBy(*text, "salt").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
-    groups = shares.withColumn("copies", F.sum("copies").over(Window.partitionBy(*text))).where("copies > 1")
-    star = F.expr(f"if(copies > {capacity}, salt % ceil({_PARTS_PER_SHARD} * copies / {capacity}), 0)")
-    hubs = groups.select(*text, "salt", F.min("first").over(Window.partitionBy(*text, star)).alias("neighbour"))
-    return salted.join(hubs, [*text, "salt"]).select("node", "neighbour")
+    groups = materialize(nodes.groupBy(*_TEXT).count().where(F.col("count") > max(*capacities, 1)))
+    room, targets, sizes = list(capacities), [], []
+    for (left,) in sorted(groups.select("count").collect(), reverse=True):
+        while left:
+            targets.append(room.index(max(room)))
+            sizes.append(min(left, max(room)))
+            room[targets[-1]] -= sizes[-1]
+            left -= sizes[-1]
+    if not targets:
+        return nodes.limit(0).selectExpr("*", "0L as turn", "0 as shard")
+    members = materialize(nodes.join(F.broadcast(groups), _TEXT))
+    numbered = _numbered(members, [F.desc("count"), *_TEXT, "node"], "turn")
+    return materialize(numbered.withColumn("shard", F.lit(targets)[_part_of_turn(sizes)]))
+
+
+def _dealt_shard(room: list[int], capacities: list[int]) -> Column:
+    """The shard of each `turn` when turns go round the least loaded shards that are not full."""
+    loads = [capacity - free for capacity, free in zip(capacities, room, strict=True)]
+    shard, first = F.when(F.lit(False), 0), 0
+    for low, high in pairwise(sorted({*loads, *capacities})):
+        if takers := [taker for taker, load in enumerate(loads) if load <= low < capacities[taker]]:
+            end = first + (high - low) * len(takers)
+            place = ((F.col("turn") - first) % len(takers)).cast("int")
+            shard, first = shard.when(F.col("turn") < end, F.lit(takers)[place]), end
+    return shard
+
+
+def _stars(nodes: DataFrame, capacities: list[int]) -> DataFrame:
+    """Link equal texts that one shard can hold to the first of them. The salt spreads a large group over tasks."""
+    salted = nodes.withColumn("salt", F.col("node") % (_SALTS_PER_SHARD * len(capacities)))
+    shares = salted.groupBy(*_TEXT, "salt").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+    group = Window.partitionBy(*_TEXT)
+    hubs = shares.withColumns({"copies": F.sum("copies").over(group), "neighbour": F.min("first").over(group)})
+    fitting = hubs.where(F.col("copies").between(2, max(capacities)))
+    return salted.join(fitting, [*_TEXT, "salt"]).select("node", "neighbour")
 
 
-def _edges(nodes: DataFrame, links: DataFrame | None, capacities: list[int]) -> DataFrame:
+def _chains(packed: DataFrame) -> DataFrame:
+    """Link each packed text to the copy before it. In a star, most of them would wish in vain for the hub's shard."""
+    earlier = packed.selectExpr(*_TEXT, "turn + 1 as turn", "node as neighbour")
+    return packed.join(earlier, [*_TEXT, "turn"]).select("node", "neighbour")
+
+
+def _edges(nodes: DataFrame, packed: DataFrame, links: DataFrame | None, capacities: list[int]) -> DataFrame:
     """Every link, in both directions."""
-    pairs = _stars(nodes, capacities)
+    pairs = stack([_stars(nodes, capacities), _chains(packed)])
     if links is not None:
         named = materialize(nodes.groupBy("doc_id").agg(F.min("node").alias("node")))
         given = links.select("doc_id", "other_id").join(named, "doc_id")
@@ -148,5 +187,9 @@ def _grant(wishes: DataFrame, room: list[int]) -> DataFrame | None:
 
 
 def _fill(unlinked: DataFrame, room: list[int]) -> DataFrame:
-    shard = F.size(F.filter(F.lit(list(accumulate(room))), lambda filled: filled <= F.col("turn")))
-    return _numbered(unlinked, ["node"], "turn").withColumn("shard", shard)
+    return _numbered(unlinked, ["node"], "turn").withColumn("shard", _part_of_turn(room))
+
+
+def _part_of_turn(sizes: list[int]) -> Column:
+    """Which of consecutive parts with these sizes holds each `turn`."""
+    return F.size(F.filter(F.lit(list(accumulate(sizes))), lambda filled: filled <= F.col("turn")))

@@ -2,6 +2,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from folioscope.llm import jobs
 from folioscope.llm.sharding import assign_shards
 from folioscope.sources.workspace import local_table
@@ -20,11 +22,24 @@ def test_a_group_of_a_third_of_all_rows_and_odd_rows(spark):
     records = [(n, "hot" if n % 3 == 0 else f"own {n}") for n in range(600)] + odd_documents()
     placed = assign_shards(documents_of(spark, records), 7).collect()
     assert_even_and_gapless(placed, 7)
+    assert len({row.shard for row in placed if row.text_crc32 == zlib.crc32(b"hot")}) == 3
     texts = [(doc_id, (text or "").encode()) for doc_id, text in records]
     assert in_order(row[:3] for row in placed) == in_order((n, len(text), zlib.crc32(text)) for n, text in texts)
     assert in_order(placed) == in_order(assign_shards(documents_of(spark, records[::-1]), 7).collect())
 
 
+@pytest.mark.parametrize("sizes", [[51], [400, 40, 3, 2], [170, 120, 120, 51], [1200]])
+def test_groups_too_large_for_a_shard_take_the_fewest_shards(spark, sizes):
+    texts = [f"group {group}" for group, copies in enumerate(sizes) for _ in range(copies)]
+    texts += [f"own {n}" for n in range(24 * 50 - len(texts))]
+    placed, shards = assign_shards(documents_of(spark, list(enumerate(texts))), 24).collect(), defaultdict(set)
+    assert_even_and_gapless(placed, 24)
+    assert sorted(row.doc_id for row in placed) == list(range(len(texts)))
+    for row in placed:
+        shards[texts[row.doc_id]].add(row.shard)
+    assert [len(shards[f"group {group}"]) for group in range(len(sizes))] == [-(-copies // 50) for copies in sizes]
+
+
 def test_propagation_cuts_fewer_links_even_when_every_shard_is_full(spark):
     generator = random.Random(1)
     pairs = [(n, generator.randrange(25) * 16 + n % 16) for n in range(400) for _ in range(4)]
