@@ -29,6 +29,9 @@ _DAY_TERMS = {
     "profit": cents("d_profit"),
 }
 
+# A task of `performance_history` groups and sorts all its copies of days, at several hundred bytes each.
+_COPIES_PER_TASK = 500_000
+
 
 def sum_pnl(pnl: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """Per group, the sums of the nine amounts, any further aggregates, and `d_profit_rate`.
@@ -101,15 +104,21 @@ def max_drawdown(performances: DataFrame, as_of: date) -> DataFrame:
     return performances.select("uid", *past_year_label(as_of), "max_retracement")
 
 
-def performance_history(pnl: DataFrame, batch_dates: Sequence[date]) -> DataFrame:
-    """`performance` as it would have come out on each batch date (`init_date`), from one scan of the profit rows.
+def performance_history(
+    pnl: DataFrame, batch_dates: Sequence[date], copies_per_task: int = _COPIES_PER_TASK
+) -> DataFrame:
+    """`performance` as it would have come out on each batch date (`init_date`), from one scan of the amounts.
 
-    A day is copied to the batch dates that can see it only after the last shuffle.
+    A day is copied to the batch dates that can see it only after the last shuffle. Spark would size that shuffle's
+    partitions without the copies, so the rows are counted now: more rows or dates make more tasks, not larger ones.
     """
-    first_day, last_day = ONE_YEAR.start(min(batch_dates)), max(batch_dates)
+    dates = sorted(set(batch_dates))
+    first_day, last_day = ONE_YEAR.start(min(dates)), max(dates)
     visible = scan_window(pnl, last_day).where(f"occur_date >= date '{first_day}' and etl_dt >= date '{first_day}'")
-    loads = _sum_days(visible, "uid", "occur_date", "etl_dt").repartition("uid")
-    seen_on = F.array(*(F.when(in_window(day, ONE_YEAR), day) for day in sorted(set(batch_dates))))
+    most_copies = visible.count() * len(dates)
+    tasks = max(-(-most_copies // copies_per_task), int(pnl.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    loads = _sum_days(visible, "uid", "occur_date", "etl_dt").repartition(tasks, "uid")
+    seen_on = F.array(*(F.when(in_window(day, ONE_YEAR), day) for day in dates))
     copies = loads.withColumn("init_date", F.explode(seen_on)).where("init_date is not null")
     days = merge_days(copies, "uid", "init_date", "occur_date")
     return performance(days, ["uid", "init_date"]).select("init_date", "uid", "profit_ratio", "max_retracement")

@@ -12,6 +12,7 @@ from folioscope.operators.combine import stack
 from folioscope.operators.scored_sets import Page
 from folioscope.plans.profiling import ProfilePlan
 from folioscope.sources.inputs import FileInputs
+from folioscope.sources.schemas import PNL_MEASURES
 from tests.support import D, ago, raw_table, rows, session_conf
 
 
@@ -75,6 +76,31 @@ def test_a_backfill_scans_once_and_does_not_shuffle_its_copies(plan, explain):
     assert shuffle_keys(text) == ["uid", "uid, occur_date, etl_dt"]
 
 
+def steady_profits(spark, customers):
+    """Fifty days of a profit of 1 on an opening of 1000 for each customer, all within a year of recent batch dates."""
+    keys = spark.range(50 * customers).selectExpr(
+        "string(id div 50) as uid", f"date_sub(date '{ago(200)}', int(id % 50)) as occur_date", "occur_date as etl_dt"
+    )
+    amounts = {**dict.fromkeys(PNL_MEASURES, 0), "d_begin_position": 1000, "d_profit": 1}
+    return keys.withColumns({name: F.lit(amount) for name, amount in amounts.items()})
+
+
+@pytest.mark.parametrize(("customers", "dates"), [(10_000, 13), (100_000, 13), (10_000, 130)])
+def test_a_backfill_takes_more_tasks_for_more_rows_or_dates(spark, explain, customers, dates):
+    text = explain(returns.performance_history(steady_profits(spark, customers), [ago(age) for age in range(dates)]))
+    tasks, origin = re.search(r"Exchange hashpartitioning\(uid#\d+, (\d+)\), (\w+)", text).groups()
+    assert 50 * customers * dates / int(tasks) <= 500_000
+    assert origin == "REPARTITION_BY_NUM"
+
+
+def test_a_backfill_in_small_tasks_loses_nothing(spark):
+    batch_dates = [ago(7 * weeks) for weeks in range(13)]
+    history = returns.performance_history(steady_profits(spark, 200), batch_dates, copies_per_task=10_000)
+    result = rows(history.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in result] == sorted((day, str(uid), 5, 0) for day in batch_dates for uid in range(200))
+    assert 50 * max(Counter(row[-1] for row in result).values()) < 20_000
+
+
 def test_features_read_trades_and_profits_once(plan, explain):
     scans = Counter(re.findall(r"/(\w+)\.parquet\]", explain(plan.propensity_features)))
     assert scans["fund_trades"] == scans["security_pnl"] == 1
